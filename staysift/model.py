@@ -15,8 +15,8 @@ from staysift.functions.labels import LABEL_PAIRS
 
 # A model is broadcast to every task. Its size follows from its settings, never from the amount of
 # data, and is checked against these bounds when it is fitted and when it is loaded.
-MAX_TERMS = 5_000_000
-MAX_COEFFICIENTS = 20_000_000
+MAX_TERMS = 2_000_000
+MAX_COEFFICIENTS = 4_000_000
 
 
 def check_model_size(n_terms: int, n_scores: int = 1) -> None:
@@ -36,6 +36,9 @@ class Analyzer:
     ngram_min: int = 1
     ngram_max: int = 2
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "stop_words", tuple(sorted(set(self.stop_words))))
+
     def tokens(self, source: Column | str = "text") -> Column:
         return text.without_stop_words(text.tokens(source), self.stop_words)
 

@@ -1,4 +1,4 @@
-"""Fitting the classifier: a vocabulary, then L2-regularised logistic regression in MLlib."""
+"""Fitting the classifier: a vocabulary, then a logistic regression on its TF-IDF weights."""
 
 from __future__ import annotations
 
@@ -7,29 +7,21 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staysift.errors import UnusableData
 from staysift.frames import cached, collect_at_most, materialize, spread
 from staysift.model import Analyzer, Model, check_model_size
-from staysift.operators.features import feature_vector, learn_vocabulary
+from staysift.operators.features import learn_vocabulary, term_weights
+from staysift.operators.regression import fit_logistic
 from staysift.session import concurrently
 from staysift.settings import TrainSettings
 
 MAX_CLASSES = 1_000
 
-# A solver pass over fewer rows than this takes less time than scheduling a task for it.
-ROWS_PER_SOLVER_TASK = 10_000
-
-# The solver stops once the gradient of the summed loss is about this small. The penalty makes the
-# objective strongly convex, so the coefficients are then about as close to their optimum.
-GRADIENT_TOLERANCE = 5e-3
-
-_BALLAST_WEIGHT = 1e-16
-_BALLAST_SQUARES = 32.0
+# A solver pass over fewer rows than this takes less time than starting a task for it.
+ROWS_PER_SOLVER_TASK = 5_000
 
 
 def train(
@@ -53,13 +45,12 @@ def train_each(
     analyzer = Analyzer(tuple(stop_words))
     texts = spread(corpus.select("text", "label"))
     with cached(texts.select(analyzer.tokens().alias("tokens"), "label")) as documents:
-        classes, n_rows = _classes(documents)
-        fit = partial(_fit, documents, analyzer, classes, n_rows)
+        fit = partial(_fit, documents, analyzer, _class_sizes(documents))
         return concurrently(corpus.sparkSession, [partial(fit, *run) for run in runs.items()])
 
 
 def coefficient_table(spark: SparkSession, model: Model) -> DataFrame:
-    """One row per score (``class_index``) and ``term`` with its ``coef``, the intercept included."""
+    """One row per score (``class_index``) and ``term`` with its ``coef``, intercepts included."""
     intercept = spark.range(1).select(F.lit("(intercept)"), F.lit(model.intercepts.tolist()))
     rows = model.table(spark).select("term", "coefs").union(intercept)
     return rows.select("term", F.posexplode("coefs").alias("class_index", "coef"))
@@ -68,58 +59,32 @@ def coefficient_table(spark: SparkSession, model: Model) -> DataFrame:
 def _fit(
     documents: DataFrame,
     analyzer: Analyzer,
-    classes: list[str],
-    n_rows: int,
+    class_sizes: dict[str, int],
     name: str,
     settings: TrainSettings,
 ) -> Model:
+    classes, sizes = list(class_sizes), list(class_sizes.values())
     analyzer = replace(analyzer, ngram_min=settings.ngram_min, ngram_max=settings.ngram_max)
-    vocabulary = learn_vocabulary(documents, analyzer, n_rows, settings.max_features)
+    vocabulary = learn_vocabulary(documents, analyzer, sum(sizes), settings.max_features)
     check_model_size(len(vocabulary), len(classes))
     class_index = F.array_position(F.lit(classes), F.col("label").cast("string")) - 1
-    # With the lineage cut, a lost executor costs the solver a read instead of tokenising again.
-    examples = materialize(
-        documents.select(
-            feature_vector(vocabulary, "tokens").alias("features"),
-            class_index.cast("double").alias("label"),
-            F.lit(1.0).alias("weight"),
-        )
+    weighed = documents.withColumn("entries", term_weights(vocabulary, "tokens")).select(
+        class_index.alias("label"),
+        F.col("entries.term_index").alias("terms"),
+        F.col("entries.weight").alias("weights"),
     )
-    solver = LogisticRegression(
-        family="binomial" if len(classes) == 2 else "multinomial",
-        regParam=1 / n_rows,
-        standardization=False,
-        weightCol="weight",
-        maxIter=settings.max_iter,
-        tol=min(1e-6, GRADIENT_TOLERANCE / n_rows),
-    )
-    with_ballast = examples.unionByName(_ballast(documents.sparkSession, len(vocabulary)))
-    fitted = solver.fit(with_ballast.coalesce(math.ceil(n_rows / ROWS_PER_SOLVER_TASK)))
-    coefs = fitted.coefficientMatrix.toArray().T
-    return Model(name, vocabulary, tuple(classes), fitted.interceptVector.toArray(), coefs)
+    # With the lineage cut, a lost executor costs the solver a read instead of tokenising again.
+    stored = materialize(weighed).coalesce(math.ceil(sum(sizes) / ROWS_PER_SOLVER_TASK))
+    with cached(stored) as examples:
+        intercepts, coefs = fit_logistic(examples, sizes, len(vocabulary), settings.max_iter)
+    return Model(name, vocabulary, tuple(classes), intercepts, coefs)
 
 
-def _classes(documents: DataFrame) -> tuple[list[str], int]:
-    """The labels as text, ordered in their own type, and the number of documents."""
+def _class_sizes(documents: DataFrame) -> dict[str, int]:
+    """The number of documents per label as text, in the order of the labels' own type."""
     sizes = documents.groupBy("label").agg(F.count("*").alias("n"))
     named = sizes.withColumn("name", F.col("label").cast("string"))
     found = sorted(collect_at_most(named, MAX_CLASSES, "classes to train on"))
     if len(found) < 2:
         raise UnusableData(f"training needs at least two classes, but the corpus has {len(found)}")
-    return [row.name for row in found], sum(row.n for row in found)
-
-
-def _ballast(spark: SparkSession, n_terms: int) -> DataFrame:
-    """A preconditioner for the solver, in the form of a row that carries no weight to speak of.
-
-    MLlib always searches in coordinates divided by each feature's standard deviation. Rare terms
-    have almost none, which makes the search take hundreds of passes. This row adds a constant to
-    every feature's sum of squares, as the penalty does to its curvature, and about 25 passes then
-    suffice. It moves the gradient, and so the optimum, by less than 1e-7 per coefficient.
-    """
-    value = math.sqrt(_BALLAST_SQUARES / _BALLAST_WEIGHT)
-    return spark.range(1, numPartitions=1).select(
-        array_to_vector(F.array_repeat(F.lit(value), n_terms)).alias("features"),
-        F.lit(0.0).alias("label"),
-        F.lit(_BALLAST_WEIGHT).alias("weight"),
-    )
+    return {row.name: row.n for row in found}

@@ -29,6 +29,9 @@ from staysift.sources.stored import StoredTable, VersionedFolder
 
 MAX_WEEKS = 10_000
 
+_ONE_HELD_OUT_IN = 5
+_VALIDATION_SPAN = timedelta(weeks=4)
+
 _BINS = 10
 # The 99th percentile of the chi-squared distribution with one degree of freedom less than _BINS.
 _CHANCE_LIMIT = 21.666
@@ -98,10 +101,11 @@ class DriftRetraining:
     probabilities, and the share of each text's terms that it knows. It is high when it exceeds
     ``psi_threshold`` by more than sampling noise explains.
 
-    A candidate is fitted on ``corpus`` and the findings from before that week. It is promoted if
-    its log loss is lower on ``holdout`` together with the week's findings on other posts. Either
-    way the week becomes the new baseline, so one lasting shift causes one retraining. No decision
-    uses a submission or a finding from after its week.
+    A candidate is fitted on ``corpus`` and the findings so far, less those on a fixed fifth of the
+    posts, which no candidate ever sees. It is promoted if its log loss is lower on ``holdout``
+    together with that fifth's findings of the last four weeks. Either way the week becomes the new
+    baseline, so one lasting shift causes one retraining. No decision uses a submission or a finding
+    from after its week.
 
     Under ``output`` are the table ``decisions``, every model in ``models/<name>``, and the model
     location ``service`` for scoring jobs to read.
@@ -193,14 +197,15 @@ class DriftRetraining:
         spark, week = self.feed.sparkSession, decision.week_start
         week_end = datetime.combine(week + timedelta(weeks=1), time())
         known = self._examples.where(F.col("decided_at") < moment(week_end))
-        earlier, recent = before_and_from(known, "decided_at", week)
-        if earlier.isEmpty():
+        is_held_out = F.pmod(F.xxhash64("post_id"), _ONE_HELD_OUT_IN) == 0
+        lessons = known.where(~is_held_out)
+        if lessons.isEmpty():
             return replace(decision, action="no_findings")
 
-        fitted = train(_pool(self.corpus, earlier), serving.analyzer.stop_words, self.settings)
+        fitted = train(_pool(self.corpus, lessons), serving.analyzer.stop_words, self.settings)
         candidate = replace(fitted, name=f"retrained-{week}", released_at=week_end)
-        unseen = recent.join(earlier.select("post_id").distinct(), "post_id", "left_anti")
-        validation = _pool(self.holdout, unseen)
+        is_recent = F.col("decided_at") >= moment(week_end - _VALIDATION_SPAN)
+        validation = _pool(self.holdout, known.where(is_held_out & is_recent))
         old, new, _ = concurrently(
             spark,
             [

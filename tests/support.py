@@ -1,6 +1,8 @@
 """Helpers for building inputs and comparing results."""
 
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -8,6 +10,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from staysift.model import Analyzer, Model, Vocabulary
+from staysift.sources import files
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stop_at_write(table_name: str):
+    """Stop the job when it has written the named output but not yet committed it."""
+    create = files.create
+
+    def create_or_stop(spark, path, content=""):
+        if f"/{table_name}/_commits/" in path:
+            raise Stopped
+        create(spark, path, content)
+
+    with patch.object(files, "create", create_or_stop):
+        yield
 
 
 def run_sql(root, sql: str) -> pa.Table:
