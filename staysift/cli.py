@@ -23,7 +23,7 @@ from staysift.plans.ingest import RawTable
 from staysift.queries.catalog import all_queries
 from staysift.session import build_session
 from staysift.settings import SplitSettings, TrainSettings
-from staysift.sources.deliveries import REVIEW_HEADER
+from staysift.sources.deliveries import REVIEW_HEADER, many_files
 from staysift.sources.models import load_model
 from staysift.sources.runs import RunLog
 from staysift.sources.stored import StoredTable
@@ -176,7 +176,8 @@ def _drift(spark: SparkSession, args: Namespace) -> DataFrame:
 def _stream_files(spark: SparkSession, args: Namespace) -> str:
     """Append the records of newly delivered CSV files to the corpus."""
     header = args.header or REVIEW_HEADER
-    finish(ingest_deliveries(spark, args.folder, args.output, header, args.interval))
+    with many_files(spark):
+        finish(ingest_deliveries(spark, args.folder, args.output, header, args.interval))
     return f"Caught up with {args.folder}"
 
 

@@ -31,31 +31,39 @@ _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z
 _BOOLEAN = r"\A(?i:true|false)\z"
 
 
-def parse_document(content: Column) -> Column:
-    """A struct of ``defect``, ``header`` and ``records``.
+def ends_inside_quotes(content: Column, starts_inside: bool = False) -> Column:
+    """Whether whole lines of a document leave a quoted field open."""
+    return ~(F.concat(F.lit('"'), content) if starts_inside else content).rlike(_DOCUMENT)
 
-    ``defect`` is the first that applies of ``open_quote``, ``empty`` and ``extra_fields``, or null.
-    The fields of ``records`` are still as written; :func:`field_value` reads them.
+
+def split_rows(content: Column) -> Column:
+    """The array of records, each an array of fields as written, for :func:`field_value` to read.
+
+    A leading byte-order mark and empty lines are skipped.
     """
-    rows = F.transform(
+    return F.transform(
         F.regexp_extract_all(content, F.lit(_NEXT_RECORD)),
         lambda record: F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_FIELD)),
     )
 
-    def describe(rows: Column) -> Column:
-        header = F.get(rows, 0)
-        defect = (
-            F.when(~content.rlike(_DOCUMENT), "open_quote")
-            .when(header.isNull(), "empty")
-            .when(F.exists(rows, lambda row: F.size(row) > F.size(header)), "extra_fields")
-        )
-        return F.struct(
-            defect.alias("defect"),
-            F.transform(header, _unquoted).alias("header"),
-            F.slice(rows, 2, F.array_size(rows)).alias("records"),
-        )
-
-    return bind(rows, describe)
+
+def header_of(rows: Column) -> Column:
+    """The names in the first of the rows; null if there is none."""
+    return F.transform(F.get(rows, 0), _unquoted)
+
+
+def widest(rows: Column) -> Column:
+    """The greatest number of fields in any of the rows."""
+    return F.array_max(F.transform(rows, F.size))
+
+
+def defect(is_open: Column, header: Column, n_fields: Column) -> Column:
+    """The first that applies of ``open_quote``, ``empty`` and ``extra_fields``, or null."""
+    return (
+        F.when(is_open, "open_quote")
+        .when(header.isNull(), "empty")
+        .when(n_fields > F.size(header), "extra_fields")
+    )
 
 
 def field_value(field: Column) -> Column:

@@ -1,6 +1,6 @@
 """The sums over one Arrow batch of examples that fitting a logistic regression needs.
 
-An example has a ``label``, the index of its class, and parallel lists ``terms`` and ``weights``.
+An example has a ``label``, the index of its class, and packed ``terms`` and ``weights``.
 *Parameters* are a matrix with a row per score: a coefficient per term, and last the intercept.
 """
 
@@ -11,7 +11,6 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Tasks receive this module with the job, so executors need not have the package installed.
@@ -29,17 +28,22 @@ def loss_and_gradient(batch: pa.RecordBatch, parameters: np.ndarray) -> np.ndarr
 
     With a single score, the first class has a fixed score of 0.
     """
-    row, term, weight = _cells(batch)
-    n_rows, n_terms = len(batch), parameters.shape[1] - 1
-    scores = np.zeros((max(len(parameters), 2), n_rows))
-    scores[-len(parameters) :] = [np.bincount(row, weight * p[term], n_rows) + p[-1] for p in parameters]
+    lengths, term, weight = _cells(batch)
+    n_scores, n_terms = len(parameters), parameters.shape[1] - 1
+    has_terms = lengths > 0
+    starts = (np.cumsum(lengths) - lengths)[has_terms]
+    scores = np.zeros((max(n_scores, 2), len(batch)))
+    for score, coefs in zip(scores[-n_scores:], parameters):
+        score[has_terms] = np.add.reduceat(weight * coefs[term], starts)
+        score += coefs[-1]
+
     log_probability = scores - np.logaddexp.reduce(scores)
-    own_class = batch["label"].to_numpy(), np.arange(n_rows)
+    own_class = batch["label"].to_numpy(), np.arange(len(batch))
     residuals = np.exp(log_probability)
     residuals[own_class] -= 1
     sums = [[-log_probability[own_class].sum()]]
-    for residual in residuals[-len(parameters) :]:
-        sums += [np.bincount(term, weight * residual[row], n_terms), [residual.sum()]]
+    for residual in residuals[-n_scores:]:
+        sums += [np.bincount(term, weight * residual.repeat(lengths), n_terms), [residual.sum()]]
     return np.concatenate(sums)
 
 
@@ -58,6 +62,15 @@ def merged_sums(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _cells(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    terms, weights = batch["terms"], batch["weights"]
-    row = pc.list_parent_indices(terms).to_numpy()
-    return row, terms.flatten().to_numpy().astype(np.intp), weights.flatten().to_numpy()
+    """Each example's number of terms, and the terms and weights of all examples in a row."""
+    lengths, term = _unpack(batch["terms"], np.dtype(np.int32))
+    _, weight = _unpack(batch["weights"], np.dtype(np.float64))
+    return lengths, term.astype(np.intp), weight
+
+
+def _unpack(packed: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    packed = packed.cast(pa.large_binary())
+    _, offsets, content = packed.buffers()
+    ends = np.frombuffer(offsets, np.int64, packed.offset + len(packed) + 1)[packed.offset :]
+    lengths = np.diff(ends) // kind.itemsize
+    return lengths, np.frombuffer(content, kind, lengths.sum(), ends[0])

@@ -1,4 +1,4 @@
-"""TF-IDF arithmetic on one Arrow batch of tokenised texts.
+"""TF-IDF arithmetic on one Arrow batch of texts that Spark has reduced to their words.
 
 Spark has no expression that looks a value up in a large dictionary, and doing it with a join means
 exploding every text and shuffling it together again. These routines do the lookup inside the task
@@ -8,6 +8,7 @@ instead, so that scoring needs no shuffle and works the same on tables and strea
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,7 @@ class TermIndex(NamedTuple):
     the shorter beginning and the next word, and the term that each one completes, or -1.
     """
 
+    stop_words: pa.Array
     words: pa.Array
     levels: list[tuple[pa.Array, np.ndarray]]
     idf: np.ndarray
@@ -41,7 +43,9 @@ class Weights(NamedTuple):
     weight: np.ndarray
 
 
-def index_terms(terms: pa.Array, idf: np.ndarray, shortest: int, longest: int) -> TermIndex:
+def index_terms(
+    terms: pa.Array, idf: np.ndarray, stop_words: Sequence[str], shortest: int, longest: int
+) -> TermIndex:
     """Index the terms that have ``shortest`` to ``longest`` words."""
     split = pc.split_pattern(terms, " ")
     coded = split.flatten().dictionary_encode()
@@ -57,15 +61,19 @@ def index_terms(terms: pa.Array, idf: np.ndarray, shortest: int, longest: int) -
         if n >= shortest:
             completes[beginning[lengths == n]] = np.flatnonzero(lengths == n)
         levels.append((pa.array(keys), completes))
-    return TermIndex(coded.dictionary, levels, idf)
+    return TermIndex(pa.array(stop_words, terms.type), coded.dictionary, levels, idf)
 
 
 def weigh(index: TermIndex, texts: pa.Array) -> Weights:
-    """Unit-length TF-IDF weights of texts whose tokens are joined by single spaces."""
+    """Unit-length TF-IDF weights of texts that consist of lower-cased words and spaces."""
     split = pc.split_pattern(texts, " ")
+    words = split.flatten()
+    listed = _positions(words, pa.concat_arrays([index.stop_words, index.words]))
+    word = listed - len(index.stop_words)
+    is_token = ((listed < 0) | (word >= 0)) & (pc.utf8_length(words).to_numpy() > 1)
     # An unknown word after the last one ends every n-gram before it runs off the batch.
-    word = np.append(_positions(split.flatten(), index.words), -1)
-    row = np.append(pc.list_parent_indices(split).to_numpy(), -1)
+    word = np.append(word[is_token], -1)
+    row = np.append(pc.list_parent_indices(split).to_numpy()[is_token], -1)
     start = np.flatnonzero(word >= 0)
     beginning = np.zeros(len(start), np.int64)
     cells = []
@@ -101,6 +109,17 @@ def as_vectors(cells: Weights, n_terms: int) -> pa.Array:
     return pa.StructArray.from_arrays(list(parts.values()), list(parts))
 
 
+def as_packed(cells: Weights) -> pa.Array:
+    """Per text, the bytes of its term indexes and of its weights."""
+    ends = np.searchsorted(cells.row, np.arange(cells.n_rows + 1)).astype(np.int32)
+
+    def pack(values: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(ends * values.itemsize), pa.py_buffer(values)]
+        return pa.Array.from_buffers(pa.binary(), cells.n_rows, buffers)
+
+    return pa.StructArray.from_arrays([pack(cells.term), pack(cells.weight)], ["terms", "weights"])
+
+
 def as_known_counts(cells: Weights) -> pa.Array:
     """Per text, how many of its term occurrences the vocabulary knows."""
     return pa.array(np.bincount(cells.row, cells.occurrences, cells.n_rows).astype(np.int64))
@@ -108,7 +127,7 @@ def as_known_counts(cells: Weights) -> pa.Array:
 
 def as_scores(cells: Weights, coefs: np.ndarray, intercepts: np.ndarray) -> pa.Array:
     """Per text, a list with the linear score for each column of ``coefs``."""
-    sums = [np.bincount(cells.row, cells.weight * coef[cells.term], cells.n_rows) for coef in coefs.T]
+    sums = [np.bincount(cells.row, cells.weight * c[cells.term], cells.n_rows) for c in coefs.T]
     scores = np.column_stack(sums) + intercepts
     return _lists(cells.n_rows, np.arange(cells.n_rows).repeat(len(intercepts)), scores.ravel())
 

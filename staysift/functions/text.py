@@ -13,8 +13,8 @@ from staysift.functions.basics import bind
 # Unicode white space and the separators U+001C to U+001F.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
-# A run of two or more Unicode letters, numbers or underscores.
-TOKEN = r"[\p{L}\p{N}_]{2,}"
+# Unicode letters, numbers and the underscore. Naming the commonest ones first is only for speed.
+_WORD_CHARACTERS = r"[a-z][\p{L}\p{N}_]"
 
 
 def stripped(text: Column | str) -> Column:
@@ -27,32 +27,36 @@ def has_content(text: Column | str) -> Column:
     return F.regexp_like(text, F.lit(f"[^{WHITE_SPACE}]"))
 
 
+def words(text: Column | str) -> Column:
+    """The lower-cased text with a space in place of every character that is not part of a word."""
+    return F.regexp_replace(F.lower(text), f"[^{_WORD_CHARACTERS} ]", " ")
+
+
 def tokens(text: Column | str) -> Column:
-    """The tokens of the lower-cased text, in order and with repeats."""
-    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0)
+    """The :func:`words` of two or more characters, in order and with repeats."""
+    return F.regexp_extract_all(F.lower(text), F.lit(f"[{_WORD_CHARACTERS}]{{2,}}"), 0)
 
 
-def without_stop_words(words: Column, stop_words: Iterable[str]) -> Column:
+def without_stop_words(token_list: Column, stop_words: Iterable[str]) -> Column:
     """The tokens that are not stop words, in order and with repeats."""
     # Only word characters can match a token, so the list needs no escaping. One parsed expression
     # is far quicker to build than a literal per word.
     listed = ", ".join(f"'{word}'" for word in sorted(stop_words) if re.fullmatch(r"\w+", word))
     if not listed:
-        return words
-    return F.call_function("filter", words, F.expr(f"token -> token NOT IN ({listed})"))
+        return token_list
+    return F.call_function("filter", token_list, F.expr(f"token -> token NOT IN ({listed})"))
 
 
-def ngrams(words: Column | str, shortest: int, longest: int) -> Column:
+def ngrams(token_list: Column | str, shortest: int, longest: int) -> Column:
     """Every run of ``shortest`` to ``longest`` consecutive tokens, joined by single spaces."""
     lengths = range(shortest, longest + 1)
-    return bind(words, lambda bound: F.concat(*(_runs(bound, length) for length in lengths)))
+    return bind(token_list, lambda bound: F.concat(*(_runs(bound, length) for length in lengths)))
+
 
+def _runs(token_list: Column, length: int) -> Column:
+    def run(last: Column, start: Column) -> Column:
+        return F.concat_ws(" ", *(token_list[start + i] for i in range(length - 1)), last)
 
-def _runs(words: Column, length: int) -> Column:
     if length == 1:
-        return words
-    last_words = F.slice(words, length, F.array_size(words))
-    return F.transform(
-        last_words,
-        lambda last, start: F.concat_ws(" ", *(words[start + i] for i in range(length - 1)), last),
-    )
+        return token_list
+    return F.transform(F.slice(token_list, length, F.array_size(token_list)), run)

@@ -42,8 +42,8 @@ class Analyzer:
     def tokens(self, source: Column | str = "text") -> Column:
         return text.without_stop_words(text.tokens(source), self.stop_words)
 
-    def terms(self, tokens: Column | str) -> Column:
-        return text.ngrams(tokens, self.ngram_min, self.ngram_max)
+    def terms(self, source: Column | str = "text") -> Column:
+        return text.ngrams(self.tokens(source), self.ngram_min, self.ngram_max)
 
 
 @dataclass(frozen=True, eq=False)

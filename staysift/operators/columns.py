@@ -66,12 +66,18 @@ def sketch_table(table: DataFrame) -> DataFrame:
     Every task hands on two sketches of fixed size per column. The median is right to 0.1% of the
     rows, and the distinct count has a standard error of 0.8%. ``few_values`` stays exact.
     """
-    sketches = _cells(table).groupBy(*_COLUMN).agg(
-        F.percentile_approx(_length(), 0.5, 1_000).alias("median_length"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(_value_hash(), 14)).alias("n_distinct"),
-        _may_be_label(_value_bit()),
-    )
-    return _with_roles(_with_few_values(table, sketches), [])
+
+    def sketches(index: int) -> Column:
+        value = _as_text(table, index)
+        return F.struct(
+            *_identity(table, index),
+            F.percentile_approx(_length(value), 0.5, 1_000).alias("median_length"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(_hash(value), 14)).alias("n_distinct"),
+            _may_be_label(_bit(value)),
+        )
+
+    in_one_row = table.agg(F.array(*map(sketches, range(len(table.columns)))).alias("columns"))
+    return _with_roles(_with_few_values(table, in_one_row.select(F.inline("columns"))), [])
 
 
 def profile_datasets(cells: DataFrame) -> DataFrame:
@@ -126,31 +132,33 @@ def _checked(text: str | None, label: str | None) -> Roles:
 
 
 def _cells(table: DataFrame, indexes: Iterable[int] | None = None) -> DataFrame:
-    def cell(index: int) -> Column:
-        field = table.schema[index]
-        value = named(field.name)
-        if isinstance(field.dataType, (DoubleType, FloatType)):
-            value = F.when(~F.isnan(value), value)
-        return F.struct(
-            F.lit(index).alias("column_index"),
-            F.lit(field.name).alias("column_name"),
-            value.cast("string").alias("value"),
-        )
-
     chosen = range(len(table.columns)) if indexes is None else indexes
-    return table.select(F.inline(F.array(*map(cell, chosen))), F.lit(True).alias("is_record"))
+    cells = (F.struct(*_identity(table, i), _as_text(table, i).alias("value")) for i in chosen)
+    return table.select(F.inline(F.array(*cells)), F.lit(True).alias("is_record"))
+
+
+def _identity(table: DataFrame, index: int) -> list[Column]:
+    return [F.lit(index).alias("column_index"), F.lit(table.columns[index]).alias("column_name")]
+
+
+def _as_text(table: DataFrame, index: int) -> Column:
+    field = table.schema[index]
+    value = named(field.name)
+    if isinstance(field.dataType, (DoubleType, FloatType)):
+        value = F.when(~F.isnan(value), value)
+    return value.cast("string")
 
 
-def _length() -> Column:
-    return F.coalesce(F.length("value"), F.lit(MISSING_LENGTH))
+def _length(value: Column) -> Column:
+    return F.coalesce(F.length(value), F.lit(MISSING_LENGTH))
 
 
-def _value_hash() -> Column:
-    return F.when(F.col("value").isNotNull(), F.xxhash64("value"))
+def _hash(value: Column) -> Column:
+    return F.when(value.isNotNull(), F.xxhash64(value))
 
 
-def _value_bit() -> Column:
-    slot = F.pmod(_value_hash(), 64).cast("int")
+def _bit(value: Column) -> Column:
+    slot = F.pmod(_hash(value), 64).cast("int")
     return F.coalesce(F.call_function("shiftleft", F.lit(1).cast("bigint"), slot), F.lit(0))
 
 
@@ -161,8 +169,9 @@ def _may_be_label(bits: Column | str) -> Column:
 
 def _measure(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The exact median is taken from a histogram, so it handles distinct lengths, not rows."""
-    lengths = cells.groupBy(*keys, *_COLUMN, _length().alias("length")).agg(
-        F.count_if("is_record").alias("n"), F.bit_or(_value_bit()).alias("bits")
+    value = F.col("value")
+    lengths = cells.groupBy(*keys, *_COLUMN, _length(value).alias("length")).agg(
+        F.count_if("is_record").alias("n"), F.bit_or(_bit(value)).alias("bits")
     )
     return lengths.groupBy(*keys, *_COLUMN).agg(
         F.percentile("length", 0.5, F.col("n")).alias("median_length"), _may_be_label("bits")

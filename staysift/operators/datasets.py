@@ -1,7 +1,7 @@
 """Checking CSV files and pooling them into datasets.
 
-*Files* are rows of ``file_id``, ``file_name``, ``dataset`` and ``csv_text``. Each file is parsed in
-the task that reads it, and only summaries are shuffled, so a large dataset is no hot spot.
+*Files* are rows of ``file_id``, ``file_name``, ``dataset`` and ``csv_text``. Records stay in the
+task that parsed them, and only summaries are shuffled, so a large dataset is no hot spot.
 """
 
 from __future__ import annotations
@@ -13,23 +13,25 @@ from pyspark.sql import functions as F
 
 from staysift.errors import UnusableData
 from staysift.frames import materialize, named
-from staysift.functions.csv_text import field_value, narrowest_type, parse_document
+from staysift.functions.csv_text import field_value, narrowest_type
 from staysift.functions.labels import pair_code, within_one_pair
+from staysift.operators.csv_parsing import parse_files
 from staysift.operators.joins import join_lookup
 
 OK = "ok"
 
 
 def check_files(files: DataFrame, header: Sequence[str] | None = None) -> DataFrame:
-    """Replace ``csv_text`` by ``header``, ``records`` and ``status``.
+    """Replace ``csv_text`` by ``header``, ``records`` and ``status``; see :func:`with_status`."""
+    return with_status(parse_files(files), header)
 
-    The status is the first that applies of ``open_quote``, ``empty``, ``extra_fields``,
-    ``other_header`` and ``ok``. Without a given header, each dataset is expected to have that of
-    its first sound file.
+
+def with_status(parsed: DataFrame, header: Sequence[str] | None = None) -> DataFrame:
+    """Replace the ``defect`` of parsed files by their ``status``.
+
+    It is the first that applies of ``open_quote``, ``empty``, ``extra_fields``, ``other_header``
+    and ``ok``. Without a given header, a dataset is expected to have that of its first sound file.
     """
-    # Filters cannot be pushed through a generator, so none of them repeats the parsing.
-    document = F.inline(F.array(parse_document(F.col("csv_text"))))
-    parsed = files.select("*", document).drop("csv_text")
     if header is None:
         first = F.min_by("header", F.struct("file_id", "file_name")).alias("expected")
         headers = parsed.where(F.col("defect").isNull()).groupBy("dataset").agg(first)
@@ -48,7 +50,7 @@ def accepted(checked: DataFrame) -> DataFrame:
 def refused(checked: DataFrame) -> DataFrame:
     """The files that were not accepted, each with its ``reason``."""
     broken = checked.where(F.col("status") != OK)
-    return broken.drop("header", "records").withColumnRenamed("status", "reason")
+    return broken.drop("header", "records").distinct().withColumnRenamed("status", "reason")
 
 
 def record_counts(checked: DataFrame) -> DataFrame:

@@ -167,7 +167,7 @@ def feature_drift(texts: DataFrame, vocabulary: Vocabulary, places: int = 6) ->
     """
     # Every text also holds a term numbered -1, whose document frequency is the sample's size.
     marker = F.expr("named_struct('term_index', -1, 'occurrences', 1L, 'weight', 1D)")
-    weighed = texts.withColumn("entries", term_weights(vocabulary, vocabulary.analyzer.tokens()))
+    weighed = texts.withColumn("entries", term_weights(vocabulary))
     cells = weighed.select("is_baseline", F.inline(F.array_append("entries", marker))).select(
         "term_index",
         F.rint(F.col("weight") * 10**places).alias("value"),
@@ -204,13 +204,11 @@ def vocabulary_coverage(texts: DataFrame, vocabulary: Vocabulary, by: Sequence[s
     ``coverage`` is ``n_known`` over ``n_occurrences``. ``n_unknown_terms`` counts distinct terms
     exactly, and ``n_zero_vectors`` the texts without any known term.
     """
-    analyzer = vocabulary.analyzer
-    occurrences = F.posexplode_outer(analyzer.terms("tokens")).alias("position", "term")
+    occurrences = F.posexplode_outer(vocabulary.analyzer.terms()).alias("position", "term")
     # A text is counted along with its first term, so that one pass gives texts and terms.
     is_first = F.zeroifnull("position") == 0
     per_term = (
-        texts.select(*by, analyzer.tokens().alias("tokens"))
-        .withColumn("is_zero", known_occurrences(vocabulary, "tokens") == 0)
+        texts.withColumn("is_zero", known_occurrences(vocabulary) == 0)
         .select(*by, "is_zero", occurrences)
         .groupBy(*by, "term")
         .agg(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from dataclasses import astuple
 from functools import partial
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql.types import DataType
 from staysift.functions import sparse
 from staysift.functions.frequent import summarize
 from staysift.functions.sparse import TermIndex, weigh
+from staysift.functions.text import words
 from staysift.model import MAX_TERMS, Analyzer, Vocabulary
 
 
@@ -30,10 +32,10 @@ def term_counts(documents: DataFrame, terms: Column) -> DataFrame:
         return F.struct(ordered.alias("_terms"), F.array_compact(ends).alias("_ends"))
 
     runs = documents.select("*", F.inline(F.transform(F.array(F.sort_array(terms)), run_ends)))
-    previous_end = F.coalesce(F.get("_ends", F.col("_run") - 1), F.lit(-1))
+    length = F.col("_end") - F.coalesce(F.get("_ends", F.col("_run") - 1), F.lit(-1))
     return (
         runs.select("*", F.posexplode("_ends").alias("_run", "_end"))
-        .withColumns({"term": F.get("_terms", "_end"), "occurrences": (F.col("_end") - previous_end).cast("bigint")})
+        .withColumns({"term": F.get("_terms", "_end"), "occurrences": length.cast("bigint")})
         .drop("_terms", "_ends", "_run", "_end")
     )
 
@@ -83,44 +85,48 @@ def frequent_terms_sketched(
 
 
 def learn_vocabulary(
-    documents: DataFrame, analyzer: Analyzer, n_documents: int, max_features: int
+    corpus: DataFrame, analyzer: Analyzer, n_documents: int, max_features: int
 ) -> Vocabulary:
-    """The vocabulary of documents that have a column ``tokens``."""
+    """The vocabulary of the corpus's column ``text``."""
     count = min(max_features, MAX_TERMS + 1)
-    kept = frequent_terms(documents, analyzer.terms("tokens"), n_documents, count)
+    kept = frequent_terms(corpus, analyzer.terms(), n_documents, count)
     table = kept.select("term", "idf").toArrow().sort_by("term")
     return Vocabulary(analyzer, table["term"].combine_chunks(), table["idf"].to_numpy())
 
 
-def term_weights(vocabulary: Vocabulary, tokens: Column | str) -> Column:
+def term_weights(vocabulary: Vocabulary, text: Column | str = "text") -> Column:
     """The known terms of a text as an array of (term_index, occurrences, weight).
 
     A weight is occurrences times idf, scaled so that the text's weights have unit length.
     """
     entries = "array<struct<term_index: int, occurrences: bigint, weight: double>>"
-    return from_weights(vocabulary, tokens, entries, sparse.as_entries)
+    return from_weights(vocabulary, text, entries, sparse.as_entries)
 
 
-def feature_vector(vocabulary: Vocabulary, tokens: Column | str) -> Column:
-    """The weights of :func:`term_weights` as an MLlib vector."""
-    return from_weights(vocabulary, tokens, VectorUDT(), sparse.as_vectors, len(vocabulary))
+def feature_vector(vocabulary: Vocabulary, text: Column | str = "text") -> Column:
+    """The weights of :func:`term_weights` as a vector, for use with MLlib's estimators."""
+    return from_weights(vocabulary, text, VectorUDT(), sparse.as_vectors, len(vocabulary))
 
 
-def known_occurrences(vocabulary: Vocabulary, tokens: Column | str) -> Column:
+def packed_weights(vocabulary: Vocabulary, text: Column | str = "text") -> Column:
+    """The weights as two byte strings, which Spark hands to the solver far faster than arrays."""
+    return from_weights(vocabulary, text, "struct<terms: binary, weights: binary>", sparse.as_packed)
+
+
+def known_occurrences(vocabulary: Vocabulary, text: Column | str = "text") -> Column:
     """How many of a text's term occurrences the vocabulary knows."""
-    return from_weights(vocabulary, tokens, "bigint", sparse.as_known_counts)
+    return from_weights(vocabulary, text, "bigint", sparse.as_known_counts)
 
 
 def from_weights(
     vocabulary: Vocabulary,
-    tokens: Column | str,
+    text: Column | str,
     result_type: DataType | str,
     finish: Callable[..., pa.Array],
     *arguments,
 ) -> Column:
-    """Weigh each batch of texts with the broadcast vocabulary and pass the weights to ``finish``."""
-    analyzer = vocabulary.analyzer
-    index = sparse.index_terms(vocabulary.terms, vocabulary.idf, analyzer.ngram_min, analyzer.ngram_max)
+    """Weigh each batch of texts with the broadcast vocabulary, and let ``finish`` sum them up."""
+    index = sparse.index_terms(vocabulary.terms, vocabulary.idf, *astuple(vocabulary.analyzer))
     shared = SparkContext.getOrCreate().broadcast((tuple(index), arguments))
 
     def tfidf(texts: pa.Array) -> pa.Array:
@@ -129,4 +135,4 @@ def from_weights(
 
     # The result is deterministic. Saying otherwise stops Catalyst from copying the call into
     # filters on it, which would weigh every text twice.
-    return F.arrow_udf(tfidf, result_type).asNondeterministic()(F.array_join(tokens, " "))
+    return F.arrow_udf(tfidf, result_type).asNondeterministic()(words(text))

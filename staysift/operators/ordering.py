@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
@@ -32,6 +31,10 @@ class Running:
     keys: Sequence[str]
     combine: Callable[[str], Column] = F.sum
 
+    @property
+    def combined(self) -> Column:
+        return self.combine(self.column)
+
     @property
     def so_far(self) -> str:
         return f"{self.column}_so_far"
@@ -67,32 +70,35 @@ def with_running(rows: DataFrame, order: str, *aggregates: Running) -> DataFrame
     cuts = rows.agg(even_quantiles(order, count, accuracy=10 * count)).first()[0]
     ranged = with_interval(rows, order, cuts or (), RANGE)
 
-    openings = (_openings(ranged, aggregate) for aggregate in aggregates)
-    result = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), openings, ranged)
+    by_keys: dict[tuple[str, ...], list[Running]] = {}
     for aggregate in aggregates:
-        in_range = Window.partitionBy(*aggregate.keys, RANGE).orderBy(F.asc_nulls_first(order))
-        result = result.withColumns(
-            {
-                aggregate.so_far: aggregate.combine(aggregate.column).over(in_range),
-                aggregate.overall: F.max(aggregate.overall).over(in_range),
-            }
-        )
+        by_keys.setdefault(tuple(aggregate.keys), []).append(aggregate)
+    result = ranged
+    for keys, group in by_keys.items():
+        result = result.unionByName(_openings(ranged, keys, group), allowMissingColumns=True)
+    for keys, group in by_keys.items():
+        in_range = Window.partitionBy(*keys, RANGE).orderBy(F.asc_nulls_first(order))
+        so_far = {each.so_far: each.combined.over(in_range) for each in group}
+        overall = {each.overall: F.max(each.overall).over(in_range) for each in group}
+        result = result.withColumns(so_far | overall)
     return result.where(F.col("_opening").isNull()).drop("_opening")
 
 
-def _openings(ranged: DataFrame, aggregate: Running) -> DataFrame:
-    """One row per group and range with the aggregate of all earlier ranges; it sorts first."""
-    combined = aggregate.combine(aggregate.column)
-    per_range = ranged.groupBy(*aggregate.keys, RANGE).agg(combined.alias(aggregate.column))
-    ranges = Window.partitionBy(*aggregate.keys).orderBy(RANGE)
+def _openings(ranged: DataFrame, keys: Sequence[str], aggregates: Sequence[Running]) -> DataFrame:
+    """One row per group and range with the aggregates of all earlier ranges; it sorts first."""
+    ranges = Window.partitionBy(*keys).orderBy(RANGE)
     earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
     whole = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return per_range.select(
-        *aggregate.keys,
-        RANGE,
-        combined.over(earlier).alias(aggregate.column),
-        combined.over(whole).alias(aggregate.overall),
-        F.lit(True).alias("_opening"),
+    return (
+        ranged.groupBy(*keys, RANGE)
+        .agg(*(each.combined.alias(each.column) for each in aggregates))
+        .select(
+            *keys,
+            RANGE,
+            *(each.combined.over(earlier).alias(each.column) for each in aggregates),
+            *(each.combined.over(whole).alias(each.overall) for each in aggregates),
+            F.lit(True).alias("_opening"),
+        )
     )
 
 

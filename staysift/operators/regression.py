@@ -22,8 +22,8 @@ from staysift.functions.logistic import add_up, loss_and_gradient, merged_sums,
 log = logging.getLogger(__name__)
 
 # The search ends when the gradient is this short. The penalty makes the objective strongly convex,
-# so the coefficients are then about as close to their optimum, or closer.
-GRADIENT_TOLERANCE = 1e-3
+# so all coefficients together are then about as close to their optimum, and each one much closer.
+GRADIENT_TOLERANCE = 1e-2
 # Per row it stays within these bounds: large corpora cannot be summed more exactly, and small ones
 # are cheap to solve well.
 GRADIENT_TOLERANCE_PER_ROW = (1e-9, 1e-6)
@@ -31,10 +31,12 @@ GRADIENT_TOLERANCE_PER_ROW = (1e-9, 1e-6)
 # No task, nor the application itself, adds up many more partial sums than this.
 FAN_IN = 32
 
-_REMEMBERED_STEPS = 20
+# A long memory saves passes. It is shortened for large models, to hold this many numbers at most.
+_REMEMBERED_STEPS = 100
+_REMEMBERED_NUMBERS = 40_000_000
 _MAX_STEP_TRIALS = 20
 # A typical value of p * (1 - p) near the optimum. It affects only the speed of the search.
-_TYPICAL_VARIANCE = 0.05
+_TYPICAL_VARIANCE = 0.02
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
@@ -95,7 +97,7 @@ def _minimize(
 ) -> np.ndarray:
     """Preconditioned L-BFGS (Liu and Nocedal, 1989) for a strictly convex objective."""
     value, gradient = objective(point)
-    history = deque(maxlen=_REMEMBERED_STEPS)
+    history = deque(maxlen=min(_REMEMBERED_STEPS, _REMEMBERED_NUMBERS // (2 * point.size)))
     for _ in range(max_iter):
         if _dot(gradient, gradient) <= tolerance**2:
             break
@@ -108,9 +110,9 @@ def _minimize(
                 break
             step *= min(max(before / (before - after), 0.1), 0.5)
         change = new_gradient - gradient
-        if _dot(step, change) <= 0:
+        if (curvature := _dot(step, change)) <= 0:
             break
-        history.append((step, change))
+        history.append((step, change, curvature))
         point, value, gradient = point + step, new_value, new_gradient
     if (length := math.sqrt(_dot(gradient, gradient))) > tolerance:
         log.warning("the fit stopped before the optimum, at a gradient of length %.3g", length)
@@ -121,15 +123,15 @@ def _inverse_hessian_times(
     gradient: np.ndarray, history: deque, newton_guess: Callable[[np.ndarray], np.ndarray]
 ) -> np.ndarray:
     shares = []
-    for step, change in reversed(history):
-        shares.append(_dot(step, gradient) / _dot(step, change))
+    for step, change, curvature in reversed(history):
+        shares.append(_dot(step, gradient) / curvature)
         gradient = gradient - shares[-1] * change
     result = newton_guess(gradient)
     if history:
-        step, change = history[-1]
-        result *= _dot(step, change) / _dot(change, newton_guess(change))
-    for (step, change), share in zip(history, reversed(shares)):
-        result += (share - _dot(change, result) / _dot(step, change)) * step
+        _, change, curvature = history[-1]
+        result *= curvature / _dot(change, newton_guess(change))
+    for (step, change, curvature), share in zip(history, reversed(shares)):
+        result += (share - _dot(change, result) / curvature) * step
     return result
 
 

@@ -23,9 +23,8 @@ SHOWN_PLACES = 3
 
 def scores(model: Model, text: Column | str = "text") -> Column:
     """The array of the model's linear scores. A text without known terms gets the intercepts."""
-    tokens = model.analyzer.tokens(text)
     return from_weights(
-        model.vocabulary, tokens, "array<double>", sparse.as_scores, model.coefs, model.intercepts
+        model.vocabulary, text, "array<double>", sparse.as_scores, model.coefs, model.intercepts
     )
 
 
@@ -108,7 +107,7 @@ def reasons(model: Model, count: int, text: Column | str = "text") -> Column:
     sign = model.deceptive_sign
     return from_weights(
         model.vocabulary,
-        model.analyzer.tokens(text),
+        text,
         "array<struct<term: string, contribution: double>>",
         sparse.as_reasons,
         model.vocabulary.terms,

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from staysift.errors import UnusableData
 from staysift.frames import cached, collect_at_most, materialize, spread
 from staysift.model import Analyzer, Model, check_model_size
-from staysift.operators.features import learn_vocabulary, term_weights
+from staysift.operators.features import learn_vocabulary, packed_weights
 from staysift.operators.regression import fit_logistic
 from staysift.session import concurrently
 from staysift.settings import TrainSettings
@@ -21,7 +20,7 @@ from staysift.settings import TrainSettings
 MAX_CLASSES = 1_000
 
 # A solver pass over fewer rows than this takes less time than starting a task for it.
-ROWS_PER_SOLVER_TASK = 5_000
+ROWS_PER_SOLVER_TASK = 3_000
 
 
 def train(
@@ -41,12 +40,10 @@ def train(
 def train_each(
     corpus: DataFrame, stop_words: Sequence[str], runs: Mapping[str, TrainSettings]
 ) -> list[Model]:
-    """:func:`train` once per named settings, side by side and tokenising the corpus only once."""
-    analyzer = Analyzer(tuple(stop_words))
-    texts = spread(corpus.select("text", "label"))
-    with cached(texts.select(analyzer.tokens().alias("tokens"), "label")) as documents:
-        fit = partial(_fit, documents, analyzer, _class_sizes(documents))
-        return concurrently(corpus.sparkSession, [partial(fit, *run) for run in runs.items()])
+    """:func:`train` once per named settings, side by side."""
+    pairs = corpus.select("text", "label")
+    fit = partial(_fit, spread(pairs), stop_words, _class_sizes(pairs))
+    return concurrently(corpus.sparkSession, [partial(fit, *run) for run in runs.items()])
 
 
 def coefficient_table(spark: SparkSession, model: Model) -> DataFrame:
@@ -57,22 +54,19 @@ def coefficient_table(spark: SparkSession, model: Model) -> DataFrame:
 
 
 def _fit(
-    documents: DataFrame,
-    analyzer: Analyzer,
+    corpus: DataFrame,
+    stop_words: Sequence[str],
     class_sizes: dict[str, int],
     name: str,
     settings: TrainSettings,
 ) -> Model:
     classes, sizes = list(class_sizes), list(class_sizes.values())
-    analyzer = replace(analyzer, ngram_min=settings.ngram_min, ngram_max=settings.ngram_max)
-    vocabulary = learn_vocabulary(documents, analyzer, sum(sizes), settings.max_features)
+    analyzer = Analyzer(tuple(stop_words), settings.ngram_min, settings.ngram_max)
+    vocabulary = learn_vocabulary(corpus, analyzer, sum(sizes), settings.max_features)
     check_model_size(len(vocabulary), len(classes))
     class_index = F.array_position(F.lit(classes), F.col("label").cast("string")) - 1
-    weighed = documents.withColumn("entries", term_weights(vocabulary, "tokens")).select(
-        class_index.alias("label"),
-        F.col("entries.term_index").alias("terms"),
-        F.col("entries.weight").alias("weights"),
-    )
+    packed = corpus.withColumn("packed", packed_weights(vocabulary))
+    weighed = packed.select(class_index.alias("label"), "packed.*")
     # With the lineage cut, a lost executor costs the solver a read instead of tokenising again.
     stored = materialize(weighed).coalesce(math.ceil(sum(sizes) / ROWS_PER_SOLVER_TASK))
     with cached(stored) as examples:
@@ -80,9 +74,9 @@ def _fit(
     return Model(name, vocabulary, tuple(classes), intercepts, coefs)
 
 
-def _class_sizes(documents: DataFrame) -> dict[str, int]:
-    """The number of documents per label as text, in the order of the labels' own type."""
-    sizes = documents.groupBy("label").agg(F.count("*").alias("n"))
+def _class_sizes(corpus: DataFrame) -> dict[str, int]:
+    """The number of rows per label as text, in the order of the labels' own type."""
+    sizes = corpus.groupBy("label").agg(F.count("*").alias("n"))
     named = sizes.withColumn("name", F.col("label").cast("string"))
     found = sorted(collect_at_most(named, MAX_CLASSES, "classes to train on"))
     if len(found) < 2:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from staysift.errors import UnusableData
 from staysift.frames import cached, materialize
 from staysift.operators import datasets
+from staysift.operators.csv_parsing import parse_files, parse_lines
 from staysift.sources import files
-from staysift.sources.deliveries import REVIEW_HEADER, read_files
+from staysift.sources.deliveries import REVIEW_HEADER, many_files, read_large_files, read_small_files
 from staysift.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -21,6 +22,12 @@ log = logging.getLogger(__name__)
 RECORDS, QUARANTINE = "records", "quarantine"
 
 
+def parse_paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Parse the CSV files at or under the paths: small ones whole, and large ones in parallel."""
+    parsed, lines = parse_files(read_small_files(spark, paths)), read_large_files(spark, paths)
+    return parsed if lines.isEmpty() else parsed.unionByName(parse_lines(lines))
+
+
 def load_deliveries(
     spark: SparkSession, folder: str, output: str, header: Sequence[str] = REVIEW_HEADER
 ) -> int:
@@ -30,7 +37,9 @@ def load_deliveries(
     whole and listed with the reason in ``<output>/quarantine``; the file itself stays where it is.
     """
     records = StoredTable(spark, f"{output}/{RECORDS}")
-    with cached(datasets.check_files(read_files(spark, folder), header)) as checked:
+    files.require(spark, folder, "folder of CSV files")
+    with many_files(spark), cached(parse_paths(spark, [folder])) as parsed:
+        checked = datasets.with_status(parsed, header)
         StoredTable(spark, f"{output}/{QUARANTINE}").replace(datasets.refused(checked))
         records.replace(datasets.records(checked, header, keep=["file_id"]))
     n_rows = records.read().count()
@@ -54,18 +63,20 @@ class RawTable:
     quarantine: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
+        files.require(spark, self.path, "input table")
         if self.is_csv or self.path.lower().endswith(".csv"):
             return self._read_csv(spark)
-        stored = StoredTable(spark, files.require(spark, self.path, "input table"))
+        stored = StoredTable(spark, self.path)
         return stored.read() if stored.latest() else spark.read.parquet(self.path)
 
     def _read_csv(self, spark: SparkSession) -> DataFrame:
-        as_one_dataset = read_files(spark, self.path).withColumn("dataset", F.lit(self.path))
-        checked = materialize(datasets.check_files(as_one_dataset, self.header))
+        with many_files(spark):
+            parsed = materialize(parse_paths(spark, [self.path]).withColumn("dataset", F.lit("")))
+        checked = datasets.with_status(parsed, self.header)
         if self.quarantine:
             StoredTable(spark, self.quarantine).replace(datasets.refused(checked))
         elif broken := datasets.refused(checked).first():
-            raise UnusableData(f"cannot read {broken.file_name} in {self.path}: {broken.reason}")
+            raise UnusableData(f"cannot read {broken.path}: {broken.reason}")
         if self.header:
             return datasets.records(checked, self.header)
         return datasets.typed_records(checked)

@@ -11,7 +11,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from staysift.errors import UnusableData
 from staysift.frames import collect_at_most, local_table, materialize, spread
 from staysift.functions.basics import moment, period_start
 from staysift.functions.bins import bin_counts
@@ -29,6 +28,7 @@ from staysift.sources.stored import StoredTable, VersionedFolder
 
 MAX_WEEKS = 10_000
 
+_BASELINE_WEEKS = 4
 _ONE_HELD_OUT_IN = 5
 _VALIDATION_SPAN = timedelta(weeks=4)
 
@@ -38,8 +38,8 @@ _CHANCE_LIMIT = 21.666
 
 _DECISION_SCHEMA = (
     "week_start date, model_name string, n_submissions bigint, score_psi double, "
-    "wording_psi double, psi_limit double, action string, next_model string, next_baseline date, "
-    "n_validation bigint, serving_log_loss double, candidate_log_loss double"
+    "wording_psi double, psi_limit double, action string, next_model string, baseline_from date, "
+    "baseline_to date, n_validation bigint, serving_log_loss double, candidate_log_loss double"
 )
 
 
@@ -76,18 +76,20 @@ class Decision:
     """What was measured and done at the end of one week.
 
     ``action`` is ``steady``, or after high drift ``promoted``, ``rejected`` or ``no_findings``.
-    ``next_baseline`` is the week that later ones are compared with; null means the held-out rows.
+    The next week is compared with the weeks ``baseline_from`` to ``baseline_to``. The very first
+    week has nothing to be compared with, so its measures are null.
     """
 
     week_start: date
     model_name: str
     n_submissions: int
-    score_psi: float
-    wording_psi: float
-    psi_limit: float
+    score_psi: float | None
+    wording_psi: float | None
+    psi_limit: float | None
     action: str
     next_model: str
-    next_baseline: date | None
+    baseline_from: date
+    baseline_to: date
     n_validation: int | None = None
     serving_log_loss: float | None = None
     candidate_log_loss: float | None = None
@@ -98,12 +100,13 @@ class DriftRetraining:
     """Check drift week by week, retrain when it is high, and promote the model if it does better.
 
     Drift is the PSI of two things that the serving model sees in a week's arrivals: its
-    probabilities, and the share of each text's terms that it knows. It is high when it exceeds
-    ``psi_threshold`` by more than sampling noise explains.
+    probabilities, and the share of each text's terms that it knows. The baseline is the feed's
+    first four weeks. Drift is high when it exceeds ``psi_threshold`` by more than sampling noise
+    explains.
 
     A candidate is fitted on ``corpus`` and the findings so far, less those on a fixed fifth of the
     posts, which no candidate ever sees. It is promoted if its log loss is lower on ``holdout``
-    together with that fifth's findings of the last four weeks. Either way the week becomes the new
+    together with that fifth's findings of the last four weeks. Either way the week starts a new
     baseline, so one lasting shift causes one retraining. No decision uses a submission or a finding
     from after its week.
 
@@ -138,32 +141,28 @@ class DriftRetraining:
             last = decisions[-1]
 
     def _until_promotion(self, serving: Model, last: Decision | Row | None) -> list[Decision]:
-        baseline = last.next_baseline if last else None
-        histograms = self._histograms(serving, last.week_start if last else None, baseline)
-        weeks = sorted(week for week in histograms if week not in (None, baseline))
+        weeks = self._histograms(serving, last)
+        baseline = [week for week in weeks if last and week.week_start <= last.week_start]
         decisions = []
-        for week in weeks[:-1]:
-            decision = self._check(serving, baseline, histograms[baseline], histograms[week])
-            if max(decision.score_psi, decision.wording_psi) > decision.psi_limit:
+        for week in weeks[len(baseline) : -1]:
+            decision = self._check(serving, baseline, week)
+            if baseline and max(decision.score_psi, decision.wording_psi) > decision.psi_limit:
                 decision = self._retrain(serving, decision)
             decisions.append(decision)
-            baseline = decision.next_baseline
             if decision.action == "promoted":
                 break
+            span = decision.baseline_from, decision.baseline_to
+            baseline = [week for week in weeks if span[0] <= week.week_start <= span[1]]
         return decisions
 
-    def _histograms(self, model: Model, after: date | None, baseline: date | None) -> dict:
-        """In one pass, the histograms of the baseline and of every week after the given one."""
+    def _histograms(self, model: Model, last: Decision | Row | None) -> list[Row]:
+        """In one pass, the histograms of the baseline's weeks and of all undecided ones."""
         week = F.col("week_start")
-        texts = scorable(spread(self.feed), [period_start("received_at")]).drop("submission_id")
-        if after:
-            texts = texts.where((week > after) | (week == baseline))
-        if baseline is None:
-            texts = texts.unionByName(self.holdout.select("text"), allowMissingColumns=True)
-        tokens = model.analyzer.tokens()
-        known = F.try_divide(
-            known_occurrences(model.vocabulary, tokens), F.size(model.analyzer.terms(tokens))
-        )
+        texts = scorable(spread(self.feed), [period_start("received_at")])
+        if last:
+            in_baseline = week.between(last.baseline_from, last.baseline_to)
+            texts = texts.where(in_baseline | (week > last.week_start))
+        known = F.try_divide(known_occurrences(model.vocabulary), F.size(model.analyzer.terms()))
 
         def histogram(share: str) -> Column:
             bin_index = F.least(F.floor(F.zeroifnull(share) * _BINS), F.lit(_BINS - 1))
@@ -174,24 +173,18 @@ class DriftRetraining:
             .groupBy(week)
             .agg(histogram("p_deceptive").alias("scores"), histogram("known").alias("wording"))
         )
-        found = {row.week_start: row for row in collect_at_most(per_week, MAX_WEEKS, "weeks")}
-        if baseline not in found:
-            raise UnusableData("cannot check drift without baseline texts")
-        return found
-
-    def _check(self, serving: Model, baseline: date | None, before: Row, now: Row) -> Decision:
-        noise = _CHANCE_LIMIT * (1 / sum(before.scores) + 1 / sum(now.scores))
-        return Decision(
-            week_start=now.week_start,
-            model_name=serving.name,
-            n_submissions=sum(now.scores),
-            score_psi=_smoothed_psi(before.scores, now.scores),
-            wording_psi=_smoothed_psi(before.wording, now.wording),
-            psi_limit=self.psi_threshold + noise,
-            action="steady",
-            next_model=serving.name,
-            next_baseline=baseline,
-        )
+        return sorted(collect_at_most(per_week, MAX_WEEKS, "weeks"))
+
+    def _check(self, serving: Model, baseline: list[Row], week: Row) -> Decision:
+        measures = None, None, None
+        if baseline:
+            scores, wording = np.sum([[past.scores, past.wording] for past in baseline], axis=0)
+            noise = _CHANCE_LIMIT * (1 / scores.sum() + 1 / sum(week.scores))
+            indexes = _smoothed_psi(scores, week.scores), _smoothed_psi(wording, week.wording)
+            measures = *indexes, self.psi_threshold + noise
+        pooled = [*baseline, week][:_BASELINE_WEEKS]
+        outcome = "steady", serving.name, pooled[0].week_start, pooled[-1].week_start
+        return Decision(week.week_start, serving.name, sum(week.scores), *measures, *outcome)
 
     def _retrain(self, serving: Model, decision: Decision) -> Decision:
         spark, week = self.feed.sparkSession, decision.week_start
@@ -214,12 +207,13 @@ class DriftRetraining:
                 partial(save_model, spark, candidate, self._location(candidate.name)),
             ],
         )
-        is_better = new.log_loss < old.log_loss
+        is_better = new.n_rows > 0 and new.log_loss < old.log_loss
         return replace(
             decision,
             action="promoted" if is_better else "rejected",
             next_model=candidate.name if is_better else serving.name,
-            next_baseline=week,
+            baseline_from=week,
+            baseline_to=week,
             n_validation=new.n_rows,
             serving_log_loss=old.log_loss,
             candidate_log_loss=new.log_loss,

@@ -40,7 +40,7 @@ def review_ngrams(spark: SparkSession, root: str) -> DataFrame:
     settings = TrainSettings.of(tables.run_settings("phrases")["phrases"])
     analyzer = Analyzer(tables.stop_words(), settings.ngram_min, settings.ngram_max)
     reviews = _with_text(tables.texts("hotel_reviews"))
-    counts = features.term_counts(reviews, analyzer.terms(analyzer.tokens()))
+    counts = features.term_counts(reviews, analyzer.terms())
     n_words = F.size(F.split("term", " ")).alias("n_words")
     return counts.select("review_id", "term", n_words, "occurrences")
 
@@ -50,8 +50,7 @@ def fit_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     tables = Warehouse(spark, root)
     analyzer = Analyzer(tables.stop_words())
     reviews, n_reviews = _labelled_reviews(tables)
-    terms = analyzer.terms(analyzer.tokens())
-    kept = features.frequent_terms(reviews, terms, n_reviews, _MAX_FEATURES)
+    kept = features.frequent_terms(reviews, analyzer.terms(), n_reviews, _MAX_FEATURES)
     return features.with_term_index(kept).select("term", "term_index", "total", "df", "idf")
 
 
@@ -60,7 +59,7 @@ def vocabulary_approx(spark: SparkSession, root: str) -> DataFrame:
     tables = Warehouse(spark, root)
     analyzer = Analyzer(tables.stop_words())
     feed = _with_text(tables.texts("review_feed"))
-    return features.frequent_terms_sketched(feed, analyzer.terms(analyzer.tokens()), _MAX_FEATURES)
+    return features.frequent_terms_sketched(feed, analyzer.terms(), _MAX_FEATURES)
 
 
 def tfidf_features(spark: SparkSession, root: str) -> DataFrame:
@@ -68,9 +67,8 @@ def tfidf_features(spark: SparkSession, root: str) -> DataFrame:
     tables = Warehouse(spark, root)
     analyzer = Analyzer(tables.stop_words())
     reviews, n_reviews = _labelled_reviews(tables)
-    documents = reviews.select("review_id", analyzer.tokens().alias("tokens"))
-    vocabulary = features.learn_vocabulary(documents, analyzer, n_reviews, _MAX_FEATURES)
-    weights = documents.withColumn("weights", features.term_weights(vocabulary, "tokens"))
+    vocabulary = features.learn_vocabulary(reviews, analyzer, n_reviews, _MAX_FEATURES)
+    weights = reviews.withColumn("weights", features.term_weights(vocabulary))
     return (
         weights.select("review_id", F.inline("weights"))
         .join(F.broadcast(vocabulary.table(spark)), "term_index")
@@ -82,9 +80,8 @@ def tfidf_with_stored_model(spark: SparkSession, root: str) -> DataFrame:
     """Every submission as unit-length weights over the live model's vocabulary."""
     vocabulary = live_model(spark, root).vocabulary
     texts = distinct_texts(_with_text(Warehouse(spark, root).table("review_feed")))
-    weights = features.term_weights(vocabulary, vocabulary.analyzer.tokens())
-    entries = texts.withColumn("weights", weights).select("submission_id", F.inline("weights"))
-    return entries.drop("occurrences")
+    weights = texts.withColumn("weights", features.term_weights(vocabulary))
+    return weights.select("submission_id", F.inline("weights")).drop("occurrences")
 
 
 def _with_text(rows: DataFrame) -> DataFrame:

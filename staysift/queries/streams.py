@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staysift.queries.inputs import LIVE, baseline_and_current, live_model, main_deliveries
 from staysift.session import scratch_folder
+from staysift.sources.deliveries import many_files
 from staysift.sources.stored import StoredTable
 from staysift.sources.warehouse import Warehouse
 from staysift.streaming import evaluation, ingest, scoring
@@ -27,7 +28,9 @@ def score_stream(spark: SparkSession, root: str) -> DataFrame:
 def stream_file_ingest(spark: SparkSession, root: str) -> DataFrame:
     """The corpus that grows from the main dataset's CSV files as they are picked up."""
     output = scratch_folder(spark, "stream")
-    finish(ingest.ingest_deliveries(spark, main_deliveries(spark, root), output))
+    folder = main_deliveries(spark, root)
+    with many_files(spark):
+        finish(ingest.ingest_deliveries(spark, folder, output))
     return StoredTable(spark, f"{output}/{ingest.CORPUS}").read()
 
 

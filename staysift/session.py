@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -32,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise InvalidSettings("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="staysift-")
     if context.getCheckpointDir() is None:
@@ -46,8 +47,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def task_slots(spark: SparkSession) -> int:
-    """How many tasks the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism
+    """How many tasks to plan for at once.
+
+    A cluster that adds executors on demand may have few at the moment, so there the configured
+    number of shuffle partitions is a lower bound.
+    """
+    slots = spark.sparkContext.defaultParallelism
+    if _is_local(spark):
+        return slots
+    return max(slots, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply settings for the length of a block, except those that the session sets itself."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
@@ -55,3 +76,7 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,40 +1,69 @@
-"""CSV files in a folder, as rows of ``file_id``, ``file_name``, ``dataset`` and ``csv_text``.
+"""CSV files in a folder, each described by ``file_id``, ``file_name``, ``dataset`` and ``path``.
 
 A file's dataset is the name of its folder, and a file named ``<number>.csv`` has that id.
+Spark does not list files of zero bytes, so these are neither loaded nor refused.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staysift.frames import spread
+from staysift.session import session_defaults, task_slots
 from staysift.sources import files
 from staysift.sources.warehouse import KEEP_LATE_FILES
 
 # The header of a delivery of labelled reviews.
 REVIEW_HEADER = ("deceptive", "hotel", "polarity", "source", "text")
 
-_WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
+# Larger files are read line by line, by many tasks.
+MAX_WHOLE_FILE_BYTES = 16 << 20
 
+FILES_PER_BATCH = 20_000
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file at or under the path. Spark does not list files of zero bytes."""
-    reader = spark.read.format("text").options(**_WHOLE_FILES)
-    return _describe(reader.load(files.require(spark, path, "CSV file or folder")))
 
+def many_files(spark: SparkSession) -> AbstractContextManager:
+    """Settings for a block that reads deliveries. Spark's own give small files a task each."""
+    defaults = {
+        "spark.sql.files.openCostInBytes": 256 << 10,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * task_slots(spark),
+    }
+    return session_defaults(spark, defaults)
 
-def stream_files(spark: SparkSession, folder: str, batch_bytes: int = 64 << 30) -> DataFrame:
-    """:func:`read_files` for files as they appear. They must be moved in when they are complete."""
-    options = {**_WHOLE_FILES, **KEEP_LATE_FILES, "maxBytesPerTrigger": batch_bytes}
-    reader = spark.readStream.format("text").schema("value string").options(**options)
-    return _describe(reader.load(files.require(spark, folder, "folder of CSV files")))
+
+def read_small_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The files at or under the paths that one task can take, each with its ``csv_text``."""
+    contents = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True)
+    small = contents.where(F.col("_metadata.file_size") <= MAX_WHOLE_FILE_BYTES)
+    return small.select(*_description(), F.col("value").alias("csv_text"))
+
+
+def read_large_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The other files, as one row per ``line``, which ``split`` and ``number`` put in order."""
+    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
+    return lines.where(F.col("_metadata.file_size") > MAX_WHOLE_FILE_BYTES).select(
+        *_description(),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("number"),
+        F.col("value").alias("line"),
+    )
+
+
+def stream_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each file that appears. Files must be moved in when they are complete."""
+    options = {**KEEP_LATE_FILES, "maxFilesPerTrigger": FILES_PER_BATCH}
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(schema).options(**options)
+    location = files.require(spark, folder, "folder of CSV files")
+    return reader.load(location, recursiveFileLookup=True).select("path")
 
 
 def unpack(archive: DataFrame, folder: str) -> str:
@@ -59,11 +88,11 @@ def unpack(archive: DataFrame, folder: str) -> str:
     return folder
 
 
-def _describe(contents: DataFrame) -> DataFrame:
-    name = F.col("_metadata.file_name")
-    return contents.select(
+def _description() -> list[Column]:
+    name, path = F.col("_metadata.file_name"), F.col("_metadata.file_path")
+    return [
         F.regexp_extract(name, r"^(-?\d+)\.csv$", 1).try_cast("bigint").alias("file_id"),
         name.alias("file_name"),
-        F.regexp_extract("_metadata.file_path", r"([^/]*)/[^/]*$", 1).alias("dataset"),
-        F.col("value").alias("csv_text"),
-    )
+        F.split_part(path, F.lit("/"), F.lit(-2)).alias("dataset"),
+        path.alias("path"),
+    ]

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from staysift.frames import cached
+from staysift.frames import cached, collect_at_most
 from staysift.operators import datasets
 from staysift.operators.cleaning import clean_strictly
-from staysift.sources.deliveries import REVIEW_HEADER, stream_files
+from staysift.plans.ingest import parse_paths
+from staysift.sources.deliveries import FILES_PER_BATCH, REVIEW_HEADER, many_files, stream_paths
 from staysift.sources.stored import StoredTable
 from staysift.streaming.runner import to_batches
 
@@ -31,10 +33,15 @@ def ingest_deliveries(
     corpus, quarantine = (StoredTable(spark, f"{output}/{name}") for name in (CORPUS, QUARANTINE))
 
     def store(batch: DataFrame, tag: str) -> None:
-        with cached(batch) as checked:
+        arrived = collect_at_most(batch, FILES_PER_BATCH, "files in a batch")
+        # Readers take paths as patterns, so their special characters are escaped.
+        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in arrived]
+        if not paths:
+            return
+        with many_files(spark), cached(parse_paths(spark, paths)) as parsed:
+            checked = datasets.with_status(parsed, header)
             quarantine.append(datasets.refused(checked), tag)
             records = datasets.records(checked, header, keep=["file_id"])
             corpus.append(clean_strictly(records, keep=["file_id"]), tag)
 
-    checked_files = datasets.check_files(stream_files(spark, folder), header)
-    return to_batches(checked_files, store, output, interval, "append")
+    return to_batches(stream_paths(spark, folder), store, output, interval, "append")

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from staysift.session import task_slots
+from staysift.session import session_defaults, task_slots
 from staysift.sources.stored import StoredTable
 
 _settings_lock = threading.Lock()
@@ -67,30 +66,21 @@ def _start(
 ) -> StreamingQuery:
     """With an ``interval`` the query keeps running; without, it ends when it has caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_defaults(spark):
+    with _settings_lock, session_defaults(spark, _state_defaults(spark)):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings that a query copies when it starts, applied where the session leaves them unset.
+def _state_defaults(spark: SparkSession) -> dict[str, str | int]:
+    """Settings that a query copies when it starts.
 
     No row is ever dropped for being late, so state can outgrow the heap and belongs in RocksDB.
     """
     store = "spark.sql.streaming.stateStore"
-    defaults = {
+    return {
         f"{store}.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(task_slots(spark)),
+        f"{store}.rocksdb.trackTotalNumberOfRows": "false",
+        "spark.sql.shuffle.partitions": task_slots(spark),
     }
-    with _settings_lock:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, defaults[key])
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)

@@ -4,8 +4,10 @@ import pytest
 
 from staysift.errors import MissingInput, UnusableData
 from staysift.frames import local_table
-from staysift.operators import columns, datasets
-from staysift.plans.ingest import RawTable, load_deliveries
+from staysift.operators import columns, csv_parsing, datasets
+from staysift.plans.ingest import RawTable, load_deliveries, parse_paths
+from staysift.session import session_defaults
+from staysift.sources import deliveries
 from staysift.sources.deliveries import unpack
 from staysift.sources.stored import StoredTable
 from tests import brute_force
@@ -41,6 +43,38 @@ def test_random_documents_parse_as_a_character_by_character_reader_does(spark):
     assert sorted(found, key=repr) == sorted(records, key=repr)
 
 
+def test_large_files_are_split_across_tasks_and_read_as_if_whole(spark, tmp_path, monkeypatch):
+    draw = random.Random(4)
+    fields = ["plain", 'an "inch', '"a,\n\n""b""\r\n"', '"\n"tail', '"\n,\n"', "\ufeff", ""]
+
+    def body():
+        records = (",".join(draw.choices(fields, k=draw.randint(1, 3))) for _ in range(300))
+        return "".join(record + draw.choice(["\n", "\r\n", "\n\n"]) for record in records)
+
+    documents = [
+        "\ufeff" + "\n" * 9 + "x,y,z\n" + body(),
+        "x,y,z\n" + body() + "no final line break",
+        "x,y,z\n" + body() + '"cut off\n' + "a,b\n" * 50,
+        "x,y,z\n" + body() + "1,2,3,4\n" + body(),
+        "z,y,x\n" + body(),
+        "\n" * 200,
+        "x,y,z\nsmall\n",
+    ]
+    files = files_table(spark, [("d", text) for text in documents])
+    folder = unpack(files, str(tmp_path))
+    monkeypatch.setattr(deliveries, "MAX_WHOLE_FILE_BYTES", 100)
+    monkeypatch.setattr(csv_parsing, "LINES_PER_PIECE", 3)
+    with session_defaults(spark, {"spark.sql.files.maxPartitionBytes": 2_000}):
+        split = datasets.with_status(parse_paths(spark, [folder]), "xyz")
+    whole = datasets.check_files(files, "xyz")
+
+    assert split.where("file_id = 0").count() > 50
+    reasons = rows_of(datasets.refused(split).select("file_id", "reason"))
+    assert reasons == [(2, "open_quote"), (3, "extra_fields"), (4, "other_header"), (5, "empty")]
+    found, expected = (datasets.records(checked, "xyz", ["file_id"]) for checked in (split, whole))
+    assert rows_of(found) == rows_of(expected)
+
+
 def test_each_file_gets_the_first_status_that_applies(spark):
     files = [
         ("d", 'a,b\n1,2,3\n"never closed'),

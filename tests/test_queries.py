@@ -212,7 +212,8 @@ def test_retraining_uses_earlier_findings_and_is_tested_on_later_ones(spark, tab
 
 
 def test_weekly_decisions_follow_from_their_measures(spark, tables):
-    decisions = sorted(training.retrain_on_drift(spark, tables).collect())
+    first, *decisions = sorted(training.retrain_on_drift(spark, tables).collect())
+    assert (first.action, first.next_model, first.score_psi) == ("steady", "live", None)
     serving = "live"
     for week in decisions:
         assert week.model_name == serving

@@ -161,13 +161,13 @@ def test_each_delivered_file_is_loaded_once(spark, tmp_path):
     (folder / "1.csv").write_text(sound)
     run()
     (folder / "2.csv").write_text(sound)
-    (folder / "3.csv").write_text('label,text\nreal,"cut off')
+    (folder / "odd [name].csv").write_text('label,text\nreal,"cut off')
     with stop_at_write("corpus"), pytest.raises(StreamingQueryException):
         run()
     run()
     corpus, quarantine = (StoredTable(spark, f"{output}/{name}") for name in ("corpus", "quarantine"))
     assert rows_of(corpus.read()) == [(1, "padded", "Fake"), (2, "padded", "Fake")]
-    assert rows_of(quarantine.read().select("file_id", "reason")) == [(3, "open_quote")]
+    assert rows_of(quarantine.read().select("file_id", "reason")) == [(None, "open_quote")]
 
 
 def test_starting_a_stream_leaves_the_session_settings_alone(spark, replay):

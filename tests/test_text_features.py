@@ -55,7 +55,7 @@ def test_stripping_and_blankness_cover_all_white_space(spark):
 def test_term_counts_match_brute_force(spark, lengths):
     analyzer = Analyzer(STOP_WORDS, *lengths)
     table = texts_table(spark, [*ODD_TEXTS, None])
-    found = features.term_counts(table, analyzer.terms(analyzer.tokens())).drop("text")
+    found = features.term_counts(table, analyzer.terms()).drop("text")
     assert rows_of(found) == sorted(
         (i, term, count)
         for i, body in enumerate(ODD_TEXTS)
@@ -66,7 +66,7 @@ def test_term_counts_match_brute_force(spark, lengths):
 def test_a_very_long_text_is_processed_whole_even_under_a_filter(spark):
     analyzer = Analyzer(())
     table = texts_table(spark, ["lovely room " * 50_000 + "ending"])
-    terms = table.select(analyzer.terms(analyzer.tokens()).alias("terms"))
+    terms = table.select(analyzer.terms().alias("terms"))
     found = terms.where(F.size("terms") > 0).select(F.size("terms"), F.element_at("terms", -1))
     assert rows_of(found) == [(200_001, "room ending")]
 
@@ -76,7 +76,7 @@ def test_vocabulary_ranks_by_total_and_breaks_ties_by_term(spark):
     texts = ["Great hotel, great staff!", "A great hotel.", "The dirty room", "It is a"]
     for partitions in (1, 3):
         table = texts_table(spark, texts).repartition(partitions)
-        kept = features.frequent_terms(table, analyzer.terms(analyzer.tokens()), len(texts), 4)
+        kept = features.frequent_terms(table, analyzer.terms(), len(texts), 4)
         assert rows_of(features.with_term_index(kept)) == [
             (0, "dirty", 1, 1, pytest.approx(1.916291)),
             (1, "great", 3, 2, pytest.approx(1.510826)),
@@ -87,39 +87,40 @@ def test_vocabulary_ranks_by_total_and_breaks_ties_by_term(spark):
 
 def test_weights_match_brute_force(spark):
     analyzer = Analyzer(STOP_WORDS, 1, 3)
-    documents = texts_table(spark, ODD_TEXTS).select("id", analyzer.tokens().alias("tokens"))
+    documents = texts_table(spark, ODD_TEXTS)
     vocabulary = features.learn_vocabulary(documents, analyzer, len(ODD_TEXTS), 20)
     expected = brute_force.Features(ODD_TEXTS, STOP_WORDS, 1, 3, 20)
     assert vocabulary.terms.to_pylist() == expected.terms
-    vectors = documents.select("id", features.feature_vector(vocabulary, "tokens")).collect()
+    vectors = documents.select("id", features.feature_vector(vocabulary)).collect()
     found = [vector.toArray() for _, vector in sorted(vectors)]
     np.testing.assert_allclose(found, expected.matrix(ODD_TEXTS), atol=1e-12)
 
 
 def test_an_empty_vocabulary_is_an_error(spark):
     analyzer = Analyzer(("the",))
-    documents = texts_table(spark, ["the a", ""]).select(analyzer.tokens().alias("tokens"))
+    documents = texts_table(spark, ["the a", ""])
     with pytest.raises(UnusableData, match="vocabulary is empty"):
         features.learn_vocabulary(documents, analyzer, 2, 10)
 
 
-WORDS = st.sampled_from(["aa", "bb", "cc", "dd"])
+WORDS = st.sampled_from(["aa", "bb", "cc", "dd", "the"])
+NOISE = st.sampled_from(["zz", "é", ""])
 
 
 @settings(deadline=None, database=None)
 @given(
     terms=st.sets(st.lists(WORDS, min_size=1, max_size=4).map(" ".join), min_size=1),
-    texts=st.lists(st.none() | st.lists(WORDS | st.just("zz")).map(" ".join), max_size=6),
+    texts=st.lists(st.none() | st.lists(WORDS | NOISE).map(" ".join), max_size=6),
     lengths=st.tuples(st.integers(1, 4), st.integers(1, 4)).map(sorted),
 )
 def test_term_lookup_finds_exactly_the_known_ngrams(terms, texts, lengths):
     terms = sorted(terms)
-    index = sparse.index_terms(pa.array(terms), np.ones(len(terms)), *lengths)
+    index = sparse.index_terms(pa.array(terms), np.ones(len(terms)), ["the"], *lengths)
     cells = sparse.weigh(index, pa.array(texts, pa.string()))
     assert list(zip(cells.row, cells.term, cells.occurrences)) == sorted(
         (row, terms.index(term), count)
         for row, body in enumerate(texts)
-        for term, count in brute_force.terms(body or "", (), *lengths).items()
+        for term, count in brute_force.terms(body or "", ["the"], *lengths).items()
         if term in terms
     )
 
