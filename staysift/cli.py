@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staysift.errors import InvalidSettings, StaysiftError
 from staysift.frames import local_table, spread
 from staysift.operators.columns import profile_table
+from staysift.operators.evaluation import as_grid
 from staysift.operators.psi import DEFAULT_BINS
 from staysift.operators.scoring import verdicts
 from staysift.plans import evaluation, ingest, monitoring, scoring, splits, staged, training
@@ -66,8 +67,9 @@ _ARGUMENTS = {
 _SOURCE = ("input", "--csv", "--header", "--quarantine", "--id-column")
 _SPLIT = ("--settings", "--test-size", "--random-state")
 _MODEL = ("model", "--model-name")
+_PERIODS = ("--time-column", "--period")
 
-Command = Callable[[SparkSession, Namespace], "DataFrame | str"]
+Command = Callable[[SparkSession, Namespace], DataFrame | list[DataFrame] | str]
 
 _commands: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -117,26 +119,26 @@ def _train_recorded(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 @_command("evaluate", *_SOURCE, *_MODEL, "output", *_SPLIT)
-def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
+def _evaluate(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Evaluate a saved model on the test side of a raw table."""
     source, split = _source(args), _settings(args)[0]
-    report = evaluation.evaluate_raw(spark, source, args.model, args.output, args.model_name, split)
-    return report.orderBy("scope", "label")
+    evaluation.evaluate_raw(spark, source, args.model, args.output, args.model_name, split)
+    return _stored_evaluation(spark, args.output)
 
 
 @_command("evaluate-split", "split", *_MODEL, "output")
-def _evaluate_split(spark: SparkSession, args: Namespace) -> DataFrame:
+def _evaluate_split(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Evaluate a saved model on a stored test split."""
-    report = evaluation.evaluate_split(spark, args.split, args.model, args.output, args.model_name)
-    return report.orderBy("scope", "label")
+    evaluation.evaluate_split(spark, args.split, args.model, args.output, args.model_name)
+    return _stored_evaluation(spark, args.output)
 
 
 @_command("run", *_SOURCE, "output", "--stop-words", *_SPLIT, "--run-name")
-def _run(spark: SparkSession, args: Namespace) -> DataFrame:
+def _run(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Preprocess, train and evaluate, skipping the stages that are up to date."""
     source, stop_words = _source(args), _stop_words(spark, args)
     staged.run_stages(spark, source, args.output, stop_words, *_settings(args), args.run_name)
-    return staged.staged_report(spark, args.output).orderBy("scope", "label")
+    return _stored_evaluation(spark, f"{args.output}/{staged.EVALUATION}")
 
 
 @_command("score", *_SOURCE, *_MODEL, "output")
@@ -162,7 +164,7 @@ def _check(spark: SparkSession, args: Namespace) -> DataFrame:
     return verdicts(texts, model, "review").orderBy("review")
 
 
-@_command("drift", "baseline", "input", "output", "--columns", "--time-column", "--period", "--bins")
+@_command("drift", "baseline", "input", "output", "--columns", *_PERIODS, "--bins")
 def _drift(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check columns for drift period by period, and keep the results in a report table."""
     baseline, current = (RawTable(path).read(spark) for path in (args.baseline, args.input))
@@ -221,13 +223,19 @@ def main(argv: Sequence[str] | None = None) -> int:
     except StaysiftError as error:
         print(f"staysift: {error}", file=sys.stderr)
         return 1
-    if isinstance(outcome, DataFrame):
-        outcome.show(SHOWN_ROWS, truncate=60)
-    else:
+    if isinstance(outcome, str):
         print(outcome)
+    else:
+        for table in outcome if isinstance(outcome, list) else [outcome]:
+            table.show(SHOWN_ROWS, truncate=60)
     return 0
 
 
+def _stored_evaluation(spark: SparkSession, output: str) -> list[DataFrame]:
+    report, matrix = evaluation.evaluation_tables(spark, output)
+    return [report.read().orderBy("scope", "label"), as_grid(matrix.read())]
+
+
 def _source(args: Namespace) -> RawTable:
     header = tuple(args.header) if args.header else None
     return RawTable(args.input, args.id_column, args.csv, header, args.quarantine)

@@ -60,8 +60,8 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return found
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few Python rows as a DataFrame that is read without starting Python workers."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

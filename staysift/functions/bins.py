@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staysift.functions.basics import total
-
 # Stands in for a share of exactly zero, whose logarithm is undefined.
 ZERO_SHARE = 1e-8
 
@@ -26,25 +24,33 @@ def literal_edges(edges: Sequence[float]) -> Column:
     return F.array(*(F.lit(float(edge)) for edge in edges))
 
 
-def bin_of(value: Column, edges: Column, bins: int) -> Column:
-    """The bin that holds the value, or null outside the edges.
+def bin_of(value: str, edges: str, bins: int) -> Column:
+    """The bin in which a column's value lies, given a column of edges; null outside them.
 
     Bins include their lower edge, and the last also its upper one. The value is compared with the
     edges themselves, because dividing by the width misplaces values that lie on an edge.
     """
 
-    def search(first: int, last: int) -> Column:
+    def search(first: int, last: int) -> str:
         if first == last:
-            return F.lit(first)
+            return str(first)
         middle = (first + last + 1) // 2
-        return F.when(value < edges[middle], search(first, middle - 1)).otherwise(search(middle, last))
+        below, above = search(first, middle - 1), search(middle, last)
+        return f"if({value} < {edges}[{middle}], {below}, {above})"
+
+    is_inside = f"{value} >= {edges}[0] AND {value} <= {edges}[{bins}]"
+    return F.expr(f"if({is_inside}, {search(0, bins - 1)}, NULL)")
+
 
-    return F.when(value.between(edges[0], edges[bins]), search(0, bins - 1))
+def share_bin(share: Column | str, bins: int) -> Column:
+    """Which of ``bins`` equal parts of 0 to 1 holds the share. Null counts as 0."""
+    return F.least(F.floor(F.zeroifnull(share) * bins), F.lit(bins - 1)).cast("int")
 
 
-def bin_counts(bin_index: Column, weight: Column, bins: int) -> Column:
-    """Aggregate: the array of the weights summed per bin."""
-    return F.array(*(total(F.when(bin_index == i, weight)) for i in range(bins)))
+def bin_counts(bin_index: str, bins: int, weight: str = "1") -> Column:
+    """Aggregate: the array of the rows, or of a column of weights, summed per bin."""
+    sums = ", ".join(f"sum(if({bin_index} = {i}, {weight}, 0))" for i in range(bins))
+    return F.expr(f"array({sums})")
 
 
 def array_sum(values: Column | str, element_type: str = "bigint") -> Column:

@@ -45,6 +45,10 @@ class Analyzer:
     def terms(self, source: Column | str = "text") -> Column:
         return text.ngrams(self.tokens(source), self.ngram_min, self.ngram_max)
 
+    def n_terms(self, source: Column | str = "text") -> Column:
+        """The number of :meth:`terms`, without building them."""
+        return text.count_ngrams(self.tokens(source), self.ngram_min, self.ngram_max)
+
 
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
@@ -104,7 +108,7 @@ class Model:
         A model fitted on the words themselves has ``deceptive`` as its first class.
         """
         if not self.is_binary:
-            raise UnusableData(f"a verdict needs two classes; '{self.name}' has {len(self.classes)}")
+            raise UnusableData(f"verdicts need two classes; '{self.name}' has {len(self.classes)}")
         first, second = (name.lower() for name in self.classes)
         return -1.0 if LABEL_PAIRS.get(first) == second else 1.0
 

@@ -6,7 +6,7 @@ Profiles are computed on *cells*: rows of ``column_index``, ``column_name``, ``v
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from staysift.errors import UnusableData
-from staysift.frames import materialize, named
+from staysift.frames import local_table, materialize, named
 from staysift.operators.joins import join_lookup
 
 # Column names that give away their role, in lower case.
@@ -26,6 +26,7 @@ MAX_LABEL_VALUES = 5
 MISSING_LENGTH = 3
 
 _COLUMN = ["column_index", "column_name"]
+_CELL = "column_index int, column_name string, value string, is_record boolean"
 
 
 class Roles(NamedTuple):
@@ -131,10 +132,13 @@ def _checked(text: str | None, label: str | None) -> Roles:
     return Roles(text, label)
 
 
-def _cells(table: DataFrame, indexes: Iterable[int] | None = None) -> DataFrame:
+def _cells(table: DataFrame, indexes: Sequence[int] | None = None) -> DataFrame:
     chosen = range(len(table.columns)) if indexes is None else indexes
     cells = (F.struct(*_identity(table, i), _as_text(table, i).alias("value")) for i in chosen)
-    return table.select(F.inline(F.array(*cells)), F.lit(True).alias("is_record"))
+    records = table.select(F.inline(F.array(*cells)), F.lit(True).alias("is_record"))
+    # A cell that is no record keeps each column in the profile of an empty table.
+    header = [(i, table.columns[i], None, False) for i in chosen]
+    return records.union(local_table(table.sparkSession, header, _CELL).coalesce(1))
 
 
 def _identity(table: DataFrame, index: int) -> list[Column]:
@@ -163,7 +167,7 @@ def _bit(value: Column) -> Column:
 
 
 def _may_be_label(bits: Column | str) -> Column:
-    """Each value sets one of 64 bits. Too many bits prove too many values, without counting them."""
+    """Each value sets one of 64 bits. Too many bits prove too many values, with no count."""
     return (F.bit_count(F.bit_or(bits)) <= MAX_LABEL_VALUES).alias("may_be_label")
 
 

@@ -34,7 +34,7 @@ def parse_files(files: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Many rows per file, for files that are too large for one task.
 
-    ``lines`` has the file's columns, among them its ``path``, and ``split``, ``number`` and ``line``.
+    ``lines`` has the file's columns, including ``path``, and ``split``, ``number`` and ``line``.
     A line break may lie inside a quoted field, so the lines are first regrouped into blocks of
     whole records. Every row of a file gets the file's header, and a defect in any of its blocks.
     """

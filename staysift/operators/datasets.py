@@ -54,7 +54,7 @@ def refused(checked: DataFrame) -> DataFrame:
 
 
 def record_counts(checked: DataFrame) -> DataFrame:
-    """Per file its status and, if it is accepted, how many records it has and how many are short."""
+    """Per file its status and, if accepted, how many records it has and how many are short."""
     is_ok = F.col("status") == OK
     short = F.filter("records", lambda record: F.size(record) < F.size("header"))
     return checked.select(

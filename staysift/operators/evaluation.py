@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from staysift.frames import collect_at_most, materialize
 from staysift.functions.basics import ratio, total
 from staysift.model import Model
-from staysift.operators.ks import ks_statistic
-from staysift.operators.samples import Samples
-from staysift.operators.scoring import classify, prediction_of, probability_of, sigmoid
+from staysift.operators.scoring import classify, probability_of
 
 # The matrix has a row for every pair of classes, so this allows ten billion rows.
 MAX_MATRIX_CLASSES = 100_000
@@ -21,7 +19,7 @@ _MEASURES = ("precision", "recall", "f1")
 
 
 def count_calls(calls: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """``n_rows`` per group and pair of ``actual`` and ``predicted``; rows lacking one are ignored."""
+    """``n_rows`` per group and pair of ``actual`` and ``predicted`` that are both not null."""
     complete = calls.where(F.col("actual").isNotNull() & F.col("predicted").isNotNull())
     return complete.groupBy(*keys, "actual", "predicted").agg(F.count("*").alias("n_rows"))
 
@@ -48,6 +46,11 @@ def confusion_matrix(counts: DataFrame) -> DataFrame:
     return cells.join(counts, ["actual", "predicted"], "left").fillna(0, "n_rows")
 
 
+def as_grid(matrix: DataFrame) -> DataFrame:
+    """A :func:`confusion_matrix` for reading: a row per actual and a column per predicted class."""
+    return matrix.groupBy("actual").pivot("predicted").sum("n_rows").orderBy("actual")
+
+
 def class_measures(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per group and ``label`` that is actual or predicted: precision, recall, f1 and support."""
     label, n_rows = F.col("label"), F.col("n_rows")
@@ -137,75 +140,13 @@ def binary_measures(calls: DataFrame, keys: Sequence[str], weight: str | None =
     )
 
 
-def threshold_sweep(screened: DataFrame) -> DataFrame:
-    """:func:`binary_measures` when flagging takes a probability above each ``threshold_pct``.
-
-    Rows are first counted by the highest threshold that they pass, which leaves 200 counters.
-    """
-    probability = F.col("p_deceptive")
-    nearest = F.rint(probability * 100).cast("int")
-    highest_passed = F.when(probability > nearest / 100, nearest).otherwise(nearest - 1)
-    counts = screened.groupBy("label", highest_passed.alias("passed")).count()
-    no_rows = screened.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("count"))
-    calls = (
-        counts.unionByName(no_rows, allowMissingColumns=True)
-        .withColumn("threshold_pct", F.explode(F.sequence(F.lit(1), F.lit(99))))
-        .withColumn("prediction", (F.col("passed") >= F.col("threshold_pct")).cast("int"))
-    )
-    return binary_measures(calls, ["threshold_pct"], "count")
-
-
-def score_separation(screened: DataFrame, keys: Sequence[str], places: int = 6) -> DataFrame:
-    """Per group, the number and mean probability of each ``label`` and the KS gap between them."""
-    values = screened.select(
-        *keys,
-        F.bround("p_deceptive", places).alias("value"),
-        (1 - F.col("label")).alias("n_baseline"),
-        F.col("label").alias("n_current"),
-    )
-    samples = Samples(values, tuple(keys)).counted()
-
-    def mean(count: str) -> Column:
-        return F.try_divide(F.sum(F.col("value") * F.col(count)), F.sum(count))
-
-    means = samples.rows.groupBy(*keys).agg(
-        F.sum("n_current").alias("n_deceptive"),
-        F.sum("n_baseline").alias("n_truthful"),
-        mean("n_current").alias("mean_deceptive"),
-        mean("n_baseline").alias("mean_truthful"),
-    )
-    return means.join(ks_statistic(samples).select(*keys, "ks_statistic"), list(keys))
-
-
-def agreement(scored: DataFrame, first: str, second: str) -> DataFrame:
-    """The four pairs of predictions from two columns of deception scores, named after them.
-
-    Each has ``n_rows``, and ``mean_gap`` and ``max_gap`` between the probabilities.
-    """
-    cell = [f"{first}_prediction", f"{second}_prediction"]
-    gap = F.abs(sigmoid(F.col(first)) - sigmoid(F.col(second)))
-    gaps = scored.select(prediction_of(F.col(first)), prediction_of(F.col(second)), gap)
-    every_cell = scored.sparkSession.range(4, numPartitions=1).selectExpr(
-        "int(id div 2)", "int(id % 2)", "double(null)"
-    )
-    return (
-        gaps.union(every_cell)
-        .toDF(*cell, "gap")
-        .groupBy(cell)
-        .agg(
-            F.count("gap").alias("n_rows"),
-            F.avg("gap").alias("mean_gap"),
-            F.max("gap").alias("max_gap"),
-        )
-    )
-
-
 def model_quality(corpus: DataFrame, model: Model) -> DataFrame:
     """One row: ``n_rows``, mean ``log_loss`` and ``accuracy``, which are null without rows."""
     label = F.col("label").cast("string")
+    loss = F.coalesce(-F.log(probability_of(model, label)), F.lit(float("inf")))
     return classify(corpus, model).agg(
         F.count("*").alias("n_rows"),
-        F.avg(F.coalesce(-F.log(probability_of(model, label)), F.lit(float("inf")))).alias("log_loss"),
+        F.avg(loss).alias("log_loss"),
         F.avg((F.col("predicted") == label).cast("double")).alias("accuracy"),
     )
 

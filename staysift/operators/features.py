@@ -110,7 +110,8 @@ def feature_vector(vocabulary: Vocabulary, text: Column | str = "text") -> Colum
 
 def packed_weights(vocabulary: Vocabulary, text: Column | str = "text") -> Column:
     """The weights as two byte strings, which Spark hands to the solver far faster than arrays."""
-    return from_weights(vocabulary, text, "struct<terms: binary, weights: binary>", sparse.as_packed)
+    packed = "struct<terms: binary, weights: binary>"
+    return from_weights(vocabulary, text, packed, sparse.as_packed)
 
 
 def known_occurrences(vocabulary: Vocabulary, text: Column | str = "text") -> Column:

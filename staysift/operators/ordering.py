@@ -20,7 +20,7 @@ from staysift.session import task_slots
 
 RANGE = "_range"
 RANGES_PER_SLOT = 4
-MAX_RANGES = 8_192
+MAX_RANGES = 4_096
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ class Running:
 
 
 def even_quantiles(column: str, count: int, accuracy: int) -> Column:
-    """Aggregate: the middles of ``count`` equal parts of the values, to ``1 / accuracy`` in rank."""
+    """Aggregate: the middles of ``count`` equally full ranges, to ``1 / accuracy`` in rank."""
     shares = ", ".join(f"{(i + 0.5) / count}D" for i in range(count))
     return F.percentile_approx(column, F.expr(f"array({shares})"), accuracy)
 
@@ -67,7 +67,7 @@ def with_running(rows: DataFrame, order: str, *aggregates: Running) -> DataFrame
     keeps the column ``RANGE``; a further window partitioned by it needs no shuffle.
     """
     count = min(RANGES_PER_SLOT * task_slots(rows.sparkSession), MAX_RANGES)
-    cuts = rows.agg(even_quantiles(order, count, accuracy=10 * count)).first()[0]
+    cuts = rows.agg(even_quantiles(order, count, accuracy=max(2 * count, 1_000))).first()[0]
     ranged = with_interval(rows, order, cuts or (), RANGE)
 
     by_keys: dict[tuple[str, ...], list[Running]] = {}

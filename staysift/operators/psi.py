@@ -47,11 +47,10 @@ def histograms(samples: Samples, bins: Bins = DEFAULT_BINS) -> DataFrame:
         rows = samples.rows.withColumn("edges", edges)
 
     def tally(side: str) -> list[Column]:
-        counts = binning.bin_counts(F.col("bin"), F.col(f"n_{side}"), n_bins)
+        counts = binning.bin_counts("bin", n_bins, f"n_{side}")
         return [F.sum(f"n_{side}").alias(f"n_{side}"), counts.alias(f"{side}_counts")]
 
-    bin_index = binning.bin_of(F.col("value"), F.col("edges"), n_bins)
-    binned = replace(samples, rows=rows.withColumn("bin", bin_index))
+    binned = replace(samples, rows=rows.withColumn("bin", binning.bin_of("value", "edges", n_bins)))
     paired = samples.pair_up(
         binned.baseline.groupBy(*samples.on).agg(*tally("baseline"), *_extremes()),
         binned.current.groupBy(*samples.keys).agg(*tally("current")),

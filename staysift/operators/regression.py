@@ -29,7 +29,7 @@ GRADIENT_TOLERANCE = 1e-2
 GRADIENT_TOLERANCE_PER_ROW = (1e-9, 1e-6)
 
 # No task, nor the application itself, adds up many more partial sums than this.
-FAN_IN = 32
+FAN_IN = 16
 
 # A long memory saves passes. It is shortened for large models, to hold this many numbers at most.
 _REMEMBERED_STEPS = 100

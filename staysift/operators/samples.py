@@ -90,8 +90,7 @@ def numeric_samples(
     by: Sequence[str] = (),
 ) -> Samples:
     """The :func:`numbers` of two tables, with ``column_name`` as a further key."""
-    sides = numbers(baseline, columns, on), numbers(current, columns, [*on, *by])
-    return Samples.of(*sides, [*on, "column_name"], by)
+    return _samples(numbers, baseline, current, columns, on, by)
 
 
 def category_samples(
@@ -102,8 +101,28 @@ def category_samples(
     by: Sequence[str] = (),
 ) -> Samples:
     """The :func:`categories` of two tables, with ``column_name`` as a further key."""
-    sides = categories(baseline, columns, on), categories(current, columns, [*on, *by])
-    return Samples.of(*sides, [*on, "column_name"], by)
+    return _samples(categories, baseline, current, columns, on, by)
+
+
+def with_every_column(values: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add a missing value to each column, so that it is reported even if the table is empty."""
+    names = F.explode(F.lit(list(columns))).alias("column_name")
+    missing = values.sparkSession.range(1, numPartitions=1).select(names)
+    return values.unionByName(missing, allowMissingColumns=True)
+
+
+def _samples(
+    unpivot: Callable[..., DataFrame],
+    baseline: DataFrame,
+    current: DataFrame,
+    columns: Sequence[str],
+    on: Sequence[str],
+    by: Sequence[str],
+) -> Samples:
+    before, now = unpivot(baseline, columns, on), unpivot(current, columns, [*on, *by])
+    if not on and not by:
+        now = with_every_column(now, columns)
+    return Samples.of(before, now, [*on, "column_name"], by)
 
 
 def _unpivot(

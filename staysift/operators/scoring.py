@@ -81,7 +81,8 @@ def screen_by_release(rows: DataFrame, models: Sequence[Model], time: str) -> Da
     for model in sorted(by_name, key=lambda m: m.released_at):
         name = F.when(F.col(time) >= moment(model.released_at), model.name).otherwise(name)
         serves = F.col("model_name") == model.name
-        score = F.when(serves, deception_score(model, F.when(serves, F.col("text")))).otherwise(score)
+        own_text = F.when(serves, F.col("text"))
+        score = F.when(serves, deception_score(model, own_text)).otherwise(score)
     return _decide(rows.withColumn("model_name", name).withColumn("_score", score))
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staysift.frames import has_few_splits, materialize, spread
@@ -66,6 +66,33 @@ def flagged_summary(screened: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def flag_bursts(weekly: DataFrame, key: str, look_back: int, min_surprise: float) -> DataFrame:
+    """The weeks in which a group's flagged share jumps above that of its preceding weeks.
+
+    ``weekly`` is a :func:`flagged_summary` by the key and ``week_start``. ``usual_share`` is the
+    share in the ``look_back`` weeks before. ``surprise`` is the G statistic for the two shares
+    being equal, so a few reviews need a bigger jump than many.
+    """
+    day = F.unix_date("week_start")
+    before = Window.partitionBy(key).orderBy(day).rangeBetween(-7 * look_back, -1)
+    now = F.col("n_flagged"), F.col("n_scored")
+    past = F.col("past_flagged"), F.col("past_scored")
+
+    def log_likelihood(flagged: Column, scored: Column) -> Column:
+        return sum(F.zeroifnull(n * F.log(n / scored)) for n in (flagged, scored - flagged))
+
+    pooled = log_likelihood(now[0] + past[0], now[1] + past[1])
+    surprise = 2 * (log_likelihood(*now) + log_likelihood(*past) - pooled)
+    return (
+        weekly.withColumn("past_flagged", F.sum("n_flagged").over(before))
+        .withColumn("past_scored", F.sum("n_scored").over(before))
+        .withColumns({"usual_share": F.try_divide(*past), "surprise": surprise})
+        .where(F.col("flagged_share") > F.col("usual_share"))
+        .where(F.col("surprise") >= min_surprise)
+        .select(key, "week_start", *now, "flagged_share", "usual_share", "surprise")
+    )
+
+
 def findings(audits: DataFrame) -> DataFrame:
     """Each decided audit once, if it found the post deceptive (``label`` 1) or truthful (0)."""
     label = binary_label("actual").alias("label")

@@ -14,7 +14,12 @@ from staysift.frames import cached, materialize
 from staysift.operators import datasets
 from staysift.operators.csv_parsing import parse_files, parse_lines
 from staysift.sources import files
-from staysift.sources.deliveries import REVIEW_HEADER, many_files, read_large_files, read_small_files
+from staysift.sources.deliveries import (
+    REVIEW_HEADER,
+    many_files,
+    read_large_files,
+    read_small_files,
+)
 from staysift.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)

@@ -1,46 +1,19 @@
-"""Retraining on what the moderators found: once, or whenever the incoming reviews have drifted."""
+"""Retraining on what the moderators found."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import astuple, dataclass, replace
-from datetime import date, datetime, time, timedelta
-from functools import cached_property, partial, reduce
+from datetime import date
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staysift.frames import collect_at_most, local_table, materialize, spread
-from staysift.functions.basics import moment, period_start
-from staysift.functions.bins import bin_counts
+from staysift.frames import materialize
 from staysift.model import Model
 from staysift.operators.evaluation import model_quality
-from staysift.operators.features import known_occurrences
 from staysift.operators.samples import before_and_from
-from staysift.operators.scoring import screen
-from staysift.operators.submissions import audited_texts, scorable
+from staysift.operators.submissions import audited_texts
 from staysift.operators.training import train
-from staysift.session import concurrently
-from staysift.settings import TrainSettings
-from staysift.sources.models import load_model, save_model
-from staysift.sources.stored import StoredTable, VersionedFolder
-
-MAX_WEEKS = 10_000
-
-_BASELINE_WEEKS = 4
-_ONE_HELD_OUT_IN = 5
-_VALIDATION_SPAN = timedelta(weeks=4)
-
-_BINS = 10
-# The 99th percentile of the chi-squared distribution with one degree of freedom less than _BINS.
-_CHANCE_LIMIT = 21.666
-
-_DECISION_SCHEMA = (
-    "week_start date, model_name string, n_submissions bigint, score_psi double, "
-    "wording_psi double, psi_limit double, action string, next_model string, baseline_from date, "
-    "baseline_to date, n_validation bigint, serving_log_loss double, candidate_log_loss double"
-)
+from staysift.sources.models import save_model
 
 
 def audited_examples(audits: DataFrame, feed: DataFrame) -> DataFrame:
@@ -68,176 +41,4 @@ def retrain_on_audits(
             "accuracy",
         )
 
-    return reduce(DataFrame.unionByName, map(measures, (retrained, serving)))
-
-
-@dataclass(frozen=True)
-class Decision:
-    """What was measured and done at the end of one week.
-
-    ``action`` is ``steady``, or after high drift ``promoted``, ``rejected`` or ``no_findings``.
-    The next week is compared with the weeks ``baseline_from`` to ``baseline_to``. The very first
-    week has nothing to be compared with, so its measures are null.
-    """
-
-    week_start: date
-    model_name: str
-    n_submissions: int
-    score_psi: float | None
-    wording_psi: float | None
-    psi_limit: float | None
-    action: str
-    next_model: str
-    baseline_from: date
-    baseline_to: date
-    n_validation: int | None = None
-    serving_log_loss: float | None = None
-    candidate_log_loss: float | None = None
-
-
-@dataclass(frozen=True)
-class DriftRetraining:
-    """Check drift week by week, retrain when it is high, and promote the model if it does better.
-
-    Drift is the PSI of two things that the serving model sees in a week's arrivals: its
-    probabilities, and the share of each text's terms that it knows. The baseline is the feed's
-    first four weeks. Drift is high when it exceeds ``psi_threshold`` by more than sampling noise
-    explains.
-
-    A candidate is fitted on ``corpus`` and the findings so far, less those on a fixed fifth of the
-    posts, which no candidate ever sees. It is promoted if its log loss is lower on ``holdout``
-    together with that fifth's findings of the last four weeks. Either way the week starts a new
-    baseline, so one lasting shift causes one retraining. No decision uses a submission or a finding
-    from after its week.
-
-    Under ``output`` are the table ``decisions``, every model in ``models/<name>``, and the model
-    location ``service`` for scoring jobs to read.
-    """
-
-    feed: DataFrame
-    audits: DataFrame
-    corpus: DataFrame
-    holdout: DataFrame
-    output: str
-    psi_threshold: float = 0.1
-    settings: TrainSettings = TrainSettings()
-
-    def catch_up(self, initial: Model) -> DataFrame:
-        """Decide on every finished week that has no decision yet, and return all decisions.
-
-        The week of the newest arrival is not finished. A stopped run resumes from its last commit.
-        """
-        spark = self.feed.sparkSession
-        table = StoredTable(spark, f"{self.output}/decisions")
-        last = table.read().orderBy(F.desc("week_start")).first() if table.latest() else None
-        while True:
-            is_initial = last is None or last.next_model == initial.name
-            serving = initial if is_initial else load_model(spark, self._location(last.next_model))
-            self._put_into_service(serving)
-            decisions = self._until_promotion(serving, last)
-            table.append(local_table(spark, map(astuple, decisions), _DECISION_SCHEMA).coalesce(1))
-            if not decisions or decisions[-1].action != "promoted":
-                return table.read()
-            last = decisions[-1]
-
-    def _until_promotion(self, serving: Model, last: Decision | Row | None) -> list[Decision]:
-        weeks = self._histograms(serving, last)
-        baseline = [week for week in weeks if last and week.week_start <= last.week_start]
-        decisions = []
-        for week in weeks[len(baseline) : -1]:
-            decision = self._check(serving, baseline, week)
-            if baseline and max(decision.score_psi, decision.wording_psi) > decision.psi_limit:
-                decision = self._retrain(serving, decision)
-            decisions.append(decision)
-            if decision.action == "promoted":
-                break
-            span = decision.baseline_from, decision.baseline_to
-            baseline = [week for week in weeks if span[0] <= week.week_start <= span[1]]
-        return decisions
-
-    def _histograms(self, model: Model, last: Decision | Row | None) -> list[Row]:
-        """In one pass, the histograms of the baseline's weeks and of all undecided ones."""
-        week = F.col("week_start")
-        texts = scorable(spread(self.feed), [period_start("received_at")])
-        if last:
-            in_baseline = week.between(last.baseline_from, last.baseline_to)
-            texts = texts.where(in_baseline | (week > last.week_start))
-        known = F.try_divide(known_occurrences(model.vocabulary), F.size(model.analyzer.terms()))
-
-        def histogram(share: str) -> Column:
-            bin_index = F.least(F.floor(F.zeroifnull(share) * _BINS), F.lit(_BINS - 1))
-            return bin_counts(bin_index, F.lit(1), _BINS)
-
-        per_week = (
-            screen(texts.withColumn("known", known), model)
-            .groupBy(week)
-            .agg(histogram("p_deceptive").alias("scores"), histogram("known").alias("wording"))
-        )
-        return sorted(collect_at_most(per_week, MAX_WEEKS, "weeks"))
-
-    def _check(self, serving: Model, baseline: list[Row], week: Row) -> Decision:
-        measures = None, None, None
-        if baseline:
-            scores, wording = np.sum([[past.scores, past.wording] for past in baseline], axis=0)
-            noise = _CHANCE_LIMIT * (1 / scores.sum() + 1 / sum(week.scores))
-            indexes = _smoothed_psi(scores, week.scores), _smoothed_psi(wording, week.wording)
-            measures = *indexes, self.psi_threshold + noise
-        pooled = [*baseline, week][:_BASELINE_WEEKS]
-        outcome = "steady", serving.name, pooled[0].week_start, pooled[-1].week_start
-        return Decision(week.week_start, serving.name, sum(week.scores), *measures, *outcome)
-
-    def _retrain(self, serving: Model, decision: Decision) -> Decision:
-        spark, week = self.feed.sparkSession, decision.week_start
-        week_end = datetime.combine(week + timedelta(weeks=1), time())
-        known = self._examples.where(F.col("decided_at") < moment(week_end))
-        is_held_out = F.pmod(F.xxhash64("post_id"), _ONE_HELD_OUT_IN) == 0
-        lessons = known.where(~is_held_out)
-        if lessons.isEmpty():
-            return replace(decision, action="no_findings")
-
-        fitted = train(_pool(self.corpus, lessons), serving.analyzer.stop_words, self.settings)
-        candidate = replace(fitted, name=f"retrained-{week}", released_at=week_end)
-        is_recent = F.col("decided_at") >= moment(week_end - _VALIDATION_SPAN)
-        validation = _pool(self.holdout, known.where(is_held_out & is_recent))
-        old, new, _ = concurrently(
-            spark,
-            [
-                model_quality(validation, serving).first,
-                model_quality(validation, candidate).first,
-                partial(save_model, spark, candidate, self._location(candidate.name)),
-            ],
-        )
-        is_better = new.n_rows > 0 and new.log_loss < old.log_loss
-        return replace(
-            decision,
-            action="promoted" if is_better else "rejected",
-            next_model=candidate.name if is_better else serving.name,
-            baseline_from=week,
-            baseline_to=week,
-            n_validation=new.n_rows,
-            serving_log_loss=old.log_loss,
-            candidate_log_loss=new.log_loss,
-        )
-
-    def _put_into_service(self, model: Model) -> None:
-        service = VersionedFolder(self.feed.sparkSession, f"{self.output}/service")
-        if not service.ends_with(model.name):
-            save_model(service.spark, model, service.path, tag=model.name)
-
-    def _location(self, model_name: str) -> str:
-        return f"{self.output}/models/{model_name}"
-
-    @cached_property
-    def _examples(self) -> DataFrame:
-        return audited_examples(self.audits, self.feed)
-
-
-def _pool(first: DataFrame, second: DataFrame) -> DataFrame:
-    return first.select("text", "label").unionByName(second.select("text", "label"))
-
-
-def _smoothed_psi(baseline_counts: Sequence[int], current_counts: Sequence[int]) -> float:
-    """PSI with half a row added to each bin, so that a bin left empty by chance raises no alarm."""
-    baseline, current = (np.add(counts, 0.5) for counts in (baseline_counts, current_counts))
-    baseline, current = baseline / baseline.sum(), current / current.sum()
-    return float(np.sum((baseline - current) * np.log(baseline / current)))
+    return measures(retrained).unionByName(measures(serving))

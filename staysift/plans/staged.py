@@ -24,6 +24,8 @@ from staysift.sources.stored import VersionedFolder
 
 log = logging.getLogger(__name__)
 
+EVALUATION = "evaluation"
+
 
 def run_stages(
     spark: SparkSession,
@@ -39,7 +41,7 @@ def run_stages(
     Returns the names of the stages that had to run.
     """
     split, model = (VersionedFolder(spark, f"{output}/{name}") for name in ("split", "model"))
-    evaluation, runs = f"{output}/evaluation", RunLog(spark, f"{output}/run_log")
+    evaluation, runs = f"{output}/{EVALUATION}", RunLog(spark, f"{output}/run_log")
     ran = []
 
     def stage(name: str, inputs: tuple, outputs: Sequence[VersionedFolder], job: Callable) -> None:
@@ -74,5 +76,5 @@ def run_stages(
 
 def staged_report(spark: SparkSession, output: str) -> DataFrame:
     """The report that :func:`run_stages` stored."""
-    report, _ = evaluation_tables(spark, f"{output}/evaluation")
+    report, _ = evaluation_tables(spark, f"{output}/{EVALUATION}")
     return report.read()

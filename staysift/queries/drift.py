@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staysift.frames import local_table
 from staysift.functions.basics import moment, period_start
 from staysift.functions.text import has_content
 from staysift.model import Analyzer
@@ -33,7 +30,7 @@ def baseline_histogram(spark: SparkSession, root: str) -> DataFrame:
 def psi_numeric(spark: SparkSession, root: str) -> DataFrame:
     """The population stability index of each numeric column."""
     samples = numeric_samples(*_sides(spark, root), NUMERIC_COLUMNS)
-    return _for_every_column(psi.numeric_psi(samples), NUMERIC_COLUMNS)
+    return psi.numeric_psi(samples)
 
 
 def psi_explicit_edges(spark: SparkSession, root: str) -> DataFrame:
@@ -51,19 +48,18 @@ def category_shares(spark: SparkSession, root: str) -> DataFrame:
 def psi_categorical(spark: SparkSession, root: str) -> DataFrame:
     """The population stability index of each categorical column."""
     samples = category_samples(*_sides(spark, root), CATEGORICAL_COLUMNS)
-    return _for_every_column(psi.categorical_psi(samples), CATEGORICAL_COLUMNS)
+    return psi.categorical_psi(samples)
 
 
 def ks_test(spark: SparkSession, root: str) -> DataFrame:
     """The exact Kolmogorov-Smirnov test of each numeric column."""
     samples = numeric_samples(*_sides(spark, root), NUMERIC_COLUMNS)
-    return _for_every_column(ks.ks_test(samples), NUMERIC_COLUMNS)
+    return ks.ks_test(samples)
 
 
 def ks_statistic_approx(spark: SparkSession, root: str) -> DataFrame:
     """Each numeric column's Kolmogorov-Smirnov statistic to within 0.005, in one scan."""
-    estimates = ks.ks_statistic_sketched(*_sides(spark, root), NUMERIC_COLUMNS)
-    return _for_every_column(estimates, NUMERIC_COLUMNS)
+    return ks.ks_statistic_sketched(*_sides(spark, root), NUMERIC_COLUMNS)
 
 
 def drift_by_window(spark: SparkSession, root: str) -> DataFrame:
@@ -141,10 +137,3 @@ def _sides(spark: SparkSession, root: str, key: str | None = None) -> tuple[Data
 
 def _weekly(feed: DataFrame) -> DataFrame:
     return feed.where("submitted_at IS NOT NULL").select("*", period_start("submitted_at"))
-
-
-def _for_every_column(found: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep a row per column, with counts of 0, even if neither sample has any row."""
-    names = local_table(found.sparkSession, zip(columns), "column_name string")
-    counts = [name for name in found.columns if name.startswith("n_")]
-    return names.join(found, "column_name", "left").fillna(0, counts)

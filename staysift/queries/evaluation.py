@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staysift.functions.basics import period_start
 from staysift.operators import evaluation as measures
+from staysift.operators import probabilities
 from staysift.operators.ordering import top_per_group
 from staysift.operators.samples import categories
 from staysift.operators.scoring import screen, screen_with_each
@@ -78,14 +79,22 @@ def evaluate_by_slice(spark: SparkSession, root: str) -> DataFrame:
 def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
     """How precision and recall trade off as the probability needed to flag a review moves."""
     screened = screen(Warehouse(spark, root).texts("holdout_reviews"), live_model(spark, root))
-    return measures.threshold_sweep(screened).select("threshold_pct", *_CELLS, *_RATES)
+    return probabilities.threshold_sweep(screened).select("threshold_pct", *_CELLS, *_RATES)
 
 
 def score_separation(spark: SparkSession, root: str) -> DataFrame:
     """How far each two-class model pulls apart the probabilities of the two labels."""
-    holdout = Warehouse(spark, root).texts("holdout_reviews")
-    screened = screen_with_each(holdout, load_binary_models(spark, root))
-    return measures.score_separation(screened, ["model_name"])
+    return probabilities.score_separation(_holdout_by_model(spark, root), ["model_name"])
+
+
+def ranking_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How well each two-class model orders a moderation queue, whatever the threshold."""
+    return probabilities.ranking_quality(_holdout_by_model(spark, root), ["model_name"])
+
+
+def score_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Per model and tenth of probability, how often the reviews there really are deceptive."""
+    return probabilities.calibration(_holdout_by_model(spark, root), ["model_name"])
 
 
 def evaluate_on_audits(spark: SparkSession, root: str) -> DataFrame:
@@ -122,6 +131,11 @@ def _audited_calls(spark: SparkSession, root: str, keys: list[str]) -> DataFrame
     return measures.count_calls(calls, keys)
 
 
+def _holdout_by_model(spark: SparkSession, root: str) -> DataFrame:
+    holdout = Warehouse(spark, root).texts("holdout_reviews")
+    return screen_with_each(holdout, load_binary_models(spark, root))
+
+
 def _screened_reviews(spark: SparkSession, root: str) -> DataFrame:
     reviews = binary_reviews(Warehouse(spark, root).texts("hotel_reviews"))
     return screen(reviews, live_model(spark, root))

@@ -101,6 +101,30 @@ SELECT part AS model_name, n_current AS n_deceptive, n_baseline AS n_truthful,
 FROM s JOIN {numeric_drift("s")} USING (part) GROUP BY ALL
 """
 
+RANKING_QUALITY = f"""
+WITH s AS MATERIALIZED (
+    SELECT model_name, id, label, round(p, 9) AS p FROM {screened(HOLDOUT, _TWO_CLASSES)}
+),
+deceptive AS (
+    SELECT model_name, avg((sign(a.p - b.p) + 1) / 2) FILTER (b.label = 0) AS wins,
+        avg(b.label) FILTER (b.p >= a.p) AS hits
+    FROM s a JOIN s b USING (model_name) WHERE a.label = 1 GROUP BY model_name, a.id
+)
+SELECT * FROM (
+    SELECT model_name, sum(label)::BIGINT AS n_deceptive, sum(1 - label)::BIGINT AS n_truthful
+    FROM s GROUP BY ALL
+) LEFT JOIN (
+    SELECT model_name, avg(wins) AS roc_auc, avg(hits) AS average_precision
+    FROM deceptive GROUP BY ALL
+) USING (model_name)
+"""
+
+SCORE_CALIBRATION = f"""
+SELECT model_name, least(floor(p * 10), 9)::INT AS bin, count(*) AS n_rows, avg(p) AS mean_p,
+    avg(label) AS deceptive_share, avg((p - label) ^ 2) AS brier
+FROM {screened(HOLDOUT, _TWO_CLASSES)} GROUP BY ALL
+"""
+
 # Each finding with the submission that its post had last received, which may be null.
 VERSIONS_SEEN = f"""
 SELECT a.*, f.submission_id

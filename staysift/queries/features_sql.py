@@ -22,7 +22,7 @@ SELECT review_id, coalesce(array_to_string(words, ' '), '') AS tokens, len(words
 FROM (
     SELECT *, [w FOR w IN words IF NOT list_contains(stop_list, w)] AS kept
     FROM (SELECT id AS review_id, {ALL_TOKENS} AS words FROM {_REVIEWS}),
-        (SELECT list(word) AS stop_list FROM stop_words)
+        (SELECT coalesce(list(word), []) AS stop_list FROM stop_words)
 )
 """
 

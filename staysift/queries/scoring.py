@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from staysift.functions.basics import period_start
 from staysift.operators import scoring
-from staysift.operators.evaluation import agreement
 from staysift.operators.ordering import top_per_group
+from staysift.operators.probabilities import agreement
 from staysift.operators.samples import before_and_from
-from staysift.operators.submissions import flagged_summary, scorable, screen_once
+from staysift.operators.submissions import flag_bursts, flagged_summary, scorable, screen_once
 from staysift.plans import scoring as jobs
 from staysift.queries.inputs import LIVE, live_model
 from staysift.session import scratch_folder
@@ -22,6 +22,9 @@ from staysift.sources.warehouse import Warehouse
 SUSPECTS_PER_HOTEL = 10
 REASONS_PER_VERDICT = 3
 LOAD_CUTS = (date(2025, 2, 10), date(2025, 3, 24))
+BURST_LOOK_BACK_WEEKS = 8
+# Chance alone gives a rise this surprising in about one of 2,000 hotel weeks.
+BURST_SURPRISE = 10.83
 
 
 def score_table(spark: SparkSession, root: str) -> DataFrame:
@@ -49,7 +52,7 @@ def model_agreement(spark: SparkSession, root: str) -> DataFrame:
 
 def score_by_release(spark: SparkSession, root: str) -> DataFrame:
     """Every submission's verdict from the model that was in service when it arrived."""
-    models = load_binary_models(spark, root, released=True)
+    models = load_binary_models(spark, root)
     texts = scorable(_feed(spark, root), ["received_at"])
     screened = scoring.screen_by_release(texts, models, "received_at")
     return screened.select("submission_id", "model_name", "prediction", "p_deceptive").distinct()
@@ -74,6 +77,12 @@ def hotel_flagged_share(spark: SparkSession, root: str) -> DataFrame:
     return flagged_summary(screened, ["hotel", "week_start"])
 
 
+def hotel_flag_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """The weeks in which a hotel suddenly gets far more deceptive-looking reviews than usual."""
+    weekly = hotel_flagged_share(spark, root)
+    return flag_bursts(weekly, "hotel", BURST_LOOK_BACK_WEEKS, BURST_SURPRISE)
+
+
 def top_suspects_per_hotel(spark: SparkSession, root: str) -> DataFrame:
     """Each hotel's flagged submissions that moderators should look at first."""
     feed = _feed(spark, root).where("hotel IS NOT NULL")

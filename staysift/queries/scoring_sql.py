@@ -63,6 +63,24 @@ SELECT hotel, {week_of("submitted_at")} AS week_start, count(*) AS n_scored,
 FROM {screened(SUBMISSIONS)} WHERE hotel IS NOT NULL AND submitted_at IS NOT NULL GROUP BY ALL
 """
 
+HOTEL_FLAG_BURSTS = f"""
+WITH weekly AS MATERIALIZED ({HOTEL_FLAGGED_SHARE}),
+compared AS (
+    SELECT w.*, sum(p.n_flagged) AS k, sum(p.n_scored) AS n
+    FROM weekly w JOIN weekly p ON w.hotel = p.hotel
+        AND p.week_start BETWEEN w.week_start - 56 AND w.week_start - 7
+    GROUP BY ALL
+),
+cells AS (
+    SELECT *, unnest([n_flagged, n_scored - n_flagged, k, n - k]) AS observed,
+        unnest([n_scored * share, n_scored * (1 - share), n * share, n * (1 - share)]) AS expected
+    FROM (SELECT *, (n_flagged + k) / (n_scored + n) AS share FROM compared)
+)
+SELECT hotel, week_start, n_flagged, n_scored, flagged_share, k / n AS usual_share,
+    2 * sum(observed * ln(observed / expected)) AS surprise
+FROM cells WHERE observed > 0 AND flagged_share > k / n GROUP BY ALL HAVING surprise >= 10.83
+"""
+
 TOP_SUSPECTS_PER_HOTEL = f"""
 SELECT hotel,
     (row_number() OVER (PARTITION BY hotel ORDER BY round(p, 6) DESC, id))::INT AS suspect_rank,

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from staysift.queries.inputs import LIVE, baseline_and_current, live_model, main_deliveries
 from staysift.session import scratch_folder
 from staysift.sources.deliveries import many_files
-from staysift.sources.stored import StoredTable
 from staysift.sources.warehouse import Warehouse
 from staysift.streaming import evaluation, ingest, scoring
 from staysift.streaming.drift import DriftMonitor
@@ -31,7 +30,7 @@ def stream_file_ingest(spark: SparkSession, root: str) -> DataFrame:
     folder = main_deliveries(spark, root)
     with many_files(spark):
         finish(ingest.ingest_deliveries(spark, folder, output))
-    return StoredTable(spark, f"{output}/{ingest.CORPUS}").read()
+    return ingest.ingested_corpus(spark, output)
 
 
 def stream_hotel_verdicts(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ from staysift.operators.scoring import classify, probability_of, screen
 from staysift.operators.splitting import TRAIN
 from staysift.operators.training import coefficient_table, train
 from staysift.plans import evaluation, retraining, splits, staged, training
+from staysift.plans.drift_retraining import DriftRetraining
 from staysift.plans.ingest import RawTable
 from staysift.queries.inputs import (
     binary_reviews,
@@ -149,7 +150,7 @@ def retrain_on_audits(spark: SparkSession, root: str) -> DataFrame:
 def retrain_on_drift(spark: SparkSession, root: str) -> DataFrame:
     """Week by week: the drift, whether it led to retraining, and which model served next."""
     tables = Warehouse(spark, root)
-    job = retraining.DriftRetraining(
+    job = DriftRetraining(
         feed=tables.table("review_feed"),
         audits=tables.table("review_audits"),
         corpus=binary_reviews(tables.table("hotel_reviews")),

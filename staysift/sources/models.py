@@ -42,17 +42,15 @@ def save_model(spark: SparkSession, model: Model, location: str, tag: str = "")
     }
     with VersionedFolder(spark, location).new_version(tag=tag) as folder:
         target = Warehouse(spark, folder)
-        concurrently(
-            spark,
-            [partial(rows.coalesce(1).write.parquet, target.path(name)) for name, rows in tables.items()],
-        )
+        writers = {target.path(name): rows.coalesce(1).write for name, rows in tables.items()}
+        concurrently(spark, [partial(writer.parquet, path) for path, writer in writers.items()])
 
 
 def load_model(spark: SparkSession, location: str, name: str | None = None) -> Model:
     """The model of that name. The name can be left out where the location holds just one."""
     if name is not None:
         return load_models(spark, location, [name])[0]
-    models = _load(spark, location, F.lit(True))
+    models = _load(spark, location, F.lit(True), F.lit(True))
     if len(models) != 1:
         raise InvalidSettings(f"name one of the models at {location}: {[m.name for m in models]}")
     return models[0]
@@ -60,27 +58,32 @@ def load_model(spark: SparkSession, location: str, name: str | None = None) -> M
 
 def load_models(spark: SparkSession, location: str, names: Sequence[str]) -> list[Model]:
     """The models of these names, in that order."""
-    found = {m.name: m for m in _load(spark, location, F.col("model_name").isin(*names))}
+    is_named = F.col("model_name").isin(*names)
+    found = {model.name: model for model in _load(spark, location, is_named, is_named)}
     if missing := [name for name in names if name not in found]:
         raise MissingInput(f"no model named '{missing[0]}' at {location}")
     return [found[name] for name in names]
 
 
-def load_binary_models(spark: SparkSession, location: str, released: bool = False) -> list[Model]:
-    """The two-class models in order of name; optionally only those that went into service."""
-    wanted = F.size("classes") == 2
-    return _load(spark, location, wanted & F.col("released_at").isNotNull() if released else wanted)
+def load_binary_models(spark: SparkSession, location: str) -> list[Model]:
+    """The two-class models, in order of name."""
+    return _load(spark, location, F.size("classes") == 2, F.size("coefs") == 1)
 
 
-def _load(spark: SparkSession, location: str, wanted: Column) -> list[Model]:
+def _load(spark: SparkSession, location: str, of_models: Column, of_terms: Column) -> list[Model]:
     latest = VersionedFolder(spark, location).latest()
     source = Warehouse(spark, latest.folder if latest else location)
     if not files.exists(spark, source.path("stored_models")):
         raise MissingInput(f"no saved model at {location}; train one first")
-    headers = collect_at_most(source.table("stored_models").where(wanted), MAX_LIST_ROWS, "models")
-    names = [header.model_name for header in headers]
-    stored_terms = source.table("stored_terms").where(F.col("model_name").isin(names))
-    terms, stop_words = concurrently(spark, [partial(_fetch, stored_terms), source.stop_words])
+    wanted = source.table("stored_models").where(of_models)
+    headers, terms, stop_words = concurrently(
+        spark,
+        [
+            partial(collect_at_most, wanted, MAX_LIST_ROWS, "models"),
+            partial(_fetch, source.table("stored_terms").where(of_terms)),
+            source.stop_words,
+        ],
+    )
     return [_assemble(header, terms, stop_words) for header in sorted(headers)]
 
 

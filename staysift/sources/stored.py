@@ -51,10 +51,10 @@ class VersionedFolder:
 
     def versions(self) -> list[Version]:
         """All committed versions, oldest first."""
-        markers = (name.split("-", 3) for name in files.names_in(self.spark, f"{self.path}/_commits"))
+        markers = files.names_in(self.spark, f"{self.path}/_commits")
         return [
             Version(int(number), kind, f"{self.path}/{folder}", tag)
-            for number, kind, folder, tag in markers
+            for number, kind, folder, tag in (name.split("-", 3) for name in markers)
         ]
 
     def latest(self) -> Version | None:
@@ -134,7 +134,9 @@ class StoredTable(VersionedFolder):
             return [reader.parquet(*folders)], []
         return [reader.parquet(folder) for folder in folders], layout["keys"]
 
-    def _write(self, rows: DataFrame, kind: str, tag: str, partition_by: Sequence[str] = ()) -> None:
+    def _write(
+        self, rows: DataFrame, kind: str, tag: str, partition_by: Sequence[str] = ()
+    ) -> None:
         if tag and self.ends_with(tag):
             return
         layout = {"schema": rows.schema.jsonValue(), "keys": self.keys}

@@ -48,6 +48,9 @@ MAX_LIST_ROWS = 100_000
 # By default a file stream ignores files that are a week older than the newest one it has seen.
 KEEP_LATE_FILES = {"maxFileAge": "36500d"}
 
+# A stream works off a backlog in batches of this size, so that a stop loses little work.
+BATCH_BYTES_PER_SLOT = 512 << 20
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -71,13 +74,14 @@ class Warehouse:
         """A table of fixed layout as a stream of the files that are added to it."""
         # The source insists on a folder unless it is given a pattern, which may match one file.
         folder, _, file_name = files.require(self.spark, self.path(name), name).rpartition("/")
-        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**KEEP_LATE_FILES)
-        return reader.parquet(f"{folder}/{{{file_name}}}")
+        batch_bytes = BATCH_BYTES_PER_SLOT * task_slots(self.spark)
+        reader = self.spark.readStream.options(maxBytesPerTrigger=batch_bytes, **KEEP_LATE_FILES)
+        return reader.schema(SCHEMAS[name]).parquet(f"{folder}/{{{file_name}}}")
 
     def text_stream(self, name: str) -> DataFrame:
         """The streaming counterpart of :meth:`texts`."""
-        rows = self.stream(name)
-        return rows.repartition(task_slots(self.spark)) if has_few_splits(self.table(name)) else rows
+        rows, slots = self.stream(name), task_slots(self.spark)
+        return rows.repartition(slots) if has_few_splits(self.table(name)) else rows
 
     def stop_words(self) -> tuple[str, ...]:
         return word_list(self.table("stop_words"))
@@ -87,9 +91,10 @@ class Warehouse:
         table = self.table("run_settings")
         if names:
             table = table.where(F.col("run_name").isin(*names))
-        found = {row.run_name: row.asDict() for row in collect_at_most(table, MAX_LIST_ROWS, "runs")}
+        rows = collect_at_most(table, MAX_LIST_ROWS, "rows of settings")
+        found = {row.run_name: row.asDict() for row in rows}
         if missing := set(names) - set(found):
-            raise MissingInput(f"no settings named {sorted(missing)} in {self.path('run_settings')}")
+            raise MissingInput(f"no run settings named {sorted(missing)} in {self.root}")
         return {name: found[name] for name in names or sorted(found)}
 
 

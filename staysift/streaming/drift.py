@@ -71,14 +71,14 @@ class DriftMonitor:
         baseline_counts = F.lit(stored.baseline_counts if stored else [0] * DEFAULT_BINS)
         per_period = (
             self._with_period(stream)
-            .withColumn("value", finite(named(column)))
+            .withColumns({"value": finite(named(column)), "edges": edges})
             .dropna(subset="value")
-            .withColumn("bin", bin_of(F.col("value"), edges, DEFAULT_BINS))
+            .withColumn("bin", bin_of("value", "edges", DEFAULT_BINS))
             .groupBy(self.key)
             .agg(
                 F.count("*").alias("n_current"),
                 *extras,
-                bin_counts(F.col("bin"), F.lit(1), DEFAULT_BINS).alias("counts"),
+                bin_counts("bin", DEFAULT_BINS).alias("counts"),
             )
             .select("*", *compare_histograms(baseline_counts, F.col("counts")))
             .drop("counts")

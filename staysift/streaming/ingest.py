@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from staysift.frames import cached, collect_at_most
+from staysift.frames import cached, collect_at_most, local_table
 from staysift.operators import datasets
 from staysift.operators.cleaning import clean_strictly
 from staysift.plans.ingest import parse_paths
@@ -45,3 +45,11 @@ def ingest_deliveries(
             corpus.append(clean_strictly(records, keep=["file_id"]), tag)
 
     return to_batches(stream_paths(spark, folder), store, output, interval, "append")
+
+
+def ingested_corpus(spark: SparkSession, output: str) -> DataFrame:
+    """The corpus so far, which is empty until the first file has arrived."""
+    corpus = StoredTable(spark, f"{output}/{CORPUS}")
+    if corpus.latest():
+        return corpus.read()
+    return local_table(spark, [], "file_id bigint, text string, label string")

@@ -86,7 +86,7 @@ class Optimum:
 def psi(baseline_counts, current_counts):
     if not sum(baseline_counts) or not sum(current_counts):
         return None
-    shares = ([n / sum(counts) or 1e-8 for n in counts] for counts in (baseline_counts, current_counts))
+    shares = ([n / sum(side) or 1e-8 for n in side] for side in (baseline_counts, current_counts))
     return sum((b - c) * math.log(b / c) for b, c in zip(*shares))
 
 
@@ -109,7 +109,7 @@ def interleavings_reaching(statistic, n, m) -> float:
 
 def read_csv(content: str):
     """The records of a CSV document, character by character, or None if a quote stays open."""
-    content = content.removeprefix("﻿")
+    content = content.removeprefix("\ufeff")
     records, record, field, state, at = [], [], "", "start", 0
     while at < len(content):
         char, pair = content[at], content[at : at + 2]

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame
 from staysift.model import Analyzer, Model, Vocabulary
 from staysift.sources import files
 
+ARRIVALS = "submission_id int, post_id int, received_at timestamp_ntz, text string"
+AUDITS = "audit_id int, post_id int, actual string, decided_at timestamp_ntz"
+
 
 class Stopped(Exception):
     """Stands in for a job being killed."""
@@ -62,7 +65,7 @@ def assert_same_rows(found, expected, tolerance: float = 1e-9) -> None:
             assert left.is_null().equals(right.is_null()), field.name
             np.testing.assert_allclose(left, right, rtol=0, atol=tolerance, err_msg=field.name)
         else:
-            differing = [pair for pair in zip(left.to_pylist(), right.to_pylist()) if pair[0] != pair[1]]
+            differing = [(a, b) for a, b in zip(left.to_pylist(), right.to_pylist()) if a != b]
             assert not differing[:3], field.name
 
 

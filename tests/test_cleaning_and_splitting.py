@@ -60,7 +60,7 @@ def test_prepare_encodes_labels_only_within_one_pair(spark, labels, sql_type, ex
 
 def test_strict_cleaning_drops_any_missing_value_and_keeps_emptied_texts(spark):
     rows = [
-        (1, " fine\n", "Real", 1.0),
+        (1, "\u00a0fine\n", "Real", 1.0),
         (2, "   ", "fake", 1.0),
         (3, "no price", "fake", None),
         (4, "not a price", "fake", float("nan")),
@@ -111,7 +111,7 @@ def test_split_is_exact_random_and_independent_of_layout(spark):
     assert Counter(label for _, label in chosen) == quotas
     assert held_out(corpus.repartition(5).sortWithinPartitions(F.desc("id")), 1) == chosen
     assert len(held_out(corpus, 2) & chosen) / len(chosen) == pytest.approx(0.3, abs=0.02)
-    assert sum(row_id < 50_000 for row_id, _ in chosen) / len(chosen) == pytest.approx(0.5, abs=0.02)
+    assert sum(key < 50_000 for key, _ in chosen) / len(chosen) == pytest.approx(0.5, abs=0.02)
 
 
 def test_a_large_group_of_equal_rows_is_kept_dealt_out_and_split(spark):

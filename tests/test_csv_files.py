@@ -25,16 +25,19 @@ def files_table(spark, files):
 
 def test_random_documents_parse_as_a_character_by_character_reader_does(spark):
     draw = random.Random(11)
-    pieces = ['"', '"', '""', ",", ",", "\n", "\r\n", "\r", "a", "é", " ", "\\", "﻿"]
+    pieces = ['"', '"', '""', ",", ",", "\n", "\r\n", "\r", "a", "é", " ", "\\", "\ufeff"]
     documents = [
-        draw.choice(["", "﻿", "\n"]) + "x,y,z\n" + "".join(draw.choices(pieces, k=size % 14))
+        draw.choice(["", "\ufeff", "\n"]) + "x,y,z\n" + "".join(draw.choices(pieces, k=size % 14))
         for size in range(3_000)
     ]
     checked = datasets.check_files(files_table(spark, [("d", text) for text in documents]), "xyz")
     statuses, records = [], []
     for file_id, document in enumerate(documents):
         rows = brute_force.read_csv(document)
-        status = "open_quote" if rows is None else "ok" if max(map(len, rows)) == 3 else "extra_fields"
+        if rows is None:
+            status = "open_quote"
+        else:
+            status = "ok" if max(map(len, rows)) == 3 else "extra_fields"
         statuses.append((file_id, status))
         if status == "ok":
             records += [(file_id, *(f or None for f in [*row, "", ""][:3])) for row in rows[1:]]
@@ -78,7 +81,7 @@ def test_large_files_are_split_across_tasks_and_read_as_if_whole(spark, tmp_path
 def test_each_file_gets_the_first_status_that_applies(spark):
     files = [
         ("d", 'a,b\n1,2,3\n"never closed'),
-        ("d", "﻿\r\n\n"),
+        ("d", "\ufeff\r\n\n"),
         ("d", "b,a\n1,2,3\n"),
         ("d", '"a","b"\r\n\r\n1\n"two\nlines",""""\n'),
         ("d", "A,b\n1,2\n"),
@@ -99,8 +102,8 @@ def test_each_file_gets_the_first_status_that_applies(spark):
 
 def test_a_huge_field_and_many_records_do_not_overflow_the_matcher(spark):
     content = 'a,b\n"' + 'say ""hi""\n' * 100_000 + '",x\n' + "1,2\n" * 100_000
-    counts = datasets.record_counts(datasets.check_files(files_table(spark, [("d", content)]), "ab"))
-    assert rows_of(counts) == [(0, "d", "ok", 100_001, 0)]
+    checked = datasets.check_files(files_table(spark, [("d", content)]), "ab")
+    assert rows_of(datasets.record_counts(checked)) == [(0, "d", "ok", 100_001, 0)]
 
 
 def test_types_come_from_all_records_of_all_files(spark):

@@ -94,7 +94,8 @@ def test_many_samples_against_one_baseline_match_brute_force(spark):
     baseline = draw.normal(size=300).round(1).tolist()
     weeks = {i: draw.normal(i / 9 - 1, 1, i * i + 1).round(i % 3).tolist() for i in range(18)}
     weeks |= {18: baseline * 2, 19: [], 20: [-99.0], 21: [99.0]}
-    current = [(week, x, x if x is None else str(x)) for week, xs in weeks.items() for x in [*xs, None]]
+    current = [(week, x, str(x)) for week, values in weeks.items() for x in values]
+    current += [(week, None, None) for week in weeks]
     report = drift.column_drift(
         local_table(spark, [(x, str(x)) for x in baseline], "x double, word string"),
         local_table(spark, current, "week int, x double, word string"),

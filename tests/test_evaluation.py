@@ -1,10 +1,11 @@
-from datetime import datetime
+import math
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from staysift.frames import local_table
-from staysift.operators import evaluation, submissions
-from tests.support import rows_of, toy_model
+from staysift.operators import evaluation, probabilities, submissions
+from tests.support import ARRIVALS, AUDITS, rows_of, toy_model
 
 
 def counted(spark, actual, predicted):
@@ -15,6 +16,7 @@ def counted(spark, actual, predicted):
 def test_matrix_has_zero_cells_for_a_class_that_is_only_predicted(spark):
     matrix = evaluation.confusion_matrix(counted(spark, [*"000111", None], [*"001112", "9"]))
     assert [row[-1] for row in rows_of(matrix)] == [2, 1, 0, 0, 2, 1, 0, 0, 0]
+    assert rows_of(evaluation.as_grid(matrix)) == [("0", 2, 1, 0), ("1", 0, 2, 1), ("2", 0, 0, 0)]
     assert rows_of(evaluation.confusion_matrix(counted(spark, [], []))) == []
 
 
@@ -38,16 +40,16 @@ def test_macro_f1_leaves_out_a_class_that_never_occurs(spark):
 
 
 def test_a_probability_on_a_threshold_is_not_flagged_by_it(spark):
-    probabilities = [pct / 100 for pct in range(101)] + [0.005, 0.285, 0.995]
-    screened = local_table(spark, [(1, p) for p in probabilities], "label int, p_deceptive double")
-    found = rows_of(evaluation.threshold_sweep(screened).select("threshold_pct", "tp"))
-    assert found == [(pct, sum(p > pct / 100 for p in probabilities)) for pct in range(1, 100)]
-    assert evaluation.threshold_sweep(screened.limit(0)).count() == 99
+    values = [pct / 100 for pct in range(101)] + [0.005, 0.285, 0.995]
+    screened = local_table(spark, [(1, p) for p in values], "label int, p_deceptive double")
+    found = rows_of(probabilities.threshold_sweep(screened).select("threshold_pct", "tp"))
+    assert found == [(pct, sum(p > pct / 100 for p in values)) for pct in range(1, 100)]
+    assert probabilities.threshold_sweep(screened.limit(0)).count() == 99
 
 
 def test_agreement_keeps_empty_cells(spark):
     scored = local_table(spark, [(0.0, 800.0), (-800.0, 800.0)], "old double, new double")
-    assert rows_of(evaluation.agreement(scored, "old", "new")) == [
+    assert rows_of(probabilities.agreement(scored, "old", "new")) == [
         (0, 0, 0, None, None),
         (0, 1, 2, 0.75, 1.0),
         (1, 0, 0, None, None),
@@ -55,6 +57,33 @@ def test_agreement_keeps_empty_cells(spark):
     ]
 
 
+def test_ranking_counts_ties_half_and_needs_both_labels(spark):
+    rows = [("m", 1, 0.9), ("m", 0, 0.5), ("m", 1, 0.5), ("m", 0, 0.1), ("one label", 0, 0.5)]
+    screened = local_table(spark, rows, "name string, label int, p_deceptive double")
+    assert rows_of(probabilities.ranking_quality(screened, ["name"])) == [
+        ("m", 2, 2, 3.5 / 4, pytest.approx((1 + 2 / 3) / 2)),
+        ("one label", 0, 1, None, None),
+    ]
+
+
+def test_a_burst_is_a_rise_that_chance_does_not_explain(spark):
+    weeks = {
+        "burst": [(0, 0, 10), (1, 10, 10)],
+        "too few": [(0, 0, 2), (1, 2, 2)],
+        "a fall": [(0, 10, 10), (1, 0, 10)],
+        "long ago": [(0, 0, 10), (3, 10, 10)],
+    }
+    rows = [
+        (hotel, date(2025, 1, 6) + timedelta(weeks=week), flagged, scored, flagged / scored)
+        for hotel, counts in weeks.items()
+        for week, flagged, scored in counts
+    ]
+    schema = "hotel string, week_start date, n_flagged long, n_scored long, flagged_share double"
+    found = submissions.flag_bursts(local_table(spark, rows, schema), "hotel", 2, 10.0)
+    surprise = pytest.approx(40 * math.log(2))
+    assert rows_of(found) == [("burst", date(2025, 1, 13), 10, 10, 1.0, 0.0, surprise)]
+
+
 def test_quality_without_rows_is_null(spark):
     nothing = local_table(spark, [], "text string, label int")
     assert rows_of(evaluation.model_quality(nothing, toy_model())) == [(0, None, None)]
@@ -82,10 +111,8 @@ def test_an_audit_is_paired_with_the_version_that_had_last_arrived(spark):
         (7, 1, "off_topic", day(5)),
         (8, 1, "truthful", None),
     ]
-    found = submissions.audited_texts(
-        local_table(spark, audits, "audit_id int, post_id int, actual string, decided_at timestamp_ntz"),
-        local_table(spark, feed, "submission_id int, post_id int, received_at timestamp_ntz, text string"),
-    )
+    tables = local_table(spark, audits, AUDITS), local_table(spark, feed, ARRIVALS)
+    found = submissions.audited_texts(*tables)
     assert rows_of(found.select("audit_id", "label", "text")) == [
         (1, 0, None),
         (2, 1, "first"),

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 
 from staysift.frames import local_table
 from staysift.plans import evaluation, monitoring, splits, staged, training
+from staysift.plans.drift_retraining import DriftRetraining
 from staysift.plans.ingest import RawTable
-from staysift.plans.retraining import DriftRetraining
 from staysift.plans.scoring import VerdictTable
 from staysift.settings import SplitSettings, TrainSettings
 from staysift.sources.models import load_model
 from staysift.sources.runs import RunLog
 from staysift.sources.stored import StoredTable
-from tests.support import Stopped, rows_of, stop_at_write, toy_model
+from tests.support import ARRIVALS, AUDITS, Stopped, rows_of, stop_at_write, toy_model
 
 
 def easy_corpus(spark, n_rows=40):
@@ -36,8 +36,8 @@ def test_stages_are_skipped_redone_and_resumed(spark, tmp_path):
     source, output = RawTable(str(tmp_path / "raw"), "id"), str(tmp_path / "out")
     easy_corpus(spark).write.parquet(source.path)
 
-    def run(**settings):
-        return staged.run_stages(spark, source, output, [], train_settings=TrainSettings(**settings))
+    def run(**values):
+        return staged.run_stages(spark, source, output, [], train_settings=TrainSettings(**values))
 
     with stop_at_write("confusion_matrix"), pytest.raises(Stopped):
         run()
@@ -85,7 +85,7 @@ def test_current_verdicts_do_not_depend_on_the_order_or_repetition_of_loads(spar
     loads = [
         [(1, 1, early, "old", "amazing"), (9, 2, None, "undated", "amazing")],
         [(2, 1, late, "tie lost", "amazing"), (4, 2, early, "dated", "room")],
-        [(3, 1, late, "tie won", "room"), (5, 2, late, "blank", " "), (6, 3, None, None, "amazing")],
+        [(3, 1, late, "tie won", "room"), (5, 2, late, "bare", " "), (6, 3, None, None, "amazing")],
     ]
     schema = "submission_id int, post_id int, submitted_at timestamp_ntz, hotel string, text string"
     for order in ("012", "2101"):
@@ -99,8 +99,8 @@ def test_current_verdicts_do_not_depend_on_the_order_or_repetition_of_loads(spar
 def test_checking_a_period_again_replaces_its_rows_only(spark, tmp_path):
     def check(*rows):
         schema = "at timestamp_ntz, channel string"
-        baseline, current = local_table(spark, [(None, "web")], schema), local_table(spark, rows, schema)
-        report = monitoring.check_drift(baseline, current, ["channel"], "at", str(tmp_path), "month")
+        sides = local_table(spark, [(None, "web")], schema), local_table(spark, rows, schema)
+        report = monitoring.check_drift(*sides, ["channel"], "at", str(tmp_path), "month")
         return rows_of(report.select("month_start", "n_current"))
 
     march, april = datetime(2025, 3, 31, 23, 59), datetime(2025, 4, 1)
@@ -117,13 +117,13 @@ def test_new_wording_leads_to_one_promotion_and_a_rerun_resumes(spark, tmp_path)
         feed.append((post, post, start + timedelta(weeks=week), text))
         finding = "deceptive" if is_fake else "truthful"
         audits.append((post, post, finding, start + timedelta(weeks=week, days=post % 7)))
-    feed = local_table(spark, feed, "submission_id int, post_id int, received_at timestamp_ntz, text string")
-    audits = local_table(spark, audits, "audit_id int, post_id int, actual string, decided_at timestamp_ntz")
+    feed, audits = local_table(spark, feed, ARRIVALS), local_table(spark, audits, AUDITS)
     known = local_table(spark, [("amazing", 1), ("room", 0)] * 50, "text string, label int")
 
     def catch_up(n_weeks):
         arrived = feed.where(F.col("post_id") < 200 * n_weeks)
-        decisions = DriftRetraining(arrived, audits, known, known, str(tmp_path)).catch_up(toy_model())
+        job = DriftRetraining(arrived, audits, known, known, str(tmp_path))
+        decisions = job.catch_up(toy_model())
         return [row[1:] for row in rows_of(decisions.select("week_start", "action", "next_model"))]
 
     promoted = "retrained-2025-01-20"

@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from importlib import import_module
 from importlib.util import find_spec
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -116,7 +117,8 @@ def test_a_single_class_is_split_without_strata(spark, tables):
     n_test = math.ceil(len(ids) / 5)
     sizes = len(ids) - n_test, n_test
     assert [row[0] for row in found] == ids
-    assert Counter(row[1:] for row in found) == {("train", *sizes): sizes[0], ("test", *sizes): n_test}
+    assert sum(row[1] == "test" for row in found) == n_test
+    assert {row[1:] for row in found} == {("train", *sizes), ("test", *sizes)}
 
 
 def test_raw_evaluation_is_exact_for_the_prepared_test_rows(spark, tables):
@@ -222,7 +224,9 @@ def test_weekly_decisions_follow_from_their_measures(spark, tables):
             assert (week.action == "promoted") == (week.candidate_log_loss < week.serving_log_loss)
         assert (week.next_model != serving) == (week.action == "promoted")
         serving = week.next_model
-    assert {"steady"} < {week.action for week in decisions}
+    attempts = [week.week_start for week in decisions if week.action in ("promoted", "rejected")]
+    assert attempts
+    assert all((later - earlier).days >= 28 for earlier, later in pairwise(attempts))
 
 
 @pytest.mark.parametrize(

@@ -105,7 +105,8 @@ def test_a_redelivered_audit_counts_once(replay):
 def test_either_side_of_a_pair_may_come_first(spark, replay):
     def start():
         sides = map(replay.landing.stream, ("review_audits", "review_feed"))
-        return [evaluation.pair_audits_with_verdicts(*sides, replay.whole.root, replay.output, LIVE)]
+        models = replay.whole.root
+        return [evaluation.pair_audits_with_verdicts(*sides, models, replay.output, LIVE)]
 
     replay.run(start)
     replay.check(streams_sql.STREAM_EVALUATE_AUDITS, spark.read.parquet(f"{replay.output}/pairs"))
@@ -165,8 +166,9 @@ def test_each_delivered_file_is_loaded_once(spark, tmp_path):
     with stop_at_write("corpus"), pytest.raises(StreamingQueryException):
         run()
     run()
-    corpus, quarantine = (StoredTable(spark, f"{output}/{name}") for name in ("corpus", "quarantine"))
-    assert rows_of(corpus.read()) == [(1, "padded", "Fake"), (2, "padded", "Fake")]
+    corpus = ingest.ingested_corpus(spark, output)
+    quarantine = StoredTable(spark, f"{output}/quarantine")
+    assert rows_of(corpus) == [(1, "padded", "Fake"), (2, "padded", "Fake")]
     assert rows_of(quarantine.read().select("file_id", "reason")) == [(None, "open_quote")]
 
 

@@ -19,11 +19,11 @@ from tests.support import rows_of
 # Made up for the test: odd spacing, combining marks, other scripts and texts without tokens.
 ODD_TEXTS = [
     "",
-    " 　\x1c",
+    " \u3000\x1c",
     "a b c",
     "the the the",
     "Don't stay: a 5-star café, room_12!",
-    "café au lait 22m² 1½",
+    "cafe\u0301 au\u00a0lait 22m² 1½",
     "ШУМНО и грязно ホテル 😀😀 ΟΔΟΣ İstanbul",
     "go go go go\nthe GO",
 ]
@@ -46,7 +46,7 @@ def test_tokens_are_runs_of_two_or_more_word_characters(spark):
 
 def test_stripping_and_blankness_cover_all_white_space(spark):
     spaces = [chr(code) for code in range(0x110000) if chr(code).isspace()]
-    texts = [*spaces, *(f"{space}a b{space}" for space in spaces), "", "​", "﻿"]
+    texts = [*spaces, *(f"{space}a b{space}" for space in spaces), "", "\u200b", "\ufeff"]
     found = texts_table(spark, texts).select("id", text.stripped("text"), text.has_content("text"))
     assert rows_of(found) == [(i, t.strip(), bool(t.strip())) for i, t in enumerate(texts)]
 

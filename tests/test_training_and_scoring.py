@@ -35,7 +35,9 @@ def test_a_worked_example_with_a_text_that_has_no_terms(spark):
 def test_softmax_reaches_the_optimum_and_orders_classes_in_their_own_type(spark):
     draw = random.Random(3)
     labels = draw.choices([2, 10, 33], [6, 3, 1], k=80)
-    texts = [" ".join(f"w{draw.randrange(k + 9)}" for _ in range(draw.randrange(9))) for k in labels]
+    texts = [
+        " ".join(f"w{draw.randrange(k + 9)}" for _ in range(draw.randrange(9))) for k in labels
+    ]
     model = train(local_table(spark, zip(texts, labels), "text string, label int"), [])
     optimum = brute_force.Optimum(texts, labels)
     assert model.classes == ("2", "10", "33")
@@ -49,7 +51,7 @@ def test_softmax_reaches_the_optimum_and_orders_classes_in_their_own_type(spark)
 
 
 def test_a_single_class_is_an_error(spark):
-    corpus = local_table(spark, [("nice room", "a"), ("bad room", "a")], "text string, label string")
+    corpus = local_table(spark, [("nice room", 1), ("bad room", 1)], "text string, label int")
     with pytest.raises(UnusableData, match="two classes"):
         train(corpus, [])
 
@@ -61,7 +63,7 @@ def test_a_model_too_large_to_broadcast_is_refused(monkeypatch):
 
 
 def test_verdicts_skip_blank_texts_and_score_unknown_ones_by_the_intercept(spark):
-    table = texts_table(spark, ["AMAZING!", "the room", "zzz", "  ", "", None])
+    table = texts_table(spark, ["AMAZING!", "the room", "zzz", " \u2003", "", None])
     assert rows_of(scoring.verdicts(table, toy_model(), "id")) == [
         (0, 1, "Deceptive / Fake", 0.148, 0.852),
         (1, 0, "Truthful / Real", 0.905, 0.095),
