@@ -152,7 +152,7 @@ def _score(spark: SparkSession, args: Namespace) -> DataFrame:
 def _score_load(spark: SparkSession, args: Namespace) -> str:
     """Apply one load of submissions to the table of each post's current verdict."""
     model = load_model(spark, args.model, args.model_name)
-    scoring.VerdictTable(spark, args.output).apply(spread(RawTable(args.input).read(spark)), model)
+    scoring.VerdictTable(spark, args.output).apply(RawTable(args.input).read(spark), model)
     return f"Updated {args.output}"
 
 

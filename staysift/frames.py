@@ -42,14 +42,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def has_few_splits(rows: DataFrame) -> bool:
-    """Whether scanning the rows would leave at least half of the task slots idle."""
-    return 2 * rows.rdd.getNumPartitions() <= task_slots(rows.sparkSession)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan of few splits out to all task slots. Large inputs are not moved."""
-    return rows.repartition(task_slots(rows.sparkSession)) if has_few_splits(rows) else rows
+def leaves_slots_idle(scan: DataFrame) -> bool:
+    """Whether a scan, perhaps filtered, would keep at most half of the task slots busy.
+
+    A scan of a single wave of tasks may have splits without rows, such as those of a Parquet file
+    with few row groups, so its rows are counted.
+    """
+    slots, splits = task_slots(scan.sparkSession), scan.rdd.getNumPartitions()
+    if not slots < 2 * splits <= 2 * slots:
+        return splits < slots
+    sizes = [size for _, size in scan.groupBy(F.spark_partition_id()).count().collect()]
+    return slots * max(sizes, default=0) >= 2 * sum(sizes)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a small or lopsided scan out to all task slots. Large inputs are not moved."""
+    return scan.repartition(task_slots(scan.sparkSession)) if leaves_slots_idle(scan) else scan
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -1,21 +1,19 @@
 """Profiling columns, and finding which hold the text and the label.
 
-Profiles are computed on *cells*: rows of ``column_index``, ``column_name``, ``value`` as text and
-``is_record``. That form serves one typed table as well as many CSV datasets at once.
+A profile takes one scan. Per column, every task hands on a count per length and a small sketch of
+the distinct values, so the shuffle does not grow with the rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
 from staysift.errors import UnusableData
-from staysift.frames import local_table, materialize, named
-from staysift.operators.joins import join_lookup
+from staysift.frames import named
 
 # Column names that give away their role, in lower case.
 TEXT_NAMES = ("text", "review", "content", "opinion")
@@ -26,7 +24,6 @@ MAX_LABEL_VALUES = 5
 MISSING_LENGTH = 3
 
 _COLUMN = ["column_index", "column_name"]
-_CELL = "column_index int, column_name string, value string, is_record boolean"
 
 
 class Roles(NamedTuple):
@@ -58,35 +55,27 @@ def profile_table(table: DataFrame) -> DataFrame:
 
     ``few_values`` is the number of distinct values where that is small enough for a label.
     """
-    return _with_roles(_with_few_values(table, _measure(_cells(table), [])), [])
+    return _profile(table, lambda value: [F.median(_length(value)).alias("median_length")])
 
 
 def sketch_table(table: DataFrame) -> DataFrame:
-    """:func:`profile_table` with an estimated ``median_length`` and ``n_distinct``.
+    """:func:`profile_table` in state of fixed size, with an estimated ``n_distinct`` as well.
 
-    Every task hands on two sketches of fixed size per column. The median is right to 0.1% of the
-    rows, and the distinct count has a standard error of 0.8%. ``few_values`` stays exact.
+    The median is right to 0.1% of the rows, and the distinct count has a standard error of 0.8%.
     """
 
-    def sketches(index: int) -> Column:
-        value = _as_text(table, index)
-        return F.struct(
-            *_identity(table, index),
-            F.percentile_approx(_length(value), 0.5, 1_000).alias("median_length"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(_hash(value), 14)).alias("n_distinct"),
-            _may_be_label(_bit(value)),
-        )
+    def estimates(value: Column) -> list[Column]:
+        median = F.percentile_approx(_length(value), 0.5, 1_000)
+        return [median.alias("median_length"), _n_distinct(value, 14).alias("n_distinct")]
 
-    in_one_row = table.agg(F.array(*map(sketches, range(len(table.columns)))).alias("columns"))
-    return _with_roles(_with_few_values(table, in_one_row.select(F.inline("columns"))), [])
+    return _profile(table, estimates)
 
 
 def profile_datasets(cells: DataFrame) -> DataFrame:
-    """:func:`profile_table` for the cells of many tables, told apart by ``dataset``."""
-    column = ["dataset", *_COLUMN]
-    measures = materialize(_measure(cells, ["dataset"]))
-    candidates = join_lookup(cells, measures.where("may_be_label").select(column), column)
-    return _with_roles(measures.join(_few_values(candidates, column), column, "left"), ["dataset"])
+    """:func:`profile_table` for the :func:`~staysift.operators.datasets.cells` of many datasets."""
+    value, weight = F.col("value"), F.col("is_record").cast("bigint")
+    median = F.percentile(_length(value), 0.5, weight).alias("median_length")
+    return _with_roles(cells.groupBy("dataset", *_COLUMN).agg(median, _few(value)), ["dataset"])
 
 
 def resolve_roles(profiles: DataFrame) -> DataFrame:
@@ -132,69 +121,33 @@ def _checked(text: str | None, label: str | None) -> Roles:
     return Roles(text, label)
 
 
-def _cells(table: DataFrame, indexes: Sequence[int] | None = None) -> DataFrame:
-    chosen = range(len(table.columns)) if indexes is None else indexes
-    cells = (F.struct(*_identity(table, i), _as_text(table, i).alias("value")) for i in chosen)
-    records = table.select(F.inline(F.array(*cells)), F.lit(True).alias("is_record"))
-    # A cell that is no record keeps each column in the profile of an empty table.
-    header = [(i, table.columns[i], None, False) for i in chosen]
-    return records.union(local_table(table.sparkSession, header, _CELL).coalesce(1))
-
-
-def _identity(table: DataFrame, index: int) -> list[Column]:
-    return [F.lit(index).alias("column_index"), F.lit(table.columns[index]).alias("column_name")]
+def _profile(table: DataFrame, measures: Callable[[Column], list[Column]]) -> DataFrame:
+    def describe(index: int, name: str, sql_type: str) -> Column:
+        value = named(name)
+        if sql_type in ("double", "float"):
+            value = F.when(~F.isnan(value), value)
+        text = value.cast("string")
+        identity = F.lit(index).alias("column_index"), F.lit(name).alias("column_name")
+        return F.struct(*identity, *measures(text), _few(text))
 
-
-def _as_text(table: DataFrame, index: int) -> Column:
-    field = table.schema[index]
-    value = named(field.name)
-    if isinstance(field.dataType, (DoubleType, FloatType)):
-        value = F.when(~F.isnan(value), value)
-    return value.cast("string")
+    described = (describe(index, *column) for index, column in enumerate(table.dtypes))
+    in_one_row = table.agg(F.array(*described).alias("columns"))
+    return _with_roles(in_one_row.select(F.inline("columns")), [])
 
 
 def _length(value: Column) -> Column:
     return F.coalesce(F.length(value), F.lit(MISSING_LENGTH))
 
 
-def _hash(value: Column) -> Column:
-    return F.when(value.isNotNull(), F.xxhash64(value))
-
-
-def _bit(value: Column) -> Column:
-    slot = F.pmod(_hash(value), 64).cast("int")
-    return F.coalesce(F.call_function("shiftleft", F.lit(1).cast("bigint"), slot), F.lit(0))
-
-
-def _may_be_label(bits: Column | str) -> Column:
-    """Each value sets one of 64 bits. Too many bits prove too many values, with no count."""
-    return (F.bit_count(F.bit_or(bits)) <= MAX_LABEL_VALUES).alias("may_be_label")
-
-
-def _measure(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The exact median is taken from a histogram, so it handles distinct lengths, not rows."""
-    value = F.col("value")
-    lengths = cells.groupBy(*keys, *_COLUMN, _length(value).alias("length")).agg(
-        F.count_if("is_record").alias("n"), F.bit_or(_bit(value)).alias("bits")
-    )
-    return lengths.groupBy(*keys, *_COLUMN).agg(
-        F.percentile("length", 0.5, F.col("n")).alias("median_length"), _may_be_label("bits")
-    )
-
-
-def _few_values(cells: DataFrame, column: Sequence[str]) -> DataFrame:
-    n_values = F.count_distinct("value")
-    few = F.when(n_values <= MAX_LABEL_VALUES, n_values).cast("int")
-    return cells.groupBy(*column).agg(few.alias("few_values"))
+def _n_distinct(value: Column, bits: int) -> Column:
+    """Aggregate: a sketch that counts up to ``2 ** bits`` values by hash, and estimates beyond."""
+    hashed = F.when(value.isNotNull(), F.xxhash64(value))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(hashed, bits))
 
 
-def _with_few_values(table: DataFrame, measures: DataFrame) -> DataFrame:
-    """Count exactly, in a second scan that reads only the columns that may be labels."""
-    measures = materialize(measures)
-    candidates = [row.column_index for row in measures.where("may_be_label").collect()]
-    if not candidates:
-        return measures.withColumn("few_values", F.lit(None).cast("int"))
-    return measures.join(_few_values(_cells(table, candidates), _COLUMN), _COLUMN, "left")
+def _few(value: Column) -> Column:
+    n_values = _n_distinct(value, 4)
+    return F.when(n_values <= MAX_LABEL_VALUES, n_values).cast("int").alias("few_values")
 
 
 def _with_roles(profile: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -203,4 +156,4 @@ def _with_roles(profile: DataFrame, keys: Sequence[str]) -> DataFrame:
     longest = F.max_by(index, F.struct("median_length", -index)).over(table)
     first_with_few = F.min(F.when(F.col("few_values").isNotNull(), index)).over(table)
     roles = {"is_text": index == longest, "is_label": index.eqNullSafe(first_with_few)}
-    return profile.withColumns(roles).drop("may_be_label")
+    return profile.withColumns(roles)

@@ -1,4 +1,8 @@
-"""Parsing CSV files into rows of the file's columns, ``defect``, ``header`` and ``records``."""
+"""Parsing CSV files into rows of the file's columns, ``defect``, ``header`` and ``records``.
+
+A small file gives one row, and is parsed by the task that reads it. A large one is parsed by many
+tasks and gives many rows, which share out its records.
+"""
 
 from __future__ import annotations
 
@@ -7,16 +11,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staysift.frames import materialize
+from staysift.frames import materialize, spread
 from staysift.functions.csv_text import defect, ends_inside_quotes, header_of, split_rows, widest
 from staysift.operators.joins import join_lookup
+from staysift.session import task_slots
+
+MAX_WHOLE_FILE_BYTES = 16 << 20
 
 # A prime, so that records of a regular number of lines do not lie across every cut.
 LINES_PER_PIECE = 997
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """One row per file, from its whole ``csv_text``, without a shuffle."""
+def parse_files(small_files: DataFrame, lines_of_large_files: DataFrame) -> DataFrame:
+    """Parse files that are given whole, in ``csv_text``, and files that are given by ``line``.
+
+    Lines are ordered by ``split`` and ``number``, and ``path`` tells their files apart.
+    """
+    parsed = _parse_whole(small_files)
+    if lines_of_large_files.isEmpty():
+        return parsed
+    return parsed.unionByName(_parse_lines(lines_of_large_files))
+
+
+def parse_archive(archive: DataFrame) -> DataFrame:
+    """Parse a table that has a row per file, with its ``file_id`` and ``csv_text``."""
+    files = archive.withColumn("path", F.col("file_id"))
+    is_small = F.octet_length("csv_text") <= MAX_WHOLE_FILE_BYTES
+    lines = F.posexplode(F.split(F.regexp_replace("csv_text", r"\A\x{FEFF}", ""), "\n"))
+    large = files.where(~is_small).select("*", lines.alias("number", "line")).drop("csv_text")
+    return parse_files(spread(files.where(is_small)), large.withColumn("split", F.lit(0)))
+
+
+def _parse_whole(files: DataFrame) -> DataFrame:
     content = F.col("csv_text")
 
     def describe(rows: Column) -> Column:
@@ -31,12 +57,10 @@ def parse_files(files: DataFrame) -> DataFrame:
     return files.select("*", document).drop("csv_text")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Many rows per file, for files that are too large for one task.
+def _parse_lines(lines: DataFrame) -> DataFrame:
+    """A line break may lie inside a quoted field, so lines are regrouped into whole records first.
 
-    ``lines`` has the file's columns, including ``path``, and ``split``, ``number`` and ``line``.
-    A line break may lie inside a quoted field, so the lines are first regrouped into blocks of
-    whole records. Every row of a file gets the file's header, and a defect in any of its blocks.
+    Every block of a file gets the file's header, and a defect that is found in any of its blocks.
     """
     file = [name for name in lines.columns if name not in ("split", "number", "line")]
     text, rows, block = F.col("text"), F.col("rows"), F.col("block")
@@ -59,12 +83,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def _whole_records(lines: DataFrame, file: Sequence[str]) -> DataFrame:
     """Cut files into pieces, and join each piece that starts inside quotes to the one before."""
-    piece = F.struct("split", F.expr(f"number div {LINES_PER_PIECE}")).alias("piece")
-    pieces = materialize(lines.groupBy(*file, piece).agg(_joined("number", "line").alias("text")))
+    slots = task_slots(lines.sparkSession)
+
+    def regroup(rows: DataFrame, key: str, text: Column) -> DataFrame:
+        # Parsing costs far more than its input's size suggests, so the partitions are not merged.
+        return rows.repartition(slots, "path", key).groupBy(*file, key).agg(text.alias("text"))
+
+    piece = F.struct("split", F.expr(f"number div {LINES_PER_PIECE}"))
+    numbered = lines.withColumn("piece", piece)
+    pieces = materialize(regroup(numbered, "piece", _joined("number", "line")))
     placed = join_lookup(pieces, _blocks_of_pieces(pieces), ["path", "piece"])
-    # Spark's line reader drops the file's byte-order mark. The leading line break keeps any other.
-    text = F.concat(F.lit("\n"), _joined("piece", "text"), F.lit("\n"))
-    return placed.groupBy(*file, "block").agg(text.alias("text"))
+    # Lines come without the file's byte-order mark. The leading line break keeps any other.
+    return regroup(placed, "block", F.concat(F.lit("\n"), _joined("piece", "text"), F.lit("\n")))
 
 
 def _blocks_of_pieces(pieces: DataFrame) -> DataFrame:

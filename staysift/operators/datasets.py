@@ -1,7 +1,7 @@
-"""Checking CSV files and pooling them into datasets.
+"""Checking parsed CSV files and pooling them into datasets.
 
-*Files* are rows of ``file_id``, ``file_name``, ``dataset`` and ``csv_text``. Records stay in the
-task that parsed them, and only summaries are shuffled, so a large dataset is no hot spot.
+Records stay in the task that parsed them, and only summaries are shuffled, so a large dataset is no
+hot spot.
 """
 
 from __future__ import annotations
@@ -15,17 +15,11 @@ from staysift.errors import UnusableData
 from staysift.frames import materialize, named
 from staysift.functions.csv_text import field_value, narrowest_type
 from staysift.functions.labels import pair_code, within_one_pair
-from staysift.operators.csv_parsing import parse_files
 from staysift.operators.joins import join_lookup
 
 OK = "ok"
 
 
-def check_files(files: DataFrame, header: Sequence[str] | None = None) -> DataFrame:
-    """Replace ``csv_text`` by ``header``, ``records`` and ``status``; see :func:`with_status`."""
-    return with_status(parse_files(files), header)
-
-
 def with_status(parsed: DataFrame, header: Sequence[str] | None = None) -> DataFrame:
     """Replace the ``defect`` of parsed files by their ``status``.
 
@@ -53,17 +47,15 @@ def refused(checked: DataFrame) -> DataFrame:
     return broken.drop("header", "records").distinct().withColumnRenamed("status", "reason")
 
 
-def record_counts(checked: DataFrame) -> DataFrame:
+def record_counts(parsed: DataFrame) -> DataFrame:
     """Per file its status and, if accepted, how many records it has and how many are short."""
-    is_ok = F.col("status") == OK
     short = F.filter("records", lambda record: F.size(record) < F.size("header"))
-    return checked.select(
-        "file_id",
-        "dataset",
-        "status",
-        F.when(is_ok, F.size("records")).cast("bigint").alias("n_records"),
-        F.when(is_ok, F.size(short)).cast("bigint").alias("n_short"),
+    counts = parsed.groupBy("file_id", "file_name", "dataset", "defect", "header").agg(
+        F.sum(F.size("records")).alias("n_records"), F.sum(F.size(short)).alias("n_short")
     )
+    is_ok = F.col("status") == OK
+    if_accepted = (F.when(is_ok, F.col(name)).alias(name) for name in ("n_records", "n_short"))
+    return with_status(materialize(counts)).select("file_id", "dataset", "status", *if_accepted)
 
 
 def records(checked: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -43,6 +43,8 @@ _MEASURES = {
 
 def kind_of(baseline: DataFrame, current: DataFrame, column: str) -> str:
     """Numbers are ``numeric``; text, booleans and times are ``categorical``."""
+    if column not in baseline.columns or column not in current.columns:
+        raise UnusableData(f"both tables need a column '{column}'")
     types = [side.schema[column].dataType for side in (baseline, current)]
     kinds = {NUMERIC if isinstance(found, NumericType) else CATEGORICAL for found in types}
     if len(kinds) > 1 or not all(isinstance(found, AtomicType) for found in types):

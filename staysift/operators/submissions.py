@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staysift.frames import has_few_splits, materialize, spread
+from staysift.frames import leaves_slots_idle, materialize, spread
 from staysift.functions.labels import binary_label
 from staysift.functions.text import has_content
 from staysift.model import Model
@@ -37,7 +37,7 @@ def distinct_texts(feed: DataFrame, keep: Sequence[Column | str] = ()) -> DataFr
     """Each submission once, with its text. For work whose output is larger than the text."""
     texts = feed.select("submission_id", *keep, "text").distinct()
     # Adaptive execution would merge a small input into too few partitions for tokenising.
-    return texts.repartition(task_slots(feed.sparkSession)) if has_few_splits(feed) else texts
+    return texts.repartition(task_slots(feed.sparkSession)) if leaves_slots_idle(feed) else texts
 
 
 def version() -> Column:

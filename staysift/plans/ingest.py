@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from staysift.errors import UnusableData
 from staysift.frames import cached, materialize
-from staysift.operators import datasets
-from staysift.operators.csv_parsing import parse_files, parse_lines
+from staysift.operators import csv_parsing, datasets
 from staysift.sources import files
 from staysift.sources.deliveries import (
     REVIEW_HEADER,
@@ -29,8 +28,9 @@ RECORDS, QUARANTINE = "records", "quarantine"
 
 def parse_paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Parse the CSV files at or under the paths: small ones whole, and large ones in parallel."""
-    parsed, lines = parse_files(read_small_files(spark, paths)), read_large_files(spark, paths)
-    return parsed if lines.isEmpty() else parsed.unionByName(parse_lines(lines))
+    limit = csv_parsing.MAX_WHOLE_FILE_BYTES
+    small, large = read_small_files(spark, paths, limit), read_large_files(spark, paths, limit)
+    return csv_parsing.parse_files(small, large)
 
 
 def load_deliveries(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staysift.frames import materialize
+from staysift.frames import materialize, spread
 from staysift.model import Model
 from staysift.operators.scoring import verdicts
 from staysift.operators.submissions import latest_verdicts, version
@@ -43,7 +43,7 @@ class VerdictTable(StoredTable):
 
     def apply(self, load: DataFrame, model: Model) -> None:
         """Score the submissions of one load and upsert those that are now their post's latest."""
-        self.upsert(self.changes(load, model).drop("replaced"))
+        self.upsert(self.changes(spread(load), model).drop("replaced"))
 
     def changes(self, load: DataFrame, model: Model) -> DataFrame:
         """The rows that a load would write, each with the ``replaced`` row, or null if new."""

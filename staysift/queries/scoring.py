@@ -61,7 +61,7 @@ def score_by_release(spark: SparkSession, root: str) -> DataFrame:
 def score_upsert_latest(spark: SparkSession, root: str) -> DataFrame:
     """Each post's current verdict, after applying the feed in successive loads."""
     table, model = jobs.VerdictTable(spark, scratch_folder(spark, "posts")), live_model(spark, root)
-    remaining = _feed(spark, root)
+    remaining = Warehouse(spark, root).table("review_feed")
     for cut in LOAD_CUTS:
         load, remaining = before_and_from(remaining, "received_at", cut)
         table.apply(load, model)

@@ -24,9 +24,6 @@ from staysift.sources.warehouse import KEEP_LATE_FILES
 # The header of a delivery of labelled reviews.
 REVIEW_HEADER = ("deceptive", "hotel", "polarity", "source", "text")
 
-# Larger files are read line by line, by many tasks.
-MAX_WHOLE_FILE_BYTES = 16 << 20
-
 FILES_PER_BATCH = 20_000
 
 
@@ -39,17 +36,17 @@ def many_files(spark: SparkSession) -> AbstractContextManager:
     return session_defaults(spark, defaults)
 
 
-def read_small_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The files at or under the paths that one task can take, each with its ``csv_text``."""
+def read_small_files(spark: SparkSession, paths: Sequence[str], max_bytes: int) -> DataFrame:
+    """The files at or under the paths of up to ``max_bytes``, each with its ``csv_text``."""
     contents = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True)
-    small = contents.where(F.col("_metadata.file_size") <= MAX_WHOLE_FILE_BYTES)
+    small = contents.where(F.col("_metadata.file_size") <= max_bytes)
     return small.select(*_description(), F.col("value").alias("csv_text"))
 
 
-def read_large_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The other files, as one row per ``line``, which ``split`` and ``number`` put in order."""
+def read_large_files(spark: SparkSession, paths: Sequence[str], max_bytes: int) -> DataFrame:
+    """The larger files, as one row per ``line``, which ``split`` and ``number`` put in order."""
     lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
-    return lines.where(F.col("_metadata.file_size") > MAX_WHOLE_FILE_BYTES).select(
+    return lines.where(F.col("_metadata.file_size") > max_bytes).select(
         *_description(),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("number"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staysift.errors import MissingInput
-from staysift.frames import collect_at_most, has_few_splits, spread
+from staysift.frames import collect_at_most, leaves_slots_idle, spread
 from staysift.session import task_slots
 from staysift.sources import files
 
@@ -81,7 +81,7 @@ class Warehouse:
     def text_stream(self, name: str) -> DataFrame:
         """The streaming counterpart of :meth:`texts`."""
         rows, slots = self.stream(name), task_slots(self.spark)
-        return rows.repartition(slots) if has_few_splits(self.table(name)) else rows
+        return rows.repartition(slots) if leaves_slots_idle(self.table(name)) else rows
 
     def stop_words(self) -> tuple[str, ...]:
         return word_list(self.table("stop_words"))

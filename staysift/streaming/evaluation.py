@@ -49,6 +49,7 @@ def pair_audits_with_verdicts(
     The join key holds a time slot of that length, so an audit meets only versions near it in time.
     It also holds a cell of a ``fan_out`` by ``fan_out`` grid, in which an audit takes one row and a
     submission one column: every pair meets exactly once, and a busy post is spread over all cells.
+    Both numbers shape the stored state, so they must stay the same when the job is started again.
     """
     model = load_model(feed.sparkSession, model_location, model_name)
 

@@ -7,7 +7,6 @@ from staysift.frames import local_table
 from staysift.operators import columns, csv_parsing, datasets
 from staysift.plans.ingest import RawTable, load_deliveries, parse_paths
 from staysift.session import session_defaults
-from staysift.sources import deliveries
 from staysift.sources.deliveries import unpack
 from staysift.sources.stored import StoredTable
 from tests import brute_force
@@ -23,6 +22,10 @@ def files_table(spark, files):
     return local_table(spark, rows, schema)
 
 
+def check(spark, files, header=None):
+    return datasets.with_status(csv_parsing.parse_archive(files_table(spark, files)), header)
+
+
 def test_random_documents_parse_as_a_character_by_character_reader_does(spark):
     draw = random.Random(11)
     pieces = ['"', '"', '""', ",", ",", "\n", "\r\n", "\r", "a", "é", " ", "\\", "\ufeff"]
@@ -30,7 +33,7 @@ def test_random_documents_parse_as_a_character_by_character_reader_does(spark):
         draw.choice(["", "\ufeff", "\n"]) + "x,y,z\n" + "".join(draw.choices(pieces, k=size % 14))
         for size in range(3_000)
     ]
-    checked = datasets.check_files(files_table(spark, [("d", text) for text in documents]), "xyz")
+    checked = check(spark, [("d", text) for text in documents], "xyz")
     statuses, records = [], []
     for file_id, document in enumerate(documents):
         rows = brute_force.read_csv(document)
@@ -63,19 +66,19 @@ def test_large_files_are_split_across_tasks_and_read_as_if_whole(spark, tmp_path
         "\n" * 200,
         "x,y,z\nsmall\n",
     ]
-    files = files_table(spark, [("d", text) for text in documents])
-    folder = unpack(files, str(tmp_path))
-    monkeypatch.setattr(deliveries, "MAX_WHOLE_FILE_BYTES", 100)
+    files = [("d", text) for text in documents]
+    expected = rows_of(datasets.records(check(spark, files, "xyz"), "xyz", ["file_id"]))
+    monkeypatch.setattr(csv_parsing, "MAX_WHOLE_FILE_BYTES", 100)
     monkeypatch.setattr(csv_parsing, "LINES_PER_PIECE", 3)
+    folder = unpack(files_table(spark, files), str(tmp_path))
     with session_defaults(spark, {"spark.sql.files.maxPartitionBytes": 2_000}):
-        split = datasets.with_status(parse_paths(spark, [folder]), "xyz")
-    whole = datasets.check_files(files, "xyz")
+        from_folder = datasets.with_status(parse_paths(spark, [folder]), "xyz")
 
-    assert split.where("file_id = 0").count() > 50
-    reasons = rows_of(datasets.refused(split).select("file_id", "reason"))
-    assert reasons == [(2, "open_quote"), (3, "extra_fields"), (4, "other_header"), (5, "empty")]
-    found, expected = (datasets.records(checked, "xyz", ["file_id"]) for checked in (split, whole))
-    assert rows_of(found) == rows_of(expected)
+    reasons = [(2, "open_quote"), (3, "extra_fields"), (4, "other_header"), (5, "empty")]
+    for split in (from_folder, check(spark, files, "xyz")):
+        assert split.where("file_id = 0").count() > 50
+        assert rows_of(datasets.refused(split).select("file_id", "reason")) == reasons
+        assert rows_of(datasets.records(split, "xyz", ["file_id"])) == expected
 
 
 def test_each_file_gets_the_first_status_that_applies(spark):
@@ -88,7 +91,7 @@ def test_each_file_gets_the_first_status_that_applies(spark):
         ("d", "a,b"),
         ("other", ""),
     ]
-    counts = datasets.record_counts(datasets.check_files(files_table(spark, files)))
+    counts = datasets.record_counts(csv_parsing.parse_archive(files_table(spark, files)))
     assert rows_of(counts.drop("dataset")) == [
         (0, "open_quote", None, None),
         (1, "empty", None, None),
@@ -102,8 +105,8 @@ def test_each_file_gets_the_first_status_that_applies(spark):
 
 def test_a_huge_field_and_many_records_do_not_overflow_the_matcher(spark):
     content = 'a,b\n"' + 'say ""hi""\n' * 100_000 + '",x\n' + "1,2\n" * 100_000
-    checked = datasets.check_files(files_table(spark, [("d", content)]), "ab")
-    assert rows_of(datasets.record_counts(checked)) == [(0, "d", "ok", 100_001, 0)]
+    parsed = csv_parsing.parse_archive(files_table(spark, [("d", content)]))
+    assert rows_of(datasets.record_counts(parsed)) == [(0, "d", "ok", 100_001, 0)]
 
 
 def test_types_come_from_all_records_of_all_files(spark):
@@ -113,7 +116,7 @@ def test_types_come_from_all_records_of_all_files(spark):
         ("d", header + "n/a,9223372036854775808,-.5E+3,false,2025-01-02,,1 2\n"),
         ("headers only", "lonely\n"),
     ]
-    found = datasets.column_types(datasets.check_files(files_table(spark, files)))
+    found = datasets.column_types(check(spark, files))
     assert rows_of(found) == [
         ("d", 0, "whole", "bigint", 3, 1),
         ("d", 1, "huge", "double", 3, 1),
@@ -134,7 +137,7 @@ def test_roles_fall_back_on_profile_or_position(spark):
         ("no records", "first,second\n"),
         ("one column", "body\nlong text\n"),
     ]
-    cells = datasets.cells(datasets.check_files(files_table(spark, files)))
+    cells = datasets.cells(check(spark, files))
     roles = columns.resolve_roles(columns.profile_datasets(cells))
     names = ["text.column_name AS text", "label.column_name AS label"]
     assert rows_of(roles.selectExpr("dataset", "fallback", *names, "status")) == [
@@ -159,7 +162,7 @@ def test_labels_are_encoded_only_if_the_whole_dataset_fits_one_pair(spark):
     ]
     indexes = [(dataset, 0, 1) for dataset, _ in files]
     roles = local_table(spark, indexes, "dataset string, text_index int, label_index int")
-    found = datasets.label_mappings(datasets.check_files(files_table(spark, files), "tl"), roles)
+    found = datasets.label_mappings(check(spark, files, "tl"), roles)
     assert rows_of(found) == [
         ("mixed", "Deceptive", "deceptive", False, 1),
         ("mixed", "Real", "real", False, 1),
