@@ -93,11 +93,10 @@ def flag_bursts(weekly: DataFrame, key: str, look_back: int, min_surprise: float
     )
 
 
-def findings(audits: DataFrame) -> DataFrame:
-    """Each decided audit once, if it found the post deceptive (``label`` 1) or truthful (0)."""
+def decisions(audits: DataFrame) -> DataFrame:
+    """The decided audits that found the post deceptive (``label`` 1) or truthful (0)."""
     label = binary_label("actual").alias("label")
-    decided = audits.select("audit_id", "post_id", "decided_at", label).dropna()
-    return decided.dropDuplicates(["audit_id"])
+    return audits.select("audit_id", "post_id", "decided_at", label).dropna()
 
 
 def with_version_seen(decided: DataFrame, feed: DataFrame) -> DataFrame:
@@ -107,10 +106,10 @@ def with_version_seen(decided: DataFrame, feed: DataFrame) -> DataFrame:
     arrivals and decisions in time order, so a post with many of both makes no pairs.
     """
     arrivals = feed.select("post_id", F.col("received_at").alias("decided_at"), "submission_id")
-    decisions = decided.select("post_id", "decided_at", F.lit(True).alias("is_decision"))
+    moments = decided.select("post_id", "decided_at", F.lit(True).alias("is_decision"))
     since_epoch = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01', decided_at)")
     timeline = materialize(
-        arrivals.unionByName(decisions, allowMissingColumns=True)
+        arrivals.unionByName(moments, allowMissingColumns=True)
         .groupBy("post_id", "decided_at")
         .agg(F.max("submission_id").alias("id"), F.max("is_decision").alias("is_decision"))
         .withColumn("time", since_epoch)
@@ -126,8 +125,8 @@ def with_version_seen(decided: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def audited_texts(audits: DataFrame, feed: DataFrame) -> DataFrame:
-    """The :func:`findings` with the ``text`` that the moderator saw; null if none, or if blank."""
-    seen = materialize(with_version_seen(findings(audits), feed))
+    """Each of the :func:`decisions` once, with the ``text`` it was about; null if none or blank."""
+    seen = materialize(with_version_seen(decisions(audits).distinct(), feed))
     wanted = seen.select("submission_id").dropna().distinct()
     texts = join_lookup(scorable(feed), wanted, ["submission_id"]).distinct()
     return join_lookup(spread(seen), texts, ["submission_id"], "left")

@@ -1,24 +1,26 @@
 """Evaluating screeners and the model against audits as they arrive.
 
 Neither job sets a watermark, because a row may be repeated or find its partner after any delay.
-Their state holds ids, times and classes, never texts.
+What they remember is ids, times and classes, never texts.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staysift.frames import materialize
+from staysift.frames import collect_at_most, materialize
 from staysift.operators.evaluation import class_report, count_calls
-from staysift.operators.submissions import findings, screen_once
+from staysift.operators.scoring import screen
+from staysift.operators.submissions import decisions, scorable
 from staysift.sources.models import load_model
-from staysift.streaming.runner import results, to_batches, to_parquet
+from staysift.sources.stored import StoredTable
+from staysift.streaming.runner import results, to_batches
 
-PAIRS = "pairs"
+MAX_SLOTS_PER_BATCH = 100_000
 
 
 def report_on_audits(audits: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -39,41 +41,59 @@ def pair_audits_with_verdicts(
     output: str,
     model_name: str | None = None,
     days: int = 14,
-    fan_out: int = 2,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append to ``<output>/pairs`` each finding beside the prediction for each version it concerns.
+    """Append each finding beside the prediction for each version that it concerns.
 
     Those are the post's submissions that were received in the ``days`` up to the decision.
 
-    The join key holds a time slot of that length, so an audit meets only versions near it in time.
-    It also holds a cell of a ``fan_out`` by ``fan_out`` grid, in which an audit takes one row and a
-    submission one column: every pair meets exactly once, and a busy post is spread over all cells.
-    Both numbers shape the stored state, so they must stay the same when the job is started again.
+    A stream-stream join would have to hold every row in its state for good. Rows are logged in
+    ``<output>/seen`` instead, and a batch reads back only its own posts from nearby time slots.
     """
-    model = load_model(feed.sparkSession, model_location, model_name)
+    spark = feed.sparkSession
+    model = load_model(spark, model_location, model_name)
+    seen, pairs = StoredTable(spark, f"{output}/seen"), results(spark, output)
 
-    def slot(time: str) -> Column:
-        return F.floor(F.unix_date(F.to_date(time)) / days)
-
-    def lane(id_column: str) -> Column:
-        return F.pmod(F.hash(id_column), fan_out)
-
-    every_lane = F.explode(F.sequence(F.lit(0), F.lit(fan_out - 1)))
-    decided = (
-        findings(audits)
-        .withColumn("slot", F.explode(F.array(slot("decided_at") - 1, slot("decided_at"))))
-        .select("*", lane("audit_id").alias("row"), every_lane.alias("column"))
+    decided = decisions(audits).selectExpr("true", "audit_id", "post_id", "decided_at", "label")
+    screened = screen(scorable(feed, ["post_id", "received_at"]), model).selectExpr(
+        "false", "submission_id", "post_id", "received_at", "prediction"
     )
-    screened = (
-        screen_once(feed, model, ["post_id", "received_at"])
-        .withColumn("slot", slot("received_at"))
-        .select("*", every_lane.alias("row"), lane("submission_id").alias("column"))
+    events = (
+        decided.union(screened)
+        .toDF("is_audit", "id", "post_id", "time", "call")
+        .withColumn("slot", F.floor(F.unix_date(F.to_date("time")) / days))
     )
-    decided_at = F.col("decided_at")
-    pairs = (
-        decided.join(screened, ["post_id", "slot", "row", "column"])
-        .where(F.col("received_at").between(decided_at - timedelta(days=days), decided_at))
-        .select("audit_id", "submission_id", F.col("label").alias("actual"), "prediction")
+
+    def store(batch: DataFrame, tag: str) -> None:
+        new = materialize(batch.distinct())
+        old = new.limit(0)
+        if seen.latest():
+            old = materialize(_related(seen, new))
+            new = materialize(new.join(old, ["is_audit", "id"], "left_anti"))
+        found = _pairs(new, new.unionByName(old), days).union(_pairs(old, new, days))
+        # The log comes last: until it is written, a repeated batch finds the same pairs.
+        pairs.append(found, tag)
+        seen.append(new, tag)
+
+    return to_batches(events, store, output, interval, "append")
+
+
+def _related(seen: StoredTable, events: DataFrame) -> DataFrame:
+    """The logged events that may be copies or partners of these."""
+    slots = collect_at_most(events.select("slot").distinct(), MAX_SLOTS_PER_BATCH, "time slots")
+    nearby = sorted({slot + step for (slot,) in slots for step in (-1, 0, 1)})
+    return seen.read(only=events.select("post_id").distinct()).where(F.col("slot").isin(nearby))
+
+
+def _pairs(audits_of: DataFrame, versions_of: DataFrame, days: int) -> DataFrame:
+    """An audit meets only the versions in its own time slot and the one before."""
+    both_slots = F.explode(F.array(F.col("slot") - 1, "slot"))
+    audits = audits_of.where("is_audit").withColumn("slot", both_slots).alias("audit")
+    versions = versions_of.where("NOT is_audit").alias("version")
+    decided_at = F.col("audit.time")
+    return (
+        audits.join(versions, ["post_id", "slot"])
+        .where(F.col("version.time").between(decided_at - timedelta(days=days), decided_at))
+        .select("audit.id", "version.id", "audit.call", "version.call")
+        .toDF("audit_id", "submission_id", "actual", "prediction")
     )
-    return to_parquet(pairs, output, PAIRS, interval)

@@ -81,6 +81,5 @@ def _state_defaults(spark: SparkSession) -> dict[str, str | int]:
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
-        f"{store}.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": task_slots(spark),
     }

@@ -102,14 +102,15 @@ def test_a_redelivered_audit_counts_once(replay):
     replay.check(streams_sql.STREAM_CLASS_REPORT)
 
 
-def test_either_side_of_a_pair_may_come_first(spark, replay):
+@pytest.mark.parametrize("stop_at", ["seen", None])
+def test_either_side_of_a_pair_may_come_first(replay, stop_at):
     def start():
         sides = map(replay.landing.stream, ("review_audits", "review_feed"))
         models = replay.whole.root
         return [evaluation.pair_audits_with_verdicts(*sides, models, replay.output, LIVE)]
 
-    replay.run(start)
-    replay.check(streams_sql.STREAM_EVALUATE_AUDITS, spark.read.parquet(f"{replay.output}/pairs"))
+    replay.run(start, stop_at)
+    replay.check(streams_sql.STREAM_EVALUATE_AUDITS)
 
 
 def test_late_rows_are_set_aside_and_a_restart_keeps_the_baseline(spark, replay):
