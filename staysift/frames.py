@@ -27,7 +27,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where executor loss is harmless."""
     if rows not in _materialized:
         shared_folder(rows.sparkSession)
-        rows = rows.checkpoint()
+        # Renaming gives the columns new identities, so the result can be joined to its source.
+        rows = rows.toDF(*rows.columns).checkpoint()
         _materialized.add(rows)
     return rows
 

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staysift.errors import UnusableData
 from staysift.frames import cached, materialize
@@ -76,7 +75,7 @@ class RawTable:
 
     def _read_csv(self, spark: SparkSession) -> DataFrame:
         with many_files(spark):
-            parsed = materialize(parse_paths(spark, [self.path]).withColumn("dataset", F.lit("")))
+            parsed = materialize(parse_paths(spark, [self.path]))
         checked = datasets.with_status(parsed, self.header)
         if self.quarantine:
             StoredTable(spark, self.quarantine).replace(datasets.refused(checked))

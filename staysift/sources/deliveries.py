@@ -1,18 +1,19 @@
 """CSV files in a folder, each described by ``file_id``, ``file_name``, ``dataset`` and ``path``.
 
-A file's dataset is the name of its folder, and a file named ``<number>.csv`` has that id.
+Files that are read together form one dataset. A file has an id if it is named ``<id>.csv`` or lies
+in a folder ``file_id=<id>``.
+
 Spark does not list files of zero bytes, so these are neither loaded nor refused.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager
+from pathlib import Path
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ REVIEW_HEADER = ("deceptive", "hotel", "polarity", "source", "text")
 
 FILES_PER_BATCH = 20_000
 
+_FILE_ID = r"(?<=/)-?\d+(?=\.csv$)|(?<=/file_id=)-?\d+(?=/[^/]*$)"
+
 
 def many_files(spark: SparkSession) -> AbstractContextManager:
     """Settings for a block that reads deliveries. Spark's own give small files a task each."""
@@ -64,32 +67,35 @@ def stream_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unpack(archive: DataFrame, folder: str) -> str:
-    """Restore archived deliveries, rows of ``file_id`` and ``csv_text``, as files in a folder."""
-    files.make_folder(archive.sparkSession, folder)
-    address = re.sub(r"^s3[an]:", "s3:", files.qualified(archive.sparkSession, folder))
-
+    """Restore archived deliveries, rows of ``file_id`` and ``csv_text``, in a new folder."""
+    contents = spread(archive.select("file_id", "csv_text"))
+    mount = files.mounted_path(archive.sparkSession, folder)
+    if mount is None:
+        # Spark adds a line break to each file, and this one never changes a file's records.
+        contents.write.partitionBy("file_id").text(folder, lineSep="\r\n")
+        return folder
+
+    # On a mounted folder, tasks write the files far faster than Spark's commit protocol would.
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = FileSystem.from_uri(address)
         for batch in batches:
             for file_id, content in zip(*batch.to_pydict().values()):
                 # Readers skip names that start with a dot, so they never see half a file. An empty
                 # file becomes an empty line, which means the same but is listed.
-                unfinished = f"{base}/.{uuid.uuid4().hex}"
-                with system.open_output_stream(unfinished) as stream:
-                    stream.write((content or "\n").encode())
-                system.move(unfinished, f"{base}/{file_id}.csv")
+                unfinished = Path(mount, f".{uuid.uuid4().hex}")
+                unfinished.write_bytes((content or "\n").encode())
+                unfinished.rename(Path(mount, f"{file_id}.csv"))
             yield batch.select(["file_id"])
 
-    written = spread(archive.select("file_id", "csv_text")).mapInArrow(write, "file_id bigint")
-    written.write.format("noop").mode("append").save()
+    Path(mount).mkdir(parents=True)
+    contents.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
     return folder
 
 
 def _description() -> list[Column]:
-    name, path = F.col("_metadata.file_name"), F.col("_metadata.file_path")
+    path = F.col("_metadata.file_path")
     return [
-        F.regexp_extract(name, r"^(-?\d+)\.csv$", 1).try_cast("bigint").alias("file_id"),
-        name.alias("file_name"),
-        F.split_part(path, F.lit("/"), F.lit(-2)).alias("dataset"),
+        F.regexp_substr(path, F.lit(_FILE_ID)).try_cast("bigint").alias("file_id"),
+        F.col("_metadata.file_name"),
+        F.lit("").alias("dataset"),
         path.alias("path"),
     ]

@@ -28,15 +28,11 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path as a full URI, with the cluster's default file system filled in."""
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it; None if it is on HDFS, an object store or such."""
     system, location = _resolve(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
-
-
-def make_folder(spark: SparkSession, folder: str) -> None:
-    system, location = _resolve(spark, folder)
-    system.mkdirs(location)
+    address = system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
 
 
 def create(spark: SparkSession, path: str, content: str = "") -> None:

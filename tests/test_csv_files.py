@@ -70,7 +70,7 @@ def test_large_files_are_split_across_tasks_and_read_as_if_whole(spark, tmp_path
     expected = rows_of(datasets.records(check(spark, files, "xyz"), "xyz", ["file_id"]))
     monkeypatch.setattr(csv_parsing, "MAX_WHOLE_FILE_BYTES", 100)
     monkeypatch.setattr(csv_parsing, "LINES_PER_PIECE", 3)
-    folder = unpack(files_table(spark, files), str(tmp_path))
+    folder = unpack(files_table(spark, files), str(tmp_path / "files"))
     with session_defaults(spark, {"spark.sql.files.maxPartitionBytes": 2_000}):
         from_folder = datasets.with_status(parse_paths(spark, [folder]), "xyz")
 
@@ -173,17 +173,26 @@ def test_labels_are_encoded_only_if_the_whole_dataset_fits_one_pair(spark):
     ]
 
 
-def test_a_load_sets_broken_files_aside_and_replaces_the_earlier_load(spark, tmp_path):
-    output = str(tmp_path / "out")
+@pytest.fixture(params=["mounted", "remote"])
+def storage(request, spark, tmp_path):
+    """A plain folder, and one that can only be reached through Hadoop, as on a cluster."""
+    if request.param == "mounted":
+        return str(tmp_path)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./data", tmp_path.as_uri())
+    return "viewfs://lake/data"
+
+
+def test_a_load_sets_broken_files_aside_and_replaces_the_earlier_load(spark, storage):
+    output = f"{storage}/out"
     files = [("d", "a,b\n1,NULL\n1,NULL\n"), ("d", 'a,b\n"open'), ("d", ""), ("d", "b,a\n1,2\n")]
-    folder = unpack(files_table(spark, files), str(tmp_path / "first delivery"))
+    folder = unpack(files_table(spark, files), f"{storage}/first delivery")
     assert load_deliveries(spark, folder, output, ["a", "b"]) == 2
     assert rows_of(StoredTable(spark, f"{output}/records").read()) == [(0, "1", None)] * 2
     quarantine = StoredTable(spark, f"{output}/quarantine")
     reasons = rows_of(quarantine.read().select("file_id", "reason"))
     assert reasons == [(1, "open_quote"), (2, "empty"), (3, "other_header")]
 
-    folder = unpack(files_table(spark, [("d", "a,b\n3,4")]), str(tmp_path / "second"))
+    folder = unpack(files_table(spark, [("d", "a,b\n3,4")]), f"{storage}/second")
     assert load_deliveries(spark, folder, output, ["a", "b"]) == 1
     assert rows_of(StoredTable(spark, f"{output}/records").read()) == [(0, "3", "4")]
     assert quarantine.read().isEmpty()

@@ -9,8 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from staysift.errors import MissingInput
-from staysift.queries import streams_sql
+from staysift.queries import streams, streams_sql
 from staysift.queries.inputs import LIVE, baseline_and_current, live_model
+from staysift.session import session_defaults
 from staysift.sources.stored import StoredTable
 from staysift.sources.warehouse import Warehouse
 from staysift.streaming import evaluation, ingest, scoring
@@ -138,6 +139,13 @@ def test_late_rows_correct_the_categories_of_their_week(replay):
     replay.check(streams_sql.STREAM_PSI_CATEGORICAL)
 
 
+def test_category_counts_can_be_joined_back_without_adaptive_execution(spark, small_tables):
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1}
+    with session_defaults(spark, plain):
+        found = streams.stream_psi_categorical(spark, small_tables)
+    assert_same_rows(found, run_sql(small_tables, streams_sql.STREAM_PSI_CATEGORICAL))
+
+
 def test_scores_are_compared_with_those_of_the_test_split(spark, replay):
     monitor, model = DriftMonitor(replay.output), live_model(spark, replay.whole.root)
     holdout = replay.whole.table("holdout_reviews")
