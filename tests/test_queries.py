@@ -2,8 +2,6 @@
 
 import math
 from collections import Counter
-from importlib import import_module
-from importlib.util import find_spec
 from itertools import pairwise
 
 import numpy as np
@@ -17,7 +15,7 @@ from staysift.queries.evaluation_sql import VERSIONS_SEEN
 from staysift.queries.files_sql import LOAD_REVIEW_FILES
 from staysift.queries.streams_sql import WEEKLY_KS_STATISTICS
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, sql_of
 
 COMPLETE_REVIEWS = f"""
     SELECT review_id, {sql.stripped("text")} AS text, deceptive AS label
@@ -38,13 +36,6 @@ DELIVERED_PAIRS = f"""
     )
 """
 
-
-def sql_of(query):
-    """The constant of the query's name in the SQL module beside it, if there is one."""
-    module = f"{query.__module__}_sql"
-    return find_spec(module) and getattr(import_module(module), query.__name__.upper(), None)
-
-
 WITH_SQL = {name: query for name, query in all_queries().items() if sql_of(query)}
 
 
