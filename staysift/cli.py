@@ -113,8 +113,9 @@ def _train(spark: SparkSession, args: Namespace) -> str:
 @_command("train-recorded", "split", "model", "run_log", "--stop-words", "--settings", "--run-name")
 def _train_recorded(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit a model on a stored split and record the run."""
-    runs, log = {args.run_name: _settings(args)[1]}, RunLog(spark, args.run_log)
-    training.train_recorded(spark, args.split, runs, args.model, log, _stop_words(spark, args))
+    log = RunLog(spark, args.run_log)
+    recipe = _stop_words(spark, args), _settings(args)[1], args.run_name
+    training.train_recorded(spark, args.split, args.model, log, *recipe)
     return log.read().orderBy("recorded_at", ascending=False)
 
 

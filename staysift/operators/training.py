@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,6 @@ from staysift.frames import cached, collect_at_most, materialize, spread
 from staysift.model import Analyzer, Model, check_model_size
 from staysift.operators.features import learn_vocabulary, packed_weights
 from staysift.operators.regression import fit_logistic
-from staysift.session import concurrently
 from staysift.settings import TrainSettings
 
 MAX_CLASSES = 1_000
@@ -34,38 +32,15 @@ def train(
     It minimises the summed log loss plus half the squared norm of the coefficients, with
     unpenalised intercepts. More than two labels give a softmax whose intercepts sum to 0.
     """
-    return train_each(corpus, stop_words, {name: settings})[0]
-
-
-def train_each(
-    corpus: DataFrame, stop_words: Sequence[str], runs: Mapping[str, TrainSettings]
-) -> list[Model]:
-    """:func:`train` once per named settings, side by side."""
-    pairs = corpus.select("text", "label")
-    fit = partial(_fit, spread(pairs), stop_words, _class_sizes(pairs))
-    return concurrently(corpus.sparkSession, [partial(fit, *run) for run in runs.items()])
-
-
-def coefficient_table(spark: SparkSession, model: Model) -> DataFrame:
-    """One row per score (``class_index``) and ``term`` with its ``coef``, intercepts included."""
-    intercept = spark.range(1).select(F.lit("(intercept)"), F.lit(model.intercepts.tolist()))
-    rows = model.table(spark).select("term", "coefs").union(intercept)
-    return rows.select("term", F.posexplode("coefs").alias("class_index", "coef"))
-
-
-def _fit(
-    corpus: DataFrame,
-    stop_words: Sequence[str],
-    class_sizes: dict[str, int],
-    name: str,
-    settings: TrainSettings,
-) -> Model:
+    class_sizes = _class_sizes(corpus)
     classes, sizes = list(class_sizes), list(class_sizes.values())
+    pairs = spread(corpus.select("text", "label"))
     analyzer = Analyzer(tuple(stop_words), settings.ngram_min, settings.ngram_max)
-    vocabulary = learn_vocabulary(corpus, analyzer, sum(sizes), settings.max_features)
+    vocabulary = learn_vocabulary(pairs, analyzer, sum(sizes), settings.max_features)
     check_model_size(len(vocabulary), len(classes))
+
     class_index = F.array_position(F.lit(classes), F.col("label").cast("string")) - 1
-    packed = corpus.withColumn("packed", packed_weights(vocabulary))
+    packed = pairs.withColumn("packed", packed_weights(vocabulary))
     weighed = packed.select(class_index.alias("label"), "packed.*")
     # With the lineage cut, a lost executor costs the solver a read instead of tokenising again.
     stored = materialize(weighed).coalesce(math.ceil(sum(sizes) / ROWS_PER_SOLVER_TASK))
@@ -74,6 +49,13 @@ def _fit(
     return Model(name, vocabulary, tuple(classes), intercepts, coefs)
 
 
+def coefficient_table(spark: SparkSession, model: Model) -> DataFrame:
+    """One row per score (``class_index``) and ``term`` with its ``coef``, intercepts included."""
+    intercept = spark.range(1).select(F.lit("(intercept)"), F.lit(model.intercepts.tolist()))
+    rows = model.table(spark).select("term", "coefs").union(intercept)
+    return rows.select("term", F.posexplode("coefs").alias("class_index", "coef"))
+
+
 def _class_sizes(corpus: DataFrame) -> dict[str, int]:
     """The number of rows per label as text, in the order of the labels' own type."""
     sizes = corpus.groupBy("label").agg(F.count("*").alias("n"))

@@ -58,12 +58,12 @@ def run_stages(
         [split],
         partial(preprocess, spark, source, split.path, split_settings),
     )
-    settings = {run_name: train_settings}
+    recipe = sorted(stop_words), train_settings, run_name
     stage(
         "train",
-        (split.latest(), settings, sorted(stop_words)),
+        (split.latest(), recipe),
         [model],
-        partial(train_recorded, spark, split.path, settings, model.path, runs, stop_words),
+        partial(train_recorded, spark, split.path, model.path, runs, *recipe),
     )
     stage(
         "evaluate",

@@ -6,16 +6,16 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staysift.errors import InvalidSettings
+from staysift.errors import InvalidSettings, TooLarge, UnusableData
 from staysift.frames import spread
 from staysift.model import Model
 from staysift.operators.cleaning import prepare
 from staysift.operators.evaluation import model_quality
 from staysift.operators.splitting import TRAIN
-from staysift.operators.training import train, train_each
+from staysift.operators.training import train
 from staysift.plans.ingest import RawTable
 from staysift.plans.splits import read_split
 from staysift.session import concurrently
@@ -42,31 +42,28 @@ def train_baseline(
 def train_recorded(
     spark: SparkSession,
     split_location: str,
-    runs: Mapping[str, TrainSettings],
     model_location: str,
     log: RunLog,
     stop_words: Sequence[str],
+    settings: TrainSettings = TrainSettings(),
+    run_name: str = "run",
     tag: str = "",
-) -> list[Run]:
-    """Train each run on the training side of a stored split, and record it.
+) -> Run:
+    """Train on the training side of a stored split, record the run and publish its model.
 
-    The log keeps every run's settings, model and a copy of its training data. The model of the last
-    run replaces the one at ``model_location``.
+    The log keeps the run's effective settings, its model and the copy of the data that it was
+    fitted on. The model also replaces the one at ``model_location``.
     """
-    corpus = read_split(spark, split_location, TRAIN).drop("split")
-    models = train_each(corpus, stop_words, runs)
-
-    def keep(model: Model) -> Run:
-        run = _keep_model(spark, log, model, runs[model.name])
-        copy = log.training_data(run.run_id)
-        copy.replace(corpus)
-        quality = model_quality(spread(copy.read()), model).first()
-        return replace(run, n_train=quality.n_rows, train_log_loss=quality.log_loss)
-
-    finished = concurrently(spark, [partial(keep, model) for model in models])
-    log.record(finished)
-    save_model(spark, models[-1], model_location, tag)
-    return finished
+    run = Run(run_name, **asdict(settings))
+    copy = log.training_data(run.run_id)
+    copy.replace(read_split(spark, split_location, TRAIN).drop("split"))
+    corpus = copy.read()
+    model = train(corpus, stop_words, settings, run_name)
+    run, quality = _keep_and_measure(log, run, model, corpus)
+    run = replace(run, n_train=quality.n_rows, train_log_loss=quality.log_loss)
+    log.record(run)
+    save_model(spark, model, model_location, tag)
+    return run
 
 
 def compare_runs(
@@ -78,33 +75,36 @@ def compare_runs(
 ) -> DataFrame:
     """Train and record one run per set of settings, and rank the runs on the same held-out rows.
 
-    Returns their records with ``run_rank``, by accuracy and then by name. Invalid settings are
-    recorded as such and do not stop the other runs.
+    Returns their records with ``run_rank``, by accuracy and then by name. A run whose settings are
+    invalid, or do not suit the corpus, is recorded as such and does not stop the others.
     """
-    spark = corpus.sparkSession
-    valid, records = {}, []
-    for name, values in runs.items():
+
+    def attempt(name: str) -> Run:
         try:
-            valid[name] = TrainSettings.of(values)
+            settings = TrainSettings.of(runs[name])
         except InvalidSettings as problem:
-            records.append(Run(name, "invalid", problem=str(problem)))
-
-    def measure(model: Model) -> Run:
-        run = _keep_model(spark, log, model, valid[model.name])
-        quality = model_quality(holdout, model).first()
+            return Run(name, "invalid", problem=str(problem))
+        run = Run(name, **asdict(settings))
+        try:
+            model = train(corpus, stop_words, settings, name)
+        except (TooLarge, UnusableData) as problem:
+            return replace(run, status="failed", problem=str(problem))
+        run, quality = _keep_and_measure(log, run, model, holdout)
         return replace(run, log_loss=quality.log_loss, accuracy=quality.accuracy)
 
-    models = train_each(corpus, stop_words, valid)
-    records += concurrently(spark, [partial(measure, model) for model in models])
-    log.record(records)
+    def record(name: str) -> str:
+        run = attempt(name)
+        log.record(run)
+        return run.run_id
 
+    run_ids = concurrently(corpus.sparkSession, [partial(record, name) for name in runs])
     rank = F.row_number().over(Window.partitionBy("status").orderBy(F.desc("accuracy"), "run_name"))
-    recorded = log.read().where(F.col("run_id").isin([run.run_id for run in records]))
+    recorded = log.read().where(F.col("run_id").isin(run_ids))
     return recorded.withColumn("run_rank", F.when(F.col("status") == "finished", rank))
 
 
-def _keep_model(spark: SparkSession, log: RunLog, model: Model, settings: TrainSettings) -> Run:
-    sizes = {"n_classes": len(model.classes), "n_terms": len(model.vocabulary)}
-    run = Run(model.name, **asdict(settings), **sizes)
-    save_model(spark, model, log.model_location(run.run_id))
-    return run
+def _keep_and_measure(log: RunLog, run: Run, model: Model, rows: DataFrame) -> tuple[Run, Row]:
+    spark = rows.sparkSession
+    keep = partial(save_model, spark, model, log.model_location(run.run_id))
+    _, quality = concurrently(spark, [keep, model_quality(spread(rows), model).first])
+    return replace(run, n_classes=len(model.classes), n_terms=len(model.vocabulary)), quality

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from staysift.queries.inputs import (
     moderated_pairs,
     raw_reviews,
 )
-from staysift.session import scratch_folder
+from staysift.session import concurrently, scratch_folder
 from staysift.settings import SplitSettings, TrainSettings
 from staysift.sources.deliveries import REVIEW_HEADER
 from staysift.sources.models import load_model, save_model
@@ -72,9 +73,9 @@ def train_recorded(spark: SparkSession, root: str) -> DataFrame:
     tables, output = Warehouse(spark, root), scratch_folder(spark, "runs")
     split, log = f"{output}/split", RunLog(spark, f"{output}/run_log")
     splits.preprocess(spark, raw_reviews(spark, root), split)
-    chosen = tables.run_settings("unigrams", "tiny")
-    runs = {name: TrainSettings.of(values) for name, values in chosen.items()}
-    training.train_recorded(spark, split, runs, f"{output}/model", log, tables.stop_words())
+    runs, stop_words = tables.run_settings("unigrams", "tiny"), tables.stop_words()
+    job = partial(training.train_recorded, spark, split, f"{output}/model", log, stop_words)
+    concurrently(spark, [partial(job, TrainSettings.of(runs[name]), name) for name in runs])
     settings = ["ngram_min", "ngram_max", "max_features", "max_iter"]
     outcome = ["n_train", "n_classes", "n_terms", "train_log_loss"]
     return log.read().select("run_name", "run_id", *settings, *outcome)

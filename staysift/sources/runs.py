@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
 from dataclasses import astuple, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,10 @@ _SCHEMA = (
 
 @dataclass(frozen=True)
 class Run:
-    """One record of the log. ``log_loss`` and ``accuracy`` are measured on held-out rows."""
+    """One record of the log. ``log_loss`` and ``accuracy`` are measured on held-out rows.
+
+    ``status`` is ``finished``, or ``invalid`` or ``failed`` with the reason in ``problem``.
+    """
 
     run_name: str
     status: str = "finished"
@@ -52,9 +54,9 @@ class RunLog:
     def training_data(self, run_id: str) -> StoredTable:
         return StoredTable(self._table.spark, f"{self.location}/runs/{run_id}/training_data")
 
-    def record(self, runs: Iterable[Run]) -> None:
-        rows = local_table(self._table.spark, map(astuple, runs), _SCHEMA)
-        self._table.append(rows.withColumn("recorded_at", F.current_timestamp()).coalesce(1))
+    def record(self, run: Run) -> None:
+        row = local_table(self._table.spark, [astuple(run)], _SCHEMA)
+        self._table.append(row.withColumn("recorded_at", F.current_timestamp()))
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -18,6 +18,24 @@ def test_from_a_csv_file_to_a_verdict(spark, tmp_path, capsys):
     assert "Deceptive / Fake" in capsys.readouterr().out
 
 
+def test_the_stages_can_be_run_one_by_one(spark, small_tables, tmp_path, capsys):
+    split, model, log, out = (str(tmp_path / name) for name in ("split", "model", "log", "out"))
+    reviews, feed = (f"{small_tables}/{name}.parquet" for name in ("hotel_reviews", "review_feed"))
+    stop_words = ["--stop-words", f"{small_tables}/stop_words.parquet"]
+    commands = [
+        (["profile", reviews], "is_label"),
+        (["preprocess", reviews, split, "--id-column", "review_id"], "truthful"),
+        (["train-recorded", split, model, log, "--run-name", "by hand", *stop_words], "by hand"),
+        (["evaluate-split", split, model, f"{out}/evaluation"], "weighted"),
+        (["score", feed, model, f"{out}/verdicts"], "Truthful / Real"),
+        (["score-load", feed, model, f"{out}/posts"], "Updated"),
+        (["stream-scores", small_tables, model, f"{out}/stream"], "Caught up"),
+    ]
+    for command, expected in commands:
+        assert main(command) == 0
+        assert expected in capsys.readouterr().out
+
+
 def test_a_ready_made_query_runs_by_name(spark, small_tables, capsys):
     assert main(["query", "cleaning_losses", small_tables]) == 0
     assert "n_scorable" in capsys.readouterr().out

@@ -60,12 +60,14 @@ def test_stages_are_skipped_redone_and_resumed(spark, tmp_path):
 
 def test_invalid_settings_are_recorded_and_do_not_stop_other_runs(spark, tmp_path):
     runs = {"b": {"ngram_max": 1}, "bad": {"ngram_min": 5}, "a": {"max_features": 2}}
+    runs["no terms"] = {"ngram_min": 3, "ngram_max": 3}
     corpus = easy_corpus(spark)
     ranked = training.compare_runs(corpus, corpus, runs, RunLog(spark, str(tmp_path)), [])
     assert rows_of(ranked.select("run_name", "status", "n_terms", "accuracy", "run_rank")) == [
         ("a", "finished", 2, 1.0, 1),
         ("b", "finished", 9, 1.0, 2),
         ("bad", "invalid", None, None, None),
+        ("no terms", "failed", None, None, None),
     ]
 
 
