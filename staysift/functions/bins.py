@@ -49,7 +49,7 @@ def share_bin(share: Column | str, bins: int) -> Column:
 
 def bin_counts(bin_index: str, bins: int, weight: str = "1") -> Column:
     """Aggregate: the array of the rows, or of a column of weights, summed per bin."""
-    sums = ", ".join(f"sum(if({bin_index} = {i}, {weight}, 0))" for i in range(bins))
+    sums = ", ".join(f"sum(if({bin_index} = {i}, coalesce({weight}, 0), 0))" for i in range(bins))
     return F.expr(f"array({sums})")
 
 

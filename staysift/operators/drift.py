@@ -15,16 +15,10 @@ from staysift.frames import materialize
 from staysift.functions.basics import total
 from staysift.functions.bins import psi
 from staysift.model import Analyzer, Vocabulary
+from staysift.operators.categorical import categorical_psi, categorical_psi_with_leader
 from staysift.operators.features import known_occurrences, term_weights
 from staysift.operators.ks import ks_statistic, ks_test
-from staysift.operators.psi import (
-    DEFAULT_BINS,
-    Bins,
-    categorical_psi,
-    categorical_psi_with_leader,
-    histograms,
-    numeric_psi,
-)
+from staysift.operators.psi import DEFAULT_BINS, Bins, histograms, numeric_psi
 from staysift.operators.samples import Samples, category_samples, numbers, numeric_samples
 from staysift.operators.scoring import SHOWN_PLACES
 from staysift.session import concurrently

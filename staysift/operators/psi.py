@@ -1,4 +1,4 @@
-"""The population stability index (PSI) of numbers and of categories."""
+"""The population stability index (PSI) of numbers, over bins that the baseline fixes."""
 
 from __future__ import annotations
 
@@ -10,12 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staysift.errors import InvalidSettings
-from staysift.frames import materialize
 from staysift.functions import bins as binning
-from staysift.functions.basics import total
-from staysift.functions.bins import array_sum, psi_term
 from staysift.operators.joins import join_lookup
-from staysift.operators.ordering import with_position
 from staysift.operators.samples import Samples
 
 # A number of equal-width bins over the baseline's range, or the edges themselves.
@@ -51,10 +47,7 @@ def histograms(samples: Samples, bins: Bins = DEFAULT_BINS) -> DataFrame:
         return [F.sum(f"n_{side}").alias(f"n_{side}"), counts.alias(f"{side}_counts")]
 
     binned = replace(samples, rows=rows.withColumn("bin", binning.bin_of("value", "edges", n_bins)))
-    paired = samples.pair_up(
-        binned.baseline.groupBy(*samples.on).agg(*tally("baseline"), *_extremes()),
-        binned.current.groupBy(*samples.keys).agg(*tally("current")),
-    )
+    paired = binned.summarize([*tally("baseline"), *_extremes()], tally("current"))
     no_counts = F.array_repeat(F.lit(0).cast("bigint"), n_bins)
     return paired.fillna(0, ["n_baseline", "n_current"]).select(
         *samples.keys,
@@ -81,7 +74,7 @@ def histogram_rows(samples: Samples, bins: Bins = DEFAULT_BINS) -> DataFrame:
             F.get("baseline_counts", "bin").alias("n_baseline"),
             F.get("current_counts", "bin").alias("n_current"),
             "psi_term",
-            array_sum("terms", "double").alias("psi"),
+            binning.array_sum("terms", "double").alias("psi"),
         )
     )
 
@@ -99,123 +92,11 @@ def numeric_psi(samples: Samples, bins: Bins = DEFAULT_BINS) -> DataFrame:
 def compare_histograms(baseline_counts: Column, current_counts: Column) -> list[Column]:
     """``n_out_of_range`` and ``psi`` for a row that also has ``n_current``."""
     return [
-        (F.col("n_current") - array_sum(current_counts)).alias("n_out_of_range"),
+        (F.col("n_current") - binning.array_sum(current_counts)).alias("n_out_of_range"),
         binning.psi(baseline_counts, current_counts).alias("psi"),
     ]
 
 
-def category_shares(samples: Samples) -> DataFrame:
-    """Per comparison and ``value``: both counts, ``baseline_share`` and ``current_share``.
-
-    A share is null if its sample has no values at all. Current samples that share a baseline list
-    only their own categories, not those that vanished.
-    """
-    return _align(samples)[1].where(F.col("value").isNotNull())
-
-
-def categorical_psi(samples: Samples) -> DataFrame:
-    """Per comparison: ``n_baseline``, ``n_current``, ``n_categories``, ``n_new`` and ``psi``.
-
-    No categories are merged, however many there are. The index is null if a sample has no value.
-    """
-    return _index(samples, *_align(samples))
-
-
-def categorical_psi_with_leader(samples: Samples) -> DataFrame:
-    """:func:`categorical_psi` where it is defined, with the ``top_category`` that adds most to it.
-
-    Ties go to the smaller category.
-    """
-    baseline, aligned = _align(samples)
-    by_loss = [*samples.on, _vanished_term().desc(), "value"]
-    ranked = with_position(baseline.where(F.col("n_baseline") > 0), by_loss, "rank")
-    aligned = materialize(aligned)
-    present = aligned.where(F.col("n_current") > 0)
-    candidates = present.select(*samples.keys, "value", _term().alias("term")).unionByName(
-        _first_vanished(samples, ranked, present).select(
-            *samples.keys, "value", _vanished_term().alias("term")
-        )
-    )
-    leader = F.min(F.struct(-F.col("term"), "value"))["value"].alias("top_category")
-    leaders = candidates.dropna(subset="term").groupBy(*samples.keys).agg(leader)
-    return _index(samples, baseline, aligned).join(leaders, samples.keys)
-
-
 def _extremes() -> list[Column]:
-    return [F.min("value").alias("low"), F.max("value").alias("high")]
-
-
-def _term() -> Column:
-    return psi_term(F.col("baseline_share"), F.col("current_share"))
-
-
-def _vanished_term() -> Column:
-    """What a baseline category adds to the index if the current sample lacks it."""
-    return psi_term(F.col("baseline_share"), F.lit(0.0))
-
-
-def _align(samples: Samples) -> tuple[DataFrame, DataFrame]:
-    """The baseline's categories with their shares, and both sides' shares next to each other."""
-    counts, on = samples.counted(), list(samples.on)
-    baseline, current = counts.baseline, counts.current
-    baseline_sizes = baseline.groupBy(on).agg(F.sum("n_baseline").alias("baseline_size"))
-    current_sizes = current.groupBy(samples.keys).agg(F.sum("n_current").alias("current_size"))
-
-    def with_share(rows: DataFrame, side: str) -> DataFrame:
-        share = F.try_divide(f"n_{side}", f"{side}_size")
-        return rows.fillna(0, f"n_{side}").withColumn(f"{side}_share", share).drop(f"{side}_size")
-
-    rows = current.join(baseline, [*on, "value"], "left") if samples.by else counts.rows
-    sized = join_lookup(rows, samples.pair_up(baseline_sizes, current_sizes), samples.keys)
-    aligned = with_share(with_share(sized, "baseline"), "current")
-    if not samples.by:
-        return aligned.drop("n_current", "current_share"), aligned
-    return with_share(join_lookup(baseline, baseline_sizes, on), "baseline"), aligned
-
-
-def _index(samples: Samples, baseline: DataFrame, aligned: DataFrame) -> DataFrame:
-    """Sum over the listed categories, and add the baseline's others as a whole.
-
-    What they add is what all baseline categories would add by vanishing, less that of the listed
-    ones. So the work grows with the current samples, not with their number times the baseline.
-    """
-    is_known = F.col("n_baseline") > 0
-    listed = aligned.groupBy(*samples.keys).agg(
-        F.sum("n_current").alias("n_current"),
-        F.count_if(is_known).alias("n_listed"),
-        F.count_if(~is_known & (F.col("n_current") > 0)).alias("n_new"),
-        F.sum(_term()).alias("listed_terms"),
-        F.sum(_vanished_term()).alias("listed_if_vanished"),
-    )
-    whole = baseline.groupBy(*samples.on).agg(
-        total("n_baseline").alias("n_baseline"),
-        F.count_if(is_known).alias("n_known"),
-        F.sum(_vanished_term()).alias("all_if_vanished"),
-    )
-    rest = F.greatest(F.col("all_if_vanished") - F.col("listed_if_vanished"), F.lit(0.0))
-    vanished = F.when(F.col("n_listed") < F.col("n_known"), rest).otherwise(0.0)
-    return (
-        listed.join(whole, list(samples.on), "left")
-        .fillna(0, ["n_baseline", "n_known"])
-        .select(
-            *samples.keys,
-            "n_baseline",
-            "n_current",
-            (F.col("n_known") + F.col("n_new")).alias("n_categories"),
-            "n_new",
-            (F.col("listed_terms") + vanished).alias("psi"),
-        )
-    )
-
-
-def _first_vanished(samples: Samples, ranked: DataFrame, present: DataFrame) -> DataFrame:
-    """Per comparison, the baseline category of lowest ``rank`` that the current sample lacks.
-
-    It is either the baseline's first, or it follows one that is present.
-    """
-    on, lowest = list(samples.on), F.min("rank").alias("rank")
-    starts = present.select(samples.keys).distinct().join(ranked.groupBy(on).agg(lowest), on)
-    held = present.join(ranked, [*on, "value"]).select(*samples.keys, "rank")
-    candidates = starts.unionByName(held.withColumn("rank", F.col("rank") + 1))
-    lacking = candidates.join(held, [*samples.keys, "rank"], "left_anti")
-    return lacking.groupBy(samples.keys).agg(lowest).join(ranked, [*on, "rank"])
+    value = F.when(F.col("n_baseline") > 0, F.col("value"))
+    return [F.min(value).alias("low"), F.max(value).alias("high")]

@@ -62,9 +62,13 @@ class Samples:
     def where(self, condition: Column) -> Samples:
         return replace(self, rows=self.rows.where(condition))
 
-    def pair_up(self, baselines: DataFrame, currents: DataFrame) -> DataFrame:
-        """Join a summary of each baseline to a summary of each of its current samples."""
-        return currents.join(baselines, list(self.on), "left" if self.by else "full")
+    def summarize(self, of_baseline: Sequence[Column], of_current: Sequence[Column]) -> DataFrame:
+        """One row per comparison with aggregates of each side, which go by that side's count."""
+        if not self.by:
+            return self.rows.groupBy(*self.on).agg(*of_baseline, *of_current)
+        currents = self.current.groupBy(*self.keys).agg(*of_current)
+        baselines = self.baseline.groupBy(*self.on).agg(*of_baseline)
+        return currents.join(baselines, list(self.on), "left")
 
 
 def before_and_from(rows: DataFrame, time: str, cut: date) -> tuple[DataFrame, DataFrame]:

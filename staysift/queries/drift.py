@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staysift.functions.basics import moment, period_start
 from staysift.functions.text import has_content
 from staysift.model import Analyzer
-from staysift.operators import drift, ks, psi
+from staysift.operators import categorical, drift, ks, psi
 from staysift.operators.samples import category_samples, numeric_samples
 from staysift.operators.submissions import distinct_texts, screen_once
 from staysift.plans.monitoring import check_drift
@@ -42,13 +42,13 @@ def psi_explicit_edges(spark: SparkSession, root: str) -> DataFrame:
 def category_shares(spark: SparkSession, root: str) -> DataFrame:
     """Each category's share in both samples, new and vanished ones included."""
     samples = category_samples(*_sides(spark, root), CATEGORICAL_COLUMNS)
-    return psi.category_shares(samples).withColumnRenamed("value", "category")
+    return categorical.category_shares(samples).withColumnRenamed("value", "category")
 
 
 def psi_categorical(spark: SparkSession, root: str) -> DataFrame:
     """The population stability index of each categorical column."""
     samples = category_samples(*_sides(spark, root), CATEGORICAL_COLUMNS)
-    return psi.categorical_psi(samples)
+    return categorical.categorical_psi(samples)
 
 
 def ks_test(spark: SparkSession, root: str) -> DataFrame:

@@ -21,9 +21,10 @@ from staysift.functions.basics import finite, period_start
 from staysift.functions.bins import bin_counts, bin_of, literal_edges
 from staysift.functions.text import has_content
 from staysift.model import Model
+from staysift.operators.categorical import categorical_psi
 from staysift.operators.ks import ks_statistic
 from staysift.operators.ordering import even_quantiles, with_interval
-from staysift.operators.psi import DEFAULT_BINS, categorical_psi, compare_histograms, histograms
+from staysift.operators.psi import DEFAULT_BINS, compare_histograms, histograms
 from staysift.operators.samples import Samples, categories, numbers, numeric_samples
 from staysift.operators.scoring import SHOWN_PLACES, screen
 from staysift.sources.stored import StoredTable

@@ -16,6 +16,9 @@ def spark():
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Tiny jobs spend most of their time building plans and compiling them.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # No result may depend on the zone, so the tests use one that is far from UTC.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .getOrCreate()

@@ -10,6 +10,7 @@ from staysift.errors import InvalidSettings, UnusableData
 from staysift.frames import local_table
 from staysift.model import Analyzer
 from staysift.operators import drift, ks, psi
+from staysift.operators.categorical import categorical_psi
 from staysift.operators.samples import category_samples, numeric_samples
 from tests import brute_force
 from tests.support import rows_of, toy_model
@@ -71,7 +72,7 @@ def test_categorical_psi_of_worked_examples(spark):
         "no current": ("ab", [], 2, 0, None),
     }
     samples = category_samples(*sides(spark, cases, "string"), ["x"], on=["case"])
-    found = rows_of(psi.categorical_psi(samples).select("case", "n_categories", "n_new", "psi"))
+    found = rows_of(categorical_psi(samples).select("case", "n_categories", "n_new", "psi"))
     assert found == [pytest.approx((name, *cases[name][2:]), abs=1e-6) for name in sorted(cases)]
 
 
