@@ -31,6 +31,8 @@ def train(
 
     It minimises the summed log loss plus half the squared norm of the coefficients, with
     unpenalised intercepts. More than two labels give a softmax whose intercepts sum to 0.
+
+    The corpus is read three times, so materialise one that is costly to compute.
     """
     class_sizes = _class_sizes(corpus)
     classes, sizes = list(class_sizes), list(class_sizes.values())
