@@ -46,12 +46,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def leaves_slots_idle(scan: DataFrame) -> bool:
     """Whether a scan, perhaps filtered, would keep at most half of the task slots busy.
 
-    A scan of a single wave of tasks may have splits without rows, such as those of a Parquet file
-    with few row groups, so its rows are counted.
+    Splits may be empty, such as those of a Parquet file with few row groups. That only matters
+    when there are not many, and then their rows are counted.
     """
     slots, splits = task_slots(scan.sparkSession), scan.rdd.getNumPartitions()
-    if not slots < 2 * splits <= 2 * slots:
-        return splits < slots
+    if splits <= slots / 2:
+        return True
+    if splits > 2 * slots:
+        return False
     sizes = [size for _, size in scan.groupBy(F.spark_partition_id()).count().collect()]
     return slots * max(sizes, default=0) >= 2 * sum(sizes)
 

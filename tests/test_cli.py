@@ -2,6 +2,8 @@ import json
 
 from staysift.cli import main
 from staysift.sources.models import load_model
+from staysift.streaming.ingest import ingested_corpus
+from tests.support import rows_of
 
 
 def test_from_a_csv_file_to_a_verdict(spark, tmp_path, capsys):
@@ -36,6 +38,17 @@ def test_the_stages_can_be_run_one_by_one(spark, small_tables, tmp_path, capsys)
         assert expected in capsys.readouterr().out
 
 
+def test_deliveries_are_loaded_at_once_or_as_a_stream(spark, tmp_path, capsys):
+    folder, header = tmp_path / "landing", ["--header", "label", "text"]
+    folder.mkdir()
+    (folder / "7.csv").write_text("label,text\nreal,a small room\n")
+    assert main(["load", str(folder), str(tmp_path / "loaded"), *header]) == 0
+    assert "Loaded 1 rows" in capsys.readouterr().out
+    assert main(["stream-files", str(folder), str(tmp_path / "streamed"), *header]) == 0
+    corpus = ingested_corpus(spark, str(tmp_path / "streamed"))
+    assert rows_of(corpus) == [(7, "a small room", "real")]
+
+
 def test_a_ready_made_query_runs_by_name(spark, small_tables, capsys):
     assert main(["query", "cleaning_losses", small_tables]) == 0
     assert "n_scorable" in capsys.readouterr().out

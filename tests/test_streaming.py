@@ -32,8 +32,10 @@ class Replay:
         for name in ("review_feed", "review_audits"):
             table = pq.read_table(self.whole.path(name))
             chosen = np.random.default_rng(0).permutation(len(table))[half::2]
-            Path(self.landing.path(name)).mkdir(parents=True, exist_ok=True)
-            pq.write_table(table.take(chosen), f"{self.landing.path(name)}/{half}.parquet")
+            folder = Path(self.landing.path(name))
+            folder.mkdir(parents=True, exist_ok=True)
+            pq.write_table(table.take(chosen), folder / ".unfinished")
+            (folder / ".unfinished").rename(folder / f"{half}.parquet")
 
     def run(self, start, stop_at=None):
         """Run after each delivery; the second batch is cut short and has to be done again."""
@@ -181,6 +183,20 @@ def test_each_delivered_file_is_loaded_once(spark, tmp_path):
     assert rows_of(quarantine.read().select("file_id", "reason")) == [(None, "open_quote")]
 
 
+def test_with_an_interval_a_job_keeps_running(replay):
+    replay.deliver(0)
+    audits = replay.landing.stream("review_audits")
+    query = evaluation.report_on_audits(audits, replay.output, interval="1 second")
+    try:
+        query.processAllAvailable()
+        replay.deliver(1)
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    replay.check(streams_sql.STREAM_CLASS_REPORT)
+
+
 def test_starting_a_stream_leaves_the_session_settings_alone(spark, replay):
     before = spark.conf.getAll
     finish(evaluation.report_on_audits(replay.whole.stream("review_audits"), replay.output))
