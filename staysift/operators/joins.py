@@ -1,35 +1,73 @@
-"""A join that stays balanced when one key holds a large part of the rows."""
+"""Joins that broadcast only what was measured, and stay balanced when one key is hot."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from staysift.frames import materialize
+from staysift.frames import materialize, named
+from staysift.functions.basics import total
 
 MAX_BROADCAST_BYTES = 32 << 20
 HOT_KEYS = 10_000
 
+_FIELD_BYTES = 8
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory each row takes, from the lengths of its values."""
+    return sum(_value_bytes(named(field.name), field.dataType) for field in rows.schema)
+
+
+def is_small(stored: DataFrame) -> bool:
+    """Whether the rows may be broadcast. They are read to measure them."""
+    return stored.agg(total(row_bytes(stored))).first()[0] <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """One side of a join: broadcast if it is measured to be small, and otherwise shuffled."""
+    return F.broadcast(stored) if is_small(stored) else stored
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Inner or left join with a ``lookup`` that has at most one row per key.
 
-    The lookup is measured, and broadcast if it is small. Otherwise only its rows for the
-    ``HOT_KEYS`` most frequent keys are broadcast, and the other keys go through an ordinary
-    shuffle, where none of them can hold more than ``1 / HOT_KEYS`` of the rows.
+    The lookup is measured, and broadcast if it is small. Otherwise only its rows for the hot keys,
+    which each hold over ``1 / HOT_KEYS`` of the rows, are broadcast: the hottest first, as far as
+    they fit. The other keys go through an ordinary shuffle. That reads ``rows`` three times, so they
+    should be narrow.
     """
     keys = list(keys)
     lookup = materialize(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
+    if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
-    by_frequency = rows.groupBy(*keys).agg(F.count("*").alias("_n")).orderBy(F.desc("_n"))
-    hot = F.broadcast(materialize(by_frequency.limit(HOT_KEYS).select(*keys)))
+    counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_n")))
+    frequent = counts.where(F.col("_n") * HOT_KEYS > counts.agg(total("_n")).first()[0])
+    sizes = lookup.join(F.broadcast(frequent), keys).select(*keys, row_bytes(lookup).alias("_size"))
+    so_far = F.sum(F.coalesce("_size", row_bytes(frequent))).over(Window.orderBy(F.desc("_n")))
+    fitting = frequent.join(sizes, keys, "left").withColumn("_size", so_far)
+    hot = F.broadcast(materialize(fitting.where(F.col("_size") <= MAX_BROADCAST_BYTES).select(keys)))
     hot_lookup = F.broadcast(lookup.join(hot, keys, "left_semi"))
     hot_rows = rows.join(hot, keys, "left_semi").join(hot_lookup, keys, how)
     return hot_rows.unionByName(rows.join(hot, keys, "left_anti").join(lookup, keys, how))
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    content = F.lit(0)
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_value_bytes(value[each.name], each.dataType) for each in kind), content)
+    elif isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda element: _value_bytes(element, kind.elementType))
+        content = F.aggregate(sizes, content.cast("bigint"), lambda so_far, size: so_far + size)
+    elif isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        content = _value_bytes(F.map_entries(value), ArrayType(entry))
+    return F.zeroifnull(content).cast("bigint") + _FIELD_BYTES

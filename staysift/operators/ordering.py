@@ -22,6 +22,9 @@ RANGE = "_range"
 RANGES_PER_SLOT = 4
 MAX_RANGES = 4_096
 
+# The task that finishes a top-k gets k rows from each partition, and may get this many in all.
+MAX_FINALISTS = 500_000
+
 
 @dataclass(frozen=True)
 class Running:
@@ -126,3 +129,19 @@ def top_per_group(
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(output, rank).where(F.col(output) <= count)
+
+
+def most_frequent(counts: DataFrame, total: str, key: str, limit: int) -> DataFrame:
+    """The ``limit`` rows with the greatest ``total``, in that order, ties to the smaller ``key``.
+
+    With many partitions, the cut-off is first read from a histogram of the totals. Only the rows
+    that reach it go on, in a fixed number of partitions, so the last task's input has a fixed bound.
+    """
+    partitions = max(MAX_FINALISTS // limit, 1)
+    if int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")) > partitions:
+        counts = materialize(counts)
+        histogram = counts.groupBy(total).count().orderBy(F.desc(total)).limit(limit).collect()
+        reached = zip(histogram, accumulate(n_rows for _, n_rows in histogram))
+        cut_off = next((step[0] for step, so_far in reached if so_far >= limit), 0)
+        counts = counts.where(F.col(total) >= cut_off).repartition(partitions)
+    return counts.orderBy(F.desc(total), key).limit(limit)
