@@ -14,7 +14,7 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 # Starting inside a run of digits could only repeat a failure, so the look-behind rules it out.
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
-_PHONE = re.compile(r"\+[ ().0-9-]+[0-9]")
+_PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 
 class Span(NamedTuple):
