@@ -17,7 +17,7 @@ from staysift.frames import materialize
 from staysift.functions.basics import total
 from staysift.llm.documents import annotate, corpus_counts
 from staysift.llm.learning import as_lists, labelled_sample
-from staysift.llm.toxicity_features import Lexicon, dense_features, plain_words
+from staysift.llm.toxicity_features import Lexicon, dense_features, entry_forms, plain_words
 from staysift.operators.ordering import most_frequent
 
 # Each fold's features use a lexicon learned from the other folds, so the trees see how such a
@@ -131,7 +131,12 @@ def _learn_lexicons(sample: DataFrame) -> tuple[Lexicon, list[Lexicon]]:
 
 
 def _count_texts(texts: pa.Array, cells: pa.Array) -> list:
+    """In how many texts of each cell, which is a fold and a label, each word and stem occurs."""
     words, _ = plain_words(texts)
     rows, ids, _ = words.tally(np.arange(len(texts)))
-    pairs, counts = np.unique(ids * 2 * FOLDS + cells.to_numpy()[rows], return_counts=True)
-    return [words.distinct.take(pairs // (2 * FOLDS)), pairs % (2 * FOLDS), counts]
+    forms = entry_forms(words.distinct)
+    entries = pa.concat_arrays(forms).dictionary_encode()
+    numbers = entries.indices.to_numpy().astype(np.int64).reshape(len(forms), -1)
+    entry, row = np.divmod(np.unique(numbers[:, ids] * len(texts) + rows), len(texts))
+    pairs, counts = np.unique(entry * 2 * FOLDS + cells.to_numpy()[row], return_counts=True)
+    return [entries.dictionary.take(pairs // (2 * FOLDS)), pairs % (2 * FOLDS), counts]

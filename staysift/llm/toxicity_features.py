@@ -25,7 +25,7 @@ PROFANITY = """
     connard merde putain salaud
     cabrón gilipollas joder mierda
 """.split()
-THREATS = "die hate kill murder strangle hasse töten umbringen crever tuer matar odio".split()
+THREATS = "hate kill murder strangle hasse töten umbringen crever tuer matar odio".split()
 SECOND_PERSON = "you your yours yourself u ur du dich dir dein tu toi vous tú usted eres".split()
 
 # Digits and signs that stand in for letters, and the letters they stand for.
@@ -36,6 +36,9 @@ NEAR_WORDS = 5
 # Hits are also counted in the worst stretch of this many words, which a long text cannot dilute.
 BURST_WORDS = 200
 
+# A lexicon may also list the beginnings of words at these lengths, which covers inflected forms.
+STEM_LENGTHS = (5, 7)
+
 _SIGNS = "@$!*"
 _TIERS = ("insult", "profanity", "threat", "strong", "weak", "hostile")
 
@@ -47,7 +50,7 @@ FEATURES = (
 
 
 class Lexicon(NamedTuple):
-    """The words that labelled texts tie to toxicity, by the strength of the evidence."""
+    """The words and stems that labelled texts tie to toxicity, by the strength of the evidence."""
 
     strong: tuple[str, ...] = ()
     weak: tuple[str, ...] = ()
@@ -79,13 +82,20 @@ def plain_words(texts: pa.Array) -> tuple[Tokens, np.ndarray]:
     return Tokens(encoded.dictionary, ids, tokens.bounds), np.asarray(disguised)[tokens.ids]
 
 
+def entry_forms(words: pa.Array) -> list[pa.Array]:
+    """The forms in which a lexicon may list the words: whole, and as stems that end in a hyphen."""
+    stems = (pc.utf8_slice_codeunits(words, 0, length) for length in STEM_LENGTHS)
+    return [words, *(pc.binary_join_element_wise(stem, "-", "") for stem in stems)]
+
+
 def dense_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     """One row of ``FEATURES`` per text; all zero for an empty one."""
     words, disguised = plain_words(texts)
-    rows, n_words = words.rows, words.sizes.clip(min=1)
+    rows, n_words, forms = words.rows, words.sizes.clip(min=1), entry_forms(words.distinct)
 
     def listed(vocabulary: list[str] | tuple[str, ...]) -> np.ndarray:
-        return np.asarray(pc.is_in(words.distinct, pa.array(vocabulary, pa.string())))
+        entries = pa.array(vocabulary, pa.string())
+        return np.any([np.asarray(pc.is_in(form, entries)) for form in forms], axis=0)
 
     def count(positions: np.ndarray) -> np.ndarray:
         return np.bincount(rows[positions], minlength=len(texts))

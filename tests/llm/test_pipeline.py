@@ -53,7 +53,7 @@ def test_each_stage_takes_odd_rows_and_keeps_their_columns(spark, tmp_path, name
     rows = result.collect()
     assert result.columns == docs.columns
     assert {(row.score, row.row, row.key, row.accepted) for row in rows} == {("mine",) * 4}
-    assert len(rows) == {"language": 6, "near_duplicates": 7, "mixing": 14}.get(name, 11)
+    assert len(rows) == {"language": 6, "near_duplicates": 7, "mixing": 17}.get(name, 11)
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
