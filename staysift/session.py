@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +16,8 @@ from pyspark.sql import SparkSession
 
 from staysift.errors import InvalidSettings
 
+log = logging.getLogger(__name__)
+
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 4
@@ -22,6 +26,7 @@ MAX_CONCURRENT_JOBS = 4
 def build_session(app_name: str = "staysift") -> SparkSession:
     """The running session, or a new one. Master and resources are left to ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name)
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     return builder.config("spark.sql.session.timeZone", "UTC").getOrCreate()
 
 
@@ -36,6 +41,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not _is_local(spark):
             raise InvalidSettings("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="staysift-")
+    if folder.startswith("file:") and not _is_local(spark):
+        _warn_of_local_folder(folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -78,5 +85,10 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
         return [job.result() for job in running]
 
 
+@cache
+def _warn_of_local_folder(folder: str) -> None:
+    log.warning("spark.checkpoint.dir is %s; every executor must have that folder mounted", folder)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
