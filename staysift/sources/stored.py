@@ -14,20 +14,18 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from staysift.errors import MissingInput
-from staysift.operators.joins import join_lookup
 from staysift.sources import files
+from staysift.sources.key_ranges import RANGE_ROWS, KeyRanges
 
 FULL, CHANGES = "full", "changes"
 
-# After this many upserts the next one rewrites the table, so that reads stay cheap.
-MAX_CHANGE_SETS = 16
+# Markers are filed in nested folders of this many entries, so the newest is found in a few listings.
+_FAN_OUT = 32
 
 _commit_lock = threading.Lock()
 
@@ -49,32 +47,36 @@ class VersionedFolder:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def versions(self) -> list[Version]:
-        """All committed versions, oldest first."""
-        markers = files.names_in(self.spark, f"{self.path}/_commits")
-        return [
-            Version(int(number), kind, f"{self.path}/{folder}", tag)
-            for number, kind, folder, tag in (name.split("-", 3) for name in markers)
-        ]
+    def history(self, shelf: str = "_commits") -> Iterator[Version]:
+        """The committed versions, newest first. Older ones are listed only when they are reached."""
+        for name in reversed(files.names_in(self.spark, f"{self.path}/{shelf}")):
+            if name.startswith("from"):
+                yield from self.history(f"{shelf}/{name}")
+            else:
+                number, kind, folder, tag = name.split("-", 3)
+                yield Version(int(number), kind, f"{self.path}/{folder}", tag)
 
     def latest(self) -> Version | None:
-        return next(reversed(self.versions()), None)
+        return next(self.history(), None)
 
     def ends_with(self, tag: str) -> bool:
         """Whether the last write carries this tag, so that a rerun can skip it."""
         latest = self.latest()
         return latest is not None and latest.tag == tag
 
-    def current(self) -> list[Version]:
-        """The versions that make up the content: the last full one and the changes since."""
-        versions = self.versions()
-        full = [position for position, version in enumerate(versions) if version.kind == FULL]
-        return versions[max(full, default=0) :]
+    def current(self) -> list[str]:
+        """The folders that make up the content, newest first: the changes since the last full one."""
+        folders = []
+        for version in self.history():
+            folders.append(version.folder)
+            if version.kind == FULL:
+                break
+        return folders
 
     def superseded(self) -> list[str]:
         """The folders that no longer count, for a retention job to expire."""
-        versions, current = self.versions(), self.current()
-        return [version.folder for version in versions if version not in current]
+        versions, current = list(self.history()), set(self.current())
+        return [version.folder for version in versions if version.folder not in current]
 
     @contextmanager
     def new_version(self, kind: str = FULL, tag: str = "") -> Iterator[str]:
@@ -84,19 +86,23 @@ class VersionedFolder:
         with _commit_lock:
             latest = self.latest()
             number = latest.number + 1 if latest else 0
-            files.create(self.spark, f"{self.path}/_commits/{number:010d}-{kind}-{name}-{tag}")
+            shelf = "/".join(f"from{number - number % _FAN_OUT**up:010d}" for up in (3, 2, 1))
+            marker = f"{number:010d}-{kind}-{name}-{tag}"
+            files.create(self.spark, f"{self.path}/_commits/{shelf}/{marker}")
 
 
 class StoredTable(VersionedFolder):
-    """A Parquet table. With ``keys``, the row written last stands for its key.
+    """A Parquet table that is either replaced and appended to, or has ``keys`` and is upserted.
 
     A write whose ``tag`` equals that of the last write is skipped. That makes a micro-batch or a
     stage that is run again after a stop take effect exactly once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), range_rows: int = RANGE_ROWS
+    ):
         super().__init__(spark, path)
-        self.keys = list(keys)
+        self.keys, self.range_rows = list(keys), range_rows
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), tag: str = "") -> None:
         """Make these rows the whole table."""
@@ -107,50 +113,43 @@ class StoredTable(VersionedFolder):
         self._write(rows, CHANGES, tag)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
-        """Insert or replace one row per key. Only these rows are written, not the table."""
-        if len(self.current()) <= MAX_CHANGE_SETS:
-            self._write(rows, CHANGES, tag)
-        else:
-            self._write(_last_per_key(_stack([*self._parts()[0], rows]), self.keys), FULL, tag)
+        """Insert or replace one row per key. Only the key ranges of these rows are touched."""
+        latest = self.latest()
+        if tag and latest and latest.tag == tag:
+            return
+        layout = self._layout(latest) if latest else {"schema": rows.schema.jsonValue(), "keys": self.keys}
+        with self.new_version(CHANGES, tag) as folder:
+            layout |= KeyRanges(self.spark, self.path, **layout).add(rows, folder, self.range_rows)
+            files.create(self.spark, f"{folder}/_layout.json", json.dumps(layout))
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The table as it is now; later writes do not change the result.
 
-        ``only`` holds distinct values of some key columns, and narrows the read to those.
+        ``only`` holds values of some key columns, and narrows the read to those. If the first key is
+        among them, the files of other key ranges are not opened.
         """
-        parts, keys = self._parts()
-        rows = _stack(parts)
-        if only is not None:
-            rows = join_lookup(rows, only, only.columns).select(rows.columns)
-        return _last_per_key(rows, keys) if len(parts) > 1 else rows.drop("_version")
-
-    def _parts(self) -> tuple[list[DataFrame], list[str]]:
-        folders = [version.folder for version in self.current()]
-        if not folders:
+        layout = self._layout(self.latest())
+        if layout["keys"]:
+            return KeyRanges(self.spark, self.path, **layout).read(only)
+        return self.spark.read.schema(StructType.fromJson(layout["schema"])).parquet(*self.current())
+
+    def current(self) -> list[str]:
+        latest = self.latest()
+        if latest is None or not (layout := self._layout(latest))["keys"]:
+            return super().current()
+        return sorted({latest.folder, *KeyRanges(self.spark, self.path, **layout).folders()})
+
+    def _layout(self, version: Version | None) -> dict:
+        if version is None:
             raise MissingInput(f"no stored table at {self.path}")
-        layout = json.loads(files.read_text(self.spark, f"{folders[-1]}/_layout.json"))
-        reader = self.spark.read.schema(StructType.fromJson(layout["schema"]))
-        if not layout["keys"]:
-            return [reader.parquet(*folders)], []
-        return [reader.parquet(folder) for folder in folders], layout["keys"]
+        return json.loads(files.read_text(self.spark, f"{version.folder}/_layout.json"))
 
     def _write(
         self, rows: DataFrame, kind: str, tag: str, partition_by: Sequence[str] = ()
     ) -> None:
         if tag and self.ends_with(tag):
             return
-        layout = {"schema": rows.schema.jsonValue(), "keys": self.keys}
+        layout = {"schema": rows.schema.jsonValue(), "keys": []}
         with self.new_version(kind, tag) as folder:
             rows.write.partitionBy(*partition_by).parquet(folder)
             files.create(self.spark, f"{folder}/_layout.json", json.dumps(layout))
-
-
-def _stack(parts: Sequence[DataFrame]) -> DataFrame:
-    numbered = (part.withColumn("_version", F.lit(number)) for number, part in enumerate(parts))
-    return reduce(DataFrame.unionByName, numbered)
-
-
-def _last_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc("_version"))
-    ranked = rows.withColumn("_version", F.row_number().over(newest_first))
-    return ranked.where(F.col("_version") == 1).drop("_version")

@@ -12,15 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staysift.frames import collect_at_most, materialize
+from staysift.frames import materialize
 from staysift.operators.evaluation import class_report, count_calls
+from staysift.operators.joins import join_lookup
 from staysift.operators.scoring import screen
 from staysift.operators.submissions import decisions, scorable
+from staysift.session import task_slots
 from staysift.sources.models import load_model
 from staysift.sources.stored import StoredTable
 from staysift.streaming.runner import results, to_batches
 
-MAX_SLOTS_PER_BATCH = 100_000
+# A post's audits and versions are paired in tiles of about this many of each.
+TILE_ROWS = 256
+
+# The log's time slots get folders of their own as soon as they have about this many rows.
+SLOT_ROWS = 10_000
 
 
 def report_on_audits(audits: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -52,7 +58,8 @@ def pair_audits_with_verdicts(
     """
     spark = feed.sparkSession
     model = load_model(spark, model_location, model_name)
-    seen, pairs = StoredTable(spark, f"{output}/seen"), results(spark, output)
+    seen = StoredTable(spark, f"{output}/seen", ["slot", "post_id", "is_audit", "id"], SLOT_ROWS)
+    pairs = results(spark, output)
 
     decided = decisions(audits).selectExpr("true", "audit_id", "post_id", "decided_at", "label")
     screened = screen(scorable(feed, ["post_id", "received_at"]), model).selectExpr(
@@ -70,29 +77,51 @@ def pair_audits_with_verdicts(
         if seen.latest():
             old = materialize(_related(seen, new))
             new = materialize(new.join(old, ["is_audit", "id"], "left_anti"))
-        found = _pairs(new, new.unionByName(old), days).union(_pairs(old, new, days))
         # The log comes last: until it is written, a repeated batch finds the same pairs.
-        pairs.append(found, tag)
-        seen.append(new, tag)
+        pairs.append(new_pairs(new, old, days), tag)
+        seen.upsert(new, tag)
 
     return to_batches(events, store, output, interval, "append")
 
 
+def new_pairs(new: DataFrame, old: DataFrame, days: int) -> DataFrame:
+    """The pairs of an audit and a version of which at least one is among the new events.
+
+    A post with many events is cut into a grid of tiles. Each audit goes to one row of tiles and each
+    version to one column, so every pair meets once and no task gets the whole post.
+    """
+    events = new.withColumn("is_new", F.lit(True)).unionByName(old.withColumn("is_new", F.lit(False)))
+    is_audit, is_new = F.col("is_audit"), F.col("is_new")
+    grids = events.groupBy("post_id").agg(
+        F.ceil(F.count_if(is_audit) / TILE_ROWS).alias("height"),
+        F.ceil(F.count_if(~is_audit) / TILE_ROWS).alias("width"),
+    )
+    tiled = join_lookup(events, grids.where("height * width > 1"), ["post_id"], "left")
+    for axis, size, picks_one in (("row", "height", is_audit), ("column", "width", ~is_audit)):
+        count = F.coalesce(size, F.lit(1))
+        places = F.when(picks_one, F.array(F.pmod(F.xxhash64("id"), count)))
+        tiled = tiled.withColumn(axis, F.explode(places.otherwise(F.sequence(F.lit(0), count - 1))))
+    of_old_audits = _pairs(tiled.where(~is_new), tiled.where(is_new), days)
+    return _pairs(tiled.where(is_new), tiled, days).union(of_old_audits)
+
+
 def _related(seen: StoredTable, events: DataFrame) -> DataFrame:
     """The logged events that may be copies or partners of these."""
-    slots = collect_at_most(events.select("slot").distinct(), MAX_SLOTS_PER_BATCH, "time slots")
-    nearby = sorted({slot + step for (slot,) in slots for step in (-1, 0, 1)})
-    return seen.read(only=events.select("post_id").distinct()).where(F.col("slot").isin(nearby))
+    nearby = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
+    return seen.read(only=events.select(nearby, "post_id").distinct())
 
 
 def _pairs(audits_of: DataFrame, versions_of: DataFrame, days: int) -> DataFrame:
     """An audit meets only the versions in its own time slot and the one before."""
+    keys, tasks = ["post_id", "slot", "row", "column"], task_slots(audits_of.sparkSession)
     both_slots = F.explode(F.array(F.col("slot") - 1, "slot"))
-    audits = audits_of.where("is_audit").withColumn("slot", both_slots).alias("audit")
-    versions = versions_of.where("NOT is_audit").alias("version")
+    # Few rows can make many pairs, so the partitions are not merged by their size.
+    audits = audits_of.where("is_audit").withColumn("slot", both_slots).repartition(tasks, *keys)
+    versions = versions_of.where("NOT is_audit").repartition(tasks, *keys)
     decided_at = F.col("audit.time")
     return (
-        audits.join(versions, ["post_id", "slot"])
+        audits.alias("audit")
+        .join(versions.alias("version"), keys)
         .where(F.col("version.time").between(decided_at - timedelta(days=days), decided_at))
         .select("audit.id", "version.id", "audit.call", "version.call")
         .toDF("audit_id", "submission_id", "actual", "prediction")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from staysift.errors import InvalidSettings, MissingInput
 from staysift.frames import local_table
 from staysift.session import shared_folder
-from staysift.sources import stored
+from staysift.sources import files, key_ranges
 from staysift.sources.stored import StoredTable
 from tests.support import rows_of
 
@@ -33,7 +33,7 @@ def test_replacing_keeps_earlier_readers_and_foreign_files(spark, tmp_path):
     before = table.read()
     table.replace(pairs(spark), partition_by=["value"])
     assert (rows_of(before), rows_of(table.read())) == ([(1, "old")], [])
-    assert table.superseded() == [table.versions()[0].folder]
+    assert table.superseded() == [list(table.history())[-1].folder]
     assert (tmp_path / "notes.txt").exists()
 
 
@@ -45,7 +45,7 @@ def test_a_repeated_tag_writes_once(spark, tmp_path):
 
 
 def test_upserts_keep_the_last_row_per_key_across_a_rewrite(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(key_ranges, "MAX_CHANGE_SETS", 2)
     table = StoredTable(spark, str(tmp_path), ["key"])
     for number in range(1, 6):
         table.upsert(pairs(spark, (0, f"v{number}"), (number, "once")))
@@ -55,6 +55,46 @@ def test_upserts_keep_the_last_row_per_key_across_a_rewrite(spark, tmp_path, mon
     assert rows_of(reader.read(only=pairs(spark, (0, ""), (9, "")).select("key"))) == [(0, "v5")]
 
 
+def test_a_small_load_reads_and_rewrites_only_its_own_key_range(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_ranges, "MAX_CHANGE_SETS", 1)
+    table = StoredTable(spark, str(tmp_path), ["key"], range_rows=100)
+    table.upsert(pairs(spark))
+    assert table.read().isEmpty()
+    table.upsert(pairs(spark, *((key, "old") for key in range(1_000))))
+    for value in ("new", "newer"):
+        table.upsert(pairs(spark, (500, value)))
+    rewritten = table.latest().folder
+    assert 1 < spark.read.parquet(rewritten).count() <= 120
+
+    own = table.read(only=pairs(spark, (500, "")).select("key"))
+    assert rows_of(own) == [(500, "newer")]
+    assert all(rewritten in name for name in own.inputFiles())
+    assert rows_of(table.read().groupBy("value").count()) == [("newer", 1), ("old", 999)]
+
+
+def test_finding_the_latest_commit_does_not_list_the_history(spark, monkeypatch):
+    folders, listed = {}, []
+
+    def create(_, path):
+        while "/" in path:
+            path, _, name = path.rpartition("/")
+            folders.setdefault(path, set()).add(name)
+
+    def names_in(_, folder):
+        listed.extend(names := sorted(folders.get(folder, ())))
+        return names
+
+    monkeypatch.setattr(files, "create", create)
+    monkeypatch.setattr(files, "names_in", names_in)
+    table = StoredTable(spark, "table")
+    for _ in range(5_000):
+        with table.new_version():
+            pass
+    listed.clear()
+    assert table.latest().number == 4_999 and len(listed) < 100
+    assert [version.number for version in table.history()] == list(reversed(range(5_000)))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InvalidSettings, match="spark.checkpoint.dir"):
