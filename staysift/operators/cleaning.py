@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from staysift.frames import named
-from staysift.functions.labels import pair_code, pair_codes
+from staysift.functions.labels import pair_code, pair_codes, within_one_pair
 from staysift.functions.text import has_content, stripped
 from staysift.operators.columns import Roles, roles_by_position, roles_by_profile
 from staysift.operators.splitting import ROW_ID, class_sizes, stratified_split, with_row_ids
@@ -29,12 +29,20 @@ from staysift.settings import SplitSettings
 
 
 def prepare(
-    raw: DataFrame, id_column: str | None = None, settings: SplitSettings = SplitSettings()
+    raw: DataFrame,
+    id_column: str | None = None,
+    settings: SplitSettings = SplitSettings(),
+    labels_as_text: bool = False,
 ) -> DataFrame:
-    """The lenient way. Labels become ``'1'`` and ``'0'`` if all lie within one known pair."""
+    """The lenient way. Labels become ``'1'`` and ``'0'`` if all lie within one known pair.
+
+    Labels that are not text keep their type and its order, unless ``labels_as_text`` is set.
+    """
     corpus = labelled_pairs(raw, roles_by_profile(raw), [id_column] if id_column else [])
     if isinstance(corpus.schema["label"].dataType, StringType):
         corpus = corpus.withColumn("label", F.lower("label"))
+    elif labels_as_text:
+        corpus = corpus.withColumn("label", F.col("label").cast("string"))
     if not id_column:
         corpus = with_row_ids(corpus)
     sizes = class_sizes(corpus)
@@ -75,6 +83,18 @@ def labelled_pairs(raw: DataFrame, roles: Roles, keep: Sequence[str] = ()) -> Da
     )
 
 
+def encoded_pairs(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The rows of :func:`prepare` before the split, with ``text_index`` and ``label_index``.
+
+    These are the positions, from 0, of the two columns that were chosen.
+    """
+    roles = roles_by_profile(raw)
+    corpus, word = labelled_pairs(raw, roles, keep), F.lower(F.col("label").cast("string"))
+    is_pair = corpus.agg(within_one_pair(word)).first()[0]
+    indexes = {f"{role}_index": F.lit(raw.columns.index(name)) for role, name in roles._asdict().items()}
+    return corpus.withColumns({"label": pair_code(word) if is_pair else word, **indexes})
+
+
 def all_present(table: DataFrame, names: Sequence[str]) -> Column:
     """Whether none of the columns is null or NaN."""
     types = dict(table.dtypes)

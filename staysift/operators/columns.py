@@ -108,6 +108,13 @@ def resolve_roles(profiles: DataFrame) -> DataFrame:
     return chosen.select("dataset", F.inline("choices")).withColumn("status", status)
 
 
+def usable_roles(resolved: DataFrame) -> DataFrame:
+    """``text_index`` and ``label_index`` of the datasets that :func:`resolve_roles` can use by profile."""
+    usable = resolved.where((F.col("fallback") == "profile") & (F.col("status") == "ok"))
+    indexes = (F.col(f"{role}.column_index").alias(f"{role}_index") for role in Roles._fields)
+    return usable.select("dataset", *indexes)
+
+
 def _named_roles(names: Sequence[str]) -> tuple[str | None, str | None]:
     text = next((name for name in names if name.lower() in TEXT_NAMES), None)
     return text, next((name for name in names if name.lower() in LABEL_NAMES), None)

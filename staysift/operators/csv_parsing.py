@@ -22,24 +22,26 @@ MAX_WHOLE_FILE_BYTES = 16 << 20
 LINES_PER_PIECE = 997
 
 
-def parse_files(small_files: DataFrame, lines_of_large_files: DataFrame) -> DataFrame:
+def parse_files(small_files: DataFrame, lines_of_other_files: DataFrame | None) -> DataFrame:
     """Parse files that are given whole, in ``csv_text``, and files that are given by ``line``.
 
-    Lines are ordered by ``split`` and ``number``, and ``path`` tells their files apart.
+    Lines are ordered by ``split`` and ``number``, and ``path`` tells their files apart. Joined by LF
+    they are the whole file, unless its ``size`` is given: then a byte-order mark and a final LF have
+    been left out. A null line makes its file ``unreadable``.
     """
     parsed = _parse_whole(small_files)
-    if lines_of_large_files.isEmpty():
+    if lines_of_other_files is None:
         return parsed
-    return parsed.unionByName(_parse_lines(lines_of_large_files))
+    return parsed.unionByName(_parse_lines(lines_of_other_files))
 
 
 def parse_archive(archive: DataFrame) -> DataFrame:
     """Parse a table that has a row per file, with its ``file_id`` and ``csv_text``."""
     files = archive.withColumn("path", F.col("file_id"))
     is_small = F.octet_length("csv_text") <= MAX_WHOLE_FILE_BYTES
-    lines = F.posexplode(F.split(F.regexp_replace("csv_text", r"\A\x{FEFF}", ""), "\n"))
-    large = files.where(~is_small).select("*", lines.alias("number", "line")).drop("csv_text")
-    return parse_files(spread(files.where(is_small)), large.withColumn("split", F.lit(0)))
+    lines = F.posexplode(F.split("csv_text", "\n")).alias("number", "line")
+    large = files.where(~is_small).select("*", F.lit(0).alias("split"), lines).drop("csv_text")
+    return parse_files(spread(files.where(is_small)), None if large.isEmpty() else large)
 
 
 def _parse_whole(files: DataFrame) -> DataFrame:
@@ -62,7 +64,9 @@ def _parse_lines(lines: DataFrame) -> DataFrame:
 
     Every block of a file gets the file's header, and a defect that is found in any of its blocks.
     """
-    file = [name for name in lines.columns if name not in ("split", "number", "line")]
+    if "size" not in lines.columns:
+        lines = lines.withColumn("size", F.lit(None).cast("bigint"))
+    file = [name for name in lines.columns if name not in ("size", "split", "number", "line")]
     text, rows, block = F.col("text"), F.col("rows"), F.col("block")
     blocks = materialize(
         _whole_records(lines, file).select(
@@ -71,8 +75,9 @@ def _parse_lines(lines: DataFrame) -> DataFrame:
     )
     has_rows = F.when(F.size(rows) > 0, block)
     header = F.min_by(header_of(rows), has_rows)
+    malformed = defect(F.bool_or("is_open"), header, F.max(widest(rows)))
     summaries = blocks.groupBy("path").agg(
-        defect(F.bool_or("is_open"), header, F.max(widest(rows))).alias("defect"),
+        F.when(F.bool_or(rows.isNull()), "unreadable").otherwise(malformed).alias("defect"),
         header.alias("header"),
         F.min(has_rows).alias("header_block"),
     )
@@ -87,14 +92,18 @@ def _whole_records(lines: DataFrame, file: Sequence[str]) -> DataFrame:
 
     def regroup(rows: DataFrame, key: str, text: Column) -> DataFrame:
         # Parsing costs far more than its input's size suggests, so the partitions are not merged.
-        return rows.repartition(slots, "path", key).groupBy(*file, key).agg(text.alias("text"))
+        groups = rows.repartition(slots, "path", key).groupBy(*file, "size", key)
+        return groups.agg(text.alias("text"))
 
     piece = F.struct("split", F.expr(f"number div {LINES_PER_PIECE}"))
-    numbered = lines.withColumn("piece", piece)
+    may_have_mark = F.col("size").isNull() & (F.col("number") == 0)
+    line = F.when(may_have_mark, F.regexp_replace("line", r"\A\x{FEFF}", "")).otherwise(F.col("line"))
+    numbered = lines.withColumns({"piece": piece, "line": line})
     pieces = materialize(regroup(numbered, "piece", _joined("number", "line")))
     placed = join_lookup(pieces, _blocks_of_pieces(pieces), ["path", "piece"])
+    ending = F.when(F.bool_and("has_line_break"), "\n").otherwise("")
     # Lines come without the file's byte-order mark. The leading line break keeps any other.
-    return regroup(placed, "block", F.concat(F.lit("\n"), _joined("piece", "text"), F.lit("\n")))
+    return regroup(placed, "block", F.concat(F.lit("\n"), _joined("piece", "text"), ending))
 
 
 def _blocks_of_pieces(pieces: DataFrame) -> DataFrame:
@@ -103,12 +112,16 @@ def _blocks_of_pieces(pieces: DataFrame) -> DataFrame:
     Each piece is tried from both starting states. If it ends the same way, it settles the state.
     Otherwise it passes the state on or flips it. So the state after a piece is the parity of the
     pieces that end open when started outside, counted from the last one that settled it. Only
-    these two flags per piece go through the window.
+    these two flags and a length per piece go through the window.
+
+    ``has_line_break`` tells whether the file has one after the piece.
     """
     text, ends_open = F.col("text"), F.col("ends_open")
     flags = pieces.select(
         "path",
         "piece",
+        "size",
+        (F.octet_length(text) + 1).alias("length"),
         ends_inside_quotes(text).cast("int").alias("ends_open"),
         ends_inside_quotes(text, starts_inside=True).cast("int").alias("stays_open"),
     )
@@ -117,14 +130,18 @@ def _blocks_of_pieces(pieces: DataFrame) -> DataFrame:
     inside_after = (F.col("n_open") - F.zeroifnull(F.max(settled_at).over(so_far))) % 2 == 1
     starts_outside = ~F.col("inside_before").eqNullSafe(True)
     block = F.max(F.when(starts_outside, F.col("piece"))).over(so_far)
+    # If the last line has its break, the lines lack only the three bytes of a mark, or none.
+    is_complete = (F.col("size") - F.sum("length").over(so_far)).isin(0, 3).eqNullSafe(True)
+    has_line_break = F.lead("piece").over(so_far).isNotNull() | is_complete
     return (
-        flags.withColumn("n_open", F.sum(ends_open).over(so_far))
+        flags.withColumns({"n_open": F.sum(ends_open).over(so_far), "has_line_break": has_line_break})
         .withColumn("inside_after", inside_after)
         .withColumn("inside_before", F.lag("inside_after").over(so_far))
-        .select("path", "piece", block.alias("block"))
+        .select("path", "piece", "has_line_break", block.alias("block"))
     )
 
 
 def _joined(order: str, text: str) -> Column:
-    """Aggregate: the texts in order, with line breaks between them."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], "\n")
+    """Aggregate: the texts in order, with line breaks between them; null if one of them is."""
+    in_order = F.sort_array(F.collect_list(F.struct(order, text)))[text]
+    return F.when(F.count(text) == F.count("*"), F.array_join(in_order, "\n"))

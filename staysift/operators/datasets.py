@@ -7,6 +7,7 @@ hot spot.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,10 +60,41 @@ def record_counts(parsed: DataFrame) -> DataFrame:
 
 
 def records(checked: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The records of the accepted files as string columns. Short records get nulls."""
+    """The records of the accepted files as string columns. Short records get nulls.
+
+    Of names that are equal but for case the leftmost stays, and later ones get ``.1``, ``.2``, ...
+    """
+    unique: dict[str, str] = {}
+    for name in names:
+        candidates = (f"{name}.{number}" if number else name for number in count())
+        chosen = next(each for each in candidates if each.lower() not in unique)
+        unique[chosen.lower()] = chosen
     rows = accepted(checked).select(*keep, F.explode("records").alias("_record"))
     values = rows.select(*keep, F.transform("_record", field_value).alias("_values"))
-    return values.select(*keep, *(F.get("_values", i).alias(name) for i, name in enumerate(names)))
+    fields = (F.get("_values", i).alias(name) for i, name in enumerate(unique.values()))
+    return values.select(*keep, *fields)
+
+
+def string_records(checked: DataFrame) -> DataFrame:
+    """The :func:`records` of one dataset under its own header."""
+    first = accepted(checked).select("header").first()
+    if first is None:
+        raise UnusableData("need at least one sound CSV file")
+    return records(checked, first.header)
+
+
+def labelled_records(checked: DataFrame, roles: DataFrame) -> DataFrame:
+    """The ``dataset``, ``text`` and ``label`` of the records of the datasets that have ``roles``.
+
+    ``roles`` has one row per dataset with ``text_index`` and ``label_index``. A file without records
+    gives one row of nulls, with ``is_record`` false.
+    """
+    files = join_lookup(accepted(checked), roles, ["dataset"])
+    return files.withColumn("record", F.explode_outer("records")).select(
+        "dataset",
+        *(_field(F.col(f"{role}_index")).alias(role) for role in ("text", "label")),
+        F.col("record").isNotNull().alias("is_record"),
+    )
 
 
 def cells(checked: DataFrame) -> DataFrame:
@@ -101,27 +133,19 @@ def typed_records(checked: DataFrame) -> DataFrame:
     columns = sorted(column_types(checked).collect())
     if len({column.dataset for column in columns}) != 1:
         raise UnusableData("need sound CSV files of exactly one dataset")
-    names = [column.column_name for column in columns]
-    if len(set(map(str.lower, names))) < len(names):
-        raise UnusableData(f"the header names a column twice: {names}")
-    casts = (named(c.column_name).cast(c.column_type).alias(c.column_name) for c in columns)
-    return records(checked, names).select(*casts)
+    strings = records(checked, [column.column_name for column in columns])
+    typed = zip(strings.columns, (column.column_type for column in columns))
+    return strings.select(*(named(name).cast(sql_type).alias(name) for name, sql_type in typed))
 
 
 def label_mappings(checked: DataFrame, roles: DataFrame) -> DataFrame:
     """Per dataset and ``raw_label``, the ``label`` that it becomes and its number of rows.
 
-    ``roles`` has one row per dataset with ``text_index`` and ``label_index``. ``mapped`` tells
-    whether the dataset's labels all lie within one known pair and so become 1 and 0.
+    ``roles`` is as for :func:`labelled_records`. ``mapped`` tells whether the dataset's labels all lie
+    within one known pair and so become 1 and 0.
     """
-    files = join_lookup(accepted(checked), roles, ["dataset"])
-    counts = materialize(
-        files.withColumn("record", F.explode("records"))
-        .where(_field(F.col("text_index")).isNotNull())
-        .groupBy("dataset", _field(F.col("label_index")).alias("raw_label"))
-        .agg(F.count("*").alias("n_rows"))
-        .dropna(subset="raw_label")
-    )
+    pairs = labelled_records(checked, roles).dropna().withColumnRenamed("label", "raw_label")
+    counts = materialize(pairs.groupBy("dataset", "raw_label").agg(F.count("*").alias("n_rows")))
     word = F.lower("raw_label")
     domains = counts.groupBy("dataset").agg(within_one_pair(word).alias("mapped"))
     label = F.when(F.col("mapped"), pair_code(word)).otherwise(word)

@@ -5,19 +5,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staysift.errors import UnusableData
 from staysift.frames import cached, materialize
 from staysift.operators import csv_parsing, datasets
-from staysift.sources import files
-from staysift.sources.deliveries import (
-    REVIEW_HEADER,
-    many_files,
-    read_large_files,
-    read_small_files,
-)
+from staysift.sources import deliveries, files
+from staysift.sources.deliveries import CSV_ENDINGS, REVIEW_HEADER, is_compressed, many_files
 from staysift.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -25,11 +21,29 @@ log = logging.getLogger(__name__)
 RECORDS, QUARANTINE = "records", "quarantine"
 
 
-def parse_paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Parse the CSV files at or under the paths: small ones whole, and large ones in parallel."""
+def parse_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Parse every CSV file at or under the path. Those that cannot be read have a ``defect``."""
+    listed = list(files.walk(spark, path))
+    parsed, unread = parse_listed(spark, [path], listed), deliveries.unread_files(spark, path, listed)
+    return parsed if unread is None else parsed.unionByName(unread, allowMissingColumns=True)
+
+
+def parse_listed(
+    spark: SparkSession, paths: Sequence[str], listed: Sequence[files.Listed]
+) -> DataFrame:
+    """Parse the files at or under the paths: small plain ones whole, and the others in parallel.
+
+    ``listed`` says which files are there, and so which readers are needed.
+    """
     limit = csv_parsing.MAX_WHOLE_FILE_BYTES
-    small, large = read_small_files(spark, paths, limit), read_large_files(spark, paths, limit)
-    return csv_parsing.parse_files(small, large)
+    by_line = []
+    if any(size > limit and not is_compressed(path) for path, size in listed):
+        by_line.append(deliveries.read_large_files(spark, paths, limit))
+    if any(is_compressed(path) for path, _ in listed):
+        by_line.append(deliveries.read_compressed_files(spark, paths))
+    pool = partial(DataFrame.unionByName, allowMissingColumns=True)
+    small = deliveries.read_small_files(spark, paths, limit)
+    return csv_parsing.parse_files(small, reduce(pool, by_line) if by_line else None)
 
 
 def load_deliveries(
@@ -37,12 +51,13 @@ def load_deliveries(
 ) -> int:
     """Load the CSV files of a folder, replacing an earlier load, and return the number of rows.
 
-    Records go to ``<output>/records``. A file that is broken or has another header is refused as a
-    whole and listed with the reason in ``<output>/quarantine``; the file itself stays where it is.
+    Records go to ``<output>/records``. A file that is broken, empty, hidden by its name or has
+    another header is refused as a whole and listed with the reason in ``<output>/quarantine``; the
+    file itself stays where it is.
     """
     records = StoredTable(spark, f"{output}/{RECORDS}")
     files.require(spark, folder, "folder of CSV files")
-    with many_files(spark), cached(parse_paths(spark, [folder])) as parsed:
+    with many_files(spark), cached(parse_folder(spark, folder)) as parsed:
         checked = datasets.with_status(parsed, header)
         StoredTable(spark, f"{output}/{QUARANTINE}").replace(datasets.refused(checked))
         records.replace(datasets.records(checked, header, keep=["file_id"]))
@@ -53,7 +68,7 @@ def load_deliveries(
 
 @dataclass(frozen=True)
 class RawTable:
-    """Where a job finds its input: Parquet, a stored table, or a CSV file or folder of them.
+    """Where a job finds its input: Parquet, a stored table, or CSV files, also compressed.
 
     ``id_column`` names a column of unique ids, if there is one. CSV with a declared ``header`` is
     read as strings; otherwise the first sound file gives the header and all records give the types.
@@ -68,19 +83,38 @@ class RawTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         files.require(spark, self.path, "input table")
-        if self.is_csv or self.path.lower().endswith(".csv"):
+        if self.is_csv or self.path.lower().endswith(CSV_ENDINGS):
             return self._read_csv(spark)
         stored = StoredTable(spark, self.path)
         return stored.read() if stored.latest() else spark.read.parquet(self.path)
 
-    def _read_csv(self, spark: SparkSession) -> DataFrame:
+    def checked_files(self, spark: SparkSession) -> DataFrame:
+        """The parsed CSV files with their status, after dealing with the refused ones."""
         with many_files(spark):
-            parsed = materialize(parse_paths(spark, [self.path]))
+            parsed = materialize(parse_folder(spark, files.require(spark, self.path, "CSV input")))
         checked = datasets.with_status(parsed, self.header)
         if self.quarantine:
             StoredTable(spark, self.quarantine).replace(datasets.refused(checked))
         elif broken := datasets.refused(checked).first():
             raise UnusableData(f"cannot read {broken.path}: {broken.reason}")
+        return checked
+
+    def _read_csv(self, spark: SparkSession) -> DataFrame:
+        checked = self.checked_files(spark)
         if self.header:
             return datasets.records(checked, self.header)
         return datasets.typed_records(checked)
+
+
+def load_exports(spark: SparkSession, path: str, output: str, header: Sequence[str]) -> int:
+    """Store the records of a bulk export, each with its ``file_name``, and return their number.
+
+    The export is a CSV file or a folder of them, plain or compressed. Unlike deliveries its files
+    belong together, so one that cannot be read is an error.
+    """
+    checked = RawTable(path, header=tuple(header)).checked_files(spark)
+    table = StoredTable(spark, output)
+    table.replace(datasets.records(checked, header, keep=["file_name"]))
+    n_rows = table.read().count()
+    log.info("loaded %d rows from %s", n_rows, path)
+    return n_rows

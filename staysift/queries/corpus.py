@@ -53,8 +53,8 @@ def prepare_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 def prepare_by_profile(spark: SparkSession, root: str) -> DataFrame:
     """The partner's export, prepared and split with the columns that its profile points to."""
-    corpus = cleaning.prepare(Warehouse(spark, root).table("partner_reviews"), "row_no")
-    return corpus.withColumn("label", F.col("label").cast("string"))
+    export = Warehouse(spark, root).table("partner_reviews")
+    return cleaning.prepare(export, "row_no", labels_as_text=True)
 
 
 def preprocess_corpus(spark: SparkSession, root: str) -> DataFrame:

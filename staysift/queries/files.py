@@ -5,14 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staysift.frames import materialize
 from staysift.operators import columns, datasets
-from staysift.operators.csv_parsing import parse_archive
 from staysift.plans import ingest
-from staysift.queries.inputs import main_deliveries
+from staysift.queries.inputs import checked_files, dataset_roles, main_deliveries, parsed_files
 from staysift.session import scratch_folder
 from staysift.sources.stored import StoredTable
-from staysift.sources.warehouse import Warehouse
 
 
 def load_review_files(spark: SparkSession, root: str) -> DataFrame:
@@ -24,17 +21,17 @@ def load_review_files(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_review_files(spark: SparkSession, root: str) -> DataFrame:
     """For every delivered file, whether it would load, and with how many records."""
-    return datasets.record_counts(_parsed_files(spark, root))
+    return datasets.record_counts(parsed_files(spark, root))
 
 
 def infer_column_types(spark: SparkSession, root: str) -> DataFrame:
     """Each dataset's schema as all of its records show it, with the number of missing values."""
-    return datasets.column_types(datasets.with_status(_parsed_files(spark, root)))
+    return datasets.column_types(checked_files(spark, root))
 
 
 def resolve_columns(spark: SparkSession, root: str) -> DataFrame:
     """Each dataset's text and label column: by name, or else by profile or by position."""
-    return _roles(_checked_files(spark, root)).select(
+    return dataset_roles(checked_files(spark, root)).select(
         "dataset",
         "fallback",
         F.col("text.column_name").alias("text_column"),
@@ -45,20 +42,5 @@ def resolve_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_labels(spark: SparkSession, root: str) -> DataFrame:
     """What each label of each usable dataset becomes, which shows the values that block 1/0."""
-    files = _checked_files(spark, root)
-    usable = _roles(files).where((F.col("fallback") == "profile") & (F.col("status") == "ok"))
-    indexes = (F.col(f"{role}.column_index").alias(f"{role}_index") for role in ("text", "label"))
-    return datasets.label_mappings(files, usable.select("dataset", *indexes))
-
-
-def _parsed_files(spark: SparkSession, root: str) -> DataFrame:
-    return parse_archive(Warehouse(spark, root).table("review_files"))
-
-
-def _checked_files(spark: SparkSession, root: str) -> DataFrame:
-    """Materialised, because finding the roles takes several passes over the records."""
-    return datasets.with_status(materialize(_parsed_files(spark, root)))
-
-
-def _roles(files: DataFrame) -> DataFrame:
-    return columns.resolve_roles(columns.profile_datasets(datasets.cells(files)))
+    files = checked_files(spark, root)
+    return datasets.label_mappings(files, columns.usable_roles(dataset_roles(files)))

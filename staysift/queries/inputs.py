@@ -7,10 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staysift.frames import materialize
 from staysift.functions.labels import binary_label
 from staysift.model import Model
+from staysift.operators import datasets
 from staysift.operators.cleaning import labelled_pairs
-from staysift.operators.columns import Roles
+from staysift.operators.columns import Roles, profile_datasets, resolve_roles
+from staysift.operators.csv_parsing import parse_archive
 from staysift.operators.samples import before_and_from
 from staysift.plans.ingest import RawTable
 from staysift.session import scratch_folder
@@ -52,3 +55,17 @@ def main_deliveries(spark: SparkSession, root: str) -> str:
     """A new folder with the archived files of the dataset ``main``."""
     archive = Warehouse(spark, root).table("review_files").where(F.col("dataset") == "main")
     return unpack(archive, f"{scratch_folder(spark, 'deliveries')}/main")
+
+
+def parsed_files(spark: SparkSession, root: str) -> DataFrame:
+    return parse_archive(Warehouse(spark, root).table("review_files"))
+
+
+def checked_files(spark: SparkSession, root: str) -> DataFrame:
+    """Materialised, because the headers are checked before the records are read."""
+    return datasets.with_status(materialize(parsed_files(spark, root)))
+
+
+def dataset_roles(checked: DataFrame) -> DataFrame:
+    """The text and label columns of each dataset, from its own header and records."""
+    return resolve_roles(profile_datasets(datasets.cells(checked)))

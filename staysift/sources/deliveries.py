@@ -1,23 +1,20 @@
 """CSV files in a folder, each described by ``file_id``, ``file_name``, ``dataset`` and ``path``.
 
 Files that are read together form one dataset. A file has an id if it is named ``<id>.csv`` or lies
-in a folder ``file_id=<id>``.
-
-Spark does not list files of zero bytes, so these are neither loaded nor refused.
+in a folder ``file_id=<id>``. Its name tells whether and how it is compressed.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
-from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staysift.frames import spread
+from staysift.frames import local_table, spread
+from staysift.functions.compression import COMPRESSED_ENDINGS, unpacked_lines
 from staysift.session import session_defaults, task_slots
 from staysift.sources import files
 from staysift.sources.warehouse import KEEP_LATE_FILES
@@ -25,9 +22,13 @@ from staysift.sources.warehouse import KEEP_LATE_FILES
 # The header of a delivery of labelled reviews.
 REVIEW_HEADER = ("deceptive", "hotel", "polarity", "source", "text")
 
+CSV_ENDINGS = (".csv", *(f".csv{ending}" for ending in COMPRESSED_ENDINGS))
+
 FILES_PER_BATCH = 20_000
 
-_FILE_ID = r"(?<=/)-?\d+(?=\.csv$)|(?<=/file_id=)-?\d+(?=/[^/]*$)"
+_FILE_ID = r"(?<=/)-?\d+(?=\.csv(?:\.\w+)?$)|(?<=/file_id=)-?\d+(?=/[^/]*$)"
+# Spark's readers pass over files and folders with such names.
+_HIDDEN = re.compile(r"/(\.|_[^/=]*(/|$))")
 
 
 def many_files(spark: SparkSession) -> AbstractContextManager:
@@ -39,63 +40,96 @@ def many_files(spark: SparkSession) -> AbstractContextManager:
     return session_defaults(spark, defaults)
 
 
+def is_compressed(path: str) -> bool:
+    return path.lower().endswith(COMPRESSED_ENDINGS)
+
+
 def read_small_files(spark: SparkSession, paths: Sequence[str], max_bytes: int) -> DataFrame:
-    """The files at or under the paths of up to ``max_bytes``, each with its ``csv_text``."""
+    """The plain files at or under the paths of up to ``max_bytes``, each with its ``csv_text``."""
     contents = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True)
-    small = contents.where(F.col("_metadata.file_size") <= max_bytes)
+    small = contents.where(~_is_compressed() & (F.col("_metadata.file_size") <= max_bytes))
     return small.select(*_description(), F.col("value").alias("csv_text"))
 
 
 def read_large_files(spark: SparkSession, paths: Sequence[str], max_bytes: int) -> DataFrame:
-    """The larger files, as one row per ``line``, which ``split`` and ``number`` put in order."""
+    """The larger plain files, as one row per ``line``, which ``split`` and ``number`` put in order.
+
+    The reader does not tell whether the last line had a line break, but the file's ``size`` does.
+    """
     lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
-    return lines.where(F.col("_metadata.file_size") > max_bytes).select(
+    return lines.where(~_is_compressed() & (F.col("_metadata.file_size") > max_bytes)).select(
         *_description(),
+        F.col("_metadata.file_size").alias("size"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("number"),
         F.col("value").alias("line"),
     )
 
 
+def read_compressed_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The compressed files by ``line``, whatever their size. A null line marks a damaged file.
+
+    A task holds a file's compressed bytes, of which Spark allows 2 GB, and unpacks them bit by bit.
+    """
+    packed = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    described = packed.where(_is_compressed()).select(*_description(), "content")
+    schema = f"{described.drop('content').schema.toDDL()}, number bigint, line binary"
+    lines = described.mapInArrow(unpacked_lines, schema)
+    return lines.withColumns({"split": F.lit(0), "line": F.col("line").cast("string")})
+
+
+def unread_files(spark: SparkSession, root: str, listed: Iterable[files.Listed]) -> DataFrame | None:
+    """The files that Spark's readers skip, with the ``defect`` ``empty`` or ``hidden_name``.
+
+    Hidden files that are not named as CSV, such as markers and checksums, are no deliveries.
+    """
+    skipped, prefix = [], len(files.qualified(spark, root))
+    for path, size in listed:
+        if _HIDDEN.search(path[prefix:] or path[path.rindex("/") :]):
+            if path.lower().endswith(CSV_ENDINGS):
+                skipped.append((path, "hidden_name"))
+        elif size == 0:
+            skipped.append((path, "empty"))
+    if not skipped:
+        return None
+    table = local_table(spark, skipped, "path string, defect string")
+    return table.select(*_description("path"), "defect")
+
+
 def stream_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of each file that appears. Files must be moved in when they are complete."""
+    """The ``path`` and ``length`` of each new file. Files must be moved in when they are complete."""
     options = {**KEEP_LATE_FILES, "maxFilesPerTrigger": FILES_PER_BATCH}
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     reader = spark.readStream.format("binaryFile").schema(schema).options(**options)
     location = files.require(spark, folder, "folder of CSV files")
-    return reader.load(location, recursiveFileLookup=True).select("path")
+    return reader.load(location, recursiveFileLookup=True).select("path", "length")
 
 
 def unpack(archive: DataFrame, folder: str) -> str:
-    """Restore archived deliveries, rows of ``file_id`` and ``csv_text``, in a new folder."""
-    contents = spread(archive.select("file_id", "csv_text"))
-    mount = files.mounted_path(archive.sparkSession, folder)
-    if mount is None:
-        # Spark adds a line break to each file, and this one never changes a file's records.
-        contents.write.partitionBy("file_id").text(folder, lineSep="\r\n")
-        return folder
-
-    # On a mounted folder, tasks write the files far faster than Spark's commit protocol would.
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file_id, content in zip(*batch.to_pydict().values()):
-                # Readers skip names that start with a dot, so they never see half a file. An empty
-                # file becomes an empty line, which means the same but is listed.
-                unfinished = Path(mount, f".{uuid.uuid4().hex}")
-                unfinished.write_bytes((content or "\n").encode())
-                unfinished.rename(Path(mount, f"{file_id}.csv"))
-            yield batch.select(["file_id"])
-
-    Path(mount).mkdir(parents=True)
-    contents.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
+    """Restore archived deliveries, rows of ``file_id`` and ``csv_text``, in a new folder.
+
+    Spark ends each file with a line break, and CRLF never changes a file's records. It cannot write
+    an empty file, so those are created apart.
+    """
+    is_empty = F.col("csv_text") == ""
+    writer = spread(archive.where(~is_empty).select("file_id", "csv_text")).write
+    # Nothing reads the folder before the job ends, so each task may move its own files into place.
+    writer = writer.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
+    writer.partitionBy("file_id").text(folder, lineSep="\r\n")
+    for (file_id,) in archive.where(is_empty).select("file_id").toLocalIterator():
+        files.create(archive.sparkSession, f"{folder}/{file_id}.csv")
     return folder
 
 
-def _description() -> list[Column]:
-    path = F.col("_metadata.file_path")
+def _is_compressed() -> Column:
+    endings = "|".join(map(re.escape, COMPRESSED_ENDINGS))
+    return F.col("_metadata.file_name").rlike(f"(?i)({endings})$")
+
+
+def _description(path: str = "_metadata.file_path") -> list[Column]:
     return [
         F.regexp_substr(path, F.lit(_FILE_ID)).try_cast("bigint").alias("file_id"),
-        F.col("_metadata.file_name"),
+        F.substring_index(path, "/", -1).alias("file_name"),
         F.lit("").alias("dataset"),
-        path.alias("path"),
+        F.col(path).alias("path"),
     ]

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from staysift.errors import MissingInput
 
 
+class Listed(NamedTuple):
+    """A file, with its qualified path and its size in bytes."""
+
+    path: str
+    size: int
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.exists(location)
@@ -28,11 +38,22 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def mounted_path(spark: SparkSession, path: str) -> str | None:
-    """The path as the operating system knows it; None if it is on HDFS, an object store or such."""
+def walk(spark: SparkSession, path: str) -> Iterator[Listed]:
+    """Every file at or under the path, also the empty and hidden ones that Spark's readers skip."""
+    system, location = _resolve(spark, path)
+    folders = [location]
+    while folders:
+        for status in system.listStatus(folders.pop()):
+            if status.isDirectory():
+                folders.append(status.getPath())
+            else:
+                yield Listed(status.getPath().toString(), status.getLen())
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, as :func:`walk` gives it."""
     system, location = _resolve(spark, path)
-    address = system.makeQualified(location).toUri()
-    return address.getPath() if address.getScheme() == "file" else None
+    return system.makeQualified(location).toString()
 
 
 def create(spark: SparkSession, path: str, content: str = "") -> None:

@@ -11,8 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from staysift.frames import cached, collect_at_most, local_table
 from staysift.operators import datasets
 from staysift.operators.cleaning import clean_strictly
-from staysift.plans.ingest import parse_paths
-from staysift.sources.deliveries import FILES_PER_BATCH, REVIEW_HEADER, many_files, stream_paths
+from staysift.plans.ingest import parse_listed
+from staysift.sources import files
+from staysift.sources.deliveries import (
+    FILES_PER_BATCH,
+    REVIEW_HEADER,
+    many_files,
+    stream_paths,
+    unread_files,
+)
 from staysift.sources.stored import StoredTable
 from staysift.streaming.runner import to_batches
 
@@ -28,23 +35,35 @@ def ingest_deliveries(
 ) -> StreamingQuery:
     """Append the complete, stripped records of each new file to ``<output>/corpus``.
 
-    Refused files are listed with the reason in ``<output>/quarantine``.
+    Refused files are listed with the reason in ``<output>/quarantine``. Spark reports neither empty
+    nor hidden files, so the folder is searched for those at the start and in every batch.
     """
-    corpus, quarantine = (StoredTable(spark, f"{output}/{name}") for name in (CORPUS, QUARANTINE))
+    corpus = StoredTable(spark, f"{output}/{CORPUS}")
+    quarantine = StoredTable(spark, f"{output}/{QUARANTINE}", keys=["path"])
+
+    def refuse_unread() -> None:
+        unread = unread_files(spark, folder, files.walk(spark, folder))
+        if unread is not None and quarantine.latest():
+            unread = unread.join(quarantine.read(only=unread.select("path")), "path", "left_anti")
+        if unread is not None and not unread.isEmpty():
+            quarantine.upsert(unread.withColumnRenamed("defect", "reason"))
 
     def store(batch: DataFrame, tag: str) -> None:
+        refuse_unread()
         arrived = collect_at_most(batch, FILES_PER_BATCH, "files in a batch")
         # Readers take paths as patterns, so their special characters are escaped.
         paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in arrived]
         if not paths:
             return
-        with many_files(spark), cached(parse_paths(spark, paths)) as parsed:
+        with many_files(spark), cached(parse_listed(spark, paths, arrived)) as parsed:
             checked = datasets.with_status(parsed, header)
-            quarantine.append(datasets.refused(checked), tag)
+            quarantine.upsert(datasets.refused(checked), tag)
             records = datasets.records(checked, header, keep=["file_id"])
             corpus.append(clean_strictly(records, keep=["file_id"]), tag)
 
-    return to_batches(stream_paths(spark, folder), store, output, interval, "append")
+    arrivals = stream_paths(spark, folder)
+    refuse_unread()
+    return to_batches(arrivals, store, output, interval, "append")
 
 
 def ingested_corpus(spark: SparkSession, output: str) -> DataFrame:

@@ -1,11 +1,15 @@
+import bz2
+import gzip
+import lzma
 import random
+import zipfile
 
 import pytest
 
 from staysift.errors import MissingInput, UnusableData
 from staysift.frames import local_table
-from staysift.operators import columns, csv_parsing, datasets
-from staysift.plans.ingest import RawTable, load_deliveries, parse_paths
+from staysift.operators import cleaning, columns, csv_parsing, datasets
+from staysift.plans.ingest import RawTable, load_deliveries, load_exports, parse_folder
 from staysift.session import session_defaults
 from staysift.sources.deliveries import unpack
 from staysift.sources.stored import StoredTable
@@ -26,7 +30,12 @@ def check(spark, files, header=None):
     return datasets.with_status(csv_parsing.parse_archive(files_table(spark, files)), header)
 
 
-def test_random_documents_parse_as_a_character_by_character_reader_does(spark):
+@pytest.mark.parametrize("whole_file_bytes", [csv_parsing.MAX_WHOLE_FILE_BYTES, 0])
+def test_random_documents_parse_as_a_character_by_character_reader_does(
+    spark, monkeypatch, whole_file_bytes
+):
+    monkeypatch.setattr(csv_parsing, "MAX_WHOLE_FILE_BYTES", whole_file_bytes)
+    monkeypatch.setattr(csv_parsing, "LINES_PER_PIECE", 2)
     draw = random.Random(11)
     pieces = ['"', '"', '""', ",", ",", "\n", "\r\n", "\r", "a", "é", " ", "\\", "\ufeff"]
     documents = [
@@ -44,7 +53,7 @@ def test_random_documents_parse_as_a_character_by_character_reader_does(spark):
         statuses.append((file_id, status))
         if status == "ok":
             records += [(file_id, *(f or None for f in [*row, "", ""][:3])) for row in rows[1:]]
-    assert rows_of(checked.select("file_id", "status")) == statuses
+    assert rows_of(checked.select("file_id", "status").distinct()) == statuses
     found = rows_of(datasets.records(checked, "xyz", keep=["file_id"]))
     assert sorted(found, key=repr) == sorted(records, key=repr)
 
@@ -72,7 +81,7 @@ def test_large_files_are_split_across_tasks_and_read_as_if_whole(spark, tmp_path
     monkeypatch.setattr(csv_parsing, "LINES_PER_PIECE", 3)
     folder = unpack(files_table(spark, files), str(tmp_path / "files"))
     with session_defaults(spark, {"spark.sql.files.maxPartitionBytes": 2_000}):
-        from_folder = datasets.with_status(parse_paths(spark, [folder]), "xyz")
+        from_folder = datasets.with_status(parse_folder(spark, folder), "xyz")
 
     reasons = [(2, "open_quote"), (3, "extra_fields"), (4, "other_header"), (5, "empty")]
     for split in (from_folder, check(spark, files, "xyz")):
@@ -81,6 +90,24 @@ def test_large_files_are_split_across_tasks_and_read_as_if_whole(spark, tmp_path
         assert rows_of(datasets.records(split, "xyz", ["file_id"])) == expected
 
 
+def test_neither_size_nor_compression_changes_the_records(spark, tmp_path, monkeypatch):
+    ends = ["1,NA\r", "1,NA\r\n", "1,x\n\r", "1,x\n\r\n", '1,"x\r\n"', "1,é\n\n", "\ufeff,"]
+    documents = [f"{mark}a,b\r\n{end}".encode() for mark in ("", "\ufeff") for end in ends]
+    packers = {"": bytes, ".gz": gzip.compress, ".bz2": bz2.compress, ".XZ": lzma.compress}
+    for number, document in enumerate(documents):
+        for ending, pack in packers.items():
+            (tmp_path / f"{number}.csv{ending}").write_bytes(pack(document))
+        with zipfile.ZipFile(tmp_path / f"{number}.csv.zip", "w") as archive:
+            archive.writestr("only.csv", document)
+    whole = check(spark, [("d", document.decode()) for document in documents], "ab")
+    expected = [row for row in rows_of(datasets.records(whole, "ab", ["file_id"])) for _ in range(5)]
+    assert expected[0] == (0, "1", "NA\r") and expected[5] == (1, "1", None)
+
+    monkeypatch.setattr(csv_parsing, "MAX_WHOLE_FILE_BYTES", 0)
+    checked = datasets.with_status(parse_folder(spark, str(tmp_path)), "ab")
+    assert rows_of(datasets.records(checked, "ab", ["file_id"])) == expected
+
+
 def test_each_file_gets_the_first_status_that_applies(spark):
     files = [
         ("d", 'a,b\n1,2,3\n"never closed'),
@@ -198,6 +225,32 @@ def test_a_load_sets_broken_files_aside_and_replaces_the_earlier_load(spark, sto
     assert quarantine.read().isEmpty()
 
 
+def test_files_that_spark_skips_or_cannot_unpack_are_quarantined(spark, tmp_path):
+    folder, sound = tmp_path / "landing", b"a,b\n1,2\n"
+    (folder / "_old").mkdir(parents=True)
+    contents = {"1.csv": sound, "2.csv": b"", "_3.csv": sound, "_old/4.csv": sound, "_SUCCESS": b""}
+    for name, content in (contents | {"5.csv.gz": gzip.compress(sound)[:-9]}).items():
+        (folder / name).write_bytes(content)
+    assert load_deliveries(spark, str(folder), str(tmp_path / "out"), ["a", "b"]) == 1
+    quarantine = StoredTable(spark, str(tmp_path / "out" / "quarantine")).read()
+    assert rows_of(quarantine.select("file_name", "reason")) == [
+        ("2.csv", "empty"),
+        ("4.csv", "hidden_name"),
+        ("5.csv.gz", "unreadable"),
+        ("_3.csv", "hidden_name"),
+    ]
+    with pytest.raises(UnusableData, match="unreadable"):
+        load_exports(spark, str(folder / "5.csv.gz"), str(tmp_path / "export"), ["a", "b"])
+
+
+def test_a_compressed_file_with_repeated_header_names_gives_its_leftmost_columns(spark, tmp_path):
+    path = tmp_path / "reviews.csv.gz"
+    path.write_bytes(gzip.compress(b"Text,text,label,label\nfirst,NA,Fake,7\nNA,second,real,8\n"))
+    table = RawTable(str(path)).read(spark)
+    assert table.columns == ["Text", "text.1", "label", "label.1"]
+    assert rows_of(cleaning.encoded_pairs(table)) == [("first", "1", 0, 2)]
+
+
 def test_a_missing_folder_is_a_clear_error(spark, tmp_path):
     with pytest.raises(MissingInput, match="nowhere"):
         load_deliveries(spark, str(tmp_path / "nowhere"), str(tmp_path / "out"))

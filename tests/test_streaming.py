@@ -106,7 +106,9 @@ def test_a_redelivered_audit_counts_once(replay):
 
 
 @pytest.mark.parametrize("stop_at", ["seen", None])
-def test_either_side_of_a_pair_may_come_first(replay, stop_at):
+def test_either_side_of_a_pair_may_come_first(spark, replay, monkeypatch, stop_at):
+    monkeypatch.setattr(evaluation, "SLOT_ROWS", 5)
+
     def start():
         sides = map(replay.landing.stream, ("review_audits", "review_feed"))
         models = replay.whole.root
@@ -114,6 +116,9 @@ def test_either_side_of_a_pair_may_come_first(replay, stop_at):
 
     replay.run(start, stop_at)
     replay.check(streams_sql.STREAM_EVALUATE_AUDITS)
+    seen = StoredTable(spark, f"{replay.output}/seen")
+    opened = seen.read(only=seen.read().select("slot").orderBy("slot").limit(1)).inputFiles()
+    assert spark.read.parquet(*opened).select("slot").distinct().count() == 1
 
 
 def test_late_rows_are_set_aside_and_a_restart_keeps_the_baseline(spark, replay):
@@ -173,14 +178,18 @@ def test_each_delivered_file_is_loaded_once(spark, tmp_path):
     (folder / "1.csv").write_text(sound)
     run()
     (folder / "2.csv").write_text(sound)
+    (folder / "3.csv").touch()
     (folder / "odd [name].csv").write_text('label,text\nreal,"cut off')
     with stop_at_write("corpus"), pytest.raises(StreamingQueryException):
         run()
     run()
+    (folder / "_4.csv").write_text(sound)
+    run()
     corpus = ingest.ingested_corpus(spark, output)
     quarantine = StoredTable(spark, f"{output}/quarantine")
     assert rows_of(corpus) == [(1, "padded", "Fake"), (2, "padded", "Fake")]
-    assert rows_of(quarantine.read().select("file_id", "reason")) == [(None, "open_quote")]
+    refused = rows_of(quarantine.read().select("file_id", "reason"))
+    assert refused == [(None, "hidden_name"), (None, "open_quote"), (3, "empty")]
 
 
 def test_with_an_interval_a_job_keeps_running(replay):
