@@ -23,6 +23,15 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def with_computed(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add a column that is computed once per row, even if a later filter reads it.
+
+    Catalyst copies a projected expression into the filters that it pushes down. It does not do that
+    for a generator's output, while filters on the other columns still reach the scan.
+    """
+    return rows.withColumn(name, F.explode_outer(F.array(costly)))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where executor loss is harmless."""
     if rows not in _materialized:

@@ -34,13 +34,17 @@ class TermIndex(NamedTuple):
 
 
 class Weights(NamedTuple):
-    """The non-zero cells of a batch's TF-IDF matrix, ordered by row and term."""
+    """The non-zero cells of a batch's TF-IDF matrix, ordered by row and term.
+
+    ``n_tokens`` has each text's number of tokens, known or not.
+    """
 
     n_rows: int
     row: np.ndarray
     term: np.ndarray
     occurrences: np.ndarray
     weight: np.ndarray
+    n_tokens: np.ndarray
 
 
 def index_terms(
@@ -74,6 +78,7 @@ def weigh(index: TermIndex, texts: pa.Array) -> Weights:
     # An unknown word after the last one ends every n-gram before it runs off the batch.
     word = np.append(word[is_token], -1)
     row = np.append(pc.list_parent_indices(split).to_numpy()[is_token], -1)
+    n_tokens = np.bincount(row[:-1], minlength=len(texts))
     start = np.flatnonzero(word >= 0)
     beginning = np.zeros(len(start), np.int64)
     cells = []
@@ -87,7 +92,7 @@ def weigh(index: TermIndex, texts: pa.Array) -> Weights:
     row, term = cell >> 32, cell.astype(np.int32)
     weight = occurrences * index.idf[term]
     weight /= np.sqrt(np.bincount(row, weight * weight))[row]
-    return Weights(len(texts), row, term, occurrences, weight)
+    return Weights(len(texts), row, term, occurrences, weight, n_tokens)
 
 
 def as_entries(cells: Weights) -> pa.Array:
@@ -98,17 +103,6 @@ def as_entries(cells: Weights) -> pa.Array:
     return _lists(cells.n_rows, cells.row, entries)
 
 
-def as_vectors(cells: Weights, n_terms: int) -> pa.Array:
-    """Per text, a sparse MLlib vector in its SQL form."""
-    parts = {
-        "type": np.zeros(cells.n_rows, np.int8),
-        "size": np.full(cells.n_rows, n_terms, np.int32),
-        "indices": _lists(cells.n_rows, cells.row, cells.term),
-        "values": _lists(cells.n_rows, cells.row, cells.weight),
-    }
-    return pa.StructArray.from_arrays(list(parts.values()), list(parts))
-
-
 def as_packed(cells: Weights) -> pa.Array:
     """Per text, the bytes of its term indexes and of its weights."""
     ends = np.searchsorted(cells.row, np.arange(cells.n_rows + 1)).astype(np.int32)
@@ -132,6 +126,16 @@ def as_scores(cells: Weights, coefs: np.ndarray, intercepts: np.ndarray) -> pa.A
     return _lists(cells.n_rows, np.arange(cells.n_rows).repeat(len(intercepts)), scores.ravel())
 
 
+def as_score_and_known_share(
+    cells: Weights, coef: np.ndarray, intercept: float, term_lengths: range
+) -> pa.Array:
+    """Per text, its linear score and the known share of its terms, which is 0 without terms."""
+    score = np.bincount(cells.row, cells.weight * coef[cells.term], cells.n_rows) + intercept
+    n_terms = sum((cells.n_tokens - length + 1).clip(min=0) for length in term_lengths)
+    known = np.bincount(cells.row, cells.occurrences, cells.n_rows) / n_terms.clip(min=1)
+    return pa.StructArray.from_arrays([score, known], ["score", "known_share"])
+
+
 def as_reasons(
     cells: Weights, terms: pa.Array, coef: np.ndarray, intercept: float, count: int
 ) -> pa.Array:

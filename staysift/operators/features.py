@@ -9,7 +9,6 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -19,6 +18,7 @@ from staysift.functions.frequent import summarize
 from staysift.functions.sparse import TermIndex, weigh
 from staysift.functions.text import words
 from staysift.model import MAX_TERMS, Analyzer, Vocabulary
+from staysift.operators.ordering import most_frequent
 
 
 def term_counts(documents: DataFrame, terms: Column) -> DataFrame:
@@ -50,14 +50,10 @@ def frequent_terms(documents: DataFrame, terms: Column, n_documents: int, count:
     # The outer form keeps Catalyst from adding an emptiness filter that would tokenise again.
     occurrences = ordered.select("terms", F.posexplode_outer("terms").alias("position", "term"))
     is_first = ~F.col("term").eqNullSafe(F.get("terms", F.col("position") - 1))
-    return (
-        occurrences.where(F.col("term").isNotNull())
-        .groupBy("term")
-        .agg(F.count("*").alias("total"), F.count_if(is_first).alias("df"))
-        .orderBy(F.desc("total"), "term")
-        .limit(count)
-        .withColumn("idf", F.log((1 + n_documents) / (1 + F.col("df"))) + 1)
-    )
+    per_term = occurrences.where(F.col("term").isNotNull()).groupBy("term")
+    counts = per_term.agg(F.count("*").alias("total"), F.count_if(is_first).alias("df"))
+    kept = most_frequent(counts, "total", "term", count)
+    return kept.withColumn("idf", F.log((1 + n_documents) / (1 + F.col("df"))) + 1)
 
 
 def with_term_index(kept_terms: DataFrame) -> DataFrame:
@@ -81,7 +77,7 @@ def frequent_terms_sketched(
         partial(summarize, capacity=capacity), "term string, total bigint"
     )
     totals = summaries.groupBy("term").agg(F.sum("total").alias("total"))
-    return totals.orderBy(F.desc("total"), "term").limit(count)
+    return most_frequent(totals, "total", "term", count)
 
 
 def learn_vocabulary(
@@ -103,11 +99,6 @@ def term_weights(vocabulary: Vocabulary, text: Column | str = "text") -> Column:
     return from_weights(vocabulary, text, entries, sparse.as_entries)
 
 
-def feature_vector(vocabulary: Vocabulary, text: Column | str = "text") -> Column:
-    """The weights of :func:`term_weights` as a vector, for use with MLlib's estimators."""
-    return from_weights(vocabulary, text, VectorUDT(), sparse.as_vectors, len(vocabulary))
-
-
 def packed_weights(vocabulary: Vocabulary, text: Column | str = "text") -> Column:
     """The weights as two byte strings, which Spark hands to the solver far faster than arrays."""
     packed = "struct<terms: binary, weights: binary>"
@@ -134,6 +125,4 @@ def from_weights(
         index_parts, shared_arguments = shared.value
         return finish(weigh(TermIndex(*index_parts), texts), *shared_arguments)
 
-    # The result is deterministic. Saying otherwise stops Catalyst from copying the call into
-    # filters on it, which would weigh every text twice.
-    return F.arrow_udf(tfidf, result_type).asNondeterministic()(words(text))
+    return F.arrow_udf(tfidf, result_type)(words(text))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from staysift.functions.basics import total
 MAX_BROADCAST_BYTES = 32 << 20
 HOT_KEYS = 10_000
 
+# The most 64-bit words that a Bloom filter has. Up to 25 million keys it passes under 12% of others.
+MAX_FILTER_WORDS = 2 << 20
+
 _FIELD_BYTES = 8
 
 
@@ -58,6 +62,21 @@ def join_lookup(
     return hot_rows.unionByName(rows.join(hot, keys, "left_anti").join(lookup, keys, how))
 
 
+def with_maybe_listed(rows: DataFrame, listed: DataFrame, key: str, output: str) -> DataFrame:
+    """Add a flag that is true where the key is among the ``listed`` ones, and seldom elsewhere.
+
+    It comes from a broadcast Bloom filter of bounded size, so ``rows`` is never shuffled.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(MAX_FILTER_WORDS))
+    powers = F.expr(f"array({', '.join(f'shiftleft(1L, {bit})' for bit in range(64))})")
+    chosen = (powers[F.shiftright(hashed, shift).bitwiseAND(63).cast("int")] for shift in (0, 6, 12))
+    bits = reduce(Column.bitwiseOR, chosen)
+    words = materialize(listed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    probed = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    return probed.withColumn(output, bits.bitwiseAND(F.col("_bits")).eqNullSafe(bits)).drop("_word", "_bits")
+
+
 def _value_bytes(value: Column, kind: DataType) -> Column:
     content = F.lit(0)
     if isinstance(kind, StringType | BinaryType):

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staysift.frames import named
+from staysift.frames import named, with_computed
 from staysift.functions import sparse
 from staysift.functions.basics import bind, moment
 from staysift.functions.bins import array_sum
@@ -41,7 +41,8 @@ def classify(rows: DataFrame, model: Model) -> DataFrame:
     per_class = F.col("_scores")
     if model.is_binary:
         per_class = F.array_prepend(per_class, 0.0)
-    scored = rows.withColumn("_scores", scores(model)).withColumn("_best", F.array_max(per_class))
+    scored = with_computed(rows, "_scores", scores(model))
+    scored = scored.withColumn("_best", F.array_max(per_class))
     odds = F.transform(per_class, lambda score: F.exp(score - F.col("_best")))
     shares = bind(array_sum(odds, "double"), lambda whole: F.transform(odds, lambda o: o / whole))
     best_index = F.array_position(per_class, F.col("_best")).cast("int") - 1
@@ -57,7 +58,22 @@ def probability_of(model: Model, label: Column) -> Column:
 
 def screen(rows: DataFrame, model: Model) -> DataFrame:
     """Add ``prediction``, 1 for deceptive and else 0, and the unrounded ``p_deceptive``."""
-    return _decide(rows.withColumn("_score", deception_score(model)))
+    return _decide(with_computed(rows, "_score", deception_score(model)))
+
+
+def screen_with_known_share(rows: DataFrame, model: Model) -> DataFrame:
+    """:func:`screen`, and from the same tokens the ``known_share`` of each text's terms."""
+    sign, analyzer = model.deceptive_sign, model.analyzer
+    both = from_weights(
+        model.vocabulary,
+        "text",
+        "struct<score: double, known_share: double>",
+        sparse.as_score_and_known_share,
+        sign * model.coefs[:, 0],
+        sign * model.intercepts[0],
+        range(analyzer.ngram_min, analyzer.ngram_max + 1),
+    )
+    return _decide(rows.select("*", F.inline_outer(F.array(both)).alias("_score", "known_share")))
 
 
 def screen_with_each(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
@@ -83,7 +99,7 @@ def screen_by_release(rows: DataFrame, models: Sequence[Model], time: str) -> Da
         serves = F.col("model_name") == model.name
         own_text = F.when(serves, F.col("text"))
         score = F.when(serves, deception_score(model, own_text)).otherwise(score)
-    return _decide(rows.withColumn("model_name", name).withColumn("_score", score))
+    return _decide(with_computed(rows.withColumn("model_name", name), "_score", score))
 
 
 def verdicts(rows: DataFrame, model: Model, id_column: str) -> DataFrame:

@@ -14,7 +14,7 @@ from staysift.frames import leaves_slots_idle, materialize, spread
 from staysift.functions.labels import binary_label
 from staysift.functions.text import has_content
 from staysift.model import Model
-from staysift.operators.joins import join_lookup
+from staysift.operators.joins import broadcast_if_small, join_lookup, with_maybe_listed
 from staysift.operators.ordering import Running, with_running
 from staysift.operators.scoring import screen
 from staysift.session import task_slots
@@ -34,8 +34,15 @@ def screen_once(feed: DataFrame, model: Model, keep: Sequence[Column | str] = ()
 
 
 def distinct_texts(feed: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
-    """Each submission once, with its text. For work whose output is larger than the text."""
-    texts = feed.select("submission_id", *keep, "text").distinct()
+    """Each submission once, with its text. For work whose output is larger than the text.
+
+    The repeated ids are found from the id column alone, and only rows that may have one are shuffled.
+    """
+    repeated = feed.groupBy("submission_id").count().where(F.col("count") > 1)
+    rows = feed.select("submission_id", *keep, "text")
+    flagged = with_maybe_listed(rows, repeated, "submission_id", "_repeats")
+    once = flagged.where("_repeats").distinct()
+    texts = flagged.where("NOT _repeats").union(once).drop("_repeats")
     # Adaptive execution would merge a small input into too few partitions for tokenising.
     return texts.repartition(task_slots(feed.sparkSession)) if leaves_slots_idle(feed) else texts
 
@@ -105,7 +112,9 @@ def with_version_seen(decided: DataFrame, feed: DataFrame) -> DataFrame:
     Ties go to the greater id; it is null if nothing had arrived. This is a running maximum over
     arrivals and decisions in time order, so a post with many of both makes no pairs.
     """
+    audited = broadcast_if_small(materialize(decided.select("post_id").distinct()))
     arrivals = feed.select("post_id", F.col("received_at").alias("decided_at"), "submission_id")
+    arrivals = arrivals.join(audited, "post_id", "left_semi")
     moments = decided.select("post_id", "decided_at", F.lit(True).alias("is_decision"))
     since_epoch = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01', decided_at)")
     timeline = materialize(
@@ -127,6 +136,6 @@ def with_version_seen(decided: DataFrame, feed: DataFrame) -> DataFrame:
 def audited_texts(audits: DataFrame, feed: DataFrame) -> DataFrame:
     """Each of the :func:`decisions` once, with the ``text`` it was about; null if none or blank."""
     seen = materialize(with_version_seen(decisions(audits).distinct(), feed))
-    wanted = seen.select("submission_id").dropna().distinct()
-    texts = join_lookup(scorable(feed), wanted, ["submission_id"]).distinct()
+    wanted = broadcast_if_small(seen.select("submission_id"))
+    texts = scorable(feed).join(wanted, "submission_id", "left_semi").distinct()
     return join_lookup(spread(seen), texts, ["submission_id"], "left")

@@ -91,8 +91,9 @@ def test_weights_match_brute_force(spark):
     vocabulary = features.learn_vocabulary(documents, analyzer, len(ODD_TEXTS), 20)
     expected = brute_force.Features(ODD_TEXTS, STOP_WORDS, 1, 3, 20)
     assert vocabulary.terms.to_pylist() == expected.terms
-    vectors = documents.select("id", features.feature_vector(vocabulary)).collect()
-    found = [vector.toArray() for _, vector in sorted(vectors)]
+    found = np.zeros((len(ODD_TEXTS), len(vocabulary)))
+    for cell in documents.select("id", F.inline(features.term_weights(vocabulary))).collect():
+        found[cell.id, cell.term_index] = cell.weight
     np.testing.assert_allclose(found, expected.matrix(ODD_TEXTS), atol=1e-12)
 
 
