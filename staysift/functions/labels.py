@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 # The pairs of label words that stand for 1 (the key) and 0 (the value).
 LABEL_PAIRS = {"deceptive": "truthful", "fake": "real"}
 
+# What a lower-cased label says by itself: 1 for deceptive and 0 for truthful.
+MEANINGS = {"1": 1, "1.0": 1, "deceptive": 1, "fake": 1}
+MEANINGS |= {"0": 0, "0.0": 0, "truthful": 0, "real": 0, "genuine": 0}
+
 
 def pair_codes(labels: Iterable) -> dict[str, str]:
     """The codes ``'1'`` and ``'0'`` by word if all labels lie within one pair, else nothing."""

@@ -53,14 +53,6 @@ def ngrams(token_list: Column | str, shortest: int, longest: int) -> Column:
     return bind(token_list, lambda bound: F.concat(*(_runs(bound, length) for length in lengths)))
 
 
-def count_ngrams(token_list: Column | str, shortest: int, longest: int) -> Column:
-    """The size of :func:`ngrams`."""
-    lengths = range(shortest, longest + 1)
-    return bind(
-        F.array_size(token_list), lambda k: sum(F.greatest(k - n + 1, F.lit(0)) for n in lengths)
-    )
-
-
 def _runs(token_list: Column, length: int) -> Column:
     def run(last: Column, start: Column) -> Column:
         return F.concat_ws(" ", *(token_list[start + i] for i in range(length - 1)), last)

@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from staysift.errors import TooLarge, UnusableData
 from staysift.functions import text
-from staysift.functions.labels import LABEL_PAIRS
+from staysift.functions.labels import MEANINGS
 
 # A model is broadcast to every task. Its size follows from its settings, never from the amount of
-# data, and is checked against these bounds when it is fitted and when it is loaded.
+# data, and is checked against these bounds when it is fitted and when it is loaded. They hold for each
+# model alone, and admit the default vocabulary with the greatest number of classes.
 MAX_TERMS = 2_000_000
-MAX_COEFFICIENTS = 4_000_000
+MAX_COEFFICIENTS = 20_000_000
 
 
 def check_model_size(n_terms: int, n_scores: int = 1) -> None:
@@ -45,10 +46,6 @@ class Analyzer:
     def terms(self, source: Column | str = "text") -> Column:
         return text.ngrams(self.tokens(source), self.ngram_min, self.ngram_max)
 
-    def n_terms(self, source: Column | str = "text") -> Column:
-        """The number of :meth:`terms`, without building them."""
-        return text.count_ngrams(self.tokens(source), self.ngram_min, self.ngram_max)
-
 
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
@@ -72,12 +69,21 @@ class Vocabulary:
         return spark.createDataFrame(pa.table({"term_index": indexes, "term": self.terms}))
 
 
+@dataclass(frozen=True)
+class Convergence:
+    """The length of the gradient where a fit ended, and whether that counts as the optimum."""
+
+    gradient_norm: float
+    converged: bool
+
+
 @dataclass(frozen=True, eq=False)
 class Model:
     """A linear classifier over TF-IDF weights.
 
     ``coefs`` has a row per term and a column per score. Two classes share one score, which speaks
-    for the second class; more classes have one score each.
+    for the second class; more classes have one score each. ``deceptive_class`` is needed only where
+    the classes' names do not tell. A model that was just fitted has its ``convergence``.
     """
 
     name: str
@@ -86,6 +92,8 @@ class Model:
     intercepts: np.ndarray
     coefs: np.ndarray
     released_at: datetime | None = None
+    deceptive_class: str | None = None
+    convergence: Convergence | None = None
 
     def __post_init__(self) -> None:
         shape = (len(self.vocabulary), 1 if self.is_binary else len(self.classes))
@@ -103,14 +111,16 @@ class Model:
 
     @property
     def deceptive_sign(self) -> float:
-        """1 if the score speaks for deception, -1 if against it.
-
-        A model fitted on the words themselves has ``deceptive`` as its first class.
-        """
+        """1 if the score speaks for deception, -1 if against it, by the classes' values."""
         if not self.is_binary:
             raise UnusableData(f"verdicts need two classes; '{self.name}' has {len(self.classes)}")
-        first, second = (name.lower() for name in self.classes)
-        return -1.0 if LABEL_PAIRS.get(first) == second else 1.0
+        if self.deceptive_class is None:
+            first, second = (MEANINGS.get(name.lower(), 0.5) for name in self.classes)
+        else:
+            first, second = (name == self.deceptive_class for name in self.classes)
+        if first == second:
+            raise UnusableData(f"name the deceptive class of '{self.name}': one of {self.classes}")
+        return 1.0 if second > first else -1.0
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per term: ``term``, ``idf`` and ``coefs``."""

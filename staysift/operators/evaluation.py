@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staysift.errors import UnusableData
 from staysift.frames import collect_at_most, materialize
 from staysift.functions.basics import ratio, total
+from staysift.functions.labels import MEANINGS
 from staysift.model import Model
 from staysift.operators.scoring import classify, probability_of
 
+log = logging.getLogger(__name__)
+
 # The matrix has a row for every pair of classes, so this allows ten billion rows.
 MAX_MATRIX_CLASSES = 100_000
 
@@ -24,9 +29,29 @@ def count_calls(calls: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return complete.groupBy(*keys, "actual", "predicted").agg(F.count("*").alias("n_rows"))
 
 
-def count_predictions(corpus: DataFrame, model: Model) -> DataFrame:
-    """:func:`count_calls` for the model's predictions on a corpus of ``text`` and ``label``."""
-    return count_calls(classify(corpus, model).withColumn("actual", F.col("label").cast("string")))
+def count_predictions(corpus: DataFrame, model: Model, strict: bool = True) -> DataFrame:
+    """:func:`count_calls` for the model's predictions on a corpus of ``text`` and ``label``.
+
+    If labels and classes say the same in other words, such as ``fake`` and 1, the labels are
+    translated. If they have nothing in common every call would count as wrong, which is an error, or
+    without ``strict`` a warning.
+    """
+    calls = classify(corpus, model).withColumn("actual", F.col("label").cast("string"))
+    counts = materialize(count_calls(calls))
+    found = collect_at_most(counts.select("actual").distinct(), MAX_MATRIX_CLASSES, "classes")
+    labels = sorted(label for (label,) in found)
+    if not labels or set(labels) & set(model.classes):
+        return counts
+    by_meaning = {MEANINGS.get(name.lower()): name for name in model.classes}
+    if model.is_binary and by_meaning.keys() == {0, 1} and set(map(str.lower, labels)) <= set(MEANINGS):
+        translation = {label: by_meaning[MEANINGS[label.lower()]] for label in labels}
+        pairs = counts.replace(translation, subset="actual").groupBy("actual", "predicted")
+        return pairs.agg(F.sum("n_rows").alias("n_rows"))
+    problem = f"no label ({labels[0]!r}, ...) is a class of '{model.name}' ({model.classes[0]!r}, ...)"
+    if strict:
+        raise UnusableData(problem)
+    log.warning(problem)
+    return counts
 
 
 def confusion_matrix(counts: DataFrame) -> DataFrame:

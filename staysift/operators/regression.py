@@ -18,20 +18,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from staysift.functions.logistic import add_up, loss_and_gradient, merged_sums, moments
+from staysift.model import Convergence
 
 log = logging.getLogger(__name__)
 
 # The search ends when the gradient is this short. The penalty makes the objective strongly convex,
 # so all coefficients together are then about as close to their optimum, and each one much closer.
 GRADIENT_TOLERANCE = 1e-2
-# Per row it stays within these bounds: large corpora cannot be summed more exactly, and small ones
-# are cheap to solve well.
-GRADIENT_TOLERANCE_PER_ROW = (1e-9, 1e-6)
+# The bound holds at any size. Small corpora are cheap to solve better, to this much per row.
+GRADIENT_TOLERANCE_PER_ROW = 1e-6
 
-# No task, nor the application itself, adds up many more partial sums than this.
+# No task, nor the application itself, adds up many more partial sums than this, or for large models
+# more of them than hold this many numbers.
 FAN_IN = 16
+_SUMMED_NUMBERS = 40_000_000
 
-# A long memory saves passes. It is shortened for large models, to hold this many numbers at most.
+# A long memory saves passes. It is shortened for large models, to hold about this many numbers.
 _REMEMBERED_STEPS = 100
 _REMEMBERED_NUMBERS = 40_000_000
 _MAX_STEP_TRIALS = 20
@@ -43,22 +45,24 @@ Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 def fit_logistic(
     examples: DataFrame, class_sizes: list[int], n_terms: int, max_iter: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The intercepts and the coefficients, a row per term, for cached examples.
+) -> tuple[np.ndarray, np.ndarray, Convergence]:
+    """The intercepts, the coefficients by term, and how near the optimum they are, for cached examples.
 
     They minimise the summed log loss plus half the squared norm of the coefficients.
     """
     n_rows, n_tasks = sum(class_sizes), examples.rdd.getNumPartitions()
     penalised = np.append(np.ones(n_terms), 0.0)
+    fan_in = max(min(FAN_IN, _SUMMED_NUMBERS // (n_terms * len(class_sizes))), 2)
+    summed = partial(_sum, examples, n_tasks, fan_in)
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         shared = examples.sparkSession.sparkContext.broadcast(parameters)
-        sums = _sum(examples, n_tasks, lambda batch: loss_and_gradient(batch, shared.value))
+        sums = summed(lambda batch: loss_and_gradient(batch, shared.value))
         shared.destroy()
         coefs = parameters * penalised
         return sums[0] + np.sum(coefs**2) / 2, sums[1:].reshape(coefs.shape) + coefs
 
-    sums, squares = _sum(examples, n_tasks, partial(moments, n_terms=n_terms)).reshape(2, -1)
+    sums, squares = summed(partial(moments, n_terms=n_terms)).reshape(2, -1)
     means = sums / n_rows
     curvature = 1 + _TYPICAL_VARIANCE * (squares - sums * means)
 
@@ -71,18 +75,23 @@ def fit_logistic(
     log_sizes = np.log(class_sizes)
     base_rates = np.diff(log_sizes) if len(class_sizes) == 2 else log_sizes - log_sizes.mean()
     start = np.column_stack([np.zeros((len(base_rates), n_terms)), base_rates])
-    tolerance = n_rows * np.clip(GRADIENT_TOLERANCE / n_rows, *GRADIENT_TOLERANCE_PER_ROW)
-    best = _minimize(objective, start, newton_guess, tolerance, max_iter)
-    return best[:, -1], best[:, :-1].T
+    tolerance = min(GRADIENT_TOLERANCE, n_rows * GRADIENT_TOLERANCE_PER_ROW)
+    best, length = _minimize(objective, start, newton_guess, tolerance, max_iter)
+    if length > tolerance:
+        log.warning("the fit stopped before the optimum, at a gradient of length %.3g", length)
+    return best[:, -1], best[:, :-1].T, Convergence(length, length <= tolerance)
 
 
 def _sum(
-    examples: DataFrame, n_tasks: int, of_batch: Callable[[pa.RecordBatch], np.ndarray]
+    examples: DataFrame,
+    n_tasks: int,
+    fan_in: int,
+    of_batch: Callable[[pa.RecordBatch], np.ndarray],
 ) -> np.ndarray:
     """Add up a vector over all examples, as a tree when there are many tasks."""
     sums = examples.mapInArrow(partial(add_up, of_batch=of_batch), "sums binary")
-    while n_tasks > FAN_IN:
-        n_tasks = math.ceil(n_tasks / FAN_IN)
+    while n_tasks > fan_in:
+        n_tasks = math.ceil(n_tasks / fan_in)
         merge = partial(add_up, of_batch=merged_sums)
         sums = sums.repartition(n_tasks).mapInArrow(merge, "sums binary")
     return sum(np.frombuffer(row.sums) for row in sums.collect())
@@ -94,10 +103,11 @@ def _minimize(
     newton_guess: Callable[[np.ndarray], np.ndarray],
     tolerance: float,
     max_iter: int,
-) -> np.ndarray:
-    """Preconditioned L-BFGS (Liu and Nocedal, 1989) for a strictly convex objective."""
+) -> tuple[np.ndarray, float]:
+    """Preconditioned L-BFGS (Liu and Nocedal, 1989): the last point and its gradient's length."""
     value, gradient = objective(point)
-    history = deque(maxlen=min(_REMEMBERED_STEPS, _REMEMBERED_NUMBERS // (2 * point.size)))
+    affordable = max(_REMEMBERED_NUMBERS // (2 * point.size), 3)
+    history = deque(maxlen=min(_REMEMBERED_STEPS, affordable))
     for _ in range(max_iter):
         if _dot(gradient, gradient) <= tolerance**2:
             break
@@ -109,14 +119,14 @@ def _minimize(
             if after <= 0 or new_value <= value + 1e-4 * before:
                 break
             step *= min(max(before / (before - after), 0.1), 0.5)
+        else:
+            break
         change = new_gradient - gradient
         if (curvature := _dot(step, change)) <= 0:
             break
         history.append((step, change, curvature))
         point, value, gradient = point + step, new_value, new_gradient
-    if (length := math.sqrt(_dot(gradient, gradient))) > tolerance:
-        log.warning("the fit stopped before the optimum, at a gradient of length %.3g", length)
-    return point
+    return point, math.sqrt(_dot(gradient, gradient))
 
 
 def _inverse_hessian_times(

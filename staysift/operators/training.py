@@ -47,8 +47,8 @@ def train(
     # With the lineage cut, a lost executor costs the solver a read instead of tokenising again.
     stored = materialize(weighed).coalesce(math.ceil(sum(sizes) / ROWS_PER_SOLVER_TASK))
     with cached(stored) as examples:
-        intercepts, coefs = fit_logistic(examples, sizes, len(vocabulary), settings.max_iter)
-    return Model(name, vocabulary, tuple(classes), intercepts, coefs)
+        *weights, convergence = fit_logistic(examples, sizes, len(vocabulary), settings.max_iter)
+    return Model(name, vocabulary, tuple(classes), *weights, convergence=convergence)
 
 
 def coefficient_table(spark: SparkSession, model: Model) -> DataFrame:

@@ -1,18 +1,18 @@
 """Check drift week by week, retrain when it is high, and promote the model if it does better.
 
-Drift is the PSI of two things that the serving model sees in a week's arrivals: its probabilities,
+Drift is measured on two things that the serving model sees in a week's arrivals: its probabilities,
 and the share of each text's terms that it knows. The baseline is the model's first four weeks.
-Drift is high when it exceeds a threshold by more than sampling noise explains.
+Drift is high when either *shift* exceeds a threshold by more than sampling noise explains.
 
 A candidate is then fitted on the labelled corpus and the findings so far, less those on a fixed
-fifth of the posts, which no candidate ever sees. It is promoted if its log loss is lower on the
-stored test split together with that fifth's recent findings. Either way, the next attempt waits
-four weeks for new findings. No decision uses a submission or a finding from after its week.
+share of the posts, which no candidate ever sees. It is promoted if its log loss is lower on the
+stored test split together with all those other findings. So every finding either trains or judges
+a candidate. No decision uses a submission or a finding from after its week.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass, replace
 from datetime import date, datetime, time, timedelta
 from functools import cached_property, partial
@@ -24,11 +24,10 @@ from pyspark.sql import functions as F
 from staysift.frames import collect_at_most, local_table, spread
 from staysift.functions.basics import moment, period_start
 from staysift.functions.bins import bin_counts, share_bin
+from staysift.functions.text import has_content
 from staysift.model import Model
 from staysift.operators.evaluation import model_quality
-from staysift.operators.features import known_occurrences
-from staysift.operators.scoring import screen
-from staysift.operators.submissions import scorable
+from staysift.operators.scoring import screen_with_known_share
 from staysift.operators.training import train
 from staysift.plans.retraining import audited_examples
 from staysift.session import concurrently
@@ -39,9 +38,6 @@ from staysift.sources.stored import StoredTable, VersionedFolder
 MAX_WEEKS = 10_000
 
 _BASELINE_WEEKS = 4
-_PAUSE = timedelta(weeks=4)
-_VALIDATION_SPAN = timedelta(weeks=4)
-_ONE_HELD_OUT_IN = 5
 
 _BINS = 10
 # The 99th percentile of the chi-squared distribution with one degree of freedom less than _BINS.
@@ -49,8 +45,8 @@ _CHANCE_LIMIT = 21.666
 
 _DECISION_SCHEMA = (
     "week_start date, model_name string, n_submissions bigint, action string, next_model string, "
-    "baseline_from date, baseline_to date, last_attempt date, score_psi double, "
-    "wording_psi double, psi_limit double, n_validation bigint, serving_log_loss double, "
+    "baseline_from date, baseline_to date, last_attempt date, score_shift double, "
+    "wording_shift double, shift_limit double, n_validation bigint, serving_log_loss double, "
     "candidate_log_loss double"
 )
 
@@ -59,8 +55,9 @@ _DECISION_SCHEMA = (
 class Decision:
     """What was measured and done at the end of one week, and all that the next week needs to know.
 
-    ``action`` is ``steady``, or under high drift ``promoted``, ``rejected`` or ``waiting``. The
-    very first week has nothing to be compared with, so its measures are null.
+    ``action`` is ``steady``, or under high drift ``promoted``, ``rejected`` or ``waiting`` for
+    findings or for the end of a pause. The measures are null for a week without texts, and for the
+    first one with texts, which has nothing to be compared with.
     """
 
     week_start: date
@@ -71,19 +68,20 @@ class Decision:
     baseline_from: date
     baseline_to: date
     last_attempt: date | None
-    score_psi: float | None = None
-    wording_psi: float | None = None
-    psi_limit: float | None = None
+    score_shift: float | None = None
+    wording_shift: float | None = None
+    shift_limit: float | None = None
     n_validation: int | None = None
     serving_log_loss: float | None = None
     candidate_log_loss: float | None = None
 
     @property
     def has_drifted(self) -> bool:
-        return self.psi_limit is not None and max(self.score_psi, self.wording_psi) > self.psi_limit
+        limit = self.shift_limit
+        return limit is not None and max(self.score_shift, self.wording_shift) > limit
 
-    def has_in_baseline(self, week: Row) -> bool:
-        return self.baseline_from <= week.week_start <= self.baseline_to
+    def has_in_baseline(self, week_start: date) -> bool:
+        return self.baseline_from <= week_start <= self.baseline_to
 
 
 @dataclass(frozen=True)
@@ -92,6 +90,9 @@ class DriftRetraining:
 
     Under ``output`` are the table ``decisions``, every candidate in ``models/<name>``, and the
     model location ``service`` for scoring jobs to read.
+
+    The findings on one post in ``held_out_every`` judge the candidates. After an attempt to retrain,
+    the next one waits for the ``pause``.
     """
 
     feed: DataFrame
@@ -99,15 +100,21 @@ class DriftRetraining:
     corpus: DataFrame
     holdout: DataFrame
     output: str
-    psi_threshold: float = 0.1
+    shift_threshold: float = 0.1
     settings: TrainSettings = TrainSettings()
+    pause: timedelta = timedelta(0)
+    held_out_every: int = 5
 
-    def catch_up(self, initial: Model) -> DataFrame:
-        """Decide on every finished week that has no decision yet, and return all decisions.
+    def catch_up(self, initial: Model, as_of: datetime | None = None) -> DataFrame:
+        """Decide on every week with arrivals that has no decision yet, and return all decisions.
 
-        The week of the newest arrival is not finished. A stopped run resumes from its last commit.
+        Decisions are final. On a live feed, pass the current time as ``as_of`` to leave the week that
+        is still open for a later run. A stopped run resumes from its last commit.
         """
         spark = self._spark
+        starts = self.feed.select(period_start("received_at")).distinct()
+        weeks = sorted(start for (start,) in collect_at_most(starts, MAX_WEEKS, "weeks"))
+        weeks = [week for week in weeks if as_of is None or _end_of(week) <= as_of]
         table = StoredTable(spark, f"{self.output}/decisions")
         newest = table.read().orderBy(F.desc("week_start")).first() if table.latest() else None
         last = Decision(*newest) if newest else None
@@ -115,42 +122,52 @@ class DriftRetraining:
             is_initial = last is None or last.next_model == initial.name
             serving = initial if is_initial else load_model(spark, self._location(last.next_model))
             self._put_into_service(serving)
-            decisions = self._until_promotion(serving, last)
+            decisions = self._until_promotion(serving, last, weeks)
             table.append(local_table(spark, map(astuple, decisions), _DECISION_SCHEMA).coalesce(1))
             if not decisions or decisions[-1].action != "promoted":
                 return table.read()
             last = decisions[-1]
 
-    def _until_promotion(self, serving: Model, last: Decision | None) -> list[Decision]:
-        weeks = self._histograms(serving, last)
-        undecided = [week for week in weeks if not last or week.week_start > last.week_start]
-        decisions = []
-        for week in undecided[:-1]:
-            baseline = list(filter(last.has_in_baseline, weeks)) if last else []
-            last = self._check(serving, baseline, week, last and last.last_attempt)
-            if last.has_drifted:
-                last = self._retrain(serving, last)
-            decisions.append(last)
-            if last.action == "promoted":
-                break
+    def _until_promotion(
+        self, serving: Model, last: Decision | None, weeks: Sequence[date]
+    ) -> list[Decision]:
+        undecided = [week for week in weeks if not last or week > last.week_start]
+        if not undecided:
+            return []
+        earlier = list(filter(last.has_in_baseline, weeks)) if last else []
+        decisions, baseline = [], []
+        for week in self._histograms(serving, earlier + undecided, at_first=len(earlier) + 2):
+            if week.week_start in undecided:
+                last = self._check(serving, baseline, week, last and last.last_attempt)
+                if last.has_drifted:
+                    last = self._retrain(serving, last)
+                decisions.append(last)
+                if last.action == "promoted":
+                    break
+            if last.has_in_baseline(week.week_start) and sum(week.scores):
+                baseline.append(week)
         return decisions
 
-    def _histograms(self, model: Model, last: Decision | None) -> list[Row]:
-        """In one pass, the histograms of the baseline's weeks and of all undecided ones."""
-        feed, received = spread(self.feed), F.col("received_at")
-        if last:
-            after_baseline = received >= moment(_end_of(last.baseline_to))
-            in_baseline = (received >= moment(last.baseline_from)) & ~after_baseline
-            feed = feed.where(in_baseline | (received >= moment(_end_of(last.week_start))))
-        known = F.try_divide(known_occurrences(model.vocabulary), model.analyzer.n_terms())
-        per_week = (
-            screen(scorable(feed, [period_start(received), known.alias("known")]), model)
-            .withColumn("scores", share_bin("p_deceptive", _BINS))
-            .withColumn("wording", share_bin("known", _BINS))
-            .groupBy("week_start")
-            .agg(*(bin_counts(name, _BINS).alias(name) for name in ("scores", "wording")))
-        )
-        return sorted(collect_at_most(per_week, MAX_WEEKS, "weeks"))
+    def _histograms(self, model: Model, weeks: Sequence[date], at_first: int) -> Iterator[Row]:
+        """The histograms of the weeks, in order.
+
+        Each pass scores twice as many weeks as the last, so few passes are needed, and a promotion
+        never makes much more work useless than was used.
+        """
+        received, step = F.col("received_at"), at_first
+        while weeks:
+            some, weeks, step = weeks[:step], weeks[step:], 2 * step
+            in_span = (received >= moment(some[0])) & (received < moment(_end_of(some[-1])))
+            texts = self.feed.where(in_span).select(period_start(received), "text")
+            screened = screen_with_known_share(spread(texts.where(texts.week_start.isin(some))), model)
+            binned = screened.select(
+                "week_start",
+                has_content("text").cast("int").alias("is_scored"),
+                share_bin("p_deceptive", _BINS).alias("scores"),
+                share_bin("known_share", _BINS).alias("wording"),
+            )
+            counts = (bin_counts(name, _BINS, "is_scored").alias(name) for name in ("scores", "wording"))
+            yield from sorted(binned.groupBy("week_start").agg(*counts).collect())
 
     def _check(
         self, serving: Model, baseline: list[Row], week: Row, last_attempt: date | None
@@ -166,31 +183,30 @@ class DriftRetraining:
             baseline_to=next_baseline[-1].week_start,
             last_attempt=last_attempt,
         )
-        if not baseline:
+        if not baseline or not decision.n_submissions:
             return decision
         scores, wording = np.sum([[past.scores, past.wording] for past in baseline], axis=0)
         noise = _CHANCE_LIMIT * (1 / int(scores.sum()) + 1 / decision.n_submissions)
         return replace(
             decision,
-            score_psi=_smoothed_psi(scores, week.scores),
-            wording_psi=_smoothed_psi(wording, week.wording),
-            psi_limit=self.psi_threshold + noise,
+            score_shift=_shift(scores, week.scores),
+            wording_shift=_shift(wording, week.wording),
+            shift_limit=self.shift_threshold + noise,
         )
 
     def _retrain(self, serving: Model, decision: Decision) -> Decision:
         week, week_end = decision.week_start, _end_of(decision.week_start)
-        if decision.last_attempt and week < decision.last_attempt + _PAUSE:
+        if decision.last_attempt and week < decision.last_attempt + self.pause:
             return replace(decision, action="waiting")
         known = self._examples.where(F.col("decided_at") < moment(week_end))
-        is_held_out = F.pmod(F.xxhash64("post_id"), _ONE_HELD_OUT_IN) == 0
-        lessons = known.where(~is_held_out)
-        if lessons.isEmpty():
+        is_held_out = F.pmod(F.xxhash64("post_id"), self.held_out_every) == 0
+        if known.isEmpty():
             return replace(decision, action="waiting")
 
+        lessons = known.where(~is_held_out)
         fitted = train(_pool(self.corpus, lessons), serving.analyzer.stop_words, self.settings)
         candidate = replace(fitted, name=f"retrained-{week}", released_at=week_end)
-        is_recent = F.col("decided_at") >= moment(week_end - _VALIDATION_SPAN)
-        validation = _pool(self.holdout, known.where(is_held_out & is_recent))
+        validation = _pool(self.holdout, known.where(is_held_out))
         old, new, _ = concurrently(
             self._spark,
             [
@@ -237,8 +253,11 @@ def _pool(table: DataFrame, examples: DataFrame) -> DataFrame:
     return spread(table.select("text", "label")).unionByName(examples.select("text", "label"))
 
 
-def _smoothed_psi(baseline_counts: Sequence[int], current_counts: Sequence[int]) -> float:
-    """PSI with half a row added to each bin, so that a bin left empty by chance raises no alarm."""
+def _shift(baseline_counts: Sequence[int], current_counts: Sequence[int]) -> float:
+    """The Jeffreys divergence of two histograms, with half a row added to each bin.
+
+    Unlike the PSI, which gives an empty bin a share of 1e-8, it is not set off by one stray text.
+    """
     baseline, current = (np.add(counts, 0.5) for counts in (baseline_counts, current_counts))
     baseline, current = baseline / baseline.sum(), current / current.sum()
     return float(np.sum((baseline - current) * np.log(baseline / current)))

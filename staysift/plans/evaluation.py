@@ -28,12 +28,14 @@ from staysift.sources.stored import StoredTable
 REPORT, CONFUSION_MATRIX = "report", "confusion_matrix"
 
 
-def evaluate(corpus: DataFrame, model: Model, output: str, tag: str = "") -> DataFrame:
+def evaluate(
+    corpus: DataFrame, model: Model, output: str, tag: str = "", strict: bool = True
+) -> DataFrame:
     """Predict a labelled corpus, and store ``report`` and ``confusion_matrix`` under ``output``.
 
-    Returns the stored report.
+    Returns the stored report. See :func:`count_predictions` for ``strict``.
     """
-    return store_evaluation(count_predictions(spread(corpus), model), output, tag)
+    return store_evaluation(count_predictions(spread(corpus), model, strict), output, tag)
 
 
 def store_evaluation(counts: DataFrame, output: str, tag: str = "") -> DataFrame:
@@ -60,6 +62,7 @@ def evaluate_raw(
     output: str,
     model_name: str | None = None,
     split: SplitSettings = SplitSettings(),
+    strict: bool = True,
 ) -> DataFrame:
     """:func:`evaluate` a saved model on the test side of a raw table.
 
@@ -67,7 +70,7 @@ def evaluate_raw(
     """
     model = load_model(spark, model_location, model_name)
     corpus = prepare(source.read(spark), source.id_column, split)
-    return evaluate(corpus.where(F.col("split") == TEST), model, output)
+    return evaluate(corpus.where(F.col("split") == TEST), model, output, strict=strict)
 
 
 def evaluate_split(

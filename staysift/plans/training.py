@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
 from functools import partial
@@ -23,6 +24,8 @@ from staysift.settings import SplitSettings, TrainSettings
 from staysift.sources.models import save_model
 from staysift.sources.runs import Run, RunLog
 
+_publishing = threading.Lock()
+
 
 def train_baseline(
     spark: SparkSession,
@@ -52,7 +55,8 @@ def train_recorded(
     """Train on the training side of a stored split, record the run and publish its model.
 
     The log keeps the run's effective settings, its model and the copy of the data that it was
-    fitted on. The model also replaces the one at ``model_location``.
+    fitted on. The model also replaces the one at ``model_location``. Runs that train side by side
+    publish in the order of the log, so that location holds the model of the newest record.
     """
     run = Run(run_name, **asdict(settings))
     copy = log.training_data(run.run_id)
@@ -61,8 +65,9 @@ def train_recorded(
     model = train(corpus, stop_words, settings, run_name)
     run, quality = _keep_and_measure(log, run, model, corpus)
     run = replace(run, n_train=quality.n_rows, train_log_loss=quality.log_loss)
-    log.record(run)
-    save_model(spark, model, model_location, tag)
+    with _publishing:
+        log.record(run)
+        save_model(spark, model, model_location, tag)
     return run
 
 
@@ -76,7 +81,7 @@ def compare_runs(
     """Train and record one run per set of settings, and rank the runs on the same held-out rows.
 
     Returns their records with ``run_rank``, by accuracy and then by name. A run whose settings are
-    invalid, or do not suit the corpus, is recorded as such and does not stop the others.
+    impossible, in general or on this corpus, is recorded as invalid and does not stop the others.
     """
 
     def attempt(name: str) -> Run:
@@ -88,7 +93,7 @@ def compare_runs(
         try:
             model = train(corpus, stop_words, settings, name)
         except (TooLarge, UnusableData) as problem:
-            return replace(run, status="failed", problem=str(problem))
+            return replace(run, status="invalid", problem=str(problem))
         run, quality = _keep_and_measure(log, run, model, holdout)
         return replace(run, log_loss=quality.log_loss, accuracy=quality.accuracy)
 
@@ -107,4 +112,5 @@ def _keep_and_measure(log: RunLog, run: Run, model: Model, rows: DataFrame) -> t
     spark = rows.sparkSession
     keep = partial(save_model, spark, model, log.model_location(run.run_id))
     _, quality = concurrently(spark, [keep, model_quality(spread(rows), model).first])
-    return replace(run, n_classes=len(model.classes), n_terms=len(model.vocabulary)), quality
+    sizes = {"n_classes": len(model.classes), "n_terms": len(model.vocabulary)}
+    return replace(run, **sizes, **asdict(model.convergence)), quality

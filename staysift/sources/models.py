@@ -7,6 +7,7 @@ warehouse does, or in the versions that :func:`save_model` writes.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -46,51 +47,54 @@ def save_model(spark: SparkSession, model: Model, location: str, tag: str = "")
         concurrently(spark, [partial(writer.parquet, path) for path, writer in writers.items()])
 
 
-def load_model(spark: SparkSession, location: str, name: str | None = None) -> Model:
+def load_model(
+    spark: SparkSession, location: str, name: str | None = None, deceptive_class: str | None = None
+) -> Model:
     """The model of that name. The name can be left out where the location holds just one."""
-    if name is not None:
-        return load_models(spark, location, [name])[0]
-    models = _load(spark, location, F.lit(True), F.lit(True))
+    models = _load(spark, location, F.lit(True)) if name is None else load_models(spark, location, [name])
     if len(models) != 1:
         raise InvalidSettings(f"name one of the models at {location}: {[m.name for m in models]}")
-    return models[0]
+    return replace(models[0], deceptive_class=deceptive_class)
 
 
 def load_models(spark: SparkSession, location: str, names: Sequence[str]) -> list[Model]:
     """The models of these names, in that order."""
     is_named = F.col("model_name").isin(*names)
-    found = {model.name: model for model in _load(spark, location, is_named, is_named)}
+    found = {model.name: model for model in _load(spark, location, is_named)}
     if missing := [name for name in names if name not in found]:
         raise MissingInput(f"no model named '{missing[0]}' at {location}")
     return [found[name] for name in names]
 
 
-def load_binary_models(spark: SparkSession, location: str) -> list[Model]:
-    """The two-class models, in order of name."""
-    return _load(spark, location, F.size("classes") == 2, F.size("coefs") == 1)
+def load_binary_models(spark: SparkSession, location: str, released: bool = False) -> list[Model]:
+    """The two-class models, or only those that went into service, in order of name."""
+    is_binary = F.size("classes") == 2
+    return _load(spark, location, is_binary & F.isnotnull("released_at") if released else is_binary)
 
 
-def _load(spark: SparkSession, location: str, of_models: Column, of_terms: Column) -> list[Model]:
+def _load(spark: SparkSession, location: str, is_wanted: Column) -> list[Model]:
     latest = VersionedFolder(spark, location).latest()
     source = Warehouse(spark, latest.folder if latest else location)
     if not files.exists(spark, source.path("stored_models")):
         raise MissingInput(f"no saved model at {location}; train one first")
-    wanted = source.table("stored_models").where(of_models)
-    headers, terms, stop_words = concurrently(
-        spark,
-        [
-            partial(collect_at_most, wanted, MAX_LIST_ROWS, "models"),
-            partial(_fetch, source.table("stored_terms").where(of_terms)),
-            source.stop_words,
-        ],
-    )
-    return [_assemble(header, terms, stop_words) for header in sorted(headers)]
+
+    def headers_and_terms() -> list[tuple[Row, pa.Table]]:
+        wanted = source.table("stored_models").where(is_wanted)
+        headers = sorted(collect_at_most(wanted, MAX_LIST_ROWS, "models"))
+        return _fetch(source.table("stored_terms"), headers)
+
+    models, stop_words = concurrently(spark, [headers_and_terms, source.stop_words])
+    return [_assemble(header, terms, stop_words) for header, terms in models]
 
 
-def _fetch(stored_terms: DataFrame) -> pa.Table:
-    terms = stored_terms.limit(MAX_TERMS + 1).toArrow()
+def _fetch(stored_terms: DataFrame, headers: Sequence[Row]) -> list[tuple[Row, pa.Table]]:
+    """Each model with a table that has its terms. The bound on terms holds for each model alone."""
+    is_theirs = F.col("model_name").isin([header.model_name for header in headers])
+    terms = stored_terms.where(is_theirs).limit(MAX_TERMS + 1).toArrow()
+    if terms.num_rows > MAX_TERMS and (half := len(headers) // 2):
+        return _fetch(stored_terms, headers[:half]) + _fetch(stored_terms, headers[half:])
     check_model_size(terms.num_rows)
-    return terms
+    return [(header, terms) for header in headers]
 
 
 def _assemble(header: Row, all_terms: pa.Table, stop_words: tuple[str, ...]) -> Model:

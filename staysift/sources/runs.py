@@ -14,7 +14,8 @@ from staysift.sources.stored import StoredTable
 _SCHEMA = (
     "run_name string, status string, run_id string, problem string, ngram_min int, ngram_max int, "
     "max_features int, max_iter int, n_train bigint, n_classes int, n_terms int, "
-    "train_log_loss double, log_loss double, accuracy double"
+    "train_log_loss double, log_loss double, accuracy double, gradient_norm double, "
+    "converged boolean"
 )
 
 
@@ -22,7 +23,8 @@ _SCHEMA = (
 class Run:
     """One record of the log. ``log_loss`` and ``accuracy`` are measured on held-out rows.
 
-    ``status`` is ``finished``, or ``invalid`` or ``failed`` with the reason in ``problem``.
+    ``status`` is ``finished``, or ``invalid`` with the reason in ``problem``. A finished run has not
+    ``converged`` if it used up ``max_iter``, or got no further, while its gradient was still long.
     """
 
     run_name: str
@@ -39,6 +41,8 @@ class Run:
     train_log_loss: float | None = None
     log_loss: float | None = None
     accuracy: float | None = None
+    gradient_norm: float | None = None
+    converged: bool | None = None
 
 
 class RunLog:

@@ -1,16 +1,20 @@
 import random
+import time
 from datetime import date, datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from staysift.errors import UnusableData
 from staysift.frames import local_table
 from staysift.plans import evaluation, monitoring, splits, staged, training
 from staysift.plans.drift_retraining import DriftRetraining
 from staysift.plans.ingest import RawTable
 from staysift.plans.scoring import VerdictTable
+from staysift.session import concurrently
 from staysift.settings import SplitSettings, TrainSettings
-from staysift.sources.models import load_model
+from staysift.sources.models import load_model, save_model
 from staysift.sources.runs import RunLog
 from staysift.sources.stored import StoredTable
 from tests.support import ARRIVALS, AUDITS, Stopped, rows_of, stop_at_write, toy_model
@@ -67,10 +71,38 @@ def test_invalid_settings_are_recorded_and_do_not_stop_other_runs(spark, tmp_pat
         ("a", "finished", 2, 1.0, 1),
         ("b", "finished", 9, 1.0, 2),
         ("bad", "invalid", None, None, None),
-        ("no terms", "failed", None, None, None),
+        ("no terms", "invalid", None, None, None),
     ]
 
 
+def test_the_model_location_holds_the_run_that_was_logged_last(spark, tmp_path, monkeypatch):
+    split, location = str(tmp_path / "split"), str(tmp_path / "model")
+    StoredTable(spark, split).replace(easy_corpus(spark).withColumn("split", F.lit("train")))
+    delays = [0, 4]
+
+    def save_the_first_slowly(spark, model, to, *tag):
+        time.sleep(delays.pop() if to == location else 0)
+        save_model(spark, model, to, *tag)
+
+    monkeypatch.setattr(training, "save_model", save_the_first_slowly)
+    log = RunLog(spark, str(tmp_path / "log"))
+    job = partial(training.train_recorded, spark, split, location, log, [], TrainSettings(max_iter=1))
+    concurrently(spark, [partial(job, "one"), partial(job, "other")])
+    newest = log.read().orderBy(F.desc("recorded_at")).first()
+    assert load_model(spark, location).name == newest.run_name
+    assert not newest.converged and newest.gradient_norm > 1e-3
+
+
+def test_labels_in_other_words_are_translated_or_refused(spark, tmp_path):
+    def accuracy(*words):
+        corpus = easy_corpus(spark).withColumn("label", F.lit(list(words))[F.col("label")])
+        return evaluation.evaluate(corpus, toy_model(), str(tmp_path)).where("scope = 'accuracy'")
+
+    assert accuracy("truthful", "Deceptive").first().f1 == 1.0
+    with pytest.raises(UnusableData, match="is a class of 'toy'"):
+        accuracy("plain", "fancy")
+
+
 def test_the_registry_keeps_exactly_one_best_model(spark, tmp_path):
     def register(*models):
         registry = evaluation.register_models(easy_corpus(spark), models, str(tmp_path))
@@ -119,17 +151,26 @@ def test_new_wording_leads_to_one_promotion_and_a_rerun_resumes(spark, tmp_path)
         feed.append((post, post, start + timedelta(weeks=week), text))
         finding = "deceptive" if is_fake else "truthful"
         audits.append((post, post, finding, start + timedelta(weeks=week, days=post % 7)))
+    feed.append((-1, -1, start + timedelta(weeks=9), " "))
     feed, audits = local_table(spark, feed, ARRIVALS), local_table(spark, audits, AUDITS)
     known = local_table(spark, [("amazing", 1), ("room", 0)] * 50, "text string, label int")
 
-    def catch_up(n_weeks):
-        arrived = feed.where(F.col("post_id") < 200 * n_weeks)
-        job = DriftRetraining(arrived, audits, known, known, str(tmp_path))
-        decisions = job.catch_up(toy_model())
-        return [row[1:] for row in rows_of(decisions.select("week_start", "action", "next_model"))]
+    def catch_up(output, as_of=None, **settings):
+        job = DriftRetraining(feed, audits, known, known, str(tmp_path / output), **settings)
+        return sorted(job.catch_up(toy_model(), as_of).collect())
+
+    def actions(decisions):
+        return [(week.action, week.next_model) for week in decisions]
 
     promoted = "retrained-2025-01-20"
-    assert catch_up(3) == [("steady", "toy")] * 2
-    assert catch_up(4)[2:] == [("promoted", promoted)]
-    assert catch_up(6)[3:] == [("steady", promoted)] * 2
-    assert load_model(spark, str(tmp_path / "service")).name == promoted
+    assert actions(catch_up("job", start + timedelta(weeks=2.9))) == [("steady", "toy")] * 2
+    assert actions(catch_up("job", start + timedelta(weeks=3)))[2:] == [("promoted", promoted)]
+    decisions = catch_up("job")
+    assert actions(decisions)[3:] == [("steady", promoted)] * 4
+    assert [week.n_submissions for week in decisions] == [200] * 6 + [0]
+    assert load_model(spark, str(tmp_path / "job" / "service")).name == promoted
+
+    always = {"shift_threshold": -1.0, "held_out_every": 1, "pause": timedelta(weeks=4)}
+    paused = catch_up("paused", **always)
+    assert [week.action for week in paused[2:5]] == ["waiting"] * 3
+    assert [week.n_validation for week in paused if week.n_validation] == [100 + 400, 100 + 1_200]

@@ -8,9 +8,13 @@ import pytest
 from staysift import model as model_module
 from staysift.errors import MissingInput, TooLarge, UnusableData
 from staysift.frames import local_table
-from staysift.operators import scoring
-from staysift.operators.training import train
+from staysift.operators import regression, scoring
+from staysift.operators.training import MAX_CLASSES, train
+from staysift.queries.evaluation import register_best_model
+from staysift.settings import TrainSettings
+from staysift.sources import models as model_store
 from staysift.sources.models import load_model, save_model
+from staysift.sources.warehouse import SCHEMAS
 from tests import brute_force
 from tests.support import rows_of, toy_model
 
@@ -62,6 +66,44 @@ def test_a_model_too_large_to_broadcast_is_refused(monkeypatch):
         toy_model()
 
 
+def test_default_settings_fit_the_greatest_number_of_classes():
+    model_module.check_model_size(TrainSettings().max_features, MAX_CLASSES)
+
+
+def test_the_size_bound_holds_for_each_of_many_models_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(model_module, "MAX_TERMS", 100)
+    monkeypatch.setattr(model_store, "MAX_TERMS", 100)
+    tables = {
+        "stored_models": [(f"m{i}", ["0", "1"], [0.0], 1, 1, None) for i in range(101)],
+        "stored_terms": [(f"m{i}", "amazing", 1.0, [i - 99.5]) for i in range(101)],
+        "stop_words": [],
+        "holdout_reviews": [(0, "amazing", 1)],
+    }
+    for name, rows in tables.items():
+        local_table(spark, rows, SCHEMAS[name]).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    registry = register_best_model(spark, str(tmp_path)).collect()
+    assert (len(registry), [row.model_name for row in registry if row.is_best]) == (101, ["m100"])
+
+
+def test_the_stop_rule_does_not_loosen_with_the_number_of_rows(spark, monkeypatch):
+    def stop_at_once(objective, start, guess, tolerance, max_iter):
+        assert tolerance == regression.GRADIENT_TOLERANCE
+        return start, 0.5
+
+    monkeypatch.setattr(regression, "_sum", lambda *_: np.ones(2))
+    monkeypatch.setattr(regression, "_minimize", stop_at_once)
+    *_, convergence = regression.fit_logistic(spark.range(1), [10**9, 10**9], 1, 10)
+    assert (convergence.gradient_norm, convergence.converged) == (0.5, False)
+
+
+def test_a_failed_line_search_keeps_the_last_good_point():
+    def uphill_everywhere(point):
+        return (1.0, -np.ones((1, 1))) if point.any() else (0.0, np.ones((1, 1)))
+
+    point, length = regression._minimize(uphill_everywhere, np.zeros((1, 1)), np.copy, 1e-3, 5)
+    assert (point.item(), length) == (0.0, 1.0)
+
+
 def test_verdicts_skip_blank_texts_and_score_unknown_ones_by_the_intercept(spark):
     table = texts_table(spark, ["AMAZING!", "the room", "zzz", " \u2003", "", None])
     assert rows_of(scoring.verdicts(table, toy_model(), "id")) == [
@@ -71,14 +113,27 @@ def test_verdicts_skip_blank_texts_and_score_unknown_ones_by_the_intercept(spark
     ]
 
 
-def test_a_model_fitted_on_label_words_gives_the_same_verdicts(spark):
+@pytest.mark.parametrize(
+    "on_words",
+    [
+        toy_model(classes=("deceptive", "truthful"), sign=-1.0),
+        toy_model(classes=("Fake", "Genuine"), sign=-1.0),
+        toy_model(classes=("genuine", "paid")),
+        toy_model(classes=("bad", "good"), sign=-1.0, deceptive_class="bad"),
+    ],
+)
+def test_a_model_fitted_on_label_words_gives_the_same_verdicts(spark, on_words):
     table = texts_table(spark, ["an amazing stay", "room"])
-    on_words = toy_model(classes=("deceptive", "truthful"), sign=-1.0)
     assert rows_of(scoring.verdicts(table, on_words, "id")) == rows_of(
         scoring.verdicts(table, toy_model(), "id")
     )
 
 
+def test_verdicts_are_refused_if_no_class_is_known_to_be_deceptive(spark):
+    with pytest.raises(UnusableData, match="name the deceptive class"):
+        scoring.verdicts(texts_table(spark, ["room"]), toy_model(classes=("bad", "good")), "id")
+
+
 def test_a_score_of_zero_goes_to_the_first_class(spark):
     undecided, table = toy_model(sign=0.0), texts_table(spark, ["amazing"])
     assert scoring.classify(table, undecided).first().predicted == "0"
