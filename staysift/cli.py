@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from staysift.errors import InvalidSettings, StaysiftError
 from staysift.frames import local_table, spread
 from staysift.operators.columns import profile_table
+from staysift.operators.drift import column_drift
 from staysift.operators.evaluation import as_grid
-from staysift.operators.psi import DEFAULT_BINS
+from staysift.operators.psi import DEFAULT_BINS, Bins
 from staysift.operators.scoring import verdicts
 from staysift.plans import evaluation, ingest, monitoring, scoring, splits, staged, training
 from staysift.plans.ingest import RawTable
@@ -33,10 +34,12 @@ from staysift.streaming.ingest import ingest_deliveries
 from staysift.streaming.runner import finish
 from staysift.streaming.scoring import score_stream
 
+log = logging.getLogger(__name__)
+
 SHOWN_ROWS = 50
 
 _ARGUMENTS = {
-    "input": {"help": "a Parquet table, a stored table, or a CSV file or folder"},
+    "input": {"help": "a Parquet table, a stored table, or CSV files, also compressed"},
     "baseline": {"help": "the table to compare with"},
     "folder": {"help": "the folder to which CSV files are delivered"},
     "root": {"help": "the folder that holds the review tables"},
@@ -51,15 +54,16 @@ _ARGUMENTS = {
     "--quarantine": {"help": "list broken CSV files here instead of failing"},
     "--id-column": {"help": "a column of unique ids"},
     "--model-name": {"help": "which model, if the location holds several"},
+    "--deceptive-class": {"help": "the class that means deceptive, if its name does not tell"},
     "--stop-words": {"help": "a table with a column 'word' (default: Spark's English list)"},
     "--settings": {"help": "a JSON or YAML file of settings, optionally under the key 'train'"},
     "--test-size": {"type": float, "help": "the share of rows to hold out"},
     "--random-state": {"type": int, "help": "the seed of the split"},
     "--run-name": {"default": "run", "help": "the name to record the run under"},
     "--columns": {"nargs": "+", "required": True, "help": "the columns to check"},
-    "--time-column": {"required": True, "help": "the column that places a row in a period"},
+    "--time-column": {"help": "the column that places a row in a period (default: one sample)"},
     "--period": {"default": "week", "help": "day, week, month, quarter or year"},
-    "--bins": {"type": int, "default": DEFAULT_BINS, "help": "bins for numeric columns"},
+    "--bins": {"nargs": "+", "default": [], "help": "such as 20, or by column: price=0,50,100"},
     "--interval": {"help": "keep running, such as every '1 minute' (default: stop when caught up)"},
     "--store": {"help": "store the whole result here"},
 }
@@ -89,6 +93,13 @@ def _load(spark: SparkSession, args: Namespace) -> str:
     return f"Loaded {n_rows} rows"
 
 
+@_command("load-export", "input", "output", "--header")
+def _load_export(spark: SparkSession, args: Namespace) -> str:
+    """Load a bulk CSV export, plain or compressed, all or nothing."""
+    n_rows = ingest.load_exports(spark, args.input, args.output, args.header or REVIEW_HEADER)
+    return f"Loaded {n_rows} rows"
+
+
 @_command("profile", *_SOURCE)
 def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show which columns of a table look like the text and the label."""
@@ -113,10 +124,10 @@ def _train(spark: SparkSession, args: Namespace) -> str:
 @_command("train-recorded", "split", "model", "run_log", "--stop-words", "--settings", "--run-name")
 def _train_recorded(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit a model on a stored split and record the run."""
-    log = RunLog(spark, args.run_log)
+    runs = RunLog(spark, args.run_log)
     recipe = _stop_words(spark, args), _settings(args)[1], args.run_name
-    training.train_recorded(spark, args.split, args.model, log, *recipe)
-    return log.read().orderBy("recorded_at", ascending=False)
+    training.train_recorded(spark, args.split, args.model, runs, *recipe)
+    return runs.read().orderBy("recorded_at", ascending=False)
 
 
 @_command("evaluate", *_SOURCE, *_MODEL, "output", *_SPLIT)
@@ -142,35 +153,40 @@ def _run(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     return _stored_evaluation(spark, f"{args.output}/{staged.EVALUATION}")
 
 
-@_command("score", *_SOURCE, *_MODEL, "output")
+@_command("score", *_SOURCE, *_MODEL, "output", "--deceptive-class")
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store a verdict for every row of a table with a column 'text'."""
     reviews, id_column = spread(_source(args).read(spark)), args.id_column or "submission_id"
-    return scoring.score_table(reviews, args.model, args.output, args.model_name, id_column)
+    choices = args.model_name, id_column, args.deceptive_class
+    return scoring.score_table(reviews, args.model, args.output, *choices)
 
 
-@_command("score-load", "input", *_MODEL, "output")
+@_command("score-load", "input", *_MODEL, "output", "--deceptive-class")
 def _score_load(spark: SparkSession, args: Namespace) -> str:
     """Apply one load of submissions to the table of each post's current verdict."""
-    model = load_model(spark, args.model, args.model_name)
+    model = load_model(spark, args.model, args.model_name, args.deceptive_class)
     scoring.VerdictTable(spark, args.output).apply(RawTable(args.input).read(spark), model)
     return f"Updated {args.output}"
 
 
-@_command("check", *_MODEL, "texts")
+@_command("check", *_MODEL, "texts", "--deceptive-class")
 def _check(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the verdict on texts given on the command line."""
     texts = local_table(spark, enumerate(args.texts, 1), "review int, text string")
-    model = load_model(spark, args.model, args.model_name)
+    model = load_model(spark, args.model, args.model_name, args.deceptive_class)
     return verdicts(texts, model, "review").orderBy("review")
 
 
 @_command("drift", "baseline", "input", "output", "--columns", *_PERIODS, "--bins")
 def _drift(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Check columns for drift period by period, and keep the results in a report table."""
+    """Check columns for drift, between two samples or period by period, and store the report."""
     baseline, current = (RawTable(path).read(spark) for path in (args.baseline, args.input))
+    if args.time_column is None:
+        table = StoredTable(spark, args.output)
+        table.replace(column_drift(baseline, current, args.columns, bins=_bins(args)))
+        return table.read().orderBy("psi", ascending=False)
     report = monitoring.check_drift(
-        baseline, current, args.columns, args.time_column, args.output, args.period, args.bins
+        baseline, current, args.columns, args.time_column, args.output, args.period, _bins(args)
     )
     return report.orderBy(f"{args.period}_start", "psi", ascending=False)
 
@@ -244,10 +260,27 @@ def _source(args: Namespace) -> RawTable:
 
 def _stop_words(spark: SparkSession, args: Namespace) -> Sequence[str]:
     if args.stop_words:
+        log.info("using the stop words in %s", args.stop_words)
         return word_list(RawTable(args.stop_words).read(spark))
+    log.info("using Spark's English stop words; --stop-words names another list")
     return StopWordsRemover.loadDefaultStopWords("english")
 
 
+def _bins(args: Namespace) -> Bins | dict[str, Bins]:
+    """Each choice is a count or comma-separated edges, for all columns or after ``column=``."""
+    chosen: dict[str, Bins] = {}
+    for choice in args.bins:
+        column, _, value = choice.rpartition("=")
+        if column and column not in args.columns:
+            raise InvalidSettings(f"--bins names '{column}', which is not among --columns")
+        try:
+            chosen[column] = list(map(float, value.split(","))) if "," in value else int(value)
+        except ValueError as error:
+            raise InvalidSettings(f"--bins takes a count or edges, not '{choice}'") from error
+    for_all = chosen.pop("", DEFAULT_BINS)
+    return dict.fromkeys(args.columns, for_all) | chosen if chosen else for_all
+
+
 def _settings(args: Namespace) -> tuple[SplitSettings, TrainSettings]:
     """Options on the command line win over the settings file, and that over the defaults."""
     values = _read_settings(Path(args.settings)) if args.settings else {}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
@@ -53,14 +53,14 @@ def column_drift(
     columns: Sequence[str],
     on: Sequence[str] = (),
     by: Sequence[str] = (),
-    bins: Bins = DEFAULT_BINS,
+    bins: Bins | Mapping[str, Bins] = DEFAULT_BINS,
     ks: Callable[[Samples], DataFrame] | None = ks_test,
 ) -> DataFrame:
     """One row per comparison and column, checked as its ``kind`` requires.
 
     Every column gets its sample sizes and ``psi``. Numeric ones also get ``n_out_of_range`` and
     what ``ks`` computes, which is :func:`ks_test`, :func:`ks_statistic` or nothing; the remaining
-    measures are null. See :class:`Samples` for ``on`` and ``by``.
+    measures are null. See :class:`Samples` for ``on`` and ``by``. ``bins`` may be given by column.
     """
     if not columns:
         raise InvalidSettings("name at least one column to check")
@@ -70,7 +70,7 @@ def column_drift(
             found = categorical_psi(category_samples(baseline, current, chosen, on, by))
         else:
             samples = numeric_samples(baseline, current, chosen, on, by)
-            found = _psi_and_ks(samples, bins, ks) if ks else numeric_psi(samples, bins)
+            found = _psi_and_ks(samples, bins, ks) if ks else _psi(samples, bins)
         measures = (
             name if name in found.columns else F.lit(None).cast(sql_type).alias(name)
             for name, sql_type in _MEASURES.items()
@@ -229,9 +229,19 @@ def vocabulary_coverage(texts: DataFrame, vocabulary: Vocabulary, by: Sequence[s
     )
 
 
-def _psi_and_ks(samples: Samples, bins: Bins, ks: Callable[[Samples], DataFrame]) -> DataFrame:
+def _psi(samples: Samples, bins: Bins | Mapping[str, Bins]) -> DataFrame:
+    if not isinstance(bins, Mapping):
+        return numeric_psi(samples, bins)
+    samples, column = samples.counted(), F.col("column_name")
+    chosen = (numeric_psi(samples.where(column == name), own) for name, own in bins.items())
+    return reduce(DataFrame.union, chosen, numeric_psi(samples.where(~column.isin(*bins))))
+
+
+def _psi_and_ks(
+    samples: Samples, bins: Bins | Mapping[str, Bins], ks: Callable[[Samples], DataFrame]
+) -> DataFrame:
     """Both measures from a single scan of the input."""
     samples = samples.counted()
-    jobs = [partial(numeric_psi, samples, bins), partial(ks, samples)]
+    jobs = [partial(_psi, samples, bins), partial(ks, samples)]
     indexes, statistics = concurrently(samples.rows.sparkSession, jobs)
     return indexes.join(statistics.drop("n_baseline", "n_current"), samples.keys)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from staysift.frames import materialize, spread
 from staysift.model import Model
-from staysift.operators.scoring import verdicts
-from staysift.operators.submissions import latest_verdicts, version
+from staysift.operators import isotonic
+from staysift.operators.scoring import screen, verdicts
+from staysift.operators.submissions import latest_verdicts, screen_once, version
 from staysift.sources.models import load_model
 from staysift.sources.stored import StoredTable
 
@@ -19,18 +20,30 @@ def score_table(
     output: str,
     model_name: str | None = None,
     id_column: str = "submission_id",
+    deceptive_class: str | None = None,
 ) -> DataFrame:
     """Store a verdict for every review whose ``text`` is not blank, replacing earlier ones.
 
     Repeated rows give one verdict. Returns the stored table.
     """
     spark = reviews.sparkSession
-    model = load_model(spark, model_location, model_name)
+    model = load_model(spark, model_location, model_name, deceptive_class)
     table = StoredTable(spark, output)
     table.replace(verdicts(reviews, model, id_column).distinct())
     return table.read()
 
 
+def correct_confidence(feed: DataFrame, holdout: DataFrame, model: Model, output: str) -> DataFrame:
+    """Each submission's ``p_raw`` from the model, and the ``p_corrected`` that labels bear out.
+
+    The correction is learned from ``holdout`` alone, stored at ``output`` and applied from there.
+    """
+    mapping = StoredTable(feed.sparkSession, output)
+    mapping.replace(isotonic.fit_mapping(screen(holdout, model)))
+    raw = screen_once(feed, model).select("submission_id", isotonic.raw_probability())
+    return raw.select("*", isotonic.corrected(mapping.read(), "p_raw"))
+
+
 class VerdictTable(StoredTable):
     """One row per ``post_id``, with the verdict on its latest submission.
 

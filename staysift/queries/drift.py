@@ -68,6 +68,14 @@ def drift_by_window(spark: SparkSession, root: str) -> DataFrame:
     return check_drift(*_sides(spark, root), columns, "submitted_at", output)
 
 
+def drift_between_samples(spark: SparkSession, root: str) -> DataFrame:
+    """How submissions without a booking differ from those with one, column by column."""
+    feed, verified = Warehouse(spark, root).table("review_feed"), F.col("verified")
+    columns = [name for name in NUMERIC_COLUMNS + CATEGORICAL_COLUMNS if name != "verified"]
+    bins = {"price": PRICE_BANDS, "typing_seconds": 20}
+    return drift.column_drift(feed.where(verified), feed.where(~verified), columns, bins=bins)
+
+
 def drift_week_over_week(spark: SparkSession, root: str) -> DataFrame:
     """Each week's numeric columns against the week before, which catches sudden changes."""
     weekly = _weekly(Warehouse(spark, root).table("review_feed"))

@@ -32,6 +32,12 @@ def score_table(spark: SparkSession, root: str) -> DataFrame:
     return jobs.score_table(_feed(spark, root), root, scratch_folder(spark, "verdicts"), LIVE)
 
 
+def correct_confidence(spark: SparkSession, root: str) -> DataFrame:
+    """Every submission's probability, as the model gives it and as the stored test split corrects it."""
+    holdout, output = Warehouse(spark, root).texts("holdout_reviews"), scratch_folder(spark, "mapping")
+    return jobs.correct_confidence(_feed(spark, root), holdout, live_model(spark, root), output)
+
+
 def predict_multiclass(spark: SparkSession, root: str) -> DataFrame:
     """Every submission's probability of being each kind of review."""
     model = load_model(spark, root, "kinds")
@@ -52,7 +58,7 @@ def model_agreement(spark: SparkSession, root: str) -> DataFrame:
 
 def score_by_release(spark: SparkSession, root: str) -> DataFrame:
     """Every submission's verdict from the model that was in service when it arrived."""
-    models = load_binary_models(spark, root)
+    models = load_binary_models(spark, root, released=True)
     texts = scorable(_feed(spark, root), ["received_at"])
     screened = scoring.screen_by_release(texts, models, "received_at")
     return screened.select("submission_id", "model_name", "prediction", "p_deceptive").distinct()

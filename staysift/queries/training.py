@@ -8,17 +8,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staysift.frames import materialize, spread
+from staysift.frames import local_table, materialize, spread
 from staysift.functions.labels import binary_label
+from staysift.operators.columns import usable_roles
+from staysift.operators.datasets import labelled_records
 from staysift.operators.evaluation import count_calls
 from staysift.operators.scoring import classify, probability_of, screen
 from staysift.operators.splitting import TRAIN
 from staysift.operators.training import coefficient_table, train
-from staysift.plans import evaluation, retraining, splits, staged, training
+from staysift.plans import evaluation, pooling, retraining, splits, staged, training, validation
 from staysift.plans.drift_retraining import DriftRetraining
 from staysift.plans.ingest import RawTable
 from staysift.queries.inputs import (
     binary_reviews,
+    checked_files,
+    dataset_roles,
     live_model,
     main_deliveries,
     moderated_pairs,
@@ -140,6 +144,37 @@ def cross_source_evaluation(spark: SparkSession, root: str) -> DataFrame:
     return tested
 
 
+def cross_validate_by_hotel(spark: SparkSession, root: str) -> DataFrame:
+    """Each labelled review as judged by a model that has seen no review of its hotel."""
+    tables, output = Warehouse(spark, root), scratch_folder(spark, "cross-validation")
+    corpus = binary_reviews(tables.texts("hotel_reviews")).select("review_id", "hotel", "text", "label")
+    tested = validation.cross_validate(corpus, "hotel", tables.stop_words(), output)
+    prediction = (F.col("p_deceptive") > 0.5).cast("int").alias("prediction")
+    return tested.select("review_id", "fold", "label", "p_deceptive", prediction)
+
+
+def train_on_all_sources(spark: SparkSession, root: str) -> DataFrame:
+    """One model for all labelled tables and CSV datasets, with its loss on each and on the test split."""
+    tables, files = Warehouse(spark, root), checked_files(spark, root)
+
+    def source(name: str, text: str, label: str) -> DataFrame:
+        rows = tables.texts(name).select(F.col(text).alias("text"), F.col(label).alias("label"))
+        even_if_empty = local_table(spark, [(False,)], "is_record boolean")
+        records = rows.withColumn("is_record", F.lit(True))
+        padded = records.unionByName(even_if_empty, allowMissingColumns=True)
+        return padded.withColumn("source_name", F.lit(name))
+
+    delivered = labelled_records(files, usable_roles(dataset_roles(files)))
+    pooled = pooling.with_word_labels(
+        delivered.withColumn("source_name", F.concat(F.lit("files/"), "dataset"))
+        .drop("dataset")
+        .unionByName(source("hotel_reviews", "text", "deceptive"))
+        .unionByName(source("partner_reviews", "body", "verdict"))
+    )
+    model = pooling.train_pooled(pooled, tables.stop_words(), scratch_folder(spark, "model"))
+    return pooling.loss_by_source(pooled.unionByName(source("holdout_reviews", "text", "label")), model)
+
+
 def retrain_on_audits(spark: SparkSession, root: str) -> DataFrame:
     """A model fitted on the earlier findings, beside the live one, on the later findings."""
     tables, location = Warehouse(spark, root), scratch_folder(spark, "model")

@@ -2,6 +2,7 @@ import json
 
 from staysift.cli import main
 from staysift.sources.models import load_model
+from staysift.sources.stored import StoredTable
 from staysift.streaming.ingest import ingested_corpus
 from tests.support import rows_of
 
@@ -49,6 +50,16 @@ def test_deliveries_are_loaded_at_once_or_as_a_stream(spark, tmp_path, capsys):
     assert rows_of(corpus) == [(7, "a small room", "real")]
 
 
+def test_two_plain_samples_are_compared_over_given_edges(spark, tmp_path):
+    before, after, output = (str(tmp_path / name) for name in ("before.csv", "after.csv", "out"))
+    (tmp_path / "before.csv").write_text("price,channel\n10,web\n60,web\n")
+    (tmp_path / "after.csv").write_text("price,channel\n20,web\n99,web\n500,web\n")
+    options = ["--columns", "price", "channel", "--bins", "price=0,50,100"]
+    assert main(["drift", before, after, output, *options]) == 0
+    report = StoredTable(spark, output).read().select("column_name", "n_out_of_range", "psi")
+    assert rows_of(report) == [("channel", None, 0.0), ("price", 1, 0.0)]
+
+
 def test_a_ready_made_query_runs_by_name(spark, small_tables, capsys):
     assert main(["query", "cleaning_losses", small_tables]) == 0
     assert "n_scorable" in capsys.readouterr().out

@@ -1,12 +1,14 @@
 """Every ready-made query on the review tables, against SQL or against brute force."""
 
 import math
+import shutil
 from collections import Counter
-from itertools import pairwise
 
 import numpy as np
 import pytest
 
+from staysift.frames import local_table
+from staysift.operators import joins
 from staysift.operators.splitting import holdout_quotas
 from staysift.queries import corpus, drift, drift_sql, evaluation, features, streams, training
 from staysift.queries import shared_sql as sql
@@ -14,6 +16,7 @@ from staysift.queries.catalog import all_queries
 from staysift.queries.evaluation_sql import VERSIONS_SEEN
 from staysift.queries.files_sql import LOAD_REVIEW_FILES
 from staysift.queries.streams_sql import WEEKLY_KS_STATISTICS
+from staysift.sources.warehouse import SCHEMAS
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, run_sql, sql_of
 
@@ -187,7 +190,8 @@ def test_compared_runs_are_measured_on_the_test_split(spark, tables, binary_opti
     assert np.mean(p > 0.501) <= runs["standard"].accuracy <= np.mean(p > 0.499)
 
 
-def test_retraining_uses_earlier_findings_and_is_tested_on_later_ones(spark, tables):
+def test_retraining_uses_earlier_findings_and_is_tested_on_later_ones(spark, tables, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     examples = f"({VERSIONS_SEEN}) JOIN {sql.screened(sql.SUBMISSIONS)} USING (submission_id)"
     earlier, later = (f"{examples} WHERE decided_at {side} '2025-04-01'" for side in ("<", ">="))
     optimum = optimum_on(tables, f"SELECT text, label FROM {earlier}")
@@ -206,18 +210,77 @@ def test_retraining_uses_earlier_findings_and_is_tested_on_later_ones(spark, tab
 
 def test_weekly_decisions_follow_from_their_measures(spark, tables):
     first, *decisions = sorted(training.retrain_on_drift(spark, tables).collect())
-    assert (first.action, first.next_model, first.score_psi) == ("steady", "live", None)
+    assert (first.action, first.next_model, first.score_shift) == ("steady", "live", None)
     serving = "live"
     for week in decisions:
         assert week.model_name == serving
-        assert (week.action != "steady") == (max(week.score_psi, week.wording_psi) > week.psi_limit)
+        has_drifted = max(week.score_shift, week.wording_shift) > week.shift_limit
+        assert week.action in (("promoted", "rejected") if has_drifted else ("steady",))
         if week.action in ("promoted", "rejected"):
             assert (week.action == "promoted") == (week.candidate_log_loss < week.serving_log_loss)
         assert (week.next_model != serving) == (week.action == "promoted")
         serving = week.next_model
-    attempts = [week.week_start for week in decisions if week.action in ("promoted", "rejected")]
-    assert attempts
-    assert all((later - earlier).days >= 28 for earlier, later in pairwise(attempts))
+    assert any(week.action != "steady" for week in decisions)
+    (weeks,) = columns_of(tables, f"SELECT DISTINCT {sql.week_of('received_at')} FROM review_feed")
+    assert [week.week_start for week in (first, *decisions)] == sorted(weeks)
+
+
+def test_each_fold_of_hotels_is_judged_by_the_optimum_of_the_others(spark, small_tables):
+    reviews = f"SELECT id, hotel, text, label FROM {sql.BINARY_REVIEWS} WHERE hotel IS NOT NULL"
+    rows = rows_of(run_sql(small_tables, reviews))
+    sizes = Counter(hotel for _, hotel, _, _ in rows)
+    hotels = sorted(sizes, key=lambda hotel: (-sizes[hotel], hotel))
+    expected = []
+    for fold in range(min(5, len(hotels))):
+        ids, _, texts, labels = zip(*(row for row in rows if row[1] in hotels[fold::5]))
+        others = f"SELECT text, label FROM ({reviews}) WHERE id NOT IN {list(ids)}"
+        chances = optimum_on(small_tables, others).probabilities(texts)[:, 1]
+        expected += [(i, fold, own, p, int(p > 0.5)) for i, own, p in zip(ids, labels, chances)]
+    found = rows_of(training.cross_validate_by_hotel(spark, small_tables))
+    assert found == [pytest.approx(row, rel=1e-3) for row in sorted(expected)]
+
+
+def test_pooled_sources_get_the_losses_of_their_common_optimum(spark, small_tables, tmp_path):
+    for name in ("hotel_reviews", "partner_reviews", "holdout_reviews", "stop_words"):
+        shutil.copyfile(f"{small_tables}/{name}.parquet", tmp_path / f"{name}.parquet")
+    # Made-up deliveries: word labels, number labels, no records, and no label column.
+    contents = {
+        "words": "Class,Review\nFAKE,a dream\nreal,a room\nreal ,padded\nfake,NA\n",
+        "numbers": "text,label\na dream,1\n",
+        "bare": "text,label\n",
+        "alone": "text\na dream\n",
+    }
+    files = [(i, name, f"{i}.csv", None, text) for i, (name, text) in enumerate(contents.items())]
+    local_table(spark, files, SCHEMAS["review_files"]).write.parquet(f"{tmp_path}/review_files.parquet")
+
+    used = {
+        "files/words": "SELECT * FROM (VALUES ('a dream', 1), ('a room', 0))",
+        "hotel_reviews": f"SELECT text, label FROM {sql.BINARY_REVIEWS}",
+        "partner_reviews": "SELECT body, (lower(verdict) = 'fake')::INT FROM partner_reviews "
+        "WHERE body || verdict IS NOT NULL",
+    }
+    optimum = optimum_on(small_tables, " UNION ALL ".join(used.values()))
+    found = {name: row for name, *row in training.train_on_all_sources(spark, str(tmp_path)).collect()}
+    assert (found.pop("files/bare"), found.pop("files/numbers")) == ([0, 0, 0, None], [1, 0, 0, None])
+    assert found["files/words"][0] == 4
+    for name, rows in (used | {"holdout_reviews": "SELECT text, label FROM holdout_reviews"}).items():
+        texts, labels = columns_of(small_tables, rows)
+        loss = -np.log(optimum.of_labels(texts, labels)).mean()
+        assert found.pop(name)[1:] == pytest.approx([len(labels), sum(labels), loss], rel=1e-3)
+    assert not found
+
+
+def test_plain_samples_are_compared_over_each_columns_own_bins(spark, small_tables):
+    found = {row.column_name: row for row in drift.drift_between_samples(spark, small_tables).collect()}
+    assert Counter(row.kind for row in found.values()) == {"numeric": 5, "categorical": 3}
+    for name, bins in {"price": drift.PRICE_BANDS, "typing_seconds": 20, "nights": 10}.items():
+        values = f"SELECT {name} FROM review_feed WHERE isfinite({name}) AND verified = "
+        (baseline,), (current,) = (columns_of(small_tables, values + side) for side in ("true", "false"))
+        before, edges = np.histogram(baseline, bins)
+        after = np.histogram(current, edges)[0]
+        test = brute_force.ks_statistic(baseline, current), len(baseline), len(current)
+        measures = brute_force.psi(before, after), test[0], brute_force.interleavings_reaching(*test)
+        assert found[name][2:] == pytest.approx((*test[1:], len(current) - after.sum(), *measures))
 
 
 @pytest.mark.parametrize(
