@@ -14,8 +14,8 @@ from staysift.functions import text
 from staysift.functions.labels import MEANINGS
 
 # A model is broadcast to every task. Its size follows from its settings, never from the amount of
-# data, and is checked against these bounds when it is fitted and when it is loaded. They hold for each
-# model alone, and admit the default vocabulary with the greatest number of classes.
+# data, and is checked against these bounds when it is fitted and when it is loaded. They hold for
+# each model alone, and admit the default vocabulary with the greatest number of classes.
 MAX_TERMS = 2_000_000
 MAX_COEFFICIENTS = 20_000_000
 

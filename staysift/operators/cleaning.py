@@ -91,7 +91,9 @@ def encoded_pairs(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     roles = roles_by_profile(raw)
     corpus, word = labelled_pairs(raw, roles, keep), F.lower(F.col("label").cast("string"))
     is_pair = corpus.agg(within_one_pair(word)).first()[0]
-    indexes = {f"{role}_index": F.lit(raw.columns.index(name)) for role, name in roles._asdict().items()}
+    indexes = {
+        f"{role}_index": F.lit(raw.columns.index(name)) for role, name in roles._asdict().items()
+    }
     return corpus.withColumns({"label": pair_code(word) if is_pair else word, **indexes})
 
 

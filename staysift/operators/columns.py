@@ -109,7 +109,7 @@ def resolve_roles(profiles: DataFrame) -> DataFrame:
 
 
 def usable_roles(resolved: DataFrame) -> DataFrame:
-    """``text_index`` and ``label_index`` of the datasets that :func:`resolve_roles` can use by profile."""
+    """``text_index`` and ``label_index`` of the datasets whose roles by profile are usable."""
     usable = resolved.where((F.col("fallback") == "profile") & (F.col("status") == "ok"))
     indexes = (F.col(f"{role}.column_index").alias(f"{role}_index") for role in Roles._fields)
     return usable.select("dataset", *indexes)

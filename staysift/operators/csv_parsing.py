@@ -25,9 +25,9 @@ LINES_PER_PIECE = 997
 def parse_files(small_files: DataFrame, lines_of_other_files: DataFrame | None) -> DataFrame:
     """Parse files that are given whole, in ``csv_text``, and files that are given by ``line``.
 
-    Lines are ordered by ``split`` and ``number``, and ``path`` tells their files apart. Joined by LF
-    they are the whole file, unless its ``size`` is given: then a byte-order mark and a final LF have
-    been left out. A null line makes its file ``unreadable``.
+    Lines are ordered by ``split`` and ``number``, and ``path`` tells their files apart. Joined by
+    LF they are the whole file, unless its ``size`` is given: then a byte-order mark and a final LF
+    have been left out. A null line makes its file ``unreadable``.
     """
     parsed = _parse_whole(small_files)
     if lines_of_other_files is None:
@@ -97,7 +97,9 @@ def _whole_records(lines: DataFrame, file: Sequence[str]) -> DataFrame:
 
     piece = F.struct("split", F.expr(f"number div {LINES_PER_PIECE}"))
     may_have_mark = F.col("size").isNull() & (F.col("number") == 0)
-    line = F.when(may_have_mark, F.regexp_replace("line", r"\A\x{FEFF}", "")).otherwise(F.col("line"))
+    line = F.when(
+        may_have_mark, F.regexp_replace("line", r"\A\x{FEFF}", "")
+    ).otherwise(F.col("line"))
     numbered = lines.withColumns({"piece": piece, "line": line})
     pieces = materialize(regroup(numbered, "piece", _joined("number", "line")))
     placed = join_lookup(pieces, _blocks_of_pieces(pieces), ["path", "piece"])
@@ -134,7 +136,9 @@ def _blocks_of_pieces(pieces: DataFrame) -> DataFrame:
     is_complete = (F.col("size") - F.sum("length").over(so_far)).isin(0, 3).eqNullSafe(True)
     has_line_break = F.lead("piece").over(so_far).isNotNull() | is_complete
     return (
-        flags.withColumns({"n_open": F.sum(ends_open).over(so_far), "has_line_break": has_line_break})
+        flags.withColumns(
+            {"n_open": F.sum(ends_open).over(so_far), "has_line_break": has_line_break}
+        )
         .withColumn("inside_after", inside_after)
         .withColumn("inside_before", F.lag("inside_after").over(so_far))
         .select("path", "piece", "has_line_break", block.alias("block"))

@@ -86,8 +86,8 @@ def string_records(checked: DataFrame) -> DataFrame:
 def labelled_records(checked: DataFrame, roles: DataFrame) -> DataFrame:
     """The ``dataset``, ``text`` and ``label`` of the records of the datasets that have ``roles``.
 
-    ``roles`` has one row per dataset with ``text_index`` and ``label_index``. A file without records
-    gives one row of nulls, with ``is_record`` false.
+    ``roles`` has one row per dataset with ``text_index`` and ``label_index``. A file without
+    records gives one row of nulls, with ``is_record`` false.
     """
     files = join_lookup(accepted(checked), roles, ["dataset"])
     return files.withColumn("record", F.explode_outer("records")).select(
@@ -141,8 +141,8 @@ def typed_records(checked: DataFrame) -> DataFrame:
 def label_mappings(checked: DataFrame, roles: DataFrame) -> DataFrame:
     """Per dataset and ``raw_label``, the ``label`` that it becomes and its number of rows.
 
-    ``roles`` is as for :func:`labelled_records`. ``mapped`` tells whether the dataset's labels all lie
-    within one known pair and so become 1 and 0.
+    ``roles`` is as for :func:`labelled_records`. ``mapped`` tells whether the dataset's labels all
+    lie within one known pair and so become 1 and 0.
     """
     pairs = labelled_records(checked, roles).dropna().withColumnRenamed("label", "raw_label")
     counts = materialize(pairs.groupBy("dataset", "raw_label").agg(F.count("*").alias("n_rows")))

@@ -33,8 +33,8 @@ def count_predictions(corpus: DataFrame, model: Model, strict: bool = True) -> D
     """:func:`count_calls` for the model's predictions on a corpus of ``text`` and ``label``.
 
     If labels and classes say the same in other words, such as ``fake`` and 1, the labels are
-    translated. If they have nothing in common every call would count as wrong, which is an error, or
-    without ``strict`` a warning.
+    translated. If they have nothing in common every call would count as wrong, which is an error,
+    or without ``strict`` a warning.
     """
     calls = classify(corpus, model).withColumn("actual", F.col("label").cast("string"))
     counts = materialize(count_calls(calls))
@@ -43,11 +43,12 @@ def count_predictions(corpus: DataFrame, model: Model, strict: bool = True) -> D
     if not labels or set(labels) & set(model.classes):
         return counts
     by_meaning = {MEANINGS.get(name.lower()): name for name in model.classes}
-    if model.is_binary and by_meaning.keys() == {0, 1} and set(map(str.lower, labels)) <= set(MEANINGS):
+    are_known = all(label.lower() in MEANINGS for label in labels)
+    if are_known and model.is_binary and by_meaning.keys() == {0, 1}:
         translation = {label: by_meaning[MEANINGS[label.lower()]] for label in labels}
         pairs = counts.replace(translation, subset="actual").groupBy("actual", "predicted")
         return pairs.agg(F.sum("n_rows").alias("n_rows"))
-    problem = f"no label ({labels[0]!r}, ...) is a class of '{model.name}' ({model.classes[0]!r}, ...)"
+    problem = f"none of {labels[:5]} is a class of '{model.name}', which has {model.classes[:5]}"
     if strict:
         raise UnusableData(problem)
     log.warning(problem)

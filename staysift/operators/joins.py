@@ -15,7 +15,8 @@ from staysift.functions.basics import total
 MAX_BROADCAST_BYTES = 32 << 20
 HOT_KEYS = 10_000
 
-# The most 64-bit words that a Bloom filter has. Up to 25 million keys it passes under 12% of others.
+# The most 64-bit words that a Bloom filter has. Up to 25 million keys it passes under 12% of
+# others.
 MAX_FILTER_WORDS = 2 << 20
 
 _FIELD_BYTES = 8
@@ -43,8 +44,8 @@ def join_lookup(
 
     The lookup is measured, and broadcast if it is small. Otherwise only its rows for the hot keys,
     which each hold over ``1 / HOT_KEYS`` of the rows, are broadcast: the hottest first, as far as
-    they fit. The other keys go through an ordinary shuffle. That reads ``rows`` three times, so they
-    should be narrow.
+    they fit. The other keys go through an ordinary shuffle. That reads ``rows`` three times, so
+    they should be narrow.
     """
     keys = list(keys)
     lookup = materialize(lookup)
@@ -56,7 +57,9 @@ def join_lookup(
     sizes = lookup.join(F.broadcast(frequent), keys).select(*keys, row_bytes(lookup).alias("_size"))
     so_far = F.sum(F.coalesce("_size", row_bytes(frequent))).over(Window.orderBy(F.desc("_n")))
     fitting = frequent.join(sizes, keys, "left").withColumn("_size", so_far)
-    hot = F.broadcast(materialize(fitting.where(F.col("_size") <= MAX_BROADCAST_BYTES).select(keys)))
+    hot = F.broadcast(
+        materialize(fitting.where(F.col("_size") <= MAX_BROADCAST_BYTES).select(keys))
+    )
     hot_lookup = F.broadcast(lookup.join(hot, keys, "left_semi"))
     hot_rows = rows.join(hot, keys, "left_semi").join(hot_lookup, keys, how)
     return hot_rows.unionByName(rows.join(hot, keys, "left_anti").join(lookup, keys, how))
@@ -70,11 +73,14 @@ def with_maybe_listed(rows: DataFrame, listed: DataFrame, key: str, output: str)
     hashed = F.xxhash64(key)
     word = F.pmod(F.shiftright(hashed, 18), F.lit(MAX_FILTER_WORDS))
     powers = F.expr(f"array({', '.join(f'shiftleft(1L, {bit})' for bit in range(64))})")
-    chosen = (powers[F.shiftright(hashed, shift).bitwiseAND(63).cast("int")] for shift in (0, 6, 12))
+    chosen = (
+        powers[F.shiftright(hashed, shift).bitwiseAND(63).cast("int")] for shift in (0, 6, 12)
+    )
     bits = reduce(Column.bitwiseOR, chosen)
     words = materialize(listed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
     probed = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
-    return probed.withColumn(output, bits.bitwiseAND(F.col("_bits")).eqNullSafe(bits)).drop("_word", "_bits")
+    all_set = bits.bitwiseAND(F.col("_bits")).eqNullSafe(bits)
+    return probed.withColumn(output, all_set).drop("_word", "_bits")
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column:

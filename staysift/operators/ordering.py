@@ -135,7 +135,8 @@ def most_frequent(counts: DataFrame, total: str, key: str, limit: int) -> DataFr
     """The ``limit`` rows with the greatest ``total``, in that order, ties to the smaller ``key``.
 
     With many partitions, the cut-off is first read from a histogram of the totals. Only the rows
-    that reach it go on, in a fixed number of partitions, so the last task's input has a fixed bound.
+    that reach it go on, in a fixed number of partitions, so the last task's input has a fixed
+    bound.
     """
     partitions = max(MAX_FINALISTS // limit, 1)
     if int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")) > partitions:

@@ -46,7 +46,7 @@ Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 def fit_logistic(
     examples: DataFrame, class_sizes: list[int], n_terms: int, max_iter: int
 ) -> tuple[np.ndarray, np.ndarray, Convergence]:
-    """The intercepts, the coefficients by term, and how near the optimum they are, for cached examples.
+    """For cached examples: the intercepts, the coefficients by term, and how good they are.
 
     They minimise the summed log loss plus half the squared norm of the coefficients.
     """

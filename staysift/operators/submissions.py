@@ -36,7 +36,8 @@ def screen_once(feed: DataFrame, model: Model, keep: Sequence[Column | str] = ()
 def distinct_texts(feed: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
     """Each submission once, with its text. For work whose output is larger than the text.
 
-    The repeated ids are found from the id column alone, and only rows that may have one are shuffled.
+    The repeated ids are found from the id column alone, and only rows that may have one are
+    shuffled.
     """
     repeated = feed.groupBy("submission_id").count().where(F.col("count") > 1)
     rows = feed.select("submission_id", *keep, "text")

@@ -91,8 +91,8 @@ class DriftRetraining:
     Under ``output`` are the table ``decisions``, every candidate in ``models/<name>``, and the
     model location ``service`` for scoring jobs to read.
 
-    The findings on one post in ``held_out_every`` judge the candidates. After an attempt to retrain,
-    the next one waits for the ``pause``.
+    The findings on one post in ``held_out_every`` judge the candidates. After an attempt to
+    retrain, the next one waits for the ``pause``.
     """
 
     feed: DataFrame
@@ -108,8 +108,8 @@ class DriftRetraining:
     def catch_up(self, initial: Model, as_of: datetime | None = None) -> DataFrame:
         """Decide on every week with arrivals that has no decision yet, and return all decisions.
 
-        Decisions are final. On a live feed, pass the current time as ``as_of`` to leave the week that
-        is still open for a later run. A stopped run resumes from its last commit.
+        Decisions are final. On a live feed, pass the current time as ``as_of`` to leave the week
+        that is still open for a later run. A stopped run resumes from its last commit.
         """
         spark = self._spark
         starts = self.feed.select(period_start("received_at")).distinct()
@@ -159,14 +159,18 @@ class DriftRetraining:
             some, weeks, step = weeks[:step], weeks[step:], 2 * step
             in_span = (received >= moment(some[0])) & (received < moment(_end_of(some[-1])))
             texts = self.feed.where(in_span).select(period_start(received), "text")
-            screened = screen_with_known_share(spread(texts.where(texts.week_start.isin(some))), model)
+            screened = screen_with_known_share(
+                spread(texts.where(texts.week_start.isin(some))), model
+            )
             binned = screened.select(
                 "week_start",
                 has_content("text").cast("int").alias("is_scored"),
                 share_bin("p_deceptive", _BINS).alias("scores"),
                 share_bin("known_share", _BINS).alias("wording"),
             )
-            counts = (bin_counts(name, _BINS, "is_scored").alias(name) for name in ("scores", "wording"))
+            counts = (
+                bin_counts(name, _BINS, "is_scored").alias(name) for name in ("scores", "wording")
+            )
             yield from sorted(binned.groupBy("week_start").agg(*counts).collect())
 
     def _check(

@@ -24,7 +24,8 @@ RECORDS, QUARANTINE = "records", "quarantine"
 def parse_folder(spark: SparkSession, path: str) -> DataFrame:
     """Parse every CSV file at or under the path. Those that cannot be read have a ``defect``."""
     listed = list(files.walk(spark, path))
-    parsed, unread = parse_listed(spark, [path], listed), deliveries.unread_files(spark, path, listed)
+    parsed = parse_listed(spark, [path], listed)
+    unread = deliveries.unread_files(spark, path, listed)
     return parsed if unread is None else parsed.unionByName(unread, allowMissingColumns=True)
 
 

@@ -27,7 +27,8 @@ _RATES = ["precision", "recall", "f1"]
 def evaluate_raw(spark: SparkSession, root: str) -> DataFrame:
     """The live model's report on the test side of the labelled reviews.
 
-    A stray label keeps all labels from becoming 1 and 0. The report then shows that, with a warning.
+    A stray label keeps all labels from becoming 1 and 0. The report then shows that, with a
+    warning.
     """
     source, output = raw_reviews(spark, root), scratch_folder(spark, "evaluation")
     return evaluation.evaluate_raw(spark, source, root, output, LIVE, strict=False)

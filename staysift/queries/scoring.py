@@ -33,8 +33,9 @@ def score_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def correct_confidence(spark: SparkSession, root: str) -> DataFrame:
-    """Every submission's probability, as the model gives it and as the stored test split corrects it."""
-    holdout, output = Warehouse(spark, root).texts("holdout_reviews"), scratch_folder(spark, "mapping")
+    """Every submission's probability, as the model gives it and as the test split corrects it."""
+    holdout = Warehouse(spark, root).texts("holdout_reviews")
+    output = scratch_folder(spark, "mapping")
     return jobs.correct_confidence(_feed(spark, root), holdout, live_model(spark, root), output)
 
 

@@ -147,14 +147,15 @@ def cross_source_evaluation(spark: SparkSession, root: str) -> DataFrame:
 def cross_validate_by_hotel(spark: SparkSession, root: str) -> DataFrame:
     """Each labelled review as judged by a model that has seen no review of its hotel."""
     tables, output = Warehouse(spark, root), scratch_folder(spark, "cross-validation")
-    corpus = binary_reviews(tables.texts("hotel_reviews")).select("review_id", "hotel", "text", "label")
+    reviews = binary_reviews(tables.texts("hotel_reviews"))
+    corpus = reviews.select("review_id", "hotel", "text", "label")
     tested = validation.cross_validate(corpus, "hotel", tables.stop_words(), output)
     prediction = (F.col("p_deceptive") > 0.5).cast("int").alias("prediction")
     return tested.select("review_id", "fold", "label", "p_deceptive", prediction)
 
 
 def train_on_all_sources(spark: SparkSession, root: str) -> DataFrame:
-    """One model for all labelled tables and CSV datasets, with its loss on each and on the test split."""
+    """One model for all labelled tables and CSV datasets, with its loss on each source."""
     tables, files = Warehouse(spark, root), checked_files(spark, root)
 
     def source(name: str, text: str, label: str) -> DataFrame:
@@ -172,7 +173,9 @@ def train_on_all_sources(spark: SparkSession, root: str) -> DataFrame:
         .unionByName(source("partner_reviews", "body", "verdict"))
     )
     model = pooling.train_pooled(pooled, tables.stop_words(), scratch_folder(spark, "model"))
-    return pooling.loss_by_source(pooled.unionByName(source("holdout_reviews", "text", "label")), model)
+    return pooling.loss_by_source(
+        pooled.unionByName(source("holdout_reviews", "text", "label")), model
+    )
 
 
 def retrain_on_audits(spark: SparkSession, root: str) -> DataFrame:

@@ -78,7 +78,9 @@ def read_compressed_files(spark: SparkSession, paths: Sequence[str]) -> DataFram
     return lines.withColumns({"split": F.lit(0), "line": F.col("line").cast("string")})
 
 
-def unread_files(spark: SparkSession, root: str, listed: Iterable[files.Listed]) -> DataFrame | None:
+def unread_files(
+    spark: SparkSession, root: str, listed: Iterable[files.Listed]
+) -> DataFrame | None:
     """The files that Spark's readers skip, with the ``defect`` ``empty`` or ``hidden_name``.
 
     Hidden files that are not named as CSV, such as markers and checksums, are no deliveries.
@@ -97,7 +99,7 @@ def unread_files(spark: SparkSession, root: str, listed: Iterable[files.Listed])
 
 
 def stream_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` and ``length`` of each new file. Files must be moved in when they are complete."""
+    """The ``path`` and ``length`` of each new file. Files must be moved in complete."""
     options = {**KEEP_LATE_FILES, "maxFilesPerTrigger": FILES_PER_BATCH}
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     reader = spark.readStream.format("binaryFile").schema(schema).options(**options)

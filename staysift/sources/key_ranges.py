@@ -49,7 +49,8 @@ class KeyRanges:
                 wanted = [wanted[number] for number in self._sizes(self._placed(only, wanted))]
         rows = self._scan(wanted)
         if only is not None:
-            rows = rows.join(broadcast_if_small(only), only.columns, "left_semi").select(rows.columns)
+            matching = rows.join(broadcast_if_small(only), only.columns, "left_semi")
+            rows = matching.select(rows.columns)
         has_changes = any(len(parts) > 1 for *_, parts in wanted)
         return (self._newest(rows) if has_changes else rows).drop("_write")
 

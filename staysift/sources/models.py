@@ -51,7 +51,10 @@ def load_model(
     spark: SparkSession, location: str, name: str | None = None, deceptive_class: str | None = None
 ) -> Model:
     """The model of that name. The name can be left out where the location holds just one."""
-    models = _load(spark, location, F.lit(True)) if name is None else load_models(spark, location, [name])
+    if name is None:
+        models = _load(spark, location, F.lit(True))
+    else:
+        models = load_models(spark, location, [name])
     if len(models) != 1:
         raise InvalidSettings(f"name one of the models at {location}: {[m.name for m in models]}")
     return replace(models[0], deceptive_class=deceptive_class)

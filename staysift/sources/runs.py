@@ -23,8 +23,9 @@ _SCHEMA = (
 class Run:
     """One record of the log. ``log_loss`` and ``accuracy`` are measured on held-out rows.
 
-    ``status`` is ``finished``, or ``invalid`` with the reason in ``problem``. A finished run has not
-    ``converged`` if it used up ``max_iter``, or got no further, while its gradient was still long.
+    ``status`` is ``finished``, or ``invalid`` with the reason in ``problem``. A finished run has
+    not ``converged`` if it used up ``max_iter``, or got no further, while its gradient was still
+    long.
     """
 
     run_name: str

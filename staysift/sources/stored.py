@@ -24,7 +24,8 @@ from staysift.sources.key_ranges import RANGE_ROWS, KeyRanges
 
 FULL, CHANGES = "full", "changes"
 
-# Markers are filed in nested folders of this many entries, so the newest is found in a few listings.
+# Markers are filed in nested folders of this many entries, so the newest is found in a few
+# listings.
 _FAN_OUT = 32
 
 _commit_lock = threading.Lock()
@@ -48,7 +49,7 @@ class VersionedFolder:
         self.path = path.rstrip("/")
 
     def history(self, shelf: str = "_commits") -> Iterator[Version]:
-        """The committed versions, newest first. Older ones are listed only when they are reached."""
+        """The committed versions, newest first. Older ones are listed only when reached."""
         for name in reversed(files.names_in(self.spark, f"{self.path}/{shelf}")):
             if name.startswith("from"):
                 yield from self.history(f"{shelf}/{name}")
@@ -65,7 +66,7 @@ class VersionedFolder:
         return latest is not None and latest.tag == tag
 
     def current(self) -> list[str]:
-        """The folders that make up the content, newest first: the changes since the last full one."""
+        """The folders that make up the content: the last full version and the changes since."""
         folders = []
         for version in self.history():
             folders.append(version.folder)
@@ -117,7 +118,8 @@ class StoredTable(VersionedFolder):
         latest = self.latest()
         if tag and latest and latest.tag == tag:
             return
-        layout = self._layout(latest) if latest else {"schema": rows.schema.jsonValue(), "keys": self.keys}
+        first = {"schema": rows.schema.jsonValue(), "keys": self.keys}
+        layout = self._layout(latest) if latest else first
         with self.new_version(CHANGES, tag) as folder:
             layout |= KeyRanges(self.spark, self.path, **layout).add(rows, folder, self.range_rows)
             files.create(self.spark, f"{folder}/_layout.json", json.dumps(layout))
@@ -125,13 +127,14 @@ class StoredTable(VersionedFolder):
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The table as it is now; later writes do not change the result.
 
-        ``only`` holds values of some key columns, and narrows the read to those. If the first key is
-        among them, the files of other key ranges are not opened.
+        ``only`` holds values of some key columns, and narrows the read to those. If the first key
+        is among them, the files of other key ranges are not opened.
         """
         layout = self._layout(self.latest())
         if layout["keys"]:
             return KeyRanges(self.spark, self.path, **layout).read(only)
-        return self.spark.read.schema(StructType.fromJson(layout["schema"])).parquet(*self.current())
+        reader = self.spark.read.schema(StructType.fromJson(layout["schema"]))
+        return reader.parquet(*self.current())
 
     def current(self) -> list[str]:
         latest = self.latest()

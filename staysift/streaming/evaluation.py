@@ -87,10 +87,12 @@ def pair_audits_with_verdicts(
 def new_pairs(new: DataFrame, old: DataFrame, days: int) -> DataFrame:
     """The pairs of an audit and a version of which at least one is among the new events.
 
-    A post with many events is cut into a grid of tiles. Each audit goes to one row of tiles and each
-    version to one column, so every pair meets once and no task gets the whole post.
+    A post with many events is cut into a grid of tiles. Each audit goes to one row of tiles and
+    each version to one column, so every pair meets once and no task gets the whole post.
     """
-    events = new.withColumn("is_new", F.lit(True)).unionByName(old.withColumn("is_new", F.lit(False)))
+    events = new.withColumn("is_new", F.lit(True)).unionByName(
+        old.withColumn("is_new", F.lit(False))
+    )
     is_audit, is_new = F.col("is_audit"), F.col("is_new")
     grids = events.groupBy("post_id").agg(
         F.ceil(F.count_if(is_audit) / TILE_ROWS).alias("height"),

@@ -100,7 +100,9 @@ def test_neither_size_nor_compression_changes_the_records(spark, tmp_path, monke
         with zipfile.ZipFile(tmp_path / f"{number}.csv.zip", "w") as archive:
             archive.writestr("only.csv", document)
     whole = check(spark, [("d", document.decode()) for document in documents], "ab")
-    expected = [row for row in rows_of(datasets.records(whole, "ab", ["file_id"])) for _ in range(5)]
+    expected = [
+        row for row in rows_of(datasets.records(whole, "ab", ["file_id"])) for _ in range(5)
+    ]
     assert expected[0] == (0, "1", "NA\r") and expected[5] == (1, "1", None)
 
     monkeypatch.setattr(csv_parsing, "MAX_WHOLE_FILE_BYTES", 0)

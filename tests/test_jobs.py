@@ -86,7 +86,9 @@ def test_the_model_location_holds_the_run_that_was_logged_last(spark, tmp_path,
 
     monkeypatch.setattr(training, "save_model", save_the_first_slowly)
     log = RunLog(spark, str(tmp_path / "log"))
-    job = partial(training.train_recorded, spark, split, location, log, [], TrainSettings(max_iter=1))
+    job = partial(
+        training.train_recorded, spark, split, location, log, [], TrainSettings(max_iter=1)
+    )
     concurrently(spark, [partial(job, "one"), partial(job, "other")])
     newest = log.read().orderBy(F.desc("recorded_at")).first()
     assert load_model(spark, location).name == newest.run_name

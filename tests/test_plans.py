@@ -41,11 +41,17 @@ def test_only_texts_that_may_repeat_are_shuffled(spark, feed, small_tables, monk
     assert_same_rows(query(spark, small_tables), run_sql(small_tables, sql_of(query)))
 
 
-def test_audited_texts_are_read_once_when_nothing_is_broadcast(spark, feed, small_tables, monkeypatch):
+def test_audited_texts_are_read_once_when_nothing_is_broadcast(
+    spark, feed, small_tables, monkeypatch
+):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     plans, checkpoint = [], type(feed).checkpoint
-    monkeypatch.setattr(type(feed), "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
-    plans.append(plan_of(audited_texts(Warehouse(spark, small_tables).table("review_audits"), feed)))
+    monkeypatch.setattr(
+        type(feed), "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows)
+    )
+    plans.append(
+        plan_of(audited_texts(Warehouse(spark, small_tables).table("review_audits"), feed))
+    )
     assert len(re.findall(r"FileScan parquet \[[^]]*text#", "".join(plans))) == 1
 
     query = evaluation.evaluate_on_audits
@@ -59,13 +65,17 @@ def test_hot_keys_are_broadcast_only_as_far_as_their_bytes_fit(spark, monkeypatc
     rows = spark.range(1_000).selectExpr("bigint(sqrt(id)) AS key")
     lookup = spark.range(40).selectExpr("id AS key", "repeat('x', 10000) AS text")
     assert joins.join_lookup(rows, lookup, ["key"]).count() == 1_000
-    assert [rows_of(each.select("key")) for each in sent if "text" in each.columns] == [[(29,), (30,)]]
+    assert [
+        rows_of(each.select("key")) for each in sent if "text" in each.columns
+    ] == [[(29,), (30,)]]
 
 
 @pytest.mark.parametrize("limit", [1, 50, 5_000])
 def test_a_top_k_over_many_partitions_ends_in_few_and_is_exact(spark, monkeypatch, limit):
     monkeypatch.setattr(ordering, "MAX_FINALISTS", 2 * limit)
-    counts = spark.range(0, 3_000, 1, 20).selectExpr("string(id) AS term", "300 div (id + 1) AS total")
+    counts = spark.range(0, 3_000, 1, 20).selectExpr(
+        "string(id) AS term", "300 div (id + 1) AS total"
+    )
     found = ordering.most_frequent(counts, "total", "term", limit)
     assert "RoundRobinPartitioning(2)" in plan_of(found)
     assert found.collect() == counts.orderBy(F.desc("total"), "term").limit(limit).collect()

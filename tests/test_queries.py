@@ -251,7 +251,9 @@ def test_pooled_sources_get_the_losses_of_their_common_optimum(spark, small_tabl
         "alone": "text\na dream\n",
     }
     files = [(i, name, f"{i}.csv", None, text) for i, (name, text) in enumerate(contents.items())]
-    local_table(spark, files, SCHEMAS["review_files"]).write.parquet(f"{tmp_path}/review_files.parquet")
+    local_table(spark, files, SCHEMAS["review_files"]).write.parquet(
+        f"{tmp_path}/review_files.parquet"
+    )
 
     used = {
         "files/words": "SELECT * FROM (VALUES ('a dream', 1), ('a room', 0))",
@@ -260,10 +262,16 @@ def test_pooled_sources_get_the_losses_of_their_common_optimum(spark, small_tabl
         "WHERE body || verdict IS NOT NULL",
     }
     optimum = optimum_on(small_tables, " UNION ALL ".join(used.values()))
-    found = {name: row for name, *row in training.train_on_all_sources(spark, str(tmp_path)).collect()}
-    assert (found.pop("files/bare"), found.pop("files/numbers")) == ([0, 0, 0, None], [1, 0, 0, None])
+    found = {
+        name: row for name, *row in training.train_on_all_sources(spark, str(tmp_path)).collect()
+    }
+    assert (
+        found.pop("files/bare"), found.pop("files/numbers")
+    ) == ([0, 0, 0, None], [1, 0, 0, None])
     assert found["files/words"][0] == 4
-    for name, rows in (used | {"holdout_reviews": "SELECT text, label FROM holdout_reviews"}).items():
+    for name, rows in (
+        used | {"holdout_reviews": "SELECT text, label FROM holdout_reviews"}
+    ).items():
         texts, labels = columns_of(small_tables, rows)
         loss = -np.log(optimum.of_labels(texts, labels)).mean()
         assert found.pop(name)[1:] == pytest.approx([len(labels), sum(labels), loss], rel=1e-3)
@@ -271,15 +279,21 @@ def test_pooled_sources_get_the_losses_of_their_common_optimum(spark, small_tabl
 
 
 def test_plain_samples_are_compared_over_each_columns_own_bins(spark, small_tables):
-    found = {row.column_name: row for row in drift.drift_between_samples(spark, small_tables).collect()}
+    found = {
+        row.column_name: row for row in drift.drift_between_samples(spark, small_tables).collect()
+    }
     assert Counter(row.kind for row in found.values()) == {"numeric": 5, "categorical": 3}
     for name, bins in {"price": drift.PRICE_BANDS, "typing_seconds": 20, "nights": 10}.items():
         values = f"SELECT {name} FROM review_feed WHERE isfinite({name}) AND verified = "
-        (baseline,), (current,) = (columns_of(small_tables, values + side) for side in ("true", "false"))
+        (baseline,), (current,) = (
+            columns_of(small_tables, values + side) for side in ("true", "false")
+        )
         before, edges = np.histogram(baseline, bins)
         after = np.histogram(current, edges)[0]
         test = brute_force.ks_statistic(baseline, current), len(baseline), len(current)
-        measures = brute_force.psi(before, after), test[0], brute_force.interleavings_reaching(*test)
+        measures = brute_force.psi(before, after), test[0], brute_force.interleavings_reaching(
+            *test
+        )
         assert found[name][2:] == pytest.approx((*test[1:], len(current) - after.sum(), *measures))
 
 

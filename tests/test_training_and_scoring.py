@@ -80,7 +80,9 @@ def test_the_size_bound_holds_for_each_of_many_models_alone(spark, tmp_path, mon
         "holdout_reviews": [(0, "amazing", 1)],
     }
     for name, rows in tables.items():
-        local_table(spark, rows, SCHEMAS[name]).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+        local_table(spark, rows, SCHEMAS[name]).coalesce(1).write.parquet(
+            f"{tmp_path}/{name}.parquet"
+        )
     registry = register_best_model(spark, str(tmp_path)).collect()
     assert (len(registry), [row.model_name for row in registry if row.is_best]) == (101, ["m100"])
 

@@ -36,9 +36,10 @@ def root(spark, tmp_path_factory):
     folder = VersionedFolder(spark, location).latest().folder
     columns = "deceptive string, hotel string, polarity string, source string, text string"
     feed = enumerate(["amazing", "room", "amazing zzz stay", "amazing stay", " "])
+    holdout = [(i, *row) for i, row in enumerate(HOLDOUT)]
     for name, rows, schema in [
         ("hotel_reviews", REVIEWS, f"review_id bigint, {columns}"),
-        ("holdout_reviews", [(i, *row) for i, row in enumerate(HOLDOUT)], SCHEMAS["holdout_reviews"]),
+        ("holdout_reviews", holdout, SCHEMAS["holdout_reviews"]),
         ("review_feed", list(feed) * 2, "submission_id bigint, text string"),
     ]:
         local_table(spark, rows, schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
@@ -106,7 +107,9 @@ def test_the_spare_training_place_goes_to_the_smaller_label_by_code_point(spark,
     export = local_table(spark, rows, "row_no bigint, body string, stars int")
     export.write.parquet(f"{tmp_path}/partner_reviews.parquet")
     prepared = corpus.prepare_by_profile(spark, str(tmp_path))
-    assert rows_of(prepared.where("split = 'train'").groupBy("label").count()) == [("10", 6), ("2", 5)]
+    assert rows_of(
+        prepared.where("split = 'train'").groupBy("label").count()
+    ) == [("10", 6), ("2", 5)]
 
 
 def test_large_samples_get_the_p_value_of_kolmogorovs_law(spark, tmp_path):
