@@ -49,7 +49,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers and count ``n_chars`` anew. All rows stay, null texts null."""
+    """Replace personal data by markers and count ``n_chars`` anew. Null texts stay null."""
     redacted = redact_pii(docs, fit_tagger(docs))
     counted = redacted.withColumn("n_chars", F.length("text").cast("bigint"))
     return counted.select(*map(named, docs.columns))
@@ -76,7 +76,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the folder's documents, and return the mix.
 
     Each stage's result is stored as Parquet under ``output``, by default a new folder in the shared
-    one. A run that was stopped resumes after its last finished stage if it gets the same ``output``.
+    one. A run that was stopped resumes after its last finished stage if it gets the same
+    ``output``.
     """
     output = output or scratch_folder(spark, "corpus")
     docs = read_documents(spark, sf_dir)
