@@ -1,14 +1,15 @@
 """The covering code whose words are the anchors of the SimHash search, and the search per anchor.
 
 The anchors are the words of the Hamming code on a fingerprint's low 63 bits. Its covering radius is
-one: every fingerprint has exactly one *home* anchor at most one bit away. If two fingerprints differ
-in at most d bits, each is within 1 + d bits of the other's home, so it is enough to take every
-fingerprint to all anchors that near and compare it with those at home there (Afrati and others,
-"Anchor-points algorithms for Hamming and edit distances using MapReduce", 2014).
+one: every fingerprint has exactly one *home* anchor at most one bit away. If two fingerprints
+differ in at most d bits, each is within 1 + d bits of the other's home, so it is enough to take
+every fingerprint to all anchors that near and compare it with those at home there (Afrati and
+others, "Anchor-points algorithms for Hamming and edit distances using MapReduce", 2014).
 
 An anchor is home to at most 128 distinct fingerprints however large the corpus, so the comparisons
-grow in proportion to the input. Anchors with the same low bits form a *shard*. A fingerprint crosses
-the network once per shard that it reaches, and is replicated to that shard's anchors on arrival.
+grow in proportion to the input. Anchors with the same low bits form a *shard*. A fingerprint
+crosses the network once per shard that it reaches, and is replicated to that shard's anchors on
+arrival.
 """
 
 from __future__ import annotations
@@ -67,7 +68,7 @@ class ShardSearch:
         return [(route % (1 << SYNDROME_BITS), route >> SYNDROME_BITS) for route in routes]
 
     def links(self, arrivals: pa.Table) -> pa.Table:
-        """A spanning forest of the near pairs: at most one link per fingerprint, and no pair lost."""
+        """A spanning forest of the near pairs: one link per fingerprint at most, none lost."""
         shard = arrivals["shard"][0].as_py()
         prints = np.sort(arrivals["fingerprint"].to_numpy())
         syndrome = syndromes(prints)

@@ -23,16 +23,16 @@ NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 # Numbers written out.
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
-    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred
-    thousand million billion
+    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
+    hundred thousand million billion
 """.split()
 
 # Units of length, mass, volume, time, speed and money. Those written out may also end in "s".
-UNIT_SYMBOLS = "mm cm km ft foot feet inch inches mg kg lb lbs oz ml mph kph usd eur percent".split()
+UNIT_SYMBOLS = "mm cm km ft foot feet inch inches mg kg lb lbs oz ml mph kph usd eur".split()
 UNIT_NAMES = """
     millimeter centimeter meter kilometer millimetre centimetre metre kilometre yard mile gram
     kilogram ounce pound ton liter litre gallon second minute hour day week month year cent dollar
-    euro degree
+    euro degree percent
 """.split()
 UNITS = [*UNIT_SYMBOLS, *UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES)]
 
@@ -59,11 +59,12 @@ def find_leaks(
     Matching windows of ``window`` tokens with the same offset form an alignment. It counts if every
     value of the item has one replacement throughout, and different names stay different. An item is
     leaked if such alignments cover ``min_tokens`` of its tokens, or all of a shorter item. The row
-    gives the ``matched_tokens``, their share of the item as ``coverage``, and the ``changed_slots``.
+    gives the ``matched_tokens``, their share of the item as ``coverage``, and the
+    ``changed_slots``.
 
     Punctuation and spacing play no part, and a copy in lower or upper case is found too. Items of
-    fewer than ``shortest_item`` tokens, null ones included, occur by chance and match nothing. Items
-    with equal texts are reported under their smallest id.
+    fewer than ``shortest_item`` tokens, null ones included, occur by chance and match nothing.
+    Items with equal texts are reported under their smallest id.
     """
     if not 1 <= shortest_item <= window <= min_tokens:
         raise InvalidSettings("decontamination needs 1 <= shortest_item <= window <= min_tokens")
@@ -118,8 +119,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) ->
     """Add ``contaminated``, the number of leaked items ``n_items``, and the longest leak.
 
     That leak has the columns of :func:`find_leaks`, which takes the ``settings``; ties go to the
-    smaller item id, and a clean document has nulls. Null and empty texts are clean, as is everything
-    if the benchmark is empty. Each row gets one result, also with a null or repeated id.
+    smaller item id, and a clean document has nulls. Null and empty texts are clean, as is
+    everything if the benchmark is empty. Each row gets one result, also with a null or repeated id.
     """
     leak = F.struct("item_id", "matched_tokens", "coverage", "changed_slots")
     longest = F.min(F.struct(-F.col("matched_tokens"), leak.alias("leak"))).leak
@@ -139,7 +140,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) ->
 
 
 def _templates(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by its lower-cased ``words``, their ``template`` and that one's ``hashes``."""
+    """Replace ``text`` by its lower-cased ``words``, their ``template`` and its ``hashes``."""
 
     def canonical(token: Column, word: Column) -> Column:
         is_name = (token != word) & token.rlike(r"^\p{Lu}\p{Ll}") & ~word.isin(OPENERS)

@@ -55,7 +55,8 @@ def fit_profiles(docs: DataFrame, size: int = MAX_PROFILE_SIZE) -> LanguageProfi
         F.col("lang").cast("string"),
     )
     leaders = top_per_group(counts, ["lang"], [F.desc("n"), "gram"], size, "rank")
-    ranked = leaders.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "gram"))).gram)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "gram")))
+    ranked = leaders.groupBy("lang").agg(in_order.gram)
     return LanguageProfiles(dict(sorted(collect_at_most(ranked, MAX_LANGUAGES, "languages"))), size)
 
 
@@ -64,16 +65,19 @@ def identify_language(
 ) -> DataFrame:
     """Add ``lang_pred``, its ``score`` and whether the text is ``accepted`` as that language.
 
-    The distance adds up, for the text's ``top_grams`` leading n-grams, how far each is from its rank
-    in the profile; a missing one costs the profile's size. The score is one less the distance's
-    share of its maximum. Texts in a script or language without a profile score low, and below
-    ``min_score`` they are not accepted. Equal distances go to the first language by code point.
+    The distance adds up, for the text's ``top_grams`` leading n-grams, how far each is from its
+    rank in the profile; a missing one costs the profile's size. The score is one less the
+    distance's share of its maximum. Texts in a script or language without a profile score low, and
+    below ``min_score`` they are not accepted. Equal distances go to the first language by code
+    point.
 
     A null text or one without a letter is ``und`` with score 0, and not accepted. Without profiles
     every text is ``und`` with score 0, and accepted if it has a letter. Each row gets one result.
     """
     languages = list(profiles.grams)
-    known = np.unique(np.array([gram for each in profiles.grams.values() for gram in each], np.int64))
+    known = np.unique(
+        np.array([gram for each in profiles.grams.values() for gram in each], np.int64)
+    )
     ranks = np.full((len(known), len(languages)), np.iinfo(np.int16).max, np.int16)
     for column, grams in enumerate(profiles.grams.values()):
         ranks[np.searchsorted(known, grams), column] = np.arange(len(grams))
@@ -98,7 +102,7 @@ def identify_language(
 
 @cache
 def _alphabet() -> tuple[np.ndarray, np.ndarray]:
-    """For each 16-bit code: its lower-case form if it is part of words, and whether it is a letter."""
+    """Per 16-bit code: its lower-case form if it is part of words, and whether it is a letter."""
     folded, is_letter = np.full(1 << 16, _GAP, np.uint16), np.zeros(1 << 16, bool)
     for code in range(1 << 16):
         is_letter[code] = chr(code).isalpha() or code in _SURROGATES

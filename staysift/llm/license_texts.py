@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording, its label, and how much of it must be found. ``base`` matches are always listed."""
+    """A wording, its label, and how much of it must be found. ``base`` matches always stay."""
 
     label: str
     text: str
@@ -43,9 +43,9 @@ _NAMES = {
 }
 
 _GNU_NOTICE = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the "
-    "GNU {} Public License as published by the Free Software Foundation, either version {} of the "
-    "License, or (at your option) any later version."
+    "This program is free software: you can redistribute it and/or modify it under the terms of "
+    "the GNU {} Public License as published by the Free Software Foundation, either version {} of "
+    "the License, or (at your option) any later version."
 )
 
 # The opening sentences of their standard notices, which are also found after edits.

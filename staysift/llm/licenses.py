@@ -33,9 +33,10 @@ _CASES = (string.ascii_uppercase, string.ascii_lowercase)
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_words`` and the verified ``matches``, by position.
 
-    A match has ``start`` and exclusive ``end`` in words, ``label``, ``base``, and its ``similarity``:
-    the words found in the template's order, over the longer of the template and the span. Of
-    overlapping matches only the best stays, ties to the smaller label, but base matches all stay.
+    A match has ``start`` and exclusive ``end`` in words, ``label``, ``base``, and its
+    ``similarity``: the words found in the template's order, over the longer of the template and the
+    span. Of overlapping matches only the best stays, ties to the smaller label, but base matches
+    all stay.
 
     A null text is empty and has no matches. Null and repeated ids are ordinary, and repeated rows
     get the same result. An empty table gives an empty result.
@@ -92,7 +93,7 @@ def _gram(words: Column, start: Column) -> list[Column]:
 
 
 def _hits(docs: DataFrame, grams: DataFrame) -> DataFrame:
-    """The k-grams that equal one of a template's, and for each input row one row without template."""
+    """The k-grams that equal one of a template's, and per input row one without a template."""
     lowered = F.translate(whole_text(), *_CASES)
     texts = docs.select(
         document_key().alias("key"), F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
@@ -124,7 +125,7 @@ def _merge_diagonals(diagonals: DataFrame) -> DataFrame:
 
 
 def _verified(bands: DataFrame) -> DataFrame:
-    """Chain the hits that advance in both text and template, and keep the bands that cover enough."""
+    """Chain the hits that advance in text and template, and keep the bands that cover enough."""
 
     def chain(hit: Column, matched: Column) -> Column:
         return hit.withField("matched", matched)
@@ -140,4 +141,6 @@ def _verified(bands: DataFrame) -> DataFrame:
     spans = bands.select("*", F.inline(F.array(last))).withColumns(
         {"start": start, "end": end, "similarity": similarity}
     )
-    return spans.where(F.col("template").isNull() | (F.col("similarity") >= F.col("template.least")))
+    return spans.where(
+        F.col("template").isNull() | (F.col("similarity") >= F.col("template.least"))
+    )

@@ -39,12 +39,13 @@ def plan_mix(
     """Decide how often the mix takes each row of ``docs``, which also needs a ``source``.
 
     ``weights`` maps sources to weights, and unlisted ones get none; a sequence is dealt in turn to
-    the sources in code point order. The sources share ``budget`` times the corpus's words. No target
-    exceeds ``max_copies`` times its source, and the excess is shared among the others by weight.
+    the sources in code point order. The sources share ``budget`` times the corpus's words. No
+    target exceeds ``max_copies`` times its source, and the excess is shared among the others by
+    weight.
 
     One row comes back per input row: ``key``, ``doc_id``, ``source``, ``size`` in words, its
-    source's ``source_size`` and ``target``, and the ``copies`` and words ``taken``. A source's taken
-    words miss its target by at most half of one document. The seed alone decides the result.
+    source's ``source_size`` and ``target``, and the ``copies`` and words ``taken``. A source's
+    taken words miss its target by at most half of one document. The seed alone decides the result.
 
     A null source is a source of its own and comes last. A null or blank text has size 0 and is not
     taken. Repeated rows and null ids are ordinary rows. An empty table gives an empty plan.
@@ -54,12 +55,10 @@ def plan_mix(
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint")
     repeat = F.row_number().over(Window.partitionBy("key").orderBy("size"))
     rows = materialize(
-        docs.select(_mix_key().alias("key"), size.alias("size")).withColumns(
-            {
-                "stratum": F.struct("key.source"),
-                "draw": F.xxhash64("key", repeat, F.lit(seed)),
-            }
-        ).withColumn("row", F.monotonically_increasing_id())
+        docs.select(_mix_key().alias("key"), size.alias("size"))
+        .withColumn("stratum", F.struct("key.source"))
+        .withColumn("draw", F.xxhash64("key", repeat, F.lit(seed)))
+        .withColumn("row", F.monotonically_increasing_id())
     )
     sources = _with_targets(_weighed_sources(rows, weights), budget, max_copies)
     rate = F.least(ratio("target", "source_size"), F.lit(float(max_copies)))

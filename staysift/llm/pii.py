@@ -33,7 +33,7 @@ def fit_tagger(
     steps: int = 500,
     seed: int = 0,
 ) -> Tagger:
-    """Train the tagger on ``labelled`` texts, if there are any, and on examples made from the corpus.
+    """Train the tagger on any ``labelled`` texts and on examples made from the corpus.
 
     For those, one passage is taken from each of at most ``max_passages`` documents, and made-up
     values are written into it. Without any text they are written into random words instead.
@@ -41,9 +41,8 @@ def fit_tagger(
     rows = docs.select("doc_id", whole_text().alias("text"))
     room = F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(0)) + 1
     passage = F.substring("text", (F.pmod(F.xxhash64("text"), room) + 1).cast("int"), PASSAGE_CHARS)
-    drawn = bounded_sample(
-        rows.select("doc_id", passage.alias("passage")), F.struct("doc_id", "passage"), max_passages, seed
-    )
+    cut = rows.select("doc_id", passage.alias("passage"))
+    drawn = bounded_sample(cut, F.struct("doc_id", "passage"), max_passages, seed)
     passages = sorted(row[0] for row in drawn.select(F.make_valid_utf8("passage")).collect())
     own_kinds = {span[0] for _, spans in labelled for span in spans} - FORMS.keys()
     examples = [*labelled, *labelled_examples(passages, EXAMPLES, seed)]
@@ -54,9 +53,9 @@ def find_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Add the ``spans`` of personal data: ``kind``, ``start``, ``end`` and ``by_pattern``.
 
     Positions are code points from 0, and the end is exclusive. Every match of the fixed patterns is
-    listed. The tagger adds the spans that neither lie inside such a match nor overlap one of their own
-    kind. Spans are ordered by start, and then by kind. A null or empty text has none. Each row gets
-    one result, whatever its id.
+    listed. The tagger adds the spans that neither lie inside such a match nor overlap one of their
+    own kind. Spans are ordered by start, and then by kind. A null or empty text has none. Each row
+    gets one result, whatever its id.
     """
 
     def find(texts: pa.Array) -> list[list]:
@@ -103,7 +102,9 @@ def _additions(tagged: list[Span], matched: list[Span]) -> list[Span]:
             if match.end > span.start
         )
 
-    return [span for span in tagged if span.end - span.start >= MIN_SPAN_CHARS and not is_known(span)]
+    return [
+        span for span in tagged if span.end - span.start >= MIN_SPAN_CHARS and not is_known(span)
+    ]
 
 
 def _redacted(text: str, spans: list[tuple[str, int, int, bool]]) -> str:

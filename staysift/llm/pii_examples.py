@@ -1,7 +1,7 @@
 """Labelled spans for a corpus that has none: its own passages, with made-up values written in.
 
-The values include forms that the fixed patterns miss, and harmless look-alikes with no label, so the
-tagger learns where personal data starts and ends in text like the corpus's. No value is real.
+The values include forms that the fixed patterns miss, and harmless look-alikes with no label, so
+the tagger learns where personal data starts and ends in text like the corpus's. No value is real.
 """
 
 from __future__ import annotations
@@ -51,11 +51,12 @@ CONTEXTS = {
 # Numbers, dates, versions, addresses of pages and the like, which are not personal data.
 LOOKALIKES = (
     *("{d1}", "{d2}", "{d3}", "{d4}", "{d5}", "{d7}", "{d1}.{d1}", "{d1}.{d4}", "{d2},{d3},{d3}"),
-    *("${b}.{d2}", "{d2}%", "+{d2}", "({d4})", "[{d2}]", "{d2}th", "{b} {b}", "{b}-{b}", "{d4}-{d4}"),
-    *("{d4}-{d2}-{d2}", "{d2}/{d2}/{d4}", "{d2}.{d2}.{d4}", "{d2}:{d2}", "{d2}:{d2}:{d2}"),
-    *("version {d1}.{d1}", "v{d1}.{d2}.{d1}", "{u2} {u2}-{u2} {d1}.{d1}", "{u4}", "{w}{d2}", "#{h6}"),
-    *("@{w}", "{w}.{t}", "https://www.{w}.{t}/{w}", "{w}_{w}", "{w}{w}{w}{w}", '{w} = "{w}"'),
-    *("[{w}]", "{w}({w})", "{w}-{w}", "{w}: {w}", "{w}'s", "{w}/{w}.{w}", "<{w}>", "{w}; {w}?"),
+    *("${b}.{d2}", "{d2}%", "+{d2}", "({d4})", "[{d2}]", "{d2}th", "{b} {b}", "{b}-{b}"),
+    *("{d4}-{d4}", "{d4}-{d2}-{d2}", "{d2}/{d2}/{d4}", "{d2}.{d2}.{d4}", "{d2}:{d2}"),
+    *("{d2}:{d2}:{d2}", "version {d1}.{d1}", "v{d1}.{d2}.{d1}", "{u2} {u2}-{u2} {d1}.{d1}"),
+    *("{u4}", "{w}{d2}", "#{h6}", "@{w}", "{w}.{t}", "https://www.{w}.{t}/{w}", "{w}_{w}"),
+    *("{w}{w}{w}{w}", '{w} = "{w}"', "[{w}]", "{w}({w})", "{w}-{w}", "{w}: {w}", "{w}'s"),
+    *("{w}/{w}.{w}", "<{w}>", "{w}; {w}?"),
 )
 
 _FIELD = re.compile(r"\{([a-z])([0-9]*)\}")
@@ -68,8 +69,10 @@ _ALPHABETS = {
 _DOMAINS = ("com", "org", "net", "io", "de", "fr", "es", "co.uk")
 
 
-def labelled_examples(passages: Sequence[str], count: int, seed: int) -> list[tuple[str, list[Span]]]:
-    """``count`` texts and their spans. Matches of the fixed patterns in the passages are labelled."""
+def labelled_examples(
+    passages: Sequence[str], count: int, seed: int
+) -> list[tuple[str, list[Span]]]:
+    """``count`` texts and their spans. What the patterns match in the passages is labelled too."""
     rng = random.Random(seed)
     word_lists = [words for passage in passages if len(words := passage.split(" ")[1:-1]) > 0]
 

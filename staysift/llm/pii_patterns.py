@@ -34,9 +34,9 @@ def pattern_spans(text: str) -> list[Span]:
     """
     spans = list(_emails(text))
     if any(digit in text for digit in string.digits):
-        checked = (("ip", _IP, _is_address), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
-        for kind, pattern, is_valid in checked:
-            spans += [Span(kind, *each.span()) for each in pattern.finditer(text) if is_valid(each[0])]
+        spans += [Span("ip", *m.span()) for m in _IP.finditer(text) if _is_address(m[0])]
+        spans += [Span("card", *m.span()) for m in _CARD.finditer(text) if _is_card(m[0])]
+        spans += [Span("phone", *m.span()) for m in _PHONE.finditer(text) if _is_phone(m[0])]
     return sorted(spans, key=lambda span: span.start)
 
 

@@ -37,9 +37,9 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn word vectors from all texts, and the network from a bounded sample of labelled ones.
 
-    ``labels`` has ``doc_id`` and a 0/1 ``label``; see :func:`labelled_sample` for odd rows. Only the
-    features of at most ``max_training_rows`` texts are collected. If they do not have both labels,
-    the model gives every text their smoothed share of ones, which is one half without any.
+    ``labels`` has ``doc_id`` and a 0/1 ``label``; see :func:`labelled_sample` for odd rows. Only
+    the features of at most ``max_training_rows`` texts are collected. If they do not have both
+    labels, the model gives every text their smoothed share of ones, which is one half without any.
     """
     words = fit_word_vectors(docs, seed=seed)
 
@@ -47,7 +47,8 @@ def fit_quality_model(
         return [as_lists(_features(words, texts))]
 
     sample = labelled_sample(docs, labels, max_training_rows, seed)
-    table = annotate(sample, features, "inputs array<double>").drop("text").toArrow().sort_by("draw")
+    described = annotate(sample, features, "inputs array<double>").drop("text")
+    table = described.toArrow().sort_by("draw")
     width = words.vectors.shape[1] + 2
     inputs = table["inputs"].combine_chunks().flatten().to_numpy().reshape(-1, width)
     targets, spare = table["label"].to_numpy(), table["draw"].to_numpy() % CALIBRATION_EVERY == 0
@@ -101,7 +102,7 @@ def _features(words: WordVectors, texts: pa.Array) -> np.ndarray:
 def _train(
     weights: Parameters, inputs: np.ndarray, targets: np.ndarray, rng: np.random.Generator
 ) -> None:
-    """Minimise the log loss on standardised inputs, then fold the standardising into the weights."""
+    """Minimise the log loss on standardised inputs, then fold that scaling into the weights."""
     centre, scale = inputs.mean(axis=0), inputs.std(axis=0).clip(min=1e-3)
     standard = (inputs - centre) / scale
     optimiser = Adam(weights, decay=0.3)

@@ -74,7 +74,9 @@ def fit_references(docs: DataFrame, common_words: int = 20) -> dict[str, Referen
     # The count of all words comes as a null word, which therefore leads its language.
     counts = corpus_counts(known, _count_words, "lang string, word string", lang)
     leaders = top_per_group(counts, ["lang"], [F.desc("n"), "word"], common_words + 1, "rank")
-    listed = leaders.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "n"))))
+    listed = leaders.groupBy("lang").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "word", "n")))
+    )
 
     references = {}
     rows = collect_at_most(medians.join(listed, "lang"), MAX_LANGUAGES, "languages")
@@ -141,7 +143,7 @@ def _compare(
     limits: Limits,
     class_table: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The class and word distances of each text, NaN where not judged, and whether one is too far."""
+    """Each text's class and word distance, NaN where not judged, and whether one is too far."""
     classes, words = _class_counts(class_table, texts), _letter_runs(texts)
     word_rows = words.rows
     declared = pc.index_in(languages, pa.array(list(references), pa.string())).fill_null(-1)

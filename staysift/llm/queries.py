@@ -36,7 +36,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's spans of personal data, with counts and a digest of those found by pattern."""
+    """Each document's spans of personal data, with counts and a digest of the pattern matches."""
     docs = read_documents(spark, folder)
     matched = F.filter("spans", lambda span: span.by_pattern)
 

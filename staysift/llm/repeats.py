@@ -1,14 +1,14 @@
 """Removing repeated passages with a depth-limited suffix sort (after Lee and others, 2022).
 
 Suffixes are ordered most significant digit first, and only through the length from which a repeat
-counts, so the groups that stay equal are exactly the repeated windows. The first digit is a window's
-anchor (see :mod:`staysift.llm.suffixes`), and Spark's shuffles make that pass:
+counts, so the groups that stay equal are exactly the repeated windows. The first digit is a
+window's anchor (see :mod:`staysift.llm.suffixes`), and Spark's shuffles make that pass:
 
 1. Anchors are shuffled without their text. Windows that are alone under their anchor are settled.
-2. The other runs of windows go to their anchor's bucket with their bytes. A crowded bucket is divided
-   by a second digit, the bytes around the anchor, so a frequent passage overloads no task.
-3. Tasks make the remaining passes over the bytes themselves, and all but the earliest window of each
-   equal group are cut out.
+2. The other runs of windows go to their anchor's bucket with their bytes. A crowded bucket is
+   divided by a second digit, the bytes around the anchor, so a frequent passage overloads no task.
+3. Tasks make the remaining passes over the bytes themselves, and all but the earliest window of
+   each equal group are cut out.
 """
 
 from __future__ import annotations
@@ -49,10 +49,10 @@ _RUNS = pa.schema(
 def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     """Cut out every byte in a string of ``min_bytes`` UTF-8 bytes that also starts earlier.
 
-    Earlier means in a document with a smaller id, or nearer the start of the same one. Strings never
-    cross documents, may overlap, and are judged on the input. One row comes back per input row:
-    ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as (start, exclusive end), and the ``kept``
-    bytes. A cut can fall inside a character.
+    Earlier means in a document with a smaller id, or nearer the start of the same one. Strings
+    never cross documents, may overlap, and are judged on the input. One row comes back per input
+    row: ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as (start, exclusive end), and the
+    ``kept`` bytes. A cut can fall inside a character.
 
     A null text is empty. A null id is the smallest, and different texts under one id are ordered by
     their hash. Repeated rows are one document, and get the same result. An empty table gives an
@@ -94,10 +94,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
 
 
 def _shared_anchors(texts: DataFrame, depth: int) -> DataFrame:
-    """Per text ``digest``, its ``anchors`` that occur elsewhere too, with the width of their parts."""
-    listed = texts.select("key.digest", "text").mapInArrow(
-        partial(_list_anchors, depth), from_arrow_schema(_ANCHORS)
-    )
+    """Per text ``digest``, its ``anchors`` that also occur elsewhere, with their part widths."""
+    # In a fixed order, a task that runs again cuts the same pieces and sends its rows the same way.
+    ordered = texts.select("key.digest", "text").sortWithinPartitions("digest")
+    listed = ordered.mapInArrow(partial(_list_anchors, depth), from_arrow_schema(_ANCHORS))
     # Only the one row per piece of input that holds the count meets the anchor's other rows.
     seen = F.col("seen")
     bucket = Window.partitionBy("anchor", F.when(seen == 0, F.col("digest") % 4_096))
@@ -249,7 +249,9 @@ def _cut(depth: int, texts: pa.Array, repeats: pa.Array) -> tuple[pa.Array, pa.A
     starts, ends, text = starts[opens], ends[np.roll(opens, -1)], text[opens]
 
     span_bounds = np.searchsorted(text, np.arange(len(bounds)))
-    spans = pa.StructArray.from_arrays([starts - bounds[text], ends - bounds[text]], ["start", "end"])
+    spans = pa.StructArray.from_arrays(
+        [starts - bounds[text], ends - bounds[text]], ["start", "end"]
+    )
     stretches = np.diff(np.stack([starts, ends], axis=1).ravel(), prepend=0, append=len(data))
     stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
     kept = from_flat(data[stays], bounds - bounds_of(ends - starts)[span_bounds])

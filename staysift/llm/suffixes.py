@@ -1,10 +1,10 @@
 """The depth-limited radix sort of suffixes, for the share of them that one task holds.
 
 A *window* is a suffix cut off at the depth limit. Its *anchor* is the substring of a fixed, shorter
-length that has the smallest hash in it, the leftmost on a tie (Roberts and others, "Reducing storage
-requirements for biological sequence comparison", 2004). Equal windows have the same anchor at the
-same offset, so that pair serves as a window's most significant digit. Neighbouring windows mostly
-share their anchor, so they travel together, as one *run*, instead of one copy each.
+length that has the smallest hash in it, the leftmost on a tie (Roberts and others, "Reducing
+storage requirements for biological sequence comparison", 2004). Equal windows have the same anchor
+at the same offset, so that pair serves as a window's most significant digit. Neighbouring windows
+mostly share their anchor, so they travel together, as one *run*, instead of one copy each.
 """
 
 from __future__ import annotations

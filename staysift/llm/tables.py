@@ -29,7 +29,7 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def dealt_out(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan whose rows all lie in a few splits. Others are not moved."""
+    """Give every core a share of a scan whose rows lie in a few splits. Others are not moved."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if len(scan.inputFiles()) > cores / 2:
         return scan

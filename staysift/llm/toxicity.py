@@ -1,4 +1,4 @@
-"""Toxicity scores from gradient-boosted trees over dense features, calibrated by isotonic regression."""
+"""Toxicity scores from gradient-boosted trees over dense features, with isotonic calibration."""
 
 from __future__ import annotations
 
@@ -54,7 +54,9 @@ def fit_toxicity_model(
     any. If they are too few to leave both labels on each side, all of them train and calibrate.
     """
     fold = (F.col("draw") % FOLDS).cast("int")
-    sample = materialize(labelled_sample(docs, labels, max_training_rows, seed).withColumn("fold", fold))
+    sample = materialize(
+        labelled_sample(docs, labels, max_training_rows, seed).withColumn("fold", fold)
+    )
     sizes = np.zeros((FOLDS, 2), np.int64)
     for number, label, count in sample.groupBy("fold", "label").count().collect():
         sizes[number, label] = count
@@ -108,10 +110,14 @@ def _learn_lexicons(sample: DataFrame) -> tuple[Lexicon, list[Lexicon]]:
     counts = materialize(
         corpus_counts(sample, _count_texts, "word string, cell int", F.expr("2 * fold + label"))
     )
-    by_cell = F.array(*(total(F.when(F.col("cell") == cell, F.col("n"))) for cell in range(2 * FOLDS)))
+    by_cell = F.array(
+        *(total(F.when(F.col("cell") == cell, F.col("n"))) for cell in range(2 * FOLDS))
+    )
     all_words = np.reshape(counts.agg(by_cell).first()[0], (FOLDS, 2))
     per_word = counts.groupBy("word").agg(
-        by_cell.alias("cells"), F.sum("n").alias("n"), F.sum(F.expr("n * (cell % 2)")).alias("toxic")
+        by_cell.alias("cells"), F.sum("n").alias("n"), F.sum(
+            F.expr("n * (cell % 2)")
+        ).alias("toxic")
     )
     likely = per_word.where((F.col("toxic") >= 3) & (4 * F.col("toxic") >= F.col("n")))
     table = most_frequent(likely, "toxic", "word", MAX_LEXICON_WORDS).toArrow().sort_by("word")
@@ -123,7 +129,9 @@ def _learn_lexicons(sample: DataFrame) -> tuple[Lexicon, list[Lexicon]]:
         expected = np.outer(texts, overall / overall.sum())
         surprise = 2 * (seen * np.log(seen.clip(min=1) / expected)).sum(axis=1)
         surprise[seen[:, 1] <= expected[:, 1]] = 0
-        tiers = ((seen[:, 1] >= share * texts) & (surprise >= least) for share, least in (STRONG, WEAK))
+        tiers = (
+            (seen[:, 1] >= share * texts) & (surprise >= least) for share, least in (STRONG, WEAK)
+        )
         return Lexicon(*(tuple(table["word"].filter(tier).to_pylist()) for tier in tiers))
 
     numbers = np.arange(FOLDS)

@@ -76,7 +76,9 @@ def plain_words(texts: pa.Array) -> tuple[Tokens, np.ndarray]:
 
     is_word = pc.not_equal(pc.ascii_trim(written, string.digits + _SIGNS), "")
     plain = pc.if_else(is_word, plain.view(pa.string()), written)
-    disguised = pc.and_(is_word, pc.or_(pc.not_equal(plain, written), pc.match_substring(plain, "*")))
+    disguised = pc.and_(
+        is_word, pc.or_(pc.not_equal(plain, written), pc.match_substring(plain, "*"))
+    )
     encoded = plain.dictionary_encode()
     ids = encoded.indices.to_numpy().astype(np.int64)[tokens.ids]
     return Tokens(encoded.dictionary, ids, tokens.bounds), np.asarray(disguised)[tokens.ids]

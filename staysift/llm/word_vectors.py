@@ -24,13 +24,14 @@ from staysift.operators.ordering import most_frequent
 # Tokens outside the vocabulary are pooled by the first of these tests that they pass, or by none.
 _SHAPES = ("utf8_is_lower", "utf8_is_title", "utf8_is_upper", "utf8_is_digit", "utf8_is_alnum")
 
-# How many entries of an index vector are +1 or -1. Left and right neighbours have their own vectors.
+# How many entries of an index vector are +1 or -1. Left and right neighbours have their own
+# vectors.
 _NONZEROS = 4
 
 
 @dataclass(frozen=True)
 class WordVectors:
-    """A vocabulary, and a unit vector for each of its tokens and then for each shape of the rest."""
+    """A vocabulary, and a unit vector for each of its tokens and each shape of the rest."""
 
     vocabulary: pa.Array
     vectors: np.ndarray
@@ -77,12 +78,15 @@ def fit_word_vectors(
         seen = np.flatnonzero(sums.any(axis=1))
         yield pa.record_batch({"entry": seen, "sums": as_lists(sums[seen])})
 
-    partial = docs.select(text_bytes()).mapInArrow(sum_neighbours, "entry bigint, sums array<bigint>")
+    partial = docs.select(text_bytes()).mapInArrow(
+        sum_neighbours, "entry bigint, sums array<bigint>"
+    )
     totals = partial.groupBy("entry").agg(*(F.sum(F.col("sums")[i]) for i in range(dimensions)))
     entry, *columns = (column.to_numpy() for column in totals.toArrow().columns)
     vectors = np.zeros((size, dimensions), np.float32)
     if len(entry):
-        # All tokens often stand beside the commonest ones. Without that share, their differences show.
+        # All tokens often stand beside the commonest ones. Without that share, their differences
+        # show.
         directions = _unit(np.stack(columns, axis=1).astype(np.float64))
         vectors[entry] = _unit(directions - directions[np.argsort(entry)].mean(axis=0))
     return WordVectors(vocabulary, vectors)

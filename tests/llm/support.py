@@ -15,8 +15,8 @@ LANGUAGES = {
 
 # Names that the operators give to their results and working columns.
 CLASHING = """
-    key key_ row copies copy turn salt size draw score words spans fingerprint features label accepted
-    kept position prediction probability contaminated n_words window fold
+    key key_ row copies copy turn salt size draw score words spans fingerprint features label
+    accepted kept position prediction probability contaminated n_words window fold
 """.split()
 
 

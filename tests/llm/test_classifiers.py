@@ -27,7 +27,8 @@ def junk(seed):
 
 def abusive(seed):
     draw, words = random.Random(seed), prose(seed).split()
-    for insult in draw.choices([["idiot", "moron", "scum"], ["zork", "blug", "snarf"]][seed % 3 > 0], k=4):
+    insults = ["zork", "blug", "snarf"] if seed % 3 else ["idiot", "moron", "scum"]
+    for insult in draw.choices(insults, k=4):
         words.insert(draw.randrange(len(words)), insult)
     return " ".join(words)
 
@@ -101,4 +102,6 @@ def test_few_labels_or_none_still_give_a_model(spark, fit, score):
     assert {row.score for row in score(docs, untrained).collect()} == {0.5}
     one_sided = fit(docs, labels(spark, [(1, 1), (5, 1)]))
     assert score(docs, one_sided).first().score == pytest.approx(3 / 4)
-    assert_odd_rows_are_scored(score(docs, fit(docs, labels(spark, [(1, 0), (4, 1), (5, 0), (6, 1)]))))
+    assert_odd_rows_are_scored(
+        score(docs, fit(docs, labels(spark, [(1, 0), (4, 1), (5, 0), (6, 1)])))
+    )

@@ -29,7 +29,9 @@ def test_copies_and_consistent_variants_are_leaks(spark, monkeypatch, broadcast_
         "Maria walks 12 miles to the old mill and rests",
         prose(2),
     ]
-    items = benchmark(spark, (7, ITEM), (9, ITEM), (8, SHORT_ITEM), (1, "the"), (2, None), (None, ""))
+    items = benchmark(
+        spark, (7, ITEM), (9, ITEM), (8, SHORT_ITEM), (1, "the"), (2, None), (None, "")
+    )
     flagged = flag_contaminated(documents(spark, texts), items)
     assert "Python" not in plan_of(flagged) and "Arrow" not in plan_of(flagged)
     found = flagged.orderBy("doc_id").select("contaminated", "item_id", "coverage", "changed_slots")

@@ -11,7 +11,9 @@ TRAINING = [(i, prose(i, lang=lang), lang, "web") for i in range(20) for lang in
 
 def ranked_grams(texts, count):
     spaced = [" " + "".join(f"{w} " for w in re.findall(r"[^\W\d_]+", t.lower())) for t in texts]
-    grams = Counter(t[i : i + n] for t in spaced for n in range(1, 5) for i in range(len(t) - n + 1))
+    grams = Counter(
+        t[i : i + n] for t in spaced for n in range(1, 5) for i in range(len(t) - n + 1)
+    )
     del grams[" "]
     return sorted(grams, key=lambda gram: (-grams[gram], len(gram), gram))[:count]
 

@@ -8,11 +8,15 @@ from tests.llm.support import ODD_ROWS, documents, odd_documents, prose
 
 def matches(spark, texts, templates=TEMPLATES):
     rows = scan_licenses(documents(spark, texts), templates).orderBy("doc_id").collect()
-    return [[(m.label, m.start, m.end, round(m.similarity, 3)) for m in row.matches] for row in rows]
+    return [
+        [(m.label, m.start, m.end, round(m.similarity, 3)) for m in row.matches] for row in rows
+    ]
 
 
 def test_base_phrases_are_found_at_every_place_and_only_word_for_word(spark):
-    texts = ["CC-BY-NC cc by nc", "x UNDER the\nMIT_license", "under the mit licenseé", "cc by x nc"]
+    texts = [
+        "CC-BY-NC cc by nc", "x UNDER the\nMIT_license", "under the mit licenseé", "cc by x nc"
+    ]
     assert matches(spark, texts) == [
         [("cc-by-nc", 0, 3, 1.0), ("cc-by-nc", 3, 6, 1.0)],
         [("mit", 1, 5, 1.0)],

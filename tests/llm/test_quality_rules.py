@@ -44,7 +44,9 @@ def test_prose_is_kept_and_each_kind_of_junk_fails(spark, references):
         (text, "fi"): False,
     }
     docs = documents(spark, [(0, *row, "web") for row in kept])
-    assert {(r.text, r.lang): r.kept for r in apply_quality_rules(docs, references).collect()} == kept
+    assert {
+        (r.text, r.lang): r.kept for r in apply_quality_rules(docs, references).collect()
+    } == kept
 
 
 def test_odd_rows_get_one_verdict_each(spark, references):

@@ -49,7 +49,9 @@ def test_source_mix(spark, tables):
     targets = brute_force.targets(sizes, dict(zip(sorted(sizes), cycle([1, 2, 3]))))
     assert {row.source: row.target for row, _ in pairs} == pytest.approx(targets)
     for source, target in targets.items():
-        assert abs(taken[source] - target) <= max(r.size for r, _ in pairs if r.source == source) / 2
+        assert abs(taken[source] - target) <= max(
+            r.size for r, _ in pairs if r.source == source
+        ) / 2
 
 
 def test_personal_data(spark, tables):
@@ -85,7 +87,9 @@ def test_held_out_labels_are_predicted(spark, tables, query, label):
     rows = [row for row, _ in with_documents(query(spark, tables), tables)]
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     truth = {row["doc_id"]: row[label] for row in table(tables, "labels")}
-    right = [row.predicted == truth[row.doc_id] for row in rows if row.held_out and row.doc_id in truth]
+    right = [
+        row.predicted == truth[row.doc_id] for row in rows if row.held_out and row.doc_id in truth
+    ]
     assert sum(right) >= 0.92 * len(right)
 
 

@@ -61,8 +61,12 @@ def test_the_texts_are_shuffled_once(spark, tmp_path):
 
 def test_odd_rows_get_one_result_each(spark):
     rows = repeats.remove_repeats(odd_documents(spark)).collect()
-    assert sorted(bytes(row.kept) for row in rows) == sorted((r[1] or "").encode() for r in ODD_ROWS)
+    assert sorted(bytes(row.kept) for row in rows) == sorted(
+        (r[1] or "").encode() for r in ODD_ROWS
+    )
     docs = documents(spark, [(i, "x" * 300_000, None, None) for i in (0, None)])
-    spans = {row.doc_id: list(map(tuple, row.spans)) for row in repeats.remove_repeats(docs).collect()}
+    spans = {
+        row.doc_id: list(map(tuple, row.spans)) for row in repeats.remove_repeats(docs).collect()
+    }
     assert spans == {None: [(1, 300_000)], 0: [(0, 300_000)]}
     assert cut(spark, [], 100) == []

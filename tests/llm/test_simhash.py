@@ -30,7 +30,9 @@ def test_anchors_lose_no_link_and_add_none(spark, monkeypatch, distance):
         value = draw.getrandbits(64)
         for _ in range(8):
             prints.add(value - 2**63)
-            for bit in draw.sample([*range(64), 0, 1, 2, 62, 63] * 2, draw.randint(1, distance + 1)):
+            for bit in draw.sample(
+                [*range(64), 0, 1, 2, 62, 63] * 2, draw.randint(1, distance + 1)
+            ):
                 value ^= 1 << bit
     links = simhash.near_links(local_table(spark, zip(prints), "fingerprint bigint"), distance)
     pairs = brute_force.near_pairs(dict(zip(prints, prints)), distance)
@@ -44,7 +46,9 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     links += [draw.sample(range(1_000, 1_300), 2) for _ in range(150)]
     table = local_table(spark, [(max(link), min(link)) for link in links], "high long, low long")
     expected = brute_force.components({node for link in links for node in link}, links)
-    assert dict(connected_components(table).collect()) == {n: r for n, r in expected.items() if n != r}
+    assert dict(connected_components(table).collect()) == {
+        n: r for n, r in expected.items() if n != r
+    }
 
 
 def test_a_large_group_of_copies_and_a_near_copy_share_their_smallest_id(spark):
@@ -52,7 +56,9 @@ def test_a_large_group_of_copies_and_a_near_copy_share_their_smallest_id(spark):
     docs = documents(spark, [prose(1), text + " more", *[text] * 300, text.upper(), prose(2)])
     found = simhash.near_duplicate_groups(docs).orderBy("doc_id").collect()
     assert [row.component_id for row in found] == [0, *[1] * 302, 303]
-    assert [(row.doc_id, row.group_size) for row in found if row.leads] == [(0, 1), (1, 302), (303, 1)]
+    assert [
+        (row.doc_id, row.group_size) for row in found if row.leads
+    ] == [(0, 1), (1, 302), (303, 1)]
 
 
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
