@@ -7,7 +7,7 @@ on their last axis and both directions side by side, so that a time step is a ha
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +26,7 @@ OUTSIDE = 0
 
 # ASCII characters are their own symbols, except that two control codes stand for more.
 _PADDING, _NON_ASCII = 0, 127
-_WINDOWS_AT_ONCE = 768
+_WINDOWS_AT_ONCE = 640
 _TRAINING_LENGTH, _TRAINING_BATCH = 80, 96
 _FORBIDDEN = -1e4
 
@@ -49,21 +49,29 @@ class Tagger:
         lengths = np.array([len(each) for each in symbols], np.int64)
         n_windows = -(-lengths // STRIDE)
         regions = bounds_of(n_windows * STRIDE + 2 * MARGIN)
-        laid_out = np.full(regions[-1] + STRIDE, _PADDING, np.uint8)
+        laid_out = np.full(regions[-1] + STRIDE + 2 * MARGIN, _PADDING, np.uint8)
         is_text = np.zeros(len(laid_out), bool)
         for start, each in zip(regions + MARGIN, symbols):
             laid_out[start : start + len(each)], is_text[start : start + len(each)] = each, True
         text, number = ranges(np.zeros_like(n_windows), n_windows)
         starts = regions[text] + number * STRIDE
 
-        found: list[list[Span]] = [[] for _ in texts]
-        if not len(starts):
-            return found
-        batches = np.array_split(starts, -(-len(starts) // _WINDOWS_AT_ONCE))
-        contested = (self._contested(laid_out, is_text, batch) for batch in batches)
-        positions, scores = map(np.concatenate, zip(*contested))
-        tags = best_tags(positions, scores, transitions(self.weights))
+        moves, inner = transitions(self.weights), np.arange(MARGIN, MARGIN + STRIDE)
+        gains = np.zeros((2, len(laid_out)), np.float32)
+        for some, scores in self._scores(laid_out, starts):
+            gains[:, some[:, None] + inner] = greatest_gains(scores, moves).swapaxes(1, 2)
+        gains[:, ~is_text] = _FORBIDDEN
+        doubtful = in_doubt(gains, moves) & is_text
+
+        # All scores of a long text would not fit in memory, so the few that matter are computed again.
+        needed = [np.zeros((0, len(moves)))]
+        for some, scores in self._scores(laid_out, starts[doubtful[starts[:, None] + inner].any(axis=1)]):
+            window, step = np.nonzero(doubtful[some[:, None] + inner])
+            needed.append(scores[step, :, window])
+        positions = np.flatnonzero(doubtful)
+        tags = best_tags(positions, np.concatenate(needed), moves)
 
+        found: list[list[Span]] = [[] for _ in texts]
         positions, tags = positions[tags != OUTSIDE], tags[tags != OUTSIDE]
         opens = tags % 2 == 1
         for start, last, tag in zip(positions[opens], positions[np.roll(opens, -1)], tags[opens]):
@@ -72,15 +80,13 @@ class Tagger:
             found[row].append(Span(self.kinds[tag // 2], int(start - origin), int(last + 1 - origin)))
         return found
 
-    def _contested(
-        self, laid_out: np.ndarray, is_text: np.ndarray, starts: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The positions at which the best path may leave ``OUTSIDE``, and their tag scores."""
-        places = starts + np.arange(STRIDE + 2 * MARGIN)[:, None]
-        hidden = _read(self.weights, laid_out[places])
-        scores, places = _tag_scores(self.weights, hidden[MARGIN:-MARGIN]), places[MARGIN:-MARGIN]
-        window, step = np.nonzero((in_doubt(scores, transitions(self.weights)) & is_text[places]).T)
-        return places[step, window], scores[step, :, window]
+    def _scores(self, laid_out: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Batches of window starts, with the tag scores of the windows less their margins."""
+        windows = np.lib.stride_tricks.sliding_window_view(laid_out, STRIDE + 2 * MARGIN)
+        for some in np.array_split(starts, len(starts) // _WINDOWS_AT_ONCE + 1):
+            if len(some):
+                hidden = _read(self.weights, windows[some].T)
+                yield some, _tag_scores(self.weights, hidden[MARGIN:-MARGIN])
 
 
 def train_tagger(
@@ -137,22 +143,30 @@ def transitions(weights: Parameters) -> np.ndarray:
     return np.where(allowed, weights["transitions"], np.float32(_FORBIDDEN))
 
 
-def in_doubt(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """Where the best path may not be ``OUTSIDE``, for scores by step, tag and window.
+def greatest_gains(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """The most that a path can gain over ``OUTSIDE`` by opening a span, and by being in one.
+
+    ``scores`` goes by step, tag and window, and each of the two results by step and window.
+    """
+    into = moves.diagonal().copy()
+    into[1::2] = moves[:, 1::2].max(axis=0) + (moves.diagonal(1)[1::2] - into[2::2]).clip(min=0)
+    gains = np.full((2, *scores[:, OUTSIDE].shape), -np.inf, scores.dtype)
+    for tag in range(1, len(moves)):
+        np.maximum(gains[1 - tag % 2], scores[:, tag] + into[tag], out=gains[1 - tag % 2])
+    np.maximum(*gains, out=gains[1])
+    return gains - (scores[:, OUTSIDE] + into[OUTSIDE])
+
+
+def in_doubt(gains: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Where the best path may not be ``OUTSIDE``, from the :func:`greatest_gains` along a text.
 
-    Elsewhere, ``OUTSIDE`` leads every tag by more than that tag can gain from its transitions, even
-    if the next character must then open its span anew. Skipping those leaves the decoding exact.
+    A stretch of spans can only be on the best path if it gains something in all. Positions that lie
+    in no stretch that might are skipped, which leaves the decoding exact.
     """
-    mended = np.arange(len(moves))
-    mended[2::2] -= 1
-    gain = (moves - moves[:, [OUTSIDE]]).max(axis=0) + (moves - moves[OUTSIDE, mended]).max(axis=1)
-    rival = np.full_like(scores[:, OUTSIDE], -np.inf)
-    for opens in range(1, len(moves), 2):
-        opening, going_on = scores[:, opens], scores[:, opens + 1]
-        best = np.maximum(opening + gain[opens], going_on + gain[opens + 1])
-        best[:-1] += np.maximum(going_on[1:] - opening[1:], 0)
-        np.maximum(rival, best, out=rival)
-    return rival >= scores[:, OUTSIDE]
+    opening, so_far = gains[0], np.cumsum(gains[1], dtype=np.float64)
+    best_start = np.maximum.accumulate(opening - so_far)
+    best_end = np.maximum.accumulate(so_far[::-1])[::-1]
+    return best_start + best_end >= moves[OUTSIDE, OUTSIDE] - moves[1:, OUTSIDE].max()
 
 
 def best_tags(positions: np.ndarray, scores: np.ndarray, moves: np.ndarray) -> np.ndarray:

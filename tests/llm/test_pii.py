@@ -51,7 +51,8 @@ def test_decoding_only_the_doubtful_positions_finds_the_best_of_all_paths():
         scores = rng.normal(0, 3, (6, 5))
         scores[:, network.OUTSIDE] += rng.choice([-3, 3, 12], 6)
         totals = scores[range(6), paths[:, 1:-1]].sum(1) + moves[paths[:, :-1], paths[:, 1:]].sum(1)
-        doubtful = np.flatnonzero(network.in_doubt(scores[:, :, None], moves))
+        gains = network.greatest_gains(scores[:, :, None], moves)[:, :, 0]
+        doubtful = np.flatnonzero(network.in_doubt(gains, moves))
         tags = np.zeros(6, int)
         tags[doubtful] = network.best_tags(doubtful, scores[doubtful], moves)
         assert list(tags) == list(paths[totals.argmax(), 1:-1])
