@@ -20,7 +20,7 @@ from staysift.sources.stored import StoredTable
 
 def with_fold(corpus: DataFrame, group: str, n_folds: int) -> DataFrame:
     """Deal whole groups to the folds in turn, the largest first and ties to the smaller name."""
-    sizes = corpus.groupBy(named(group)).agg(F.count("*").alias("_size"))
+    sizes = corpus.groupBy(named(group)).agg(F.count("*").alias("_size")).dropna()
     placed = with_position(sizes, [F.desc("_size"), named(group)], "_place")
     fold = (F.col("_place") % n_folds).cast("int").alias("fold")
     return join_lookup(corpus, placed.select(named(group), fold), [group])
