@@ -23,7 +23,8 @@ SEED = 42
 MAX_DISTANCE = 3
 
 # Shards are made finer until at most this many distinct fingerprints have the same shard bits.
-SHARD_CAPACITY = 4_096
+# Each bit sends a fingerprint to more shards, so they are as large as a task's memory allows.
+SHARD_CAPACITY = 32_768
 
 _SHINGLES_AT_ONCE = 65_535
 
@@ -128,8 +129,8 @@ def near_links(distinct: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _shard_bits(distinct: DataFrame) -> int:
-    """The fewest bits that give every task slot a shard and keep all shards within capacity."""
-    bits = task_slots(distinct.sparkSession).bit_length()
+    """The fewest bits that give every core a shard and keep all shards within capacity."""
+    bits = distinct.sparkSession.sparkContext.defaultParallelism.bit_length() + 1
     while True:
         sizes = distinct.groupBy(F.col("fingerprint").bitwiseAND((1 << bits) - 1)).count()
         fullest = sizes.agg(F.max("count")).first()[0] or 0
