@@ -101,10 +101,12 @@ def apply_quality_rules(
     equal an earlier line (``n_dup_lines``) and the words in three-word windows that occur more than
     once (``n_repeat_words``). Too few words or too much repetition make ``base_failed`` true.
 
-    A document is kept if it passes those and neither distance exceeds its limit, widened by what
-    chance gives a sample of that size. A text is compared with its ``lang``, or with the nearest
-    language if that is null or has no reference. A distance is null, and passes, below its length
-    guard or without references. A null text is empty and fails. Each row gets one result.
+    A document is kept if it passes those and the two distances stay within their limits together:
+    each squared distance uses up a share of its squared limit, widened by what chance gives a
+    sample of that size, and the shares may add up to 1. A text is compared with its ``lang``, or
+    with the nearest language if that is null or has no reference. A distance is null, and uses up
+    nothing, below its length guard or without references. A null text is empty and fails. Each row
+    gets one result.
     """
     class_table = _class_table()
 
@@ -143,7 +145,7 @@ def _compare(
     limits: Limits,
     class_table: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's class and word distance, NaN where not judged, and whether one is too far."""
+    """Each text's class and word distance, NaN where not judged, and whether they are too far."""
     classes, words = _class_counts(class_table, texts), _letter_runs(texts)
     word_rows = words.rows
     declared = pc.index_in(languages, pa.array(list(references), pa.string())).fill_null(-1)
@@ -169,7 +171,7 @@ def _compare(
         nearer = eligible & (found.sum(axis=0) < nearest)
         nearest[nearer] = found.sum(axis=0)[nearer]
         distances[:, nearer] = np.where(judged, found, np.nan)[:, nearer]
-        too_far[nearer] = (judged & (found**2 > allowed)).any(axis=0)[nearer]
+        too_far[nearer] = (judged * found**2 / allowed).sum(axis=0)[nearer] > 1
     return distances, too_far
 
 
