@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from staysift.errors import InvalidSettings
 from staysift.frames import materialize
 from staysift.llm.documents import attach, document_key, spare_name, whole_text
-from staysift.operators.joins import broadcast_if_small
+from staysift.operators.joins import broadcast_if_small, is_small, with_maybe_listed
 
 TOKEN = r"[a-zA-Z\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+"
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -71,16 +71,18 @@ def find_leaks(
     items = materialize(_item_windows(benchmark, window, shortest_item))
     widths = sorted(items.agg(F.collect_set(F.size("item_words"))).first()[0]) or [window]
 
-    # The broadcast join evaluates the slice only for the windows that match.
-    windows = _templates(docs.select(document_key().alias("key"), "text")).select(
-        "*", F.posexplode_outer("hashes").alias("position", "head")
-    )
-    words = F.slice("words", F.col("position") + 1, window).alias("doc_words")
-    hashes = [_window_hash(F.col("position"), width) for width in widths]
-    window_hash = hashes[0] if len(hashes) == 1 else F.explode(F.array(*hashes))
-    hits = windows.select("key", "position", words, window_hash.alias("window")).join(
-        broadcast_if_small(items), "window"
-    )
+    position = F.col("position")
+    templates = _templates(docs.select(document_key().alias("key"), "text"))
+    hashes = [_window_hash(position, width) for width in widths]
+    windows = templates.select("*", F.posexplode_outer("hashes").alias("position", "head"))
+    windows = windows.withColumn("window", F.explode(F.array(*hashes)) if hashes[1:] else hashes[0])
+    if is_small(items):
+        items = F.broadcast(items)
+    else:
+        # A large benchmark is joined by a shuffle, which only the likely windows take part in.
+        windows = with_maybe_listed(windows, items, "window", "likely").where("likely")
+    words = F.slice("words", position + 1, window).alias("doc_words")
+    hits = windows.select("key", position, words, "window").join(items, "window")
 
     found = F.slice("doc_words", 1, F.size("item_words"))
     telling = (F.col("n_fixed") >= MIN_FIXED_WORDS) | (found == F.col("item_words"))
@@ -92,7 +94,7 @@ def find_leaks(
         found.alias("new"),
     )
     alignments = hits.groupBy(
-        "key", "item", "item_tokens", (F.col("position") - F.col("at")).alias("offset")
+        "key", "item", "item_tokens", (position - F.col("at")).alias("offset")
     ).agg(F.array_distinct(F.flatten(F.collect_set(F.when(telling, aligned)))).alias("pairs"))
 
     changed = F.filter("pairs", lambda pair: pair.old != pair.new)
