@@ -99,7 +99,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """One row of each group of :func:`near_duplicate_groups`: its leader, once, with all columns."""
+    """The leader of each group of :func:`near_duplicate_groups`, once and with all its columns."""
     groups = near_duplicate_groups(docs, shingle_words=shingle_words, max_distance=max_distance)
     key, turn = spare_name(docs, "key"), spare_name(docs, "turn")
     leaders = groups.where("leads").select(F.col("key").alias(key))

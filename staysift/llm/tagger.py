@@ -1,7 +1,8 @@
 """A character-level bidirectional LSTM with a CRF on top (Huang, Xu and Yu, 2015).
 
-The network is small because it reads every character of a corpus. Arrays keep the windows of a batch
-on their last axis and both directions side by side, so that a time step is a handful of array calls.
+The network is small because it reads every character of a corpus. Arrays keep the windows of a
+batch on their last axis and both directions side by side, so that a time step is a handful of array
+calls.
 """
 
 from __future__ import annotations
@@ -42,8 +43,8 @@ class Tagger:
         """The spans of each UTF-8 text, which do not depend on the other texts.
 
         Windows overlap, and a character takes its tag scores from the window in which it has most
-        context. The CRF then decodes each whole text as one sequence, so a span that crosses from one
-        window into the next comes out once, in one piece and with one kind.
+        context. The CRF then decodes each whole text as one sequence, so a span that crosses from
+        one window into the next comes out once, in one piece and with one kind.
         """
         symbols = [_symbols(text) for text in texts]
         lengths = np.array([len(each) for each in symbols], np.int64)
@@ -63,9 +64,11 @@ class Tagger:
         gains[:, ~is_text] = _FORBIDDEN
         doubtful = in_doubt(gains, moves) & is_text
 
-        # All scores of a long text would not fit in memory, so the few that matter are computed again.
+        # All scores of a long text would not fit in memory, so the few that matter are computed
+        # again.
         needed = [np.zeros((0, len(moves)))]
-        for some, scores in self._scores(laid_out, starts[doubtful[starts[:, None] + inner].any(axis=1)]):
+        has_doubt = doubtful[starts[:, None] + inner].any(axis=1)
+        for some, scores in self._scores(laid_out, starts[has_doubt]):
             window, step = np.nonzero(doubtful[some[:, None] + inner])
             needed.append(scores[step, :, window])
         positions = np.flatnonzero(doubtful)
@@ -77,7 +80,9 @@ class Tagger:
         for start, last, tag in zip(positions[opens], positions[np.roll(opens, -1)], tags[opens]):
             row = np.searchsorted(regions, start, "right") - 1
             origin = regions[row] + MARGIN
-            found[row].append(Span(self.kinds[tag // 2], int(start - origin), int(last + 1 - origin)))
+            found[row].append(
+                Span(self.kinds[tag // 2], int(start - origin), int(last + 1 - origin))
+            )
         return found
 
     def _scores(self, laid_out: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -92,7 +97,7 @@ class Tagger:
 def train_tagger(
     examples: Sequence[tuple[str, Sequence[Span]]], kinds: Sequence[str], steps: int, seed: int
 ) -> Tagger:
-    """Maximise the likelihood of the labelled spans, on stretches cut from the examples at random."""
+    """Maximise the likelihood of the labelled spans, on random stretches of the examples."""
     gap = np.full(MARGIN // 2, _PADDING, np.uint8)
     encoded = [np.append(_symbols(text.encode()), gap) for text, _ in examples]
     symbols = np.concatenate([*encoded, np.full(_TRAINING_LENGTH, _PADDING, np.uint8)])
@@ -137,7 +142,7 @@ def initial_weights(n_tags: int, rng: np.random.Generator) -> Parameters:
 
 
 def transitions(weights: Parameters) -> np.ndarray:
-    """The score of each tag (column) after each tag (row). A span can only go on in its own kind."""
+    """The score of each tag (column) after each tag (row). A span goes on only in its own kind."""
     before, after = np.indices(weights["transitions"].shape)
     allowed = (after == OUTSIDE) | (after % 2 == 1) | (after == before) | (after == before + 1)
     return np.where(allowed, weights["transitions"], np.float32(_FORBIDDEN))
@@ -170,7 +175,7 @@ def in_doubt(gains: np.ndarray, moves: np.ndarray) -> np.ndarray:
 
 
 def best_tags(positions: np.ndarray, scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """Viterbi decoding of all runs of consecutive positions at once, with ``OUTSIDE`` around each."""
+    """Viterbi decoding of all runs of positions at once, with ``OUTSIDE`` around each."""
     first = np.flatnonzero(changes(positions - np.arange(len(positions))))
     lengths = np.diff(first, append=len(positions))
     order = np.argsort(-lengths)
@@ -269,7 +274,7 @@ def _tag_scores(weights: Parameters, hidden: np.ndarray) -> np.ndarray:
 def _crf(
     scores: np.ndarray, moves: np.ndarray, tags: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    """The loss, and its gradients by scores and transitions, from the forward-backward algorithm."""
+    """The loss, and its gradients by scores and transitions, by forward and backward sums."""
     scores = scores - scores.max(axis=1, keepdims=True)
     emitted, moved = np.exp(scores.clip(min=-30)), np.exp(moves)
     forward, backward = emitted.copy(), np.ones_like(emitted)

@@ -33,7 +33,9 @@ def test_patterns_take_linear_time_on_long_runs():
 
 def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(0)
-    weights = {k: v + rng.normal(0, 0.1, v.shape) for k, v in network.initial_weights(5, rng).items()}
+    weights = {
+        k: v + rng.normal(0, 0.1, v.shape) for k, v in network.initial_weights(5, rng).items()
+    }
     symbols, tags = rng.integers(3, size=(4, 2)), np.array([[0, 3], [1, 4], [2, 4], [0, 1]])
     loss, gradients = network.loss_and_gradients(weights, symbols, tags)
     for name, values in weights.items():
@@ -90,7 +92,8 @@ def test_the_tagger_adds_to_the_patterns_and_both_are_redacted(spark, tagger):
         ("card", "1234 5678 9012 3456", False),
     ]
     assert redact_pii(docs, tagger).first().text == (
-        "😀 mail <EMAIL> or <EMAIL>, call <PHONE> on 2024-05-17 from <IP> about <CARD> and version 2.0"
+        "😀 mail <EMAIL> or <EMAIL>, call <PHONE> on 2024-05-17 from <IP> "
+        "about <CARD> and version 2.0"
     )
 
 
