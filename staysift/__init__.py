@@ -1,3 +1,3 @@
 """Screen hotel reviews for deception, and watch the screening for drift, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from staysift.errors import MissingInput
+from staysift.errors import MissingInput, UnusableData
 from staysift.sources import files
 from staysift.sources.key_ranges import RANGE_ROWS, KeyRanges
 
@@ -145,7 +145,12 @@ class StoredTable(VersionedFolder):
     def _layout(self, version: Version | None) -> dict:
         if version is None:
             raise MissingInput(f"no stored table at {self.path}")
-        return json.loads(files.read_text(self.spark, f"{version.folder}/_layout.json"))
+        layout = json.loads(files.read_text(self.spark, f"{version.folder}/_layout.json"))
+        if layout["keys"] and "ranges" not in layout:
+            raise UnusableData(
+                f"{self.path} was upserted by version 0.1; load it into a new folder"
+            )
+        return layout
 
     def _write(
         self, rows: DataFrame, kind: str, tag: str, partition_by: Sequence[str] = ()
