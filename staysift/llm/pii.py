@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_right
 from collections.abc import Sequence
 from itertools import accumulate
@@ -19,8 +20,9 @@ from staysift.llm.tagger import Tagger, train_tagger
 PASSAGE_CHARS = 400
 EXAMPLES = 6_000
 
-# No identifier of any kind is shorter; such a span of the tagger's is a stray fragment.
-MIN_SPAN_CHARS = 7
+# Every built-in kind has seven characters or more, among them a digit, an @ or a bracket that
+# stands for one. A span of the tagger's without that is an ordinary word or a stray fragment.
+_PLAUSIBLE = re.compile(r"(?=.{7}).*?[0-9@(\[]", re.DOTALL)
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, by_pattern: boolean>>"
 
@@ -82,10 +84,13 @@ def redact_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
 def _all_spans(texts: list[bytes], tagger: Tagger) -> list[list[tuple[str, int, int, bool]]]:
     kinds = [*PATTERN_KINDS, *tagger.kinds]
     found = []
-    for text, tagged in zip(texts, tagger.spans(texts)):
-        matched = pattern_spans(text.decode())
+    for text, tagged in zip(map(bytes.decode, texts), tagger.spans(texts)):
+        matched = pattern_spans(text)
+        likely = [
+            s for s in tagged if s.kind not in FORMS or _PLAUSIBLE.match(text, s.start, s.end)
+        ]
         spans = [(*span, True) for span in matched]
-        spans += [(*span, False) for span in _additions(tagged, matched)]
+        spans += [(*span, False) for span in _additions(likely, matched)]
         found.append(sorted(spans, key=lambda span: (span[1], kinds.index(span[0]))))
     return found
 
@@ -102,9 +107,7 @@ def _additions(tagged: list[Span], matched: list[Span]) -> list[Span]:
             if match.end > span.start
         )
 
-    return [
-        span for span in tagged if span.end - span.start >= MIN_SPAN_CHARS and not is_known(span)
-    ]
+    return [span for span in tagged if not is_known(span)]
 
 
 def _redacted(text: str, spans: list[tuple[str, int, int, bool]]) -> str:

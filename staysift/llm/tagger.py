@@ -64,8 +64,7 @@ class Tagger:
         gains[:, ~is_text] = _FORBIDDEN
         doubtful = in_doubt(gains, moves) & is_text
 
-        # All scores of a long text would not fit in memory, so the few that matter are computed
-        # again.
+        # All scores of a long text would not fit in memory, so those in doubt are computed again.
         needed = [np.zeros((0, len(moves)))]
         has_doubt = doubtful[starts[:, None] + inner].any(axis=1)
         for some, scores in self._scores(laid_out, starts[has_doubt]):
@@ -77,12 +76,10 @@ class Tagger:
         found: list[list[Span]] = [[] for _ in texts]
         positions, tags = positions[tags != OUTSIDE], tags[tags != OUTSIDE]
         opens = tags % 2 == 1
-        for start, last, tag in zip(positions[opens], positions[np.roll(opens, -1)], tags[opens]):
-            row = np.searchsorted(regions, start, "right") - 1
-            origin = regions[row] + MARGIN
-            found[row].append(
-                Span(self.kinds[tag // 2], int(start - origin), int(last + 1 - origin))
-            )
+        rows = np.searchsorted(regions, positions[opens], "right") - 1
+        edges = [positions[opens], positions[np.roll(opens, -1)] + 1] - regions[rows] - MARGIN
+        for row, tag, start, end in zip(rows, tags[opens], *edges.tolist()):
+            found[row].append(Span(self.kinds[tag // 2], start, end))
         return found
 
     def _scores(self, laid_out: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
