@@ -75,33 +75,40 @@ def load_binary_models(spark: SparkSession, location: str, released: bool = Fals
     return _load(spark, location, is_binary & F.isnotnull("released_at") if released else is_binary)
 
 
-def _load(spark: SparkSession, location: str, is_wanted: Column) -> list[Model]:
+def _load(
+    spark: SparkSession, location: str, is_wanted: Column, names: Sequence[str] | None = None
+) -> list[Model]:
+    """If the wanted models' ``names`` are known, their terms are fetched beside their headers."""
     latest = VersionedFolder(spark, location).latest()
     source = Warehouse(spark, latest.folder if latest else location)
     if not files.exists(spark, source.path("stored_models")):
         raise MissingInput(f"no saved model at {location}; train one first")
-
-    def headers_and_terms() -> list[tuple[Row, pa.Table]]:
-        wanted = source.table("stored_models").where(is_wanted)
-        headers = sorted(collect_at_most(wanted, MAX_LIST_ROWS, "models"))
-        return _fetch(source.table("stored_terms"), headers)
-
-    models, stop_words = concurrently(spark, [headers_and_terms, source.stop_words])
-    return [_assemble(header, terms, stop_words) for header, terms in models]
+    wanted = source.table("stored_models").where(is_wanted)
+    stored_terms = source.table("stored_terms")
+    headers, terms, stop_words = concurrently(
+        spark,
+        [
+            partial(collect_at_most, wanted, MAX_LIST_ROWS, "models"),
+            partial(_fetch, stored_terms, names or ()),
+            source.stop_words,
+        ],
+    )
+    terms = terms or _fetch(stored_terms, [header.model_name for header in headers])
+    return [_assemble(header, terms[header.model_name], stop_words) for header in sorted(headers)]
 
 
-def _fetch(stored_terms: DataFrame, headers: Sequence[Row]) -> list[tuple[Row, pa.Table]]:
-    """Each model with a table that has its terms. The bound on terms holds for each model alone."""
-    is_theirs = F.col("model_name").isin([header.model_name for header in headers])
-    terms = stored_terms.where(is_theirs).limit(MAX_TERMS + 1).toArrow()
-    if terms.num_rows > MAX_TERMS and (half := len(headers) // 2):
-        return _fetch(stored_terms, headers[:half]) + _fetch(stored_terms, headers[half:])
+def _fetch(stored_terms: DataFrame, names: Sequence[str]) -> dict[str, pa.Table]:
+    """Each model's terms, in order. The bound on their number holds for each model alone."""
+    if not names:
+        return {}
+    terms = stored_terms.where(F.col("model_name").isin(*names)).limit(MAX_TERMS + 1).toArrow()
+    if terms.num_rows > MAX_TERMS and (half := len(names) // 2):
+        return _fetch(stored_terms, names[:half]) | _fetch(stored_terms, names[half:])
     check_model_size(terms.num_rows)
-    return [(header, terms) for header in headers]
+    return {name: terms.filter(pc.field("model_name") == name).sort_by("term") for name in names}
 
 
-def _assemble(header: Row, all_terms: pa.Table, stop_words: tuple[str, ...]) -> Model:
-    terms = all_terms.filter(pc.equal(all_terms["model_name"], header.model_name)).sort_by("term")
+def _assemble(header: Row, terms: pa.Table, stop_words: tuple[str, ...]) -> Model:
     analyzer = Analyzer(stop_words, header.ngram_min, header.ngram_max)
     return Model(
         name=header.model_name,
