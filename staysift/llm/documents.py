@@ -27,9 +27,9 @@ COMBINE_ROWS = 400_000
 
 def document_key() -> Column:
     """What identifies a document. Unlike its parts it is never null, so it joins to itself."""
-    return F.struct(
-        F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(whole_text()).alias("digest")
-    )
+    # With the type that it has after being stored, joins need no cast and can share a shuffle.
+    stored_type = "struct<doc_id: bigint, digest: bigint>"
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast(stored_type)
 
 
 def whole_text() -> Column:
@@ -62,8 +62,9 @@ def attach(docs: DataFrame, findings: DataFrame, key: Column | None = None) -> D
 def where_result(
     docs: DataFrame, operator: Callable[[DataFrame], DataFrame], condition: Column | str
 ) -> DataFrame:
-    """The rows whose results from an operator on ``text`` meet a condition, exactly as they were."""
-    return operator(docs.select(F.struct("*").alias("row"), "text")).where(condition).select("row.*")
+    """The rows whose results from an operator on ``text`` meet a condition, as they were."""
+    packed = docs.select(F.struct("*").alias("row"), "text")
+    return operator(packed).where(condition).select("row.*")
 
 
 def annotate(
@@ -71,8 +72,8 @@ def annotate(
 ) -> DataFrame:
     """Add the columns of ``schema``, inside the scan and without a shuffle.
 
-    ``measure`` gets a bounded run of texts and the matching values of the ``more`` columns, as Arrow
-    arrays, and returns one sequence per new column.
+    ``measure`` gets a bounded run of texts and the matching values of the ``more`` columns, as
+    Arrow arrays, and returns one sequence per new column.
     """
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_type(fields))
