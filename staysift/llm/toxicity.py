@@ -115,9 +115,9 @@ def _learn_lexicons(sample: DataFrame) -> tuple[Lexicon, list[Lexicon]]:
     )
     all_words = np.reshape(counts.agg(by_cell).first()[0], (FOLDS, 2))
     per_word = counts.groupBy("word").agg(
-        by_cell.alias("cells"), F.sum("n").alias("n"), F.sum(
-            F.expr("n * (cell % 2)")
-        ).alias("toxic")
+        by_cell.alias("cells"),
+        F.sum("n").alias("n"),
+        F.sum(F.expr("n * (cell % 2)")).alias("toxic"),
     )
     likely = per_word.where((F.col("toxic") >= 3) & (4 * F.col("toxic") >= F.col("n")))
     table = most_frequent(likely, "toxic", "word", MAX_LEXICON_WORDS).toArrow().sort_by("word")
