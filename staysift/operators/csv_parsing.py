@@ -97,9 +97,8 @@ def _whole_records(lines: DataFrame, file: Sequence[str]) -> DataFrame:
 
     piece = F.struct("split", F.expr(f"number div {LINES_PER_PIECE}"))
     may_have_mark = F.col("size").isNull() & (F.col("number") == 0)
-    line = F.when(
-        may_have_mark, F.regexp_replace("line", r"\A\x{FEFF}", "")
-    ).otherwise(F.col("line"))
+    unmarked = F.regexp_replace("line", r"\A\x{FEFF}", "")
+    line = F.when(may_have_mark, unmarked).otherwise(F.col("line"))
     numbered = lines.withColumns({"piece": piece, "line": line})
     pieces = materialize(regroup(numbered, "piece", _joined("number", "line")))
     placed = join_lookup(pieces, _blocks_of_pieces(pieces), ["path", "piece"])

@@ -55,6 +55,7 @@ def join_lookup(
     counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_n")))
     frequent = counts.where(F.col("_n") * HOT_KEYS > counts.agg(total("_n")).first()[0])
     sizes = lookup.join(F.broadcast(frequent), keys).select(*keys, row_bytes(lookup).alias("_size"))
+    # The window has fewer than HOT_KEYS rows.
     so_far = F.sum(F.coalesce("_size", row_bytes(frequent))).over(Window.orderBy(F.desc("_n")))
     fitting = frequent.join(sizes, keys, "left").withColumn("_size", so_far)
     hot = F.broadcast(
