@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,11 +72,10 @@ def with_maybe_listed(rows: DataFrame, listed: DataFrame, key: str, output: str)
     """
     hashed = F.xxhash64(key)
     word = F.pmod(F.shiftright(hashed, 18), F.lit(MAX_FILTER_WORDS))
-    powers = F.expr(f"array({', '.join(f'shiftleft(1L, {bit})' for bit in range(64))})")
-    chosen = (
-        powers[F.shiftright(hashed, shift).bitwiseAND(63).cast("int")] for shift in (0, 6, 12)
-    )
-    bits = reduce(Column.bitwiseOR, chosen)
+    distances = (F.shiftright(hashed, skip).bitwiseAND(63).cast("int") for skip in (0, 6, 12))
+    one = F.lit(1).cast("bigint")
+    first, second, third = (F.call_function("shiftleft", one, by) for by in distances)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
     words = materialize(listed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
     probed = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
     all_set = bits.bitwiseAND(F.col("_bits")).eqNullSafe(bits)
