@@ -42,7 +42,8 @@ OPENERS = """
     that the then there they this to was we what when where which who why with you
 """.split()
 
-# A window with fewer ordinary words says too little as a template, and must match word for word.
+# A window with fewer ordinary words says too little as a template, and is hashed word for word.
+# Otherwise every row of figures in the corpus would meet every one in the benchmark.
 MIN_FIXED_WORDS = 3
 
 
@@ -56,11 +57,11 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document ``key`` and ``item_id`` of the benchmark whose ``text`` it leaks.
 
-    Matching windows of ``window`` tokens with the same offset form an alignment. It counts if every
-    value of the item has one replacement throughout, and different names stay different. An item is
-    leaked if such alignments cover ``min_tokens`` of its tokens, or all of a shorter item. The row
-    gives the ``matched_tokens``, their share of the item as ``coverage``, and the
-    ``changed_slots``.
+    Matching windows of ``window`` tokens with the same offset form an alignment. It counts in full
+    if every value of the item has one replacement throughout, and different names stay different.
+    Otherwise only its windows that quote the item word for word count. An item is leaked if what
+    counts covers ``min_tokens`` of its tokens, or all of a shorter item. The row gives the
+    ``matched_tokens``, their share of the item as ``coverage``, and the ``changed_slots``.
 
     Punctuation and spacing play no part, and a copy in lower or upper case is found too. Items of
     fewer than ``shortest_item`` tokens, null ones included, occur by chance and match nothing.
@@ -69,23 +70,9 @@ def find_leaks(
     if not 1 <= shortest_item <= window <= min_tokens:
         raise InvalidSettings("decontamination needs 1 <= shortest_item <= window <= min_tokens")
     items = materialize(_item_windows(benchmark, window, shortest_item))
-    widths = sorted(items.agg(F.collect_set(F.size("item_words"))).first()[0]) or [window]
-
-    position = F.col("position")
-    templates = _templates(docs.select(document_key().alias("key"), "text"))
-    hashes = [_window_hash(position, width) for width in widths]
-    windows = templates.select("*", F.posexplode_outer("hashes").alias("position", "head"))
-    windows = windows.withColumn("window", F.explode(F.array(*hashes)) if hashes[1:] else hashes[0])
-    if is_small(items):
-        items = F.broadcast(items)
-    else:
-        # A large benchmark is joined by a shuffle, which only the likely windows take part in.
-        windows = with_maybe_listed(windows, items, "window", "likely").where("likely")
-    words = F.slice("words", position + 1, window).alias("doc_words")
-    hits = windows.select("key", position, words, "window").join(items, "window")
+    hits, position = _matching_windows(docs, items, window), F.col("position")
 
     found = F.slice("doc_words", 1, F.size("item_words"))
-    telling = (F.col("n_fixed") >= MIN_FIXED_WORDS) | (found == F.col("item_words"))
     places = F.sequence("at", F.col("at") + F.size("item_words") - 1)
     aligned = F.arrays_zip(
         places.alias("at"),
@@ -95,12 +82,16 @@ def find_leaks(
     )
     alignments = hits.groupBy(
         "key", "item", "item_tokens", (position - F.col("at")).alias("offset")
-    ).agg(F.array_distinct(F.flatten(F.collect_set(F.when(telling, aligned)))).alias("pairs"))
+    ).agg(
+        _pooled(aligned).alias("pairs"),
+        _pooled(F.when(found == F.col("item_words"), aligned)).alias("quoted"),
+    )
 
+    counted = F.when(_is_consistent(F.col("pairs")), F.col("pairs")).otherwise(F.col("quoted"))
     changed = F.filter("pairs", lambda pair: pair.old != pair.new)
     matched = F.col("matched_tokens")
     return (
-        alignments.where(_is_consistent(F.col("pairs")))
+        alignments.withColumn("pairs", counted)
         .groupBy("key", "item", "item_tokens")
         .agg(
             _count_places(F.col("pairs")).alias("matched_tokens"),
@@ -141,6 +132,24 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) ->
     return keyed.join(broadcast_if_small(materialize(leaking)), key, "left_anti").drop(key)
 
 
+def _matching_windows(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Each window of a document beside each of the items' windows that has its hash."""
+    widths = sorted(items.agg(F.collect_set(F.size("item_words"))).first()[0]) or [window]
+
+    position = F.col("position")
+    templates = _templates(docs.select(document_key().alias("key"), "text"))
+    hashes = [_window_hash(position, width) for width in widths]
+    windows = templates.select("*", F.posexplode_outer("hashes").alias("position", "head"))
+    windows = windows.withColumn("window", F.explode(F.array(*hashes)) if hashes[1:] else hashes[0])
+    if is_small(items):
+        items = F.broadcast(items)
+    else:
+        # A large benchmark is joined by a shuffle, which only the likely windows take part in.
+        windows = with_maybe_listed(windows, items, "window", "likely").where("likely")
+    words = F.slice("words", position + 1, window).alias("doc_words")
+    return windows.select("key", position, words, "window").join(items, "window")
+
+
 def _templates(rows: DataFrame) -> DataFrame:
     """Replace ``text`` by its lower-cased ``words``, their ``template`` and its ``hashes``."""
 
@@ -164,8 +173,16 @@ def _templates(rows: DataFrame) -> DataFrame:
 
 
 def _window_hash(start: Column, width: int) -> Column:
-    """The hash of ``width`` template tokens; windows that run past the end match no item."""
-    return F.xxhash64(F.lit(width), *(F.get("hashes", start + step) for step in range(width)))
+    """The hash of ``width`` tokens of the template, or of the words if too few of them are fixed.
+
+    Windows that run past the end match no item.
+    """
+    hashes = [F.get("hashes", start + step) for step in range(width)]
+    slots = [F.xxhash64(F.lit(slot)) for slot in (NUMBER, NAME, UNIT)]
+    n_slots = sum(token.isin(slots).cast("int") for token in hashes)
+    literal = F.xxhash64(F.lit(width), F.slice("words", start + 1, width))
+    is_weak = n_slots > width - MIN_FIXED_WORDS
+    return F.when(is_weak, literal).otherwise(F.xxhash64(F.lit(width), *hashes))
 
 
 def _item_windows(benchmark: DataFrame, window: int, shortest_item: int) -> DataFrame:
@@ -182,7 +199,6 @@ def _item_windows(benchmark: DataFrame, window: int, shortest_item: int) -> Data
         range(shortest_item, window),
         _window_hash(at, window),
     )
-    template = F.slice("template", at + 1, window)
     starts = F.when(length >= shortest_item, F.sequence(F.lit(0), length - width))
     placed = _templates(forms).withColumn("at", F.explode_outer(starts)).where(at.isNotNull())
     return placed.select(
@@ -191,8 +207,7 @@ def _item_windows(benchmark: DataFrame, window: int, shortest_item: int) -> Data
         length.alias("item_tokens"),
         at,
         F.slice("words", at + 1, window).alias("item_words"),
-        template.alias("item_template"),
-        F.size(F.filter(template, lambda token: ~token.isin(NUMBER, NAME, UNIT))).alias("n_fixed"),
+        F.slice("template", at + 1, window).alias("item_template"),
     ).distinct()
 
 
@@ -211,6 +226,11 @@ def _is_consistent(pairs: Column) -> Column:
     )
 
 
+def _pooled(arrays: Column) -> Column:
+    """Aggregate: the distinct elements of all the arrays."""
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))
+
+
 def _count_places(pairs: Column) -> Column:
     """Aggregate: at how many distinct positions of the item the pairs stand."""
-    return F.size(F.array_distinct(F.flatten(F.collect_set(pairs["at"]))))
+    return F.size(_pooled(pairs["at"]))

@@ -1,6 +1,7 @@
 import pytest
 
 from staysift.frames import local_table
+from staysift.llm import decontamination
 from staysift.llm.decontamination import drop_contaminated, flag_contaminated
 from staysift.operators import joins
 from tests.llm.support import ODD_ROWS, documents, odd_documents, plan_of, prose
@@ -56,6 +57,23 @@ def test_slots_that_are_filled_inconsistently_are_another_question(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2]
 
 
+def test_an_inconsistent_slot_does_not_hide_the_quotation_beside_it(spark):
+    quoted = prose("quoted", 40)
+    items = benchmark(spark, (0, f"she buys 3 apples and 3 pears {quoted}"))
+    docs = documents(spark, [f"she buys 4 apples and 5 pears {quoted}"])
+    row = flag_contaminated(docs, items).first()
+    assert (row.contaminated, row.matched_tokens, row.changed_slots) == (True, 41, 0)
+
+
+def test_rows_of_figures_meet_only_their_own_copies(spark):
+    figures = [" ".join(map(str, range(start, start + 100))) for start in range(0, 2_000, 100)]
+    docs, items = documents(spark, figures[9:]), benchmark(spark, *enumerate(figures[:10]))
+    windows = decontamination._item_windows(items, window=8, shortest_item=5)
+    assert decontamination._matching_windows(docs, windows, window=8).count() == 93
+    leaks = flag_contaminated(docs, items).where("contaminated").collect()
+    assert [(row.doc_id, row.item_id, row.coverage) for row in leaks] == [(0, 9, 1.0)]
+
+
 def test_odd_rows_are_judged_each_by_its_own_text(spark):
     docs = odd_documents(spark)
     leaked = [prose("long", 60_000)[-200:], prose("twice"), prose("one of two"), prose("no id")]
