@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staysift.errors import InvalidSettings, TooLarge
-from staysift.frames import local_table
+from staysift.frames import local_table, materialize
+from staysift.llm.copies import repeat_rows
 from staysift.llm.documents import document_key, whole_text
 from staysift.llm.license_texts import TEMPLATES, Template
 
@@ -67,7 +68,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
         F.sort_array(F.collect_list(F.when(stays, match))).alias("matches"),
         F.sum(F.when(is_row, F.col("votes"))).alias("n_rows"),
     )
-    repeated = found.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows")))
+    repeated = repeat_rows(materialize(found), "n_rows", "row")
     return repeated.select("key.doc_id", "n_words", "matches")
 
 

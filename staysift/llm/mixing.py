@@ -11,13 +11,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staysift.errors import InvalidSettings
 from staysift.frames import materialize
 from staysift.functions.basics import ratio, total
-from staysift.llm.documents import WORD, document_key, spare_name, whole_text
+from staysift.llm.copies import repeat_rows, take_copies
+from staysift.llm.documents import WORD, document_key, whole_text
 from staysift.operators.joins import join_lookup
 from staysift.operators.ordering import with_position
 
@@ -53,11 +54,13 @@ def plan_mix(
     if budget < 0 or max_copies < 1 or fan_in < 2:
         raise InvalidSettings("a mix needs budget >= 0, max_copies >= 1 and fan_in >= 2")
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint")
-    repeat = F.row_number().over(Window.partitionBy("key").orderBy("size"))
+    sized = docs.select(_mix_key().alias("key"), size.alias("size"))
+    distinct = materialize(sized.groupBy("key", "size").count())
     rows = materialize(
-        docs.select(_mix_key().alias("key"), size.alias("size"))
+        repeat_rows(distinct, "count", "repeat")
         .withColumn("stratum", F.struct("key.source"))
-        .withColumn("draw", F.xxhash64("key", repeat, F.lit(seed)))
+        .withColumn("draw", F.xxhash64("key", "repeat", F.lit(seed)))
+        .drop("count", "repeat")
         .withColumn("row", F.monotonically_increasing_id())
     )
     sources = _with_targets(_weighed_sources(rows, weights), budget, max_copies)
@@ -81,17 +84,12 @@ def plan_mix(
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each as often as its plan says, numbered from 0 in ``copy``."""
-    key, copies = spare_name(docs, "key"), spare_name(docs, "copies")
-    taken = plan.where("copies > 0").groupBy(F.col("key").alias(key))
-    joined = docs.withColumn(key, _mix_key()).join(taken.agg(F.sum("copies").alias(copies)), key)
-    # Repeated rows have one key, and divide its copies evenly.
-    repeats = Window.partitionBy(key)
-    before = F.row_number().over(repeats.orderBy(key)) - 1
-    own = F.floor((F.col(copies) + before) / F.count("*").over(repeats))
-    counted = joined.withColumn(copies, own).where(F.col(copies) > 0)
-    numbers = F.explode(F.sequence(F.lit(0), F.col(copies).cast("int") - 1))
-    return counted.withColumn("copy", numbers).drop(key, copies)
+    """The rows of ``docs``, each as often as its plan says, numbered from 0 in ``copy``.
+
+    Rows that agree in id, text and source pool their copies, and one of them stands for all.
+    """
+    quotas = plan.groupBy("key").agg(F.count("*").alias("n_rows"), F.sum("copies").alias("copies"))
+    return take_copies(docs, _mix_key(), quotas, "copy")
 
 
 def _mix_key() -> Column:

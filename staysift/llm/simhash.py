@@ -6,13 +6,14 @@ from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from staysift.errors import InvalidSettings
 from staysift.frames import local_table, materialize
 from staysift.llm.components import connected_components
+from staysift.llm.copies import take_copies
 from staysift.llm.covering import CODE_BITS, PARITY_CHECKS, SYNDROME_BITS, ShardSearch
 from staysift.llm.documents import annotate, document_key, spare_name
 from staysift.session import task_slots
@@ -101,11 +102,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The leader of each group of :func:`near_duplicate_groups`, once and with all its columns."""
     groups = near_duplicate_groups(docs, shingle_words=shingle_words, max_distance=max_distance)
-    key, turn = spare_name(docs, "key"), spare_name(docs, "turn")
-    leaders = groups.where("leads").select(F.col("key").alias(key))
-    kept = docs.withColumn(key, document_key()).join(leaders, key, "left_semi")
-    numbered = kept.withColumn(turn, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(turn) == 1).drop(key, turn)
+    leaders = groups.where("leads").groupBy("key").agg(F.count("*").alias("n_rows"))
+    number = spare_name(docs, "copy")
+    kept = take_copies(docs, document_key(), leaders.withColumn("copies", F.lit(1)), number)
+    return kept.drop(number)
 
 
 def near_links(distinct: DataFrame, max_distance: int) -> DataFrame:
