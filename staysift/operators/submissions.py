@@ -37,15 +37,15 @@ def distinct_texts(feed: DataFrame, keep: Sequence[Column | str] = ()) -> DataFr
     """Each submission once, with its text. For work whose output is larger than the text.
 
     The repeated ids are found from the id column alone, and only rows that may have one are
-    shuffled.
+    shuffled. A feed that must be dealt out to the task slots anyway loses its copies on the way.
     """
-    repeated = feed.groupBy("submission_id").count().where(F.col("count") > 1)
     rows = feed.select("submission_id", *keep, "text")
+    if leaves_slots_idle(feed):
+        return rows.repartition(task_slots(feed.sparkSession), "submission_id").distinct()
+    repeated = feed.groupBy("submission_id").count().where(F.col("count") > 1)
     flagged = with_maybe_listed(rows, repeated, "submission_id", "_repeats")
     once = flagged.where("_repeats").distinct()
-    texts = flagged.where("NOT _repeats").union(once).drop("_repeats")
-    # Adaptive execution would merge a small input into too few partitions for tokenising.
-    return texts.repartition(task_slots(feed.sparkSession)) if leaves_slots_idle(feed) else texts
+    return flagged.where("NOT _repeats").union(once).drop("_repeats")
 
 
 def version() -> Column:

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from staysift.operators import joins, ordering
+from staysift.operators import joins, ordering, submissions
 from staysift.operators.scoring import verdicts
 from staysift.operators.submissions import audited_texts, distinct_texts
 from staysift.queries import evaluation, features
@@ -29,7 +29,16 @@ def test_filters_reach_the_scan_and_never_score_a_text_twice(feed):
     assert plan_of(scored.where("prediction = 1")).count("tfidf(") == 1
 
 
+def test_a_feed_that_is_dealt_out_is_read_and_shuffled_once(feed, monkeypatch):
+    monkeypatch.setattr(submissions, "leaves_slots_idle", lambda scan: True)
+    dealt = distinct_texts(feed)
+    assert plan_of(dealt).count("FileScan") == plan_of(dealt).count("Exchange") == 1
+    monkeypatch.setattr(submissions, "leaves_slots_idle", lambda scan: False)
+    assert rows_of(dealt) == rows_of(distinct_texts(feed))
+
+
 def test_only_texts_that_may_repeat_are_shuffled(spark, feed, small_tables, monkeypatch):
+    monkeypatch.setattr(submissions, "leaves_slots_idle", lambda scan: False)
     repeated = feed.groupBy("submission_id").count().where("count > 1")
     flagged = joins.with_maybe_listed(feed, repeated, "submission_id", "maybe").where("maybe")
     assert flagged.count() == repeated.agg(F.sum("count")).first()[0] < feed.count() / 10
