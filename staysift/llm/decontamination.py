@@ -1,12 +1,14 @@
 """Finding benchmark items in a corpus, also with other numbers, names or units in them.
 
 Both sides are reduced to templates, in which those values are typed placeholders. Windows of the
-templates are joined by hash, and the values behind the placeholders, the *slots*, must then have
-been replaced consistently. Everything is done with DataFrame functions.
+templates are joined by hash to find where an item may stand. There its whole template is compared
+with the document's, and the values behind the placeholders, the *slots*, must have been replaced
+consistently. Everything is done with DataFrame functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -42,8 +44,8 @@ OPENERS = """
     that the then there they this to was we what when where which who why with you
 """.split()
 
-# A window with fewer ordinary words says too little as a template, and is hashed word for word.
-# Otherwise every row of figures in the corpus would meet every one in the benchmark.
+# A part of an item with fewer ordinary words says too little as a template. Otherwise every row of
+# figures in the corpus would meet every one in the benchmark.
 MIN_FIXED_WORDS = 3
 
 
@@ -57,11 +59,14 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document ``key`` and ``item_id`` of the benchmark whose ``text`` it leaks.
 
-    Matching windows of ``window`` tokens with the same offset form an alignment. It counts in full
-    if every value of the item has one replacement throughout, and different names stay different.
-    Otherwise only its windows that quote the item word for word count. An item is leaked if what
-    counts covers ``min_tokens`` of its tokens, or all of a shorter item. The row gives the
-    ``matched_tokens``, their share of the item as ``coverage``, and the ``changed_slots``.
+    An item is laid over a document wherever they share a seed (see :func:`_seeds`). All runs of at
+    least ``window`` tokens in which their templates then agree form an alignment, however many of
+    the tokens are slots. It counts in full if every value of the item has one replacement
+    throughout, different names stay different, and it has ``MIN_FIXED_WORDS`` ordinary words, or
+    one if it spans the item. Otherwise only its runs that quote the item word for word count. An
+    item is leaked if what counts covers ``min_tokens`` of its tokens, or all of a shorter item. The
+    row gives the ``matched_tokens``, their share of the item as ``coverage``, and the
+    ``changed_slots``.
 
     Punctuation and spacing play no part, and a copy in lower or upper case is found too. Items of
     fewer than ``shortest_item`` tokens, null ones included, occur by chance and match nothing.
@@ -69,25 +74,18 @@ def find_leaks(
     """
     if not 1 <= shortest_item <= window <= min_tokens:
         raise InvalidSettings("decontamination needs 1 <= shortest_item <= window <= min_tokens")
-    items = materialize(_item_windows(benchmark, window, shortest_item))
-    hits, position = _matching_windows(docs, items, window), F.col("position")
-
-    found = F.slice("doc_words", 1, F.size("item_words"))
-    places = F.sequence("at", F.col("at") + F.size("item_words") - 1)
-    aligned = F.arrays_zip(
-        places.alias("at"),
-        F.col("item_template").alias("slot"),
-        F.col("item_words").alias("old"),
-        found.alias("new"),
-    )
-    alignments = hits.groupBy(
-        "key", "item", "item_tokens", (position - F.col("at")).alias("offset")
-    ).agg(
-        _pooled(aligned).alias("pairs"),
-        _pooled(F.when(found == F.col("item_words"), aligned)).alias("quoted"),
-    )
-
-    counted = F.when(_is_consistent(F.col("pairs")), F.col("pairs")).otherwise(F.col("quoted"))
+    windows = materialize(_item_windows(benchmark, window, shortest_item, min_tokens))
+    overlays = _overlays(docs, benchmark, _matching_windows(docs, windows, window))
+
+    width = F.least("item_tokens", F.lit(window))
+    alike = _runs("overlay", lambda pair: (pair.slot == pair.found) | (pair.old == pair.new), width)
+    quoted = _runs("overlay", lambda pair: pair.old == pair.new, width)
+    alignments = overlays.withColumns({"pairs": alike, "quoted": quoted})
+
+    n_fixed = F.size(F.filter("pairs", lambda pair: ~_is_slot(pair.slot)))
+    needed = F.when(F.size("pairs") == F.col("item_tokens"), 1).otherwise(MIN_FIXED_WORDS)
+    is_variant = (n_fixed >= needed) & _is_consistent(F.col("pairs"))
+    counted = F.when(is_variant, F.col("pairs")).otherwise(F.col("quoted"))
     changed = F.filter("pairs", lambda pair: pair.old != pair.new)
     matched = F.col("matched_tokens")
     return (
@@ -134,20 +132,59 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) ->
 
 def _matching_windows(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     """Each window of a document beside each of the items' windows that has its hash."""
-    widths = sorted(items.agg(F.collect_set(F.size("item_words"))).first()[0]) or [window]
+    spans = sorted(items.agg(F.collect_set("span")).first()[0]) or [window]
 
     position = F.col("position")
     templates = _templates(docs.select(document_key().alias("key"), "text"))
-    hashes = [_window_hash(position, width) for width in widths]
+    seeds = (
+        _seeds(position, width, [F.lit(span) for span in spans if min(span, window) == width])
+        for width in sorted({min(span, window) for span in spans})
+    )
     windows = templates.select("*", F.posexplode_outer("hashes").alias("position", "head"))
-    windows = windows.withColumn("window", F.explode(F.array(*hashes)) if hashes[1:] else hashes[0])
-    if is_small(items):
-        items = F.broadcast(items)
-    else:
-        # A large benchmark is joined by a shuffle, which only the likely windows take part in.
-        windows = with_maybe_listed(windows, items, "window", "likely").where("likely")
-    words = F.slice("words", position + 1, window).alias("doc_words")
-    return windows.select("key", position, words, "window").join(items, "window")
+    windows = windows.select("key", position, F.explode(F.concat(*seeds)).alias("window"))
+    return _join_listed(windows, items, "window")
+
+
+def _overlays(docs: DataFrame, benchmark: DataFrame, hits: DataFrame) -> DataFrame:
+    """Per document, item and offset with a hit, the ``overlay`` of the whole item on the document.
+
+    It pairs the item's ``old`` word and its ``slot`` with the document's ``new`` word and what is
+    ``found`` in its template. Only the documents with a hit are split into tokens again.
+    """
+    place = F.struct("item", "item_tokens", (F.col("position") - F.col("at")).alias("offset"))
+    places = materialize(hits.groupBy("key").agg(F.collect_set(place).alias("places")))
+    keyed = docs.select(document_key().alias("key"), "text")
+    seeded = _templates(_join_listed(keyed, places, "key"))
+
+    # An item may begin before the document does, and end after it.
+    skipped = F.greatest(-F.col("offset"), F.lit(0))
+    start, length = F.col("offset") + skipped + 1, F.col("item_tokens") - skipped
+    passages = seeded.select("key", "words", "template", F.inline_outer("places")).select(
+        "key",
+        "item",
+        "item_tokens",
+        "offset",
+        F.slice("words", start, length).alias("new"),
+        F.slice("template", start, length).alias("found"),
+    )
+    items = materialize(_templates(_distinct_items(benchmark)).drop("hashes"))
+    overlay = F.arrays_zip(
+        F.sequence(skipped, skipped + F.size("new") - 1).alias("at"),
+        F.slice("template", skipped + 1, F.size("new")).alias("slot"),
+        F.slice("words", skipped + 1, F.size("new")).alias("old"),
+        "new",
+        "found",
+    )
+    paired = passages.join(broadcast_if_small(items), "item")
+    return paired.select("key", "item", "item_tokens", overlay.alias("overlay"))
+
+
+def _join_listed(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """An inner join: by broadcast, or by a shuffle that only the likely rows take part in."""
+    if is_small(stored):
+        return rows.join(F.broadcast(stored), key)
+    likely = with_maybe_listed(rows, stored, key, "likely").where("likely").drop("likely")
+    return likely.join(stored, key)
 
 
 def _templates(rows: DataFrame) -> DataFrame:
@@ -172,58 +209,87 @@ def _templates(rows: DataFrame) -> DataFrame:
     )
 
 
-def _window_hash(start: Column, width: int) -> Column:
-    """The hash of ``width`` tokens of the template, or of the words if too few of them are fixed.
+def _seeds(start: Column, width: int, spans: Iterable[Column]) -> Column:
+    """The hashes by which a window of ``width`` tokens is joined: as a rule, that of its template.
 
-    Windows that run past the end match no item.
+    If too few of its words are fixed, they are that of its words, and those of the template over
+    each of the ``spans`` from the same start. Windows that run past the end match no item.
     """
     hashes = [F.get("hashes", start + step) for step in range(width)]
     slots = [F.xxhash64(F.lit(slot)) for slot in (NUMBER, NAME, UNIT)]
     n_slots = sum(token.isin(slots).cast("int") for token in hashes)
     literal = F.xxhash64(F.lit(width), F.slice("words", start + 1, width))
+    widened = (F.xxhash64(span, F.slice("hashes", start + 1, span)) for span in spans)
     is_weak = n_slots > width - MIN_FIXED_WORDS
-    return F.when(is_weak, literal).otherwise(F.xxhash64(F.lit(width), *hashes))
+    strong = F.array(F.xxhash64(F.lit(width), *hashes))
+    return F.when(is_weak, F.array(literal, *widened)).otherwise(strong)
 
 
-def _item_windows(benchmark: DataFrame, window: int, shortest_item: int) -> DataFrame:
-    """Every window of every item, as written and in lower case, where it has no names."""
+def _distinct_items(benchmark: DataFrame) -> DataFrame:
+    """Each ``text`` of the benchmark once, with an ``item`` key that is never null."""
     distinct = benchmark.groupBy(whole_text().alias("text")).agg(F.min("item_id").alias("item_id"))
-    forms = distinct.select(
-        F.struct("item_id", F.xxhash64("text").alias("digest")).alias("item"),
-        F.explode(F.array("text", F.lower("text"))).alias("text"),
-    )
+    item = F.struct("item_id", F.xxhash64("text").alias("digest"))
+    return distinct.select(item.alias("item"), "text")
+
+
+def _item_windows(
+    benchmark: DataFrame, window: int, shortest_item: int, min_tokens: int = 13
+) -> DataFrame:
+    """Every seed of every item, as written and in lower case, where it has no names.
+
+    A window with few fixed words is widened to the length of the shortest leak, so that every
+    stretch of that length has a seed of its template unless it consists of slots alone.
+    """
+    both_cases = F.explode(F.array("text", F.lower("text")))
+    forms = _distinct_items(benchmark).select("item", both_cases.alias("text"))
     length, at = F.size("words"), F.col("at")
-    width = F.least(length, F.lit(window))
+    width, span = F.least(length, F.lit(window)), F.least(length, F.lit(min_tokens))
     by_width = reduce(
-        lambda others, each: F.when(width == each, _window_hash(at, each)).otherwise(others),
+        lambda others, each: F.when(width == each, _seeds(at, each, [span])).otherwise(others),
         range(shortest_item, window),
-        _window_hash(at, window),
+        _seeds(at, window, [span]),
     )
     starts = F.when(length >= shortest_item, F.sequence(F.lit(0), length - width))
     placed = _templates(forms).withColumn("at", F.explode_outer(starts)).where(at.isNotNull())
-    return placed.select(
-        by_width.alias("window"),
+    seeds = placed.select("*", F.posexplode(by_width).alias("number", "window"))
+    is_widened = F.col("number") > 0
+    has_wording = ~F.forall(F.slice("template", at + 1, span), _is_slot)
+    usable = seeds.where(~is_widened | ((at + span <= length) & has_wording))
+    return usable.select(
+        "window",
         "item",
         length.alias("item_tokens"),
         at,
-        F.slice("words", at + 1, window).alias("item_words"),
-        F.slice("template", at + 1, window).alias("item_template"),
+        F.when(is_widened, span).otherwise(width).alias("span"),
     ).distinct()
 
 
+def _runs(pairs: str, agrees: Callable[[Column], Column], width: Column) -> Column:
+    """The pairs that stand in a run of at least ``width`` pairs that all agree."""
+    misses = F.array_compact(F.transform(pairs, lambda pair, i: F.when(~agrees(pair), i + 1)))
+
+    def between(before: Column, after: Column) -> Column:
+        length = after - before - 1
+        return F.slice(pairs, before + 1, F.when(length >= width, length).otherwise(0))
+
+    ends = F.array_append(misses, F.size(pairs) + 1)
+    return F.flatten(F.zip_with(F.array_prepend(misses, 0), ends, between))
+
+
+def _is_slot(token: Column) -> Column:
+    return token.isin(NUMBER, NAME, UNIT)
+
+
 def _is_consistent(pairs: Column) -> Column:
-    """Fixed words agree, each old value has one new value, and no two names become one."""
+    """Each old value has one new value, and no two names become one."""
 
     def distinct(some: Column, *fields: str) -> Column:
         return F.size(F.array_distinct(F.arrays_zip(*(some[field] for field in fields))))
 
-    slots = F.filter(pairs, lambda pair: pair.slot.isin(NUMBER, NAME, UNIT))
+    slots = F.filter(pairs, lambda pair: _is_slot(pair.slot))
     names = F.filter(pairs, lambda pair: pair.slot == NAME)
-    return (
-        F.forall(pairs, lambda pair: pair.slot.isin(NUMBER, NAME, UNIT) | (pair.old == pair.new))
-        & (distinct(slots, "old") == distinct(slots, "old", "new"))
-        & (distinct(names, "old") == distinct(names, "new"))
-    )
+    has_one_value = distinct(slots, "old") == distinct(slots, "old", "new")
+    return has_one_value & (distinct(names, "old") == distinct(names, "new"))
 
 
 def _pooled(arrays: Column) -> Column:

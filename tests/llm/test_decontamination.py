@@ -13,6 +13,26 @@ QUESTION = (
 )
 ITEM = QUESTION.format("Maria", "Tom", 12, "miles", 7, "Maria", "Tom")
 SHORT_ITEM = "name the largest moon of Saturn"
+# Made-up questions that are mostly slots: each with a variant, and the number of its tokens.
+DENSE = [
+    (
+        "What is the mean of 12, 15, 18, 21, 24, 27 and 30?",
+        "What is the mean of 41, 42, 43, 44, 45, 46 and 47?",
+        13,
+    ),
+    (
+        "Tom is 150 cm, Ann 140 cm and Bob 160 cm. Who is the tallest of them?",
+        "Ali is 59 inches, Eva 55 inches and Zoe 63 inches. Who is the tallest of them?",
+        17,
+    ),
+    (
+        "Ann 3 kg, Bob 4 kg, Tom 5 kg, Eva 6 kg, Joe 7 kg: total weight?",
+        "Ali 8 lb, Zoe 9 lb, Ben 10 lb, Mia 11 lb, Kim 12 lb: total weight?",
+        17,
+    ),
+    ("What is 12 + 15 + 18?", "What is 7 + 8 + 9?", 5),
+    ("sort 9, 4, 7, 1, 8, 2, 6, 3, 5", "sort 19, 14, 17, 11, 18, 12, 16, 13, 15", 10),
+]
 
 
 def benchmark(spark, *items):
@@ -45,6 +65,31 @@ def test_copies_and_consistent_variants_are_leaks(spark, monkeypatch, broadcast_
     ]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_questions_dense_in_slots_are_leaks_with_other_values(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    items, variants, lengths = zip(*DENSE)
+    docs = documents(spark, [*variants, *(f"{prose(0)} {text} {prose(1)}" for text in variants)])
+    flagged = flag_contaminated(docs, benchmark(spark, *enumerate(items))).orderBy("doc_id")
+    found = [(row.item_id, row.matched_tokens, row.coverage) for row in flagged.collect()]
+    assert found == [(item_id, length, 1.0) for item_id, length in enumerate(lengths)] * 2
+
+
+def test_stretches_dense_in_slots_need_consistent_values_and_some_wording(spark):
+    heights = "Tom is 150 cm, Ann 140 cm, Bob 160 cm and Joe 170 cm, Kim 130 cm or Ben 120 cm"
+    others = "Ali is 1 ft, Eva 2 ft, Zoe 3 ft and Mia 4 ft, Lee 5 ft or Max 6 ft"
+    items = [f"{prose(0, 20)} {heights} {prose(1, 20)}", " ".join(map(str, range(20))) + " and 20"]
+    texts = [
+        others,
+        others.replace("Eva", "Zoe"),
+        " ".join(map(str, [*range(8), *range(50, 62)])),
+        " ".join(map(str, range(50, 64))) + " and 64",
+    ]
+    flagged = flag_contaminated(documents(spark, texts), benchmark(spark, *enumerate(items)))
+    found = [row.matched_tokens for row in flagged.orderBy("doc_id").collect()]
+    assert found == [21, None, None, None]
+
+
 def test_slots_that_are_filled_inconsistently_are_another_question(spark):
     texts = [
         QUESTION.format("Zoe", "Ali", 3, "km", 4, "Ben", "Eva"),
