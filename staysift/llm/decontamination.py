@@ -19,7 +19,17 @@ from staysift.frames import materialize
 from staysift.llm.documents import attach, document_key, spare_name, whole_text
 from staysift.operators.joins import broadcast_if_small, is_small, with_maybe_listed
 
-TOKEN = r"[a-zA-Z\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+"
+# Scripts that put no spaces between words, and the long vowel marks of kana. Each of their letters
+# is a token.
+UNSPACED = (
+    r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\x{30FC}\x{FF70}"
+    r"\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+)
+TOKEN = (
+    r"[a-zA-Z[[\p{L}\p{M}]&&[^" + UNSPACED + r"]]]++"
+    r"|[0-9]++(?:[.,][0-9]++)*+"
+    r"|\p{L}\p{M}*+"
+)
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 # Numbers written out.
@@ -70,7 +80,8 @@ def find_leaks(
 
     Punctuation and spacing play no part, and a copy in lower or upper case is found too. Items of
     fewer than ``shortest_item`` tokens, null ones included, occur by chance and match nothing.
-    Items with equal texts are reported under their smallest id.
+    In scripts without spaces, such as Chinese, Japanese and Thai, every letter is a token. Items
+    with equal texts are reported under their smallest id.
     """
     if not 1 <= shortest_item <= window <= min_tokens:
         raise InvalidSettings("decontamination needs 1 <= shortest_item <= window <= min_tokens")

@@ -90,6 +90,27 @@ def test_stretches_dense_in_slots_need_consistent_values_and_some_wording(spark)
     assert found == [21, None, None, None]
 
 
+def test_questions_in_scripts_without_spaces_are_found(spark):
+    # These questions and sentences are made up for the test.
+    items = [
+        "小明有12个苹果，吃了3个，还剩几个？",
+        "日本で一番高いタワーは何ですか？",
+        "เมืองหลวงของไทยคืออะไร",
+    ]
+    texts = [
+        *(f"练习{item}答案见下" for item in items),
+        "小明有40个苹果，吃了7个，还剩几个？",
+        "小明今天去公园散步，日本で一番好きな食べ物は寿司です。",
+    ]
+    flagged = flag_contaminated(documents(spark, texts), benchmark(spark, *enumerate(items)))
+    found = flagged.orderBy("doc_id").select("item_id", "coverage", "changed_slots")
+    assert list(map(tuple, found.collect())) == [
+        *((item_id, 1.0, 0) for item_id in range(3)),
+        (0, 1.0, 2),
+        (None, None, None),
+    ]
+
+
 def test_slots_that_are_filled_inconsistently_are_another_question(spark):
     texts = [
         QUESTION.format("Zoe", "Ali", 3, "km", 4, "Ben", "Eva"),
