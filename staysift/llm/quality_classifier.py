@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 
 from staysift.llm.documents import annotate
 from staysift.llm.learning import Adam, Parameters, as_lists, labelled_sample
-from staysift.llm.word_vectors import WordVectors, fit_word_vectors, split_tokens
+from staysift.llm.word_vectors import (
+    BUCKETS_PER_SHAPE,
+    VOCABULARY_SIZE,
+    WordVectors,
+    fit_word_vectors,
+    split_tokens,
+)
 
 HIDDEN = 32
 
@@ -33,7 +39,13 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, *, max_training_rows: int = 20_000, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    max_training_rows: int = 20_000,
+    vocabulary_size: int = VOCABULARY_SIZE,
+    buckets_per_shape: int = BUCKETS_PER_SHAPE,
+    seed: int = 0,
 ) -> QualityModel:
     """Learn word vectors from all texts, and the network from a bounded sample of labelled ones.
 
@@ -41,7 +53,9 @@ def fit_quality_model(
     the features of at most ``max_training_rows`` texts are collected. If they do not have both
     labels, the model gives every text their smoothed share of ones, which is one half without any.
     """
-    words = fit_word_vectors(docs, seed=seed)
+    words = fit_word_vectors(
+        docs, vocabulary_size=vocabulary_size, buckets_per_shape=buckets_per_shape, seed=seed
+    )
 
     def features(texts: pa.Array) -> list[pa.Array]:
         return [as_lists(_features(words, texts))]

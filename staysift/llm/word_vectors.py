@@ -1,7 +1,8 @@
 """Word vectors by random indexing (Kanerva and others, 2000; Sahlgren, 2005).
 
-Every token has a fixed, sparse, random *index vector*. Its word vector is the sum of the index
-vectors of its neighbours throughout the corpus, so tokens that keep the same company end up alike.
+Every token has a fixed, sparse *index vector*, drawn from its hash. Its word vector is the sum of
+the index vectors of its neighbours throughout the corpus, so tokens that keep the same company end
+up alike. Frequent tokens have a sum each, and all others are hashed to buckets of sums.
 The sums are whole numbers, which makes them independent of how the corpus is partitioned.
 """
 
@@ -15,13 +16,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from staysift.llm.batches import DIGITS, LETTERS, PUNCTUATION, Tokens, pieces, tokenize
 from staysift.llm.documents import corpus_counts, text_bytes
 from staysift.llm.learning import as_lists
 from staysift.operators.ordering import most_frequent
 
-# Tokens outside the vocabulary are pooled by the first of these tests that they pass, or by none.
+VOCABULARY_SIZE = 10_000
+BUCKETS_PER_SHAPE = 1 << 14
+
+# A token's shape is the first of these tests that it passes, or none. Shapes share no buckets.
 _SHAPES = ("utf8_is_lower", "utf8_is_title", "utf8_is_upper", "utf8_is_digit", "utf8_is_alnum")
 
 # How many entries of an index vector are +1 or -1. Left and right neighbours have their own
@@ -31,15 +36,16 @@ _NONZEROS = 4
 
 @dataclass(frozen=True)
 class WordVectors:
-    """A vocabulary, and a unit vector for each of its tokens and each shape of the rest."""
+    """A vocabulary, and a unit vector for each of its tokens and each bucket of the rest."""
 
     vocabulary: pa.Array
     vectors: np.ndarray
+    buckets_per_shape: int
 
     def pool(self, tokens: Tokens) -> np.ndarray:
         """The mean vector of each text's tokens; zero without tokens."""
-        entries = _entries(tokens, self.vocabulary)
-        texts = np.split(entries, tokens.bounds[1:-1])
+        entries = _entries(tokens, _hashes(tokens), self.vocabulary, self.buckets_per_shape)
+        texts = np.split(entries[tokens.ids], tokens.bounds[1:-1])
         tallies = (np.unique(each, return_counts=True) for each in texts)
         sums = np.stack([counts.astype(np.float32) @ self.vectors[ids] for ids, counts in tallies])
         return sums / tokens.sizes.clip(min=1)[:, None]
@@ -51,30 +57,39 @@ def split_tokens(texts: pa.Array) -> Tokens:
 
 
 def fit_word_vectors(
-    docs: DataFrame, *, vocabulary_size: int = 10_000, dimensions: int = 64, seed: int = 0
+    docs: DataFrame,
+    *,
+    vocabulary_size: int = VOCABULARY_SIZE,
+    buckets_per_shape: int = BUCKETS_PER_SHAPE,
+    dimensions: int = 64,
+    seed: int = 0,
 ) -> WordVectors:
-    """Vectors for the most frequent tokens, ties to the smaller, from all whole texts.
+    """Vectors for all tokens, from all whole texts.
+
+    The ``vocabulary_size`` most frequent ones, ties to the smaller, never share theirs. A bucket
+    that no token of the corpus falls in gets the vector of its whole shape.
 
     Null texts add nothing, repeated rows count each time, and an empty corpus gives zero vectors.
     """
     counts = corpus_counts(docs, _count_tokens, "token string")
     frequent = most_frequent(counts, "n", "token", vocabulary_size).toArrow().sort_by("token")
     vocabulary = frequent["token"].cast(pa.string()).combine_chunks()
-    size = len(vocabulary) + len(_SHAPES) + 1
-    index = np.random.default_rng(seed).integers(dimensions, size=(2, _NONZEROS, size), dtype="i4")
+    size = len(vocabulary) + (len(_SHAPES) + 1) * buckets_per_shape
+    factors = np.random.default_rng(seed).integers(2**64, size=(2, _NONZEROS, 1), dtype="u8") | 1
 
     def sum_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((size, dimensions), np.int64)
         for texts in (batch[0][rows] for batch in batches for rows in pieces(batch[0])):
             tokens = split_tokens(texts)
-            entries, rows = _entries(tokens, vocabulary), tokens.rows
-            pairs = (entries[:-1] * size + entries[1:])[rows[:-1] == rows[1:]]
-            pairs, times = np.unique(pairs, return_counts=True)
-            sides = np.divmod(pairs, size)
+            hashes, ids, rows = _hashes(tokens), tokens.ids, tokens.rows
+            entries = _entries(tokens, hashes, vocabulary, buckets_per_shape)
+            index = (hashes * factors >> 32).astype(np.int64) % dimensions
+            adjacent = rows[:-1] == rows[1:]
+            sides = ids[:-1][adjacent], ids[1:][adjacent]
             for token, neighbour, positions in zip(sides, sides[::-1], index):
+                first_cells = entries[token] * dimensions
                 for nonzero, position in enumerate(positions):
-                    cells = token * dimensions + position[neighbour]
-                    np.add.at(sums.reshape(-1), cells, (-1) ** nonzero * times)
+                    np.add.at(sums.reshape(-1), first_cells + position[neighbour], (-1) ** nonzero)
         seen = np.flatnonzero(sums.any(axis=1))
         yield pa.record_batch({"entry": seen, "sums": as_lists(sums[seen])})
 
@@ -82,27 +97,38 @@ def fit_word_vectors(
         sum_neighbours, "entry bigint, sums array<bigint>"
     )
     totals = partial.groupBy("entry").agg(*(F.sum(F.col("sums")[i]) for i in range(dimensions)))
-    entry, *columns = (column.to_numpy() for column in totals.toArrow().columns)
-    vectors = np.zeros((size, dimensions), np.float32)
-    if len(entry):
+    entry, *columns = totals.toArrow().columns
+    sums = np.zeros((size, dimensions), np.float32)
+    for dimension, column in enumerate(columns):
+        sums[entry.to_numpy(), dimension] = column.to_numpy()
+    seen = sums.any(axis=1)
+    for buckets in np.split(sums[len(vocabulary) :], len(_SHAPES) + 1):
+        buckets[~buckets.any(axis=1)] = buckets.sum(axis=0)
+    vectors = _unit(sums)
+    if seen.any():
         # All tokens often stand beside the commonest ones. Without that share, their differences
         # show.
-        directions = _unit(np.stack(columns, axis=1).astype(np.float64))
-        vectors[entry] = _unit(directions - directions[np.argsort(entry)].mean(axis=0))
-    return WordVectors(vocabulary, vectors)
+        vectors[sums.any(axis=1)] -= vectors[seen].mean(axis=0)
+    return WordVectors(vocabulary, _unit(vectors), buckets_per_shape)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1e-12)
 
 
-def _entries(tokens: Tokens, vocabulary: pa.Array) -> np.ndarray:
+def _hashes(tokens: Tokens) -> np.ndarray:
+    return np.fromiter(map(xxh64_intdigest, np.asarray(tokens.distinct.view(pa.binary()))), "u8")
+
+
+def _entries(tokens: Tokens, hashes: np.ndarray, vocabulary: pa.Array, buckets: int) -> np.ndarray:
+    """The row of each distinct token among the vectors."""
     places = tokens.places_in(vocabulary)
     unknown = np.flatnonzero(places == len(vocabulary))
     rare = tokens.distinct.take(unknown)
     passed = [np.asarray(pc.call_function(test, [rare])) for test in _SHAPES]
-    places[unknown] += np.select(passed, range(len(_SHAPES)), len(_SHAPES))
-    return places[tokens.ids]
+    shapes = np.select(passed, range(len(_SHAPES)), len(_SHAPES))
+    places[unknown] += shapes * buckets + (hashes[unknown] % buckets).astype(np.int64)
+    return places
 
 
 def _count_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -9,7 +9,7 @@ from staysift.llm.learning import labelled_sample
 from staysift.llm.quality_classifier import best_temperature, fit_quality_model, score_quality
 from staysift.llm.toxicity import fit_toxicity_model, score_toxicity
 from staysift.llm.toxicity_features import FEATURES, Lexicon, dense_features
-from staysift.llm.word_vectors import fit_word_vectors
+from staysift.llm.word_vectors import fit_word_vectors, split_tokens
 from tests.llm.support import ODD_ROWS, documents, odd_documents, prose
 from tests.support import rows_of
 
@@ -58,6 +58,16 @@ def test_words_with_the_same_neighbours_get_the_same_vector(spark):
     assert vectors["cat"] @ vectors["sky"] < 0.5
 
 
+def test_words_outside_the_vocabulary_are_told_apart_by_their_neighbours(spark):
+    texts = ["a cat sat", "a dog sat", "the sky fell", "so so so"] * 5
+    words = fit_word_vectors(documents(spark, texts), vocabulary_size=1)
+    assert words.vocabulary.to_pylist() == ["so"]
+    cat, dog, sky, unseen = words.pool(split_tokens(pa.array([b"cat", b"dog", b"sky", b"owl"])))
+    assert cat @ dog == pytest.approx(1)
+    assert cat @ sky < 0.5
+    assert unseen @ unseen == pytest.approx(1)
+
+
 def test_the_temperature_undoes_overconfidence():
     rng = np.random.default_rng(0)
     logits = rng.normal(0, 2, 20_000)
