@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staysift.errors import UnusableData
+from staysift.frames import materialize
 
 # Probabilities are rounded to this many places, so a mapping has at most 1,000,001 points.
 PLACES = 6
@@ -19,23 +21,17 @@ def raw_probability() -> Column:
 
 
 def fit_mapping(screened: DataFrame) -> DataFrame:
-    """For each distinct ``p_raw``, the never-falling ``p_corrected`` that is closest to the labels.
+    """The never-falling ``p_corrected`` closest to the labels, at each ``p_raw`` where it bends.
 
-    Rows are counted per value in Spark. Neighbours that are out of order are then pooled on those
-    bounded counts, in whole numbers, so the result is exact (Ayer and others, 1955).
+    Rows are counted per value, and each value's share of ones is weighted by its count.
     """
-    counts = screened.groupBy(raw_probability()).agg(F.sum("label"), F.count("*"))
-    values, *tallies = counts.toArrow().sort_by("p_raw").columns
-    if not len(values):
+    grouped = screened.groupBy(raw_probability())
+    shares = materialize(grouped.agg(F.avg("label").alias("label"), F.count("*").alias("n")))
+    if shares.isEmpty():
         raise UnusableData("cannot correct probabilities without held-out rows")
-    pools: list[tuple[int, int, int]] = []
-    for ones, rows in zip(*(column.to_pylist() for column in tallies)):
-        pool = (ones, rows, 1)
-        while pools and pools[-1][0] * pool[1] >= pool[0] * pools[-1][1]:
-            pool = tuple(map(sum, zip(pools.pop(), pool)))
-        pools.append(pool)
-    ones, rows, n_values = np.array(pools).T
-    mapping = pa.table({"p_raw": values, "p_corrected": np.repeat(ones / rows, n_values)})
+    fit = IsotonicRegression(featuresCol="p_raw", weightCol="n").fit(shares)
+    points, values = fit.boundaries.toArray(), fit.predictions.toArray()
+    mapping = pa.table({"p_raw": points, "p_corrected": values})
     return screened.sparkSession.createDataFrame(mapping)
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from staysift.errors import UnusableData
 from staysift.frames import local_table
+from staysift.operators import isotonic
 from staysift.queries import corpus, drift, evaluation, scoring
 from staysift.sources.models import save_model
 from staysift.sources.stored import VersionedFolder
@@ -96,6 +97,13 @@ def test_probabilities_out_of_order_are_pooled_and_others_interpolated(spark, ro
     assert rows_of(scoring.correct_confidence(spark, root)) == close_to(expected)
 
 
+def test_a_mapping_weighs_rows_and_keeps_only_the_ends_of_level_stretches(spark):
+    rows = [(0.1, 0), (0.2, 1), (0.3, 1), (0.4, 0), *[(0.5, 0)] * 5, (0.6, 1), (0.7, 1), (0.8, 1)]
+    mapping = isotonic.fit_mapping(local_table(spark, rows, "p_deceptive double, label int"))
+    expected = [(0.1, 0.0), (0.2, 0.25), (0.5, 0.25), (0.6, 1.0), (0.8, 1.0)]
+    assert rows_of(mapping) == close_to(expected)
+
+
 def test_a_correction_needs_held_out_rows(spark, tmp_path):
     no_rows = local_table(spark, [], "submission_id int, text string, label int")
     with pytest.raises(UnusableData, match="held-out"):
