@@ -28,8 +28,8 @@ GRADIENT_TOLERANCE = 1e-2
 # The bound holds at any size. Small corpora are cheap to solve better, to this much per row.
 GRADIENT_TOLERANCE_PER_ROW = 1e-6
 
-# No task, nor the application itself, adds up many more partial sums than this, or for large models
-# more of them than hold this many numbers.
+# No task adds up many more partial sums than this, or for large models more of them than hold this
+# many numbers.
 FAN_IN = 16
 _SUMMED_NUMBERS = 40_000_000
 
@@ -88,9 +88,9 @@ def _sum(
     fan_in: int,
     of_batch: Callable[[pa.RecordBatch], np.ndarray],
 ) -> np.ndarray:
-    """Add up a vector over all examples, as a tree when there are many tasks."""
+    """Add up a vector over all examples, as a tree of tasks. Only the total is collected."""
     sums = examples.mapInArrow(partial(add_up, of_batch=of_batch), "sums binary")
-    while n_tasks > fan_in:
+    while n_tasks > 1:
         n_tasks = math.ceil(n_tasks / fan_in)
         merge = partial(add_up, of_batch=merged_sums)
         sums = sums.repartition(n_tasks).mapInArrow(merge, "sums binary")
