@@ -9,12 +9,15 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staysift.frames import local_table, spread
 from staysift.functions.compression import COMPRESSED_ENDINGS, unpacked_lines
+from staysift.functions.restoring import write_files
 from staysift.session import session_defaults, task_slots
 from staysift.sources import files
 from staysift.sources.warehouse import KEEP_LATE_FILES
@@ -111,9 +114,17 @@ def unpack(archive: DataFrame, folder: str) -> str:
     """Restore archived deliveries, rows of ``file_id`` and ``csv_text``, in a new folder.
 
     Spark ends each file with a line break, and CRLF never changes a file's records. It cannot write
-    an empty file, so those are created apart.
+    an empty file, so those are created apart. In a mounted folder the tasks write the same bytes
+    themselves: there Spark's writer makes a folder and a checksum for each file, and may start a
+    process to set the permissions of each.
     """
     is_empty = F.col("csv_text") == ""
+    if mounted := files.mount_path(archive.sparkSession, folder):
+        Path(mounted).mkdir(parents=True)
+        content = F.concat("csv_text", F.when(is_empty, "").otherwise("\r\n")).cast("binary")
+        contents = archive.dropna(subset="csv_text").select("file_id", content.alias("content"))
+        spread(contents).foreachPartition(partial(write_files, folder=mounted))
+        return folder
     writer = spread(archive.where(~is_empty).select("file_id", "csv_text")).write
     # Nothing reads the folder before the job ends, so each task may move its own files into place.
     writer = writer.option("mapreduce.fileoutputcommitter.algorithm.version", 2)

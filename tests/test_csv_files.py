@@ -3,6 +3,7 @@ import gzip
 import lzma
 import random
 import zipfile
+from unittest.mock import Mock
 
 import pytest
 
@@ -12,6 +13,7 @@ from staysift.operators import cleaning, columns, csv_parsing, datasets
 from staysift.plans.ingest import RawTable, load_deliveries, load_exports, parse_folder
 from staysift.session import session_defaults
 from staysift.sources.deliveries import unpack
+from staysift.sources.files import read_text, walk
 from staysift.sources.stored import StoredTable
 from tests import brute_force
 from tests.support import rows_of
@@ -227,6 +229,28 @@ def test_a_load_sets_broken_files_aside_and_replaces_the_earlier_load(spark, sto
     assert quarantine.read().isEmpty()
 
 
+def test_restored_files_have_the_same_bytes_and_ids_in_any_store(spark, storage):
+    rows = [(1, "a\né"), (2, ""), (None, "a\nx\r"), (-4, "a\ny\n"), (5, None)]
+    folder = unpack(local_table(spark, rows, "file_id bigint, csv_text string"), f"{storage}/all")
+    restored = [path for path, _ in walk(spark, folder) if not path.endswith("_SUCCESS")]
+    contents = sorted(read_text(spark, path) for path in restored)
+    assert contents == ["", "a\nx\r\r\n", "a\ny\n\r\n", "a\né\r\n"]
+    assert {row.file_id for row in parse_folder(spark, folder).collect()} == {1, 2, None, -4}
+
+
+def test_mounted_files_need_neither_a_folder_nor_a_jvm_call_each(spark, tmp_path, monkeypatch):
+    archive = spark.range(2_000).selectExpr("id div 2 AS file_id", "'a,b' AS csv_text")
+    folder = unpack(archive, str(tmp_path / "many files"))
+    assert sum(path.is_dir() for path in tmp_path.rglob("*")) < 1_000
+
+    client = spark.sparkContext._gateway._gateway_client
+    monkeypatch.setattr(client, "send_command", Mock(wraps=client.send_command))
+    listed = sorted(walk(spark, folder))
+    assert sum(call.args[0].startswith("c") for call in client.send_command.call_args_list) < 100
+    assert len(listed) == 2_000
+    assert listed == sorted((f"file:{path}", 5) for path in tmp_path.rglob("*.csv"))
+
+
 def test_files_that_spark_skips_or_cannot_unpack_are_quarantined(spark, tmp_path):
     folder, sound = tmp_path / "landing", b"a,b\n1,2\n"
     (folder / "_old").mkdir(parents=True)
