@@ -36,7 +36,8 @@ def ingest_deliveries(
     """Append the complete, stripped records of each new file to ``<output>/corpus``.
 
     Refused files are listed with the reason in ``<output>/quarantine``. Spark reports neither empty
-    nor hidden files, so the folder is searched for those at the start and in every batch.
+    nor hidden files, so the folder is searched for those at the start and in every batch that is
+    not full. A backlog, which comes in full batches, is thus not searched over and over.
     """
     corpus = StoredTable(spark, f"{output}/{CORPUS}")
     quarantine = StoredTable(spark, f"{output}/{QUARANTINE}", keys=["path"])
@@ -49,8 +50,9 @@ def ingest_deliveries(
             quarantine.upsert(unread.withColumnRenamed("defect", "reason"))
 
     def store(batch: DataFrame, tag: str) -> None:
-        refuse_unread()
         arrived = collect_at_most(batch, FILES_PER_BATCH, "files in a batch")
+        if len(arrived) < FILES_PER_BATCH:
+            refuse_unread()
         # Readers take paths as patterns, so their special characters are escaped.
         paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in arrived]
         if not paths:

@@ -192,6 +192,28 @@ def test_each_delivered_file_is_loaded_once(spark, tmp_path):
     assert refused == [(None, "hidden_name"), (None, "open_quote"), (3, "empty")]
 
 
+def test_a_backlog_is_not_searched_again_for_every_batch(spark, tmp_path, monkeypatch):
+    folder, output = tmp_path / "landing", str(tmp_path / "output")
+    folder.mkdir()
+    for number in range(5):
+        (folder / f"{number}.csv").write_text("label,text\nreal,fine\n")
+    (folder / "5.csv").touch()
+    walk, searches = ingest.files.walk, []
+
+    def record(spark, path):
+        searches.append(path)
+        return walk(spark, path)
+
+    monkeypatch.setattr(ingest.files, "walk", record)
+    monkeypatch.setattr(ingest, "FILES_PER_BATCH", 2)
+    monkeypatch.setattr("staysift.sources.deliveries.FILES_PER_BATCH", 2)
+    finish(ingest.ingest_deliveries(spark, str(folder), output, ["label", "text"]))
+    assert searches.count(str(folder)) == 2
+    assert rows_of(ingest.ingested_corpus(spark, output)) == [(i, "fine", "real") for i in range(5)]
+    quarantine = StoredTable(spark, f"{output}/quarantine").read()
+    assert rows_of(quarantine.select("file_id", "reason")) == [(5, "empty")]
+
+
 def test_with_an_interval_a_job_keeps_running(replay):
     replay.deliver(0)
     audits = replay.landing.stream("review_audits")
