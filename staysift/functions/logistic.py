@@ -1,6 +1,8 @@
 """The sums over one Arrow batch of examples that fitting a logistic regression needs.
 
-An example has a ``label``, the index of its class, and packed ``terms`` and ``weights``.
+An example has a ``label``, the index of its class, the packed ``terms`` of its occurrences and a
+``scale``: an occurrence weighs its term's idf times the scale. A *block* is one row that holds many
+examples, so that Spark has little to do to hand them over in every pass.
 *Parameters* are a matrix with a row per score: a coefficient per term, and last the intercept.
 """
 
@@ -8,6 +10,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,35 +19,69 @@ from pyspark import cloudpickle
 # Tasks receive this module with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+BLOCK_SCHEMA = "labels binary, scales binary, sizes binary, terms binary"
 
-def moments(batch: pa.RecordBatch, n_terms: int) -> np.ndarray:
-    """Each term's summed weights, followed by its summed squared weights."""
-    _, term, weight = _cells(batch)
-    return np.concatenate([np.bincount(term, weight**power, n_terms) for power in (1, 2)])
+# The arithmetic on this many occurrences stays within a processor's cache.
+BLOCK_OCCURRENCES = 100_000
+
+
+def as_blocks(batches: Iterable[pa.RecordBatch], n_terms: int) -> Iterator[pa.RecordBatch]:
+    """Gather examples into blocks, which are larger where a gradient has more terms to fill."""
+    block_bytes = max(BLOCK_OCCURRENCES, n_terms) * np.min_scalar_type(n_terms).itemsize
+    for batch in batches:
+        terms = batch["terms"].to_pylist()
+        sizes = np.array([len(each) for each in terms], np.int32)
+        labels, scales = batch["label"].to_numpy().astype(np.int32), batch["scale"].to_numpy()
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // block_bytes)) + 1
+        for start, end in pairwise([0, *cuts, len(batch)]):
+            block = {
+                "labels": [labels[start:end].tobytes()],
+                "scales": [scales[start:end].tobytes()],
+                "sizes": [sizes[start:end].tobytes()],
+                "terms": [b"".join(terms[start:end])],
+            }
+            yield pa.record_batch(block)
 
 
-def loss_and_gradient(batch: pa.RecordBatch, parameters: np.ndarray) -> np.ndarray:
+def moments(blocks: pa.RecordBatch, idf: np.ndarray) -> np.ndarray:
+    """Each term's summed weights, followed by its summed squared weights."""
+    sums = np.zeros((2, len(idf)))
+    for _, scale, lengths, term in _unpack(blocks, len(idf)):
+        row = np.arange(len(lengths)).repeat(lengths)
+        cell, occurrences = np.unique(row << 32 | term, return_counts=True)
+        row, term = cell >> 32, cell.astype(np.int32)
+        weight = occurrences * idf[term] * scale[row]
+        sums += [np.bincount(term, weight**power, len(idf)) for power in (1, 2)]
+    return sums.ravel()
+
+
+def loss_and_gradient(
+    blocks: pa.RecordBatch, parameters: np.ndarray, idf: np.ndarray
+) -> np.ndarray:
     """The summed log loss, followed by its flattened gradient.
 
     With a single score, the first class has a fixed score of 0.
     """
-    lengths, term, weight = _cells(batch)
-    n_scores, n_terms = len(parameters), parameters.shape[1] - 1
-    has_terms = lengths > 0
-    starts = (np.cumsum(lengths) - lengths)[has_terms]
-    scores = np.zeros((max(n_scores, 2), len(batch)))
-    for score, coefs in zip(scores[-n_scores:], parameters):
-        score[has_terms] = np.add.reduceat(weight * coefs[term], starts)
-        score += coefs[-1]
-
-    log_probability = scores - np.logaddexp.reduce(scores)
-    own_class = batch["label"].to_numpy(), np.arange(len(batch))
-    residuals = np.exp(log_probability)
-    residuals[own_class] -= 1
-    sums = [[-log_probability[own_class].sum()]]
-    for residual in residuals[-n_scores:]:
-        sums += [np.bincount(term, weight * residual.repeat(lengths), n_terms), [residual.sum()]]
-    return np.concatenate(sums)
+    n_scores, per_occurrence = len(parameters), parameters[:, :-1] * idf
+    loss, gradient = 0.0, np.zeros(parameters.shape)
+    for label, scale, lengths, term in _unpack(blocks, len(idf)):
+        has_terms = lengths > 0
+        starts = (np.cumsum(lengths) - lengths)[has_terms]
+        scores = np.zeros((max(n_scores, 2), len(label)))
+        for score, coefs in zip(scores[-n_scores:], per_occurrence):
+            score[has_terms] = np.add.reduceat(coefs.take(term), starts)
+        scores[-n_scores:] = scores[-n_scores:] * scale + parameters[:, -1:]
+
+        log_probability = scores - np.logaddexp.reduce(scores)
+        own_class = label, np.arange(len(label))
+        residuals = np.exp(log_probability)
+        residuals[own_class] -= 1
+        loss -= log_probability[own_class].sum()
+        for slopes, residual in zip(gradient, residuals[-n_scores:]):
+            slopes[:-1] += np.bincount(term, (residual * scale).repeat(lengths), len(idf))
+            slopes[-1] += residual.sum()
+    gradient[:, :-1] *= idf
+    return np.append(loss, gradient)
 
 
 def add_up(
@@ -61,16 +98,14 @@ def merged_sums(batch: pa.RecordBatch) -> np.ndarray:
     return sum(map(np.frombuffer, batch["sums"].to_pylist()))
 
 
-def _cells(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each example's number of terms, and the terms and weights of all examples in a row."""
-    lengths, term = _unpack(batch["terms"], np.dtype(np.int32))
-    _, weight = _unpack(batch["weights"], np.dtype(np.float64))
-    return lengths, term.astype(np.intp), weight
-
-
-def _unpack(packed: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    packed = packed.cast(pa.large_binary())
-    _, offsets, content = packed.buffers()
-    ends = np.frombuffer(offsets, np.int64, packed.offset + len(packed) + 1)[packed.offset :]
-    lengths = np.diff(ends) // kind.itemsize
-    return lengths, np.frombuffer(content, kind, lengths.sum(), ends[0])
+def _unpack(blocks: pa.RecordBatch, n_terms: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per block: each example's label, scale and number of occurrences, and all their terms."""
+    kind = np.min_scalar_type(n_terms)
+    for block in zip(*blocks.columns):
+        labels, scales, sizes, terms = (value.as_buffer() for value in block)
+        yield (
+            np.frombuffer(labels, np.int32),
+            np.frombuffer(scales, np.float64),
+            np.frombuffer(sizes, np.int32) // kind.itemsize,
+            np.frombuffer(terms, kind).astype(np.intp),
+        )

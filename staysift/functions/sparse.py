@@ -103,15 +103,19 @@ def as_entries(cells: Weights) -> pa.Array:
     return _lists(cells.n_rows, cells.row, entries)
 
 
-def as_packed(cells: Weights) -> pa.Array:
-    """Per text, the bytes of its term indexes and of its weights."""
-    ends = np.searchsorted(cells.row, np.arange(cells.n_rows + 1)).astype(np.int32)
+def as_packed(cells: Weights, idf: np.ndarray) -> pa.Array:
+    """Per text, the bytes of the term index of each occurrence, and a ``scale``.
 
-    def pack(values: np.ndarray) -> pa.Array:
-        buffers = [None, pa.py_buffer(ends * values.itemsize), pa.py_buffer(values)]
-        return pa.Array.from_buffers(pa.binary(), cells.n_rows, buffers)
-
-    return pa.StructArray.from_arrays([pack(cells.term), pack(cells.weight)], ["terms", "weights"])
+    An occurrence weighs its term's idf times the scale. Indexes have the narrowest unsigned type
+    that holds the number of terms.
+    """
+    terms = cells.term.astype(np.min_scalar_type(len(idf))).repeat(cells.occurrences)
+    ends = np.searchsorted(cells.row.repeat(cells.occurrences), np.arange(cells.n_rows + 1))
+    buffers = [None, pa.py_buffer(ends.astype(np.int32) * terms.itemsize), pa.py_buffer(terms)]
+    packed = pa.Array.from_buffers(pa.binary(), cells.n_rows, buffers)
+    scale = np.zeros(cells.n_rows)
+    scale[cells.row] = cells.weight / (cells.occurrences * idf[cells.term])
+    return pa.StructArray.from_arrays([packed, scale], ["terms", "scale"])
 
 
 def as_known_counts(cells: Weights) -> pa.Array:

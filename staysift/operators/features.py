@@ -100,9 +100,9 @@ def term_weights(vocabulary: Vocabulary, text: Column | str = "text") -> Column:
 
 
 def packed_weights(vocabulary: Vocabulary, text: Column | str = "text") -> Column:
-    """The weights as two byte strings, which Spark hands to the solver far faster than arrays."""
-    packed = "struct<terms: binary, weights: binary>"
-    return from_weights(vocabulary, text, packed, sparse.as_packed)
+    """The weights in a few bytes per occurrence: see :func:`.sparse.as_packed`."""
+    packed = "struct<terms: binary, scale: double>"
+    return from_weights(vocabulary, text, packed, sparse.as_packed, vocabulary.idf)
 
 
 def known_occurrences(vocabulary: Vocabulary, text: Column | str = "text") -> Column:

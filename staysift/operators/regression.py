@@ -44,25 +44,30 @@ Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
 def fit_logistic(
-    examples: DataFrame, class_sizes: list[int], n_terms: int, max_iter: int
+    examples: DataFrame,
+    class_sizes: list[int],
+    n_terms: int,
+    max_iter: int,
+    idf: np.ndarray | float = 1.0,
 ) -> tuple[np.ndarray, np.ndarray, Convergence]:
-    """For cached examples: the intercepts, the coefficients by term, and how good they are.
+    """For cached blocks of examples: the intercepts, the coefficients by term, and how good they are.
 
     They minimise the summed log loss plus half the squared norm of the coefficients.
     """
     n_rows, n_tasks = sum(class_sizes), examples.rdd.getNumPartitions()
+    idf = np.full(n_terms, idf)
     penalised = np.append(np.ones(n_terms), 0.0)
     fan_in = max(min(FAN_IN, _SUMMED_NUMBERS // (n_terms * len(class_sizes))), 2)
     summed = partial(_sum, examples, n_tasks, fan_in)
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        shared = examples.sparkSession.sparkContext.broadcast(parameters)
-        sums = summed(lambda batch: loss_and_gradient(batch, shared.value))
+        shared = examples.sparkSession.sparkContext.broadcast((parameters, idf))
+        sums = summed(lambda batch: loss_and_gradient(batch, *shared.value))
         shared.destroy()
         coefs = parameters * penalised
         return sums[0] + np.sum(coefs**2) / 2, sums[1:].reshape(coefs.shape) + coefs
 
-    sums, squares = summed(partial(moments, n_terms=n_terms)).reshape(2, -1)
+    sums, squares = summed(partial(moments, idf=idf)).reshape(2, -1)
     means = sums / n_rows
     curvature = 1 + _TYPICAL_VARIANCE * (squares - sums * means)
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staysift.errors import UnusableData
 from staysift.frames import cached, collect_at_most, materialize, spread
+from staysift.functions.logistic import BLOCK_SCHEMA, as_blocks
 from staysift.model import Analyzer, Model, check_model_size
 from staysift.operators.features import learn_vocabulary, packed_weights
 from staysift.operators.regression import fit_logistic
@@ -19,6 +21,8 @@ MAX_CLASSES = 1_000
 
 # A solver pass over fewer rows than this takes less time than starting a task for it.
 ROWS_PER_SOLVER_TASK = 3_000
+# Beyond this many rows for each core, a pass takes several waves of tasks.
+MAX_ROWS_PER_SOLVER_TASK = 500_000
 
 
 def train(
@@ -44,10 +48,13 @@ def train(
     class_index = F.array_position(F.lit(classes), F.col("label").cast("string")) - 1
     packed = pairs.withColumn("packed", packed_weights(vocabulary))
     weighed = packed.select(class_index.alias("label"), "packed.*")
+    dealt = weighed.repartition(_solver_tasks(corpus.sparkSession, sum(sizes)))
+    blocks = dealt.mapInArrow(partial(as_blocks, n_terms=len(vocabulary)), BLOCK_SCHEMA)
     # With the lineage cut, a lost executor costs the solver a read instead of tokenising again.
-    stored = materialize(weighed).coalesce(math.ceil(sum(sizes) / ROWS_PER_SOLVER_TASK))
-    with cached(stored) as examples:
-        *weights, convergence = fit_logistic(examples, sizes, len(vocabulary), settings.max_iter)
+    with cached(materialize(blocks)) as examples:
+        *weights, convergence = fit_logistic(
+            examples, sizes, len(vocabulary), settings.max_iter, vocabulary.idf
+        )
     return Model(name, vocabulary, tuple(classes), *weights, convergence=convergence)
 
 
@@ -58,6 +65,13 @@ def coefficient_table(spark: SparkSession, model: Model) -> DataFrame:
     return rows.select("term", F.posexplode("coefs").alias("class_index", "coef"))
 
 
+def _solver_tasks(spark: SparkSession, n_rows: int) -> int:
+    """As few full waves of tasks as hold the rows, since every pass pays for starting them."""
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(n_rows / (cores * MAX_ROWS_PER_SOLVER_TASK))
+    return min(cores * waves, math.ceil(n_rows / ROWS_PER_SOLVER_TASK))
+
+
 def _class_sizes(corpus: DataFrame) -> dict[str, int]:
     """The number of rows per label as text, in the order of the labels' own type."""
     sizes = corpus.groupBy("label").agg(F.count("*").alias("n"))

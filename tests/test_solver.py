@@ -4,8 +4,9 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from staysift.operators import regression
+from staysift.operators import regression, training
 
 
 @pytest.mark.parametrize("n_tasks", [3, 20])
@@ -21,3 +22,21 @@ def test_a_pass_collects_one_vector_however_many_tasks_it_has(spark, monkeypatch
     summed = partial(regression._sum, rows, n_tasks, regression.FAN_IN)
     assert summed(lambda batch: np.full(5, len(batch))).tolist() == [100] * 5
     assert len(collected) == 1
+
+
+def test_passes_read_compact_blocks_in_one_wave_of_tasks(spark, monkeypatch):
+    cores, shapes = spark.sparkContext.defaultParallelism, []
+
+    def measure_and_fit(examples, *arguments):
+        size = sum(F.sum(F.octet_length(name)) for name in examples.columns)
+        shapes.append((examples.rdd.getNumPartitions(), *examples.agg(F.count("*"), size).first()))
+        return regression.fit_logistic(examples, *arguments)
+
+    monkeypatch.setattr(training, "ROWS_PER_SOLVER_TASK", 10)
+    monkeypatch.setattr(training, "fit_logistic", measure_and_fit)
+    rows = spark.range(2_000, numPartitions=cores + 1)
+    corpus = rows.selectExpr("'aa bb cc dd ee ff' AS text", "id % 2 AS label")
+    assert training.train(corpus, []).convergence.converged
+    [(n_tasks, n_blocks, n_bytes)] = shapes
+    assert n_blocks == n_tasks <= cores
+    assert n_bytes <= 2_000 * 40
