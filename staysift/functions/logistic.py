@@ -46,15 +46,34 @@ def as_blocks(batches: Iterable[pa.RecordBatch], n_terms: int) -> Iterator[pa.Re
 def moments(blocks: pa.RecordBatch, idf: np.ndarray) -> np.ndarray:
     """Each term's summed weights, followed by its summed squared weights."""
     sums = np.zeros((2, len(idf)))
-    for _, scale, lengths, term in _unpack(blocks, len(idf)):
-        row = np.arange(len(lengths)).repeat(lengths)
-        cell, occurrences = np.unique(row << 32 | term, return_counts=True)
-        row, term = cell >> 32, cell.astype(np.int32)
-        weight = occurrences * idf[term] * scale[row]
+    for _, term, weight in _cells(blocks, idf):
         sums += [np.bincount(term, weight**power, len(idf)) for power in (1, 2)]
     return sums.ravel()
 
 
+def pair_products(blocks: pa.RecordBatch, idf: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The summed products of the weights of the sorted ``chosen`` terms, as a lower triangle."""
+    places = np.full(len(idf), -1)
+    places[chosen] = np.arange(len(chosen))
+    sums = np.zeros(len(chosen) * (len(chosen) + 1) // 2)
+    for row, term, weight in _cells(blocks, idf):
+        is_chosen = places[term] >= 0
+        row, place, weight = row[is_chosen], places[term[is_chosen]], weight[is_chosen]
+        lengths = np.bincount(row)
+        starts, line = np.cumsum(lengths) - lengths, place * (place + 1) // 2
+        for length in np.unique(lengths):
+            cells = starts[lengths == length] + np.arange(length)[:, None]
+            lines, columns, weights = line[cells], place[cells], weight[cells]
+            later, earlier = np.tril_indices(length)
+            step = max(BLOCK_OCCURRENCES // cells.shape[1], 1)
+            for start in range(0, len(later), step):
+                i, j = later[start : start + step], earlier[start : start + step]
+                # NumPy adds far more slowly if the values' type is a copy that was unpickled.
+                products = (weights[i] * weights[j]).view(np.float64)
+                np.add.at(sums, (lines[i] + columns[j]).ravel(), products.ravel())
+    return sums
+
+
 def loss_and_gradient(
     blocks: pa.RecordBatch, parameters: np.ndarray, idf: np.ndarray
 ) -> np.ndarray:
@@ -98,6 +117,15 @@ def merged_sums(batch: pa.RecordBatch) -> np.ndarray:
     return sum(map(np.frombuffer, batch["sums"].to_pylist()))
 
 
+def _cells(blocks: pa.RecordBatch, idf: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per block: the row, term and weight of its non-zero cells, ordered by row and term."""
+    for _, scale, lengths, term in _unpack(blocks, len(idf)):
+        row = np.arange(len(lengths)).repeat(lengths)
+        cell, occurrences = np.unique(row << 32 | term, return_counts=True)
+        row, term = cell >> 32, cell.astype(np.int32)
+        yield row, term, occurrences * idf[term] * scale[row]
+
+
 def _unpack(blocks: pa.RecordBatch, n_terms: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Per block: each example's label, scale and number of occurrences, and all their terms."""
     kind = np.min_scalar_type(n_terms)

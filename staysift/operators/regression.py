@@ -3,6 +3,10 @@
 MLlib's estimator always searches in coordinates divided by each feature's standard deviation. Rare
 terms have almost none, so on TF-IDF features it needs hundreds of passes and stops short of the
 optimum. Scaling by the objective's own curvature instead gets there in a few dozen.
+
+The more rows there are, the less the penalty evens out terms that go together, such as a phrase and
+its words, and the more passes the search takes. So on large corpora the scaling also allows for how
+the commonest terms vary with each other.
 """
 
 from __future__ import annotations
@@ -17,7 +21,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from staysift.functions.logistic import add_up, loss_and_gradient, merged_sums, moments
+from staysift.functions.logistic import (
+    add_up,
+    loss_and_gradient,
+    merged_sums,
+    moments,
+    pair_products,
+)
 from staysift.model import Convergence
 
 log = logging.getLogger(__name__)
@@ -40,6 +50,11 @@ _MAX_STEP_TRIALS = 20
 # A typical value of p * (1 - p) near the optimum. It affects only the speed of the search.
 _TYPICAL_VARIANCE = 0.02
 
+# From this many rows on, summing the covariances of this many terms costs less than the passes that
+# they save. Neither number affects the optimum or the stop rule.
+MIN_ROWS_FOR_COVARIANCES = 250_000
+COVARYING_TERMS = 2_048
+
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
@@ -70,10 +85,17 @@ def fit_logistic(
     sums, squares = summed(partial(moments, idf=idf)).reshape(2, -1)
     means = sums / n_rows
     curvature = 1 + _TYPICAL_VARIANCE * (squares - sums * means)
+    common, inverse = np.arange(0), np.eye(0)
+    if n_rows >= MIN_ROWS_FOR_COVARIANCES and n_terms > 1:
+        common = np.sort(np.argsort(-curvature)[:COVARYING_TERMS])
+        products = summed(partial(pair_products, idf=idf, chosen=common))
+        inverse = _inverse_curvature(products, sums[common], n_rows)
 
     def newton_guess(gradient: np.ndarray) -> np.ndarray:
-        """The step that would be right if the centred features were uncorrelated."""
-        coefs = (gradient[:, :-1] - gradient[:, -1:] * means) / curvature
+        """The step that would be right if only the common terms were correlated."""
+        centred = gradient[:, :-1] - gradient[:, -1:] * means
+        coefs = centred / curvature
+        coefs[:, common] = centred[:, common] @ inverse
         intercepts = gradient[:, -1] / (_TYPICAL_VARIANCE * n_rows) - np.sum(coefs * means, axis=1)
         return np.column_stack([coefs, intercepts])
 
@@ -87,6 +109,16 @@ def fit_logistic(
     return best[:, -1], best[:, :-1].T, Convergence(length, length <= tolerance)
 
 
+def _inverse_curvature(products: np.ndarray, sums: np.ndarray, n_rows: int) -> np.ndarray:
+    """The inverse of the typical Hessian among some terms, from their pair products and sums."""
+    hessian, lower = np.outer(sums, sums / -n_rows), np.tri(len(sums), dtype=bool)
+    hessian[lower] += products
+    hessian.T[lower] = hessian[lower]
+    hessian *= _TYPICAL_VARIANCE
+    hessian[np.diag_indices(len(sums))] += 1
+    return np.linalg.inv(hessian)
+
+
 def _sum(
     examples: DataFrame,
     n_tasks: int,

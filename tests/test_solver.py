@@ -1,12 +1,15 @@
 """What a fit costs: the bytes that it collects, and the size and number of its passes."""
 
+import random
 from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from staysift.frames import local_table
 from staysift.operators import regression, training
+from tests import brute_force
 
 
 @pytest.mark.parametrize("n_tasks", [3, 20])
@@ -40,3 +43,28 @@ def test_passes_read_compact_blocks_in_one_wave_of_tasks(spark, monkeypatch):
     [(n_tasks, n_blocks, n_bytes)] = shapes
     assert n_blocks == n_tasks <= cores
     assert n_bytes <= 2_000 * 40
+
+
+@pytest.mark.parametrize("n_classes", [2, 3])
+def test_covariances_reach_the_same_optimum_in_fewer_passes(spark, monkeypatch, n_classes):
+    # Made-up texts of stock phrases, whose terms always occur together.
+    draw = random.Random(2)
+    phrases = [" ".join(f"p{i}w{j}" for j in range(1 + 2 * i)) for i in range(8)]
+    labels = draw.choices(range(n_classes), k=900)
+    texts = [" ".join(draw.choices(phrases[label:], k=draw.randrange(4))) for label in labels]
+    corpus = local_table(spark, zip(texts, labels), "text string, label int")
+    optimum, add_up, passes = brute_force.Optimum(texts, labels), regression._sum, []
+
+    def count(*arguments):
+        passes[-1] += 1
+        return add_up(*arguments)
+
+    monkeypatch.setattr(regression, "_sum", count)
+    monkeypatch.setattr(regression, "COVARYING_TERMS", 150)
+    for threshold in (len(texts) + 1, len(texts)):
+        monkeypatch.setattr(regression, "MIN_ROWS_FOR_COVARIANCES", threshold)
+        passes.append(0)
+        model = training.train(corpus, [])
+        assert model.convergence.converged and len(model.vocabulary) > 150
+        np.testing.assert_allclose(model.coefs, optimum.coefs, atol=1e-3)
+    assert passes[1] < passes[0]
