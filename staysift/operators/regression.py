@@ -65,7 +65,7 @@ def fit_logistic(
     max_iter: int,
     idf: np.ndarray | float = 1.0,
 ) -> tuple[np.ndarray, np.ndarray, Convergence]:
-    """For cached blocks of examples: the intercepts, the coefficients by term, and how good they are.
+    """For cached example blocks: the intercepts, the coefficients by term, and how good they are.
 
     They minimise the summed log loss plus half the squared norm of the coefficients.
     """
