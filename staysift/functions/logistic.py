@@ -74,6 +74,22 @@ def pair_products(blocks: pa.RecordBatch, idf: np.ndarray, chosen: np.ndarray) -
     return sums
 
 
+def inverse_factor(
+    sums: np.ndarray, n_rows: int, variance: float, products: np.ndarray
+) -> np.ndarray:
+    """The lower triangle of W, where W'W inverts the Hessian among terms with these sums.
+
+    ``variance`` stands for every row's p * (1 - p). W can be rounded coarsely: the penalty keeps
+    its entries between -1 and 1, and W'W stays positive definite, so its steps still go downhill.
+    """
+    hessian, lower = np.outer(sums, sums / -n_rows), np.tri(len(sums), dtype=bool)
+    hessian[lower] += products
+    hessian.T[lower] = hessian[lower]
+    hessian *= variance
+    hessian[np.diag_indices(len(sums))] += 1
+    return np.linalg.inv(np.linalg.cholesky(hessian))[lower]
+
+
 def loss_and_gradient(
     blocks: pa.RecordBatch, parameters: np.ndarray, idf: np.ndarray
 ) -> np.ndarray:
@@ -117,6 +133,14 @@ def merged_sums(batch: pa.RecordBatch) -> np.ndarray:
     return sum(map(np.frombuffer, batch["sums"].to_pylist()))
 
 
+def condensed(
+    totals: Iterable[pa.RecordBatch], condense: Callable[[np.ndarray], np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """Replace a total from :func:`add_up` by what ``condense`` makes of it, in half precision."""
+    for total in map(merged_sums, totals):
+        yield pa.record_batch({"sums": [condense(total).astype(np.float16).tobytes()]})
+
+
 def _cells(blocks: pa.RecordBatch, idf: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Per block: the row, term and weight of its non-zero cells, ordered by row and term."""
     for _, scale, lengths, term in _unpack(blocks, len(idf)):

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 
 from staysift.functions.logistic import (
     add_up,
+    condensed,
+    inverse_factor,
     loss_and_gradient,
     merged_sums,
     moments,
@@ -88,8 +90,9 @@ def fit_logistic(
     common, inverse = np.arange(0), np.eye(0)
     if n_rows >= MIN_ROWS_FOR_COVARIANCES and n_terms > 1:
         common = np.sort(np.argsort(-curvature)[:COVARYING_TERMS])
-        products = summed(partial(pair_products, idf=idf, chosen=common))
-        inverse = _inverse_curvature(products, sums[common], n_rows)
+        products = partial(pair_products, idf=idf, chosen=common)
+        factorise = partial(inverse_factor, sums[common], n_rows, _TYPICAL_VARIANCE)
+        inverse = _inverse_curvature(summed(products, factorise), len(common))
 
     def newton_guess(gradient: np.ndarray) -> np.ndarray:
         """The step that would be right if only the common terms were correlated."""
@@ -109,14 +112,11 @@ def fit_logistic(
     return best[:, -1], best[:, :-1].T, Convergence(length, length <= tolerance)
 
 
-def _inverse_curvature(products: np.ndarray, sums: np.ndarray, n_rows: int) -> np.ndarray:
-    """The inverse of the typical Hessian among some terms, from their pair products and sums."""
-    hessian, lower = np.outer(sums, sums / -n_rows), np.tri(len(sums), dtype=bool)
-    hessian[lower] += products
-    hessian.T[lower] = hessian[lower]
-    hessian *= _TYPICAL_VARIANCE
-    hessian[np.diag_indices(len(sums))] += 1
-    return np.linalg.inv(hessian)
+def _inverse_curvature(triangle: np.ndarray, n_terms: int) -> np.ndarray:
+    """The inverse of the typical Hessian among some terms, from its triangular factor."""
+    factor = np.zeros((n_terms, n_terms))
+    factor[np.tri(n_terms, dtype=bool)] = triangle
+    return factor.T @ factor
 
 
 def _sum(
@@ -124,14 +124,21 @@ def _sum(
     n_tasks: int,
     fan_in: int,
     of_batch: Callable[[pa.RecordBatch], np.ndarray],
+    condense: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> np.ndarray:
-    """Add up a vector over all examples, as a tree of tasks. Only the total is collected."""
+    """Add up a vector over all examples, as a tree of tasks. Only the total is collected.
+
+    With ``condense``, only what that makes of the total is collected, in half precision.
+    """
     sums = examples.mapInArrow(partial(add_up, of_batch=of_batch), "sums binary")
     while n_tasks > 1:
         n_tasks = math.ceil(n_tasks / fan_in)
         merge = partial(add_up, of_batch=merged_sums)
         sums = sums.repartition(n_tasks).mapInArrow(merge, "sums binary")
-    return sum(np.frombuffer(row.sums) for row in sums.collect())
+    if condense:
+        sums = sums.mapInArrow(partial(condensed, condense=condense), "sums binary")
+    kind = np.float16 if condense else np.float64
+    return sum(np.frombuffer(row.sums, kind) for row in sums.collect())
 
 
 def _minimize(

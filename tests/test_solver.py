@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from staysift.frames import local_table
+from staysift.functions import logistic
 from staysift.operators import regression, training
+from staysift.queries import training as queries
 from tests import brute_force
 
 
@@ -68,3 +70,36 @@ def test_covariances_reach_the_same_optimum_in_fewer_passes(spark, monkeypatch,
         assert model.convergence.converged and len(model.vocabulary) > 150
         np.testing.assert_allclose(model.coefs, optimum.coefs, atol=1e-3)
     assert passes[1] < passes[0]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.cross_validate_by_hotel,
+    ],
+)
+def test_covariances_are_collected_in_two_bytes_per_pair(spark, small_tables, monkeypatch, query):
+    frame_type, sizes = type(spark.range(0)), []
+    collect = frame_type.collect
+
+    def record(frame):
+        found = collect(frame)
+        sizes.extend(len(row.sums) for row in found if "sums" in row)
+        return found
+
+    monkeypatch.setattr(frame_type, "collect", record)
+    monkeypatch.setattr(regression, "MIN_ROWS_FOR_COVARIANCES", 0)
+    monkeypatch.setattr(regression, "COVARYING_TERMS", 900)
+    assert not query(spark, small_tables).isEmpty()
+    assert max(sizes) == 900 * 901
+
+
+@pytest.mark.parametrize("copies", [1, 10**5])
+def test_a_rounded_factor_still_inverts_the_curvature_of_inseparable_terms(copies):
+    draw = np.random.default_rng(3)
+    weights = np.tile(draw.random((500, 20)) * (draw.random((500, 20)) < 0.3), 2) / 4
+    n_rows, sums, products = 500 * copies, copies * weights.sum(0), copies * weights.T @ weights
+    factor = logistic.inverse_factor(sums, n_rows, 0.02, products[np.tril_indices(40)])
+    inverse = regression._inverse_curvature(factor.astype(np.float16), 40)
+    hessian = np.eye(40) + 0.02 * n_rows * np.cov(weights.T, bias=True)
+    np.testing.assert_allclose(np.linalg.eigvals(inverse @ hessian), 1, atol=0.05)
