@@ -43,7 +43,8 @@ def parse_listed(
     if any(is_compressed(path) for path, _ in listed):
         by_line.append(deliveries.read_compressed_files(spark, paths))
     pool = partial(DataFrame.unionByName, allowMissingColumns=True)
-    small = deliveries.read_small_files(spark, paths, limit)
+    with_codecs = any(deliveries.may_need_codec(path) for path, _ in listed)
+    small = deliveries.read_small_files(spark, paths, limit, with_codecs)
     return csv_parsing.parse_files(small, reduce(pool, by_line) if by_line else None)
 
 

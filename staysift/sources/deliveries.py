@@ -10,6 +10,7 @@ import re
 from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
 from functools import partial
+from os.path import splitext
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,11 +48,27 @@ def is_compressed(path: str) -> bool:
     return path.lower().endswith(COMPRESSED_ENDINGS)
 
 
-def read_small_files(spark: SparkSession, paths: Sequence[str], max_bytes: int) -> DataFrame:
-    """The plain files at or under the paths of up to ``max_bytes``, each with its ``csv_text``."""
-    contents = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True)
+def may_need_codec(path: str) -> bool:
+    """Whether the name has an unknown ending, which one of Hadoop's codecs may claim."""
+    return splitext(path)[1].lower() not in ("", ".csv", ".txt", *COMPRESSED_ENDINGS)
+
+
+def read_small_files(
+    spark: SparkSession, paths: Sequence[str], max_bytes: int, with_codecs: bool = True
+) -> DataFrame:
+    """The plain files at or under the paths of up to ``max_bytes``, each with its ``csv_text``.
+
+    Spark's text reader sets up Hadoop's codecs anew for each file, which takes longer than parsing
+    a small one. Where no file needs them, the same bytes are read as binary files.
+    """
+    if with_codecs:
+        contents = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True)
+        text = F.col("value")
+    else:
+        contents = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+        text = F.col("content").cast("string")
     small = contents.where(~_is_compressed() & (F.col("_metadata.file_size") <= max_bytes))
-    return small.select(*_description(), F.col("value").alias("csv_text"))
+    return small.select(*_description(), text.alias("csv_text"))
 
 
 def read_large_files(spark: SparkSession, paths: Sequence[str], max_bytes: int) -> DataFrame:

@@ -3,6 +3,7 @@ import gzip
 import lzma
 import random
 import zipfile
+import zlib
 from unittest.mock import Mock
 
 import pytest
@@ -299,3 +300,22 @@ def test_a_broken_file_is_an_error_unless_there_is_a_quarantine(spark, tmp_path)
     path.write_text("a\n1,2\n")
     with pytest.raises(UnusableData, match="extra_fields"):
         RawTable(str(path)).read(spark)
+
+
+def test_small_files_are_read_without_codecs_unless_a_name_may_need_one(spark, tmp_path):
+    marked = '﻿a,b\r\n"é\n",\0\r'.encode()
+    contents = [b"a,b\n1,2", marked, b"a,b\n\xff,2\n", b'a\n"', b""]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number} 100%.csv").write_bytes(content)
+
+    def read():
+        parsed = parse_folder(spark, str(tmp_path))
+        plan = parsed._jdf.queryExecution().executedPlan().toString()
+        return "FileScan text" in plan, {row.file_name: row for row in parsed.collect()}
+
+    uses_codecs, plain = read()
+    assert not uses_codecs and len(plain) == len(contents)
+    (tmp_path / "packed.csv.deflate").write_bytes(zlib.compress(b"a,b\n3,4\n"))
+    uses_codecs, mixed = read()
+    assert uses_codecs and mixed.pop("packed.csv.deflate").records == [["3", "4"]]
+    assert mixed == plain
