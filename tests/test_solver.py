@@ -76,6 +76,7 @@ def test_covariances_reach_the_same_optimum_in_fewer_passes(spark, monkeypatch,
     "query",
     [
         queries.cross_validate_by_hotel,
+        queries.compare_runs,
     ],
 )
 def test_covariances_are_collected_in_two_bytes_per_pair(spark, small_tables, monkeypatch, query):
