@@ -78,6 +78,7 @@ def test_covariances_reach_the_same_optimum_in_fewer_passes(spark, monkeypatch,
         queries.cross_validate_by_hotel,
         queries.compare_runs,
         queries.staged_run,
+        queries.fit_binary,
     ],
 )
 def test_covariances_are_collected_in_two_bytes_per_pair(spark, small_tables, monkeypatch, query):
