@@ -76,6 +76,7 @@ def test_covariances_reach_the_same_optimum_in_fewer_passes(spark, monkeypatch,
     "query",
     [
         queries.cross_validate_by_hotel,
+        queries.train_evaluate_multiclass,
         queries.compare_runs,
         queries.staged_run,
         queries.fit_binary,
