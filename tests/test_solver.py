@@ -81,6 +81,7 @@ def test_covariances_reach_the_same_optimum_in_fewer_passes(spark, monkeypatch,
         queries.staged_run,
         queries.fit_binary,
         queries.cross_source_evaluation,
+        queries.retrain_on_audits,
     ],
 )
 def test_covariances_are_collected_in_two_bytes_per_pair(spark, small_tables, monkeypatch, query):
