@@ -82,6 +82,7 @@ def test_covariances_reach_the_same_optimum_in_fewer_passes(spark, monkeypatch,
         queries.fit_binary,
         queries.cross_source_evaluation,
         queries.retrain_on_audits,
+        queries.train_baseline,
     ],
 )
 def test_covariances_are_collected_in_two_bytes_per_pair(spark, small_tables, monkeypatch, query):
